@@ -1,0 +1,161 @@
+"""Running aggregates over ordered groups, of which one may hold most of the table.
+
+A plain window sends each group to a single task. Here a sample first finds the hot groups. All
+others take the plain window. Hot ones are cut into ranges of their order, each range is windowed on
+its own, and one summary row per range carries the state across the cuts. The sample only decides
+where the work runs; the result is exact either way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ebbmark.session import checkpointed
+
+MAX_GROUP_ROWS_SETTING = "spark.ebbmark.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = 100_000
+# A group outside the heaviest 10,000 holds less than a ten-thousandth of the rows and stays whole.
+_MAX_HOT_GROUPS = 10_000
+_SAMPLED_ROWS_OF_A_HOT_GROUP = 100
+
+_PIECE = "_piece"
+_BEFORE = (Window.unboundedPreceding, -1)
+_THROUGH = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _last(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+@dataclass(frozen=True)
+class Running:
+    """An associative aggregate over a frame. ``combine`` joins a piece's own result with what came before."""
+
+    value: Column | str
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    frame: tuple[int, int]
+
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
+
+def previous(value: Column | str) -> Running:
+    """The last non-null value before this row."""
+    return Running(value, _last, F.coalesce, _BEFORE)
+
+
+def last_known(value: Column | str) -> Running:
+    """The last non-null value up to and including this row."""
+    return Running(value, _last, F.coalesce, _THROUGH)
+
+
+def max_before(value: Column | str) -> Running:
+    return Running(value, F.max, F.greatest, _BEFORE)
+
+
+def max_so_far(value: Column | str) -> Running:
+    return Running(value, F.max, F.greatest, _THROUGH)
+
+
+def sum_so_far(value: Column | str) -> Running:
+    return Running(value, F.sum, _add, _THROUGH)
+
+
+def group_max(value: Column | str) -> Running:
+    return Running(value, F.max, F.greatest, _WHOLE)
+
+
+def group_sum(value: Column | str) -> Running:
+    return Running(value, F.sum, _add, _WHOLE)
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups too large for one task (at most 10,000, so safe to broadcast), if there are any."""
+    spark = rows.sparkSession
+    limit = max_group_rows(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_GROUP / limit)
+    sizes = rows.select(*keys).sample(fraction=fraction, seed=1).groupBy(*keys).count()
+    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
+    found = heaviest.collect()
+    return spark.createDataFrame(found, heaviest.schema).drop("count") if found else None
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by ``keys`` and sorted by ``order`` (ascending, nulls first). Made by :func:`ordered_groups`."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    whole: DataFrame
+    pieces: DataFrame | None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.whole if self.pieces is None else self.whole.unionByName(self.pieces.drop(_PIECE))
+
+    def where(self, condition: Column | str) -> OrderedGroups:
+        pieces = None if self.pieces is None else self.pieces.where(condition)
+        return replace(self, whole=self.whole.where(condition), pieces=pieces)
+
+    def scan(self, **columns: Running) -> OrderedGroups:
+        """Add a new column for each running aggregate."""
+        pieces = None if self.pieces is None else self._scan_pieces(self.pieces, columns)
+        return replace(self, whole=self._windowed(self.whole, self.keys, columns), pieces=pieces)
+
+    def _windowed(self, rows: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        return rows.withColumns(
+            {name: run.aggregate(run.column).over(window.rowsBetween(*run.frame)) for name, run in columns.items()}
+        )
+
+    def _scan_pieces(self, pieces: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        piece_keys = [*self.keys, _PIECE]
+        across_pieces = Window.partitionBy(*self.keys).orderBy(_PIECE)
+        summaries, carried, combined = [], {}, {}
+        for name, run in columns.items():
+            carry = f"_carried_{name}"
+            if run.aggregate is _last:
+                summary = F.max_by(run.column, F.when(run.column.isNotNull(), F.struct(*self.order)))
+            else:
+                summary = run.aggregate(run.column)
+            summaries.append(summary.alias(carry))
+            frame = _WHOLE if run.frame == _WHOLE else _BEFORE
+            carried[carry] = run.aggregate(F.col(carry)).over(across_pieces.rowsBetween(*frame))
+            combined[name] = F.col(carry) if run.frame == _WHOLE else run.combine(F.col(name), F.col(carry))
+        # One row per piece: no more than the hot groups plus the shuffle partitions.
+        carries = F.broadcast(pieces.groupBy(*piece_keys).agg(*summaries).withColumns(carried))
+        return self._windowed(pieces, piece_keys, columns).join(carries, piece_keys).withColumns(combined).drop(*carried)
+
+
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+) -> OrderedGroups:
+    """Prepare ``rows`` for running aggregates.
+
+    If ``rows`` is costly to compute, pass as ``sized_by`` a cheaper frame with the same keys whose
+    groups are at least as large, such as the table that ``rows`` aggregates.
+    """
+    hot = hot_groups(rows if sized_by is None else sized_by, keys)
+    if hot is None:
+        return OrderedGroups(tuple(keys), tuple(order), rows, None)
+    hot = F.broadcast(hot)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.join(hot, list(keys), "left_semi").repartitionByRange(partitions, *keys, *order)
+    # The cuts differ from one evaluation to the next, so they are frozen before anything reads them twice.
+    pieces = checkpointed(ranges.withColumn(_PIECE, F.spark_partition_id()))
+    return OrderedGroups(tuple(keys), tuple(order), rows.join(hot, list(keys), "left_anti"), pieces)
