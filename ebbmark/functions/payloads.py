@@ -1,7 +1,8 @@
 """Strict reading of JSON bodies.
 
 ``from_json`` turns bare numbers into strings and forgives broken syntax, so bodies are parsed to
-VARIANT, which keeps each value's JSON type, and then cast to a declared schema.
+VARIANT, which keeps each value's JSON type, and then cast to a declared schema. In that cast anything
+can become a STRING, but only a JSON string can become BINARY: a leaf declared so is null otherwise.
 """
 
 from pyspark.sql import Column
@@ -29,11 +30,6 @@ def body_field(parsed: str, path: str, schema: str) -> Column:
     return F.try_variant_get(parsed, f"$[0].{path}", schema)
 
 
-def json_string(value: Column) -> Column:
-    """The text of a JSON string; null for any other JSON type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def is_json_null(value: Column) -> Column:
     """Whether a field is absent or a JSON null."""
     return value.isNull() | F.is_variant_null(value)

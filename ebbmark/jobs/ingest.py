@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.operators.dimension import latest_descriptions, merge_descriptions
-from ebbmark.operators.facts import fold_offers, merge_offers
+from ebbmark.operators.dimension import description_rules, latest_descriptions
+from ebbmark.operators.facts import fold_offers, offer_rules
 from ebbmark.operators.responses import rejected_responses, validate_metadata, validate_observations
 from ebbmark.session import staged
 from ebbmark.warehouse.warehouse import Warehouse
@@ -52,8 +52,8 @@ def append_raw(warehouse: Warehouse, validated: DataFrame, delivered: DataFrame)
 
 
 def merge_facts(warehouse: Warehouse, delivered: DataFrame) -> None:
-    warehouse.facts.merge(fold_offers(delivered), merge_offers)
+    warehouse.facts.merge(fold_offers(delivered), offer_rules())
 
 
 def merge_dimension(warehouse: Warehouse, validated_metadata: DataFrame, catalog: DataFrame) -> None:
-    warehouse.dim.merge(latest_descriptions(validated_metadata, catalog), merge_descriptions)
+    warehouse.dim.merge(latest_descriptions(validated_metadata, catalog), description_rules())

@@ -31,7 +31,6 @@ class Milestone(StrEnum):
     RUNS_OPENED = "runs opened"
     RAW_APPENDED = "raw rows appended"
     TABLES_MERGED = "facts and dimension merged"
-    RUNS_CLOSED = "runs closed"
 
 
 class LoadFailed(RuntimeError):
@@ -85,14 +84,22 @@ def run_load(
     try:
         on_milestone(Milestone.RUNS_OPENED)
         rows_appended, runs = _write_tables(warehouse, selected, catalog, None if backfill else marks, opened, on_milestone)
-        warehouse.runs.upsert(runs)
-        on_milestone(Milestone.RUNS_CLOSED)
-        checks, regimes = _review(warehouse, runs, earlier_runs, None if skip_qa else today or datetime.now(UTC).date())
+        checks, regimes = concurrently(
+            warehouse.spark,
+            lambda: None if skip_qa else monitoring.check_quality(warehouse, today or datetime.now(UTC).date()),
+            lambda: checkpointed(current_regimes(warehouse.facts.read())),
+        )
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.runs.upsert(run_log.stamped_runs(run_log.closed(runs, run_log.SUCCESS), regimes)),
+            lambda: monitoring.flag_regime_changes(warehouse, regimes, earlier_runs),
+            warehouse.define_views,
+        )
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
         warehouse.runs.upsert(run_log.failed_runs(opened, message[:_MAX_ERROR_LENGTH]))
         raise LoadFailed(message) from error
-    return LoadReport(runs, rows_appended, checks, regimes)
+    return LoadReport(warehouse.runs.read().join(opened, "run_id", "left_semi"), rows_appended, checks, regimes)
 
 
 def _write_tables(
@@ -103,7 +110,7 @@ def _write_tables(
     opened: DataFrame,
     on_milestone: Callable[[Milestone], None],
 ) -> tuple[int, DataFrame]:
-    """Write the raw log first, so that nothing reaches the facts unlogged. Returns its growth and the closed runs."""
+    """Write the raw log first, so that nothing reaches the facts unlogged. Returns its growth and the counted runs."""
     spark = warehouse.spark
     observations, metadata = concurrently(
         spark, lambda: ingest.stage_observations(delivery.observations), lambda: ingest.stage_metadata(delivery.metadata)
@@ -123,25 +130,7 @@ def _write_tables(
         spark,
         lambda: ingest.merge_facts(warehouse, delivered),
         lambda: ingest.merge_dimension(warehouse, metadata, catalog),
-        lambda: checkpointed(run_log.succeeded_runs(opened, observations, ingest.logged_rows(warehouse, observations))),
+        lambda: checkpointed(run_log.counted_runs(opened, observations, ingest.logged_rows(warehouse, observations))),
     )
     on_milestone(Milestone.TABLES_MERGED)
     return rows_appended, runs
-
-
-def _review(
-    warehouse: Warehouse, runs: DataFrame, earlier_runs: DataFrame, today: date | None
-) -> tuple[DataFrame | None, DataFrame]:
-    """Check the facts if given a date; then stamp the regimes on the runs and flag those that changed."""
-    checks, regimes = concurrently(
-        warehouse.spark,
-        lambda: None if today is None else monitoring.check_quality(warehouse, today),
-        lambda: checkpointed(current_regimes(warehouse.facts.read())),
-    )
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.runs.upsert(run_log.stamped_runs(runs, regimes)),
-        lambda: monitoring.flag_regime_changes(warehouse, regimes, earlier_runs),
-        warehouse.define_views,
-    )
-    return checks, regimes

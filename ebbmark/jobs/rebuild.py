@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ebbmark.operators.facts import merge_logged_versions
+from ebbmark.operators.facts import recovery_rules
 from ebbmark.operators.vintages import latest_versions, replay_facts, vintage_intervals
 from ebbmark.warehouse import specs
 from ebbmark.warehouse.warehouse import Warehouse
@@ -17,7 +17,7 @@ def rebuild_facts(warehouse: Warehouse) -> None:
 
 def recover_facts(warehouse: Warehouse) -> None:
     """Roll the facts forward after a restore or a stopped run left the raw log ahead of them."""
-    warehouse.facts.merge(latest_versions(warehouse.raw.read()), merge_logged_versions)
+    warehouse.facts.merge(latest_versions(warehouse.raw.read()), recovery_rules())
 
 
 def compact_vintages(warehouse: Warehouse) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from ebbmark.functions.dates import month_from_number, month_number, week_number
 from ebbmark.functions.identifiers import OUTPUT, code_of, economy_of
 from ebbmark.models.fitting import clipped
-from ebbmark.operators.skew.ordered import last_known, ordered_groups, previous, sum_so_far
-from ebbmark.operators.vintages import versions
-from ebbmark.schemas import FACT_KEY
+from ebbmark.operators.skew.groups import grouped, last_known, previous, sum_so_far
+from ebbmark.operators.vintages import version_steps
 from ebbmark.session import checkpointed
 
 GAUGE_FREQUENCIES = ("Daily", "Weekly", "Monthly")
@@ -72,14 +71,13 @@ def _at(back: int, name: str) -> Column:
 def _quarterly_moves(raw: DataFrame, dim: DataFrame) -> DataFrame:
     """Per series, quarter and vintage that changed it: the quarter's ``level`` and its ``move`` on the one before."""
     kinds = dim.select("series_id", "frequency", F.col("units").isin(*RATE_UNITS).alias("is_rate"))
-    observed = versions(raw.where("observation_date <= to_date(vintage_date)")).where(F.abs("value") < _MAX_VALUE)
-    news = ordered_groups(observed, FACT_KEY, ["vintage_date"], raw).scan(old=previous("value")).rows.where("NOT value <=> old")
+    news = version_steps(raw.where("observation_date <= to_date(vintage_date)")).where("NOT value <=> old_value")
     increments = news.select(
         "series_id",
         "vintage_date",
         _quarter_of("observation_date").alias("quarter"),
-        F.expr("value - coalesce(old, 0) AS total"),
-        F.expr("int(old IS NULL) AS count"),
+        (clipped(F.col("value"), _MAX_VALUE) - F.coalesce(clipped(F.col("old_value"), _MAX_VALUE), F.lit(0))).alias("total"),
+        F.expr("int(old_value IS NULL) AS count"),
     )
     sums = {f"{name}_{back}": F.sum(_at(back, name)) for back in (0, 1) for name in ("total", "count")}
     per_vintage = (
@@ -90,9 +88,8 @@ def _quarterly_moves(raw: DataFrame, dim: DataFrame) -> DataFrame:
         .where(F.col("frequency").isin(*GAUGE_FREQUENCIES) | (code_of() == OUTPUT))
     )
     sized_by = raw.select("series_id", _quarter_of("observation_date").alias("quarter"))
-    known = ordered_groups(per_vintage, ["series_id", "quarter"], ["vintage_date"], sized_by).scan(
-        **{name: sum_so_far(f"new_{name}") for name in sums}
-    )
+    in_order = grouped(per_vintage, "series_id", "quarter", sized_by=sized_by).ordered_by("vintage_date")
+    known = in_order.scan(**{name: sum_so_far(f"new_{name}") for name in sums})
     level, before = F.col("total_0") / F.col("count_0"), F.col("total_1") / F.col("count_1")
     per_cent = clipped(200 * F.try_divide(level - before, F.abs(level) + F.abs(before)), _MAX_PER_CENT)
     move = F.when(code_of() == OUTPUT, per_cent).when(F.col("is_rate"), F.asinh(level - before)).otherwise(per_cent)
@@ -153,9 +150,8 @@ def _evidence_changes(current: DataFrame, calibrations: DataFrame) -> DataFrame:
             "explained / (1 - explained) * (move - intercept) / slope AS evidence",
         )
     )
-    replaced = ordered_groups(weighted, ["series_id", "quarter"], ["vintage_date"]).scan(
-        old_weight=previous("weight"), old_evidence=previous("evidence")
-    )
+    in_order = grouped(weighted, "series_id", "quarter").ordered_by("vintage_date")
+    replaced = in_order.scan(old_weight=previous("weight"), old_evidence=previous("evidence"))
     return replaced.rows.selectExpr(
         "economy",
         "quarter",
@@ -177,7 +173,8 @@ def _estimates(changes: DataFrame, output: DataFrame, vintages: DataFrame) -> Da
     # Rows that ask sort after the news of their own vintage.
     sums = {f"{name}_{back}": sum_so_far(_at(back, name)) for back in (0, 1) for name in ("evidence", "weight", "gauges")}
     levels = {f"level_{back}": last_known(_at(back, "level")) for back in (1, 2)}
-    states = ordered_groups(checkpointed(events), ["economy", "quarter"], ["vintage_date", "is_asked"]).scan(**sums, **levels)
+    in_order = grouped(checkpointed(events), "economy", "quarter").ordered_by("vintage_date", "is_asked")
+    states = in_order.scan(**sums, **levels)
 
     def growth(back: int) -> Column:
         return clipped(F.coalesce(F.col(f"evidence_{back}") / (1 + F.col(f"weight_{back}")), F.lit(0.0)), _MAX_PER_CENT)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.operators.responses import SERIES_ATTRIBUTES, is_accepted
-from ebbmark.operators.skew.ordered import ordered_groups, previous
-from ebbmark.schemas import DIM_SERIES
+from ebbmark.operators.skew.groups import grouped, previous
 from ebbmark.session import checkpointed
 
 NO_CATEGORY = "(none)"
@@ -57,16 +56,10 @@ def latest_descriptions(validated: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_category.select("series_id", "attributes.*", "category", "last_updated")
 
 
-def merge_descriptions(stored: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Overwrite or insert each described series, but never replace a known category with null."""
-    is_described = F.col("new.last_updated").isNotNull()
-    merged = {
-        name: F.when(is_described, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
-        for name in (*SERIES_ATTRIBUTES, "last_updated")
-    }
-    merged |= {"series_id": F.col("series_id"), "category": F.coalesce("new.category", "old.category")}
-    joined = stored.alias("old").join(descriptions.alias("new"), "series_id", "full")
-    return joined.select(*(merged[name].alias(name) for name in DIM_SERIES.names))
+def description_rules() -> dict[str, Column]:
+    """How :func:`latest_descriptions` merge: they overwrite everything, but never a known category with null."""
+    rules = {name: F.expr(f"IF(new IS NULL, old.{name}, new.{name})") for name in (*SERIES_ATTRIBUTES, "last_updated")}
+    return rules | {"category": F.coalesce("new.category", "old.category")}
 
 
 def attribute_changes(validated: DataFrame, dim: DataFrame) -> DataFrame:
@@ -74,7 +67,8 @@ def attribute_changes(validated: DataFrame, dim: DataFrame) -> DataFrame:
     # Without a time, the stored row sorts ahead of its series' responses.
     stored = dim.select("series_id", F.struct(*SERIES_ATTRIBUTES).alias("attributes"))
     history = checkpointed(_records(validated).unionByName(stored, allowMissingColumns=True))
-    compared = ordered_groups(history, ["series_id"], ["requested_at", "response_id"]).scan(before=previous("attributes"))
+    in_order = grouped(history, "series_id").ordered_by("requested_at", "response_id")
+    compared = in_order.scan(before=previous("attributes"))
     sides = [
         F.struct(
             F.lit(name).alias("attribute"),

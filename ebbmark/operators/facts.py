@@ -2,7 +2,8 @@
 
 Applying values one by one sets ``is_revised`` exactly if they and the stored value are not all
 equal, and leaves the last one in place. So any number of deliveries folds into one row per key by
-plain aggregation, and a single join applies them all.
+plain aggregation, and a single merge applies them all. The rules of that merge are expressions over
+the structs ``old`` and ``new``, either of which is null where its side lacks the key.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbmark.functions.numbers import parse_number
 from ebbmark.operators.marks import high_water_marks
-from ebbmark.operators.responses import numeric_observations
+from ebbmark.operators.skew.groups import grouped
 from ebbmark.schemas import FACT_KEY
 
 
@@ -20,57 +22,50 @@ def fold_offers(delivered: DataFrame) -> DataFrame:
 
     A response that repeats a date offers the first number it gives for it.
     """
-    offers = (
-        numeric_observations(delivered)
-        .groupBy(*FACT_KEY, F.col("vintage_date").alias("loaded_at"), "response_id")
-        .agg(F.min_by("value", "array_index").alias("value"))
+    numbers = delivered.select(
+        *FACT_KEY, F.col("vintage_date").alias("loaded_at"), "response_id", "array_index", parse_number().alias("value")
     )
-    folded = offers.groupBy(*FACT_KEY).agg(
+    first_number = F.min_by("value", F.when(F.col("value").isNotNull(), F.col("array_index"))).alias("value")
+    offers = grouped(numbers, *FACT_KEY).collapse(["loaded_at", "response_id"], first_number).where("value IS NOT NULL")
+    folded = offers.rows.groupBy(*FACT_KEY).agg(
         F.max(F.struct("loaded_at", "response_id", "value")).alias("last"),
         (F.min("value") != F.max("value")).alias("varied"),
     )
     return folded.select(*FACT_KEY, "last.*", "varied")
 
 
-def merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """The facts after taking in :func:`fold_offers`.
+def offer_rules() -> dict[str, Column]:
+    """How :func:`fold_offers` merge into the facts.
 
     A fact remembers the response that wrote it and yields only to the same or a later one, which
     makes the merge indifferent to repeats and to the order of deliveries.
     """
-    offered = F.col("new.loaded_at").isNotNull()
-    is_newer = F.expr("old.response_id IS NULL OR (new.loaded_at, new.response_id) >= (old.loaded_at, old.response_id)")
-    return _merge(stored, offers, counts=offered, wins=offered & is_newer, varied=F.col("new.varied"))
+    is_newer = "old.response_id IS NULL OR (new.loaded_at, new.response_id) >= (old.loaded_at, old.response_id)"
+    return _rules(counts="new IS NOT NULL", wins=is_newer, varied="new.varied", response_id="new.response_id")
 
 
-def merge_logged_versions(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The facts rolled forward by what the raw log received after each was last written.
+def recovery_rules() -> dict[str, Column]:
+    """How the raw log's :func:`~ebbmark.operators.vintages.latest_versions` roll the facts forward.
 
-    ``latest`` is :func:`ebbmark.operators.vintages.latest_versions`. The pending versions vary
-    exactly if the last one that held another number is itself pending.
+    Only versions logged after a fact was last written are pending. They vary exactly if the last
+    version that held another number is itself pending.
     """
 
-    def is_pending(vintage: str) -> Column:
-        return F.col(vintage).isNotNull() & (F.col("old.loaded_at").isNull() | (F.col(vintage) > F.col("old.loaded_at")))
+    def is_pending(vintage: str) -> str:
+        return f"{vintage} IS NOT NULL AND (old IS NULL OR {vintage} > old.loaded_at)"
 
-    unattributed = latest.withColumn("response_id", F.lit(None).cast("bigint"))
-    pending = is_pending("new.loaded_at")
-    return _merge(stored, unattributed, counts=pending, wins=pending, varied=is_pending("new.last_differed_at"))
+    return _rules(is_pending("new.loaded_at"), wins="true", varied=is_pending("new.last_differed_at"), response_id="NULL")
 
 
-def _merge(stored: DataFrame, changes: DataFrame, counts: Column, wins: Column, varied: Column) -> DataFrame:
-    """Join ``old`` and ``new``. Where the change ``counts`` it may set the flag; where it ``wins`` it is stored."""
-    is_revised = (
-        F.when(F.col("old.loaded_at").isNull(), varied)
-        .when(counts & (varied | ~F.col("new.value").eqNullSafe(F.col("old.value"))), True)
-        .otherwise(F.col("old.is_revised"))
-    )
-
-    def chosen(name: str) -> Column:
-        return F.when(wins, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-
-    joined = stored.alias("old").join(changes.alias("new"), list(FACT_KEY), "full")
-    return joined.select(*FACT_KEY, chosen("value"), is_revised.alias("is_revised"), chosen("loaded_at"), chosen("response_id"))
+def _rules(counts: str, wins: str, varied: str, response_id: str) -> dict[str, Column]:
+    """A change that ``counts`` may set the flag; if it also ``wins``, it is stored."""
+    incoming = {"value": "new.value", "loaded_at": "new.loaded_at", "response_id": response_id}
+    rules = {name: F.expr(f"IF(({counts}) AND ({wins}), {new}, old.{name})") for name, new in incoming.items()}
+    is_revised = f"""CASE
+        WHEN old IS NULL THEN {varied}
+        WHEN ({counts}) AND (({varied}) OR NOT new.value <=> old.value) THEN true
+        ELSE old.is_revised END"""
+    return rules | {"is_revised": F.expr(is_revised)}
 
 
 def pending_changes(facts: DataFrame, offers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbmark.functions.numbers import parse_number
 from ebbmark.operators.dimension import resolve_catalog
 from ebbmark.operators.responses import delivered_observations, is_accepted
-from ebbmark.operators.skew.ordered import max_before, ordered_groups
+from ebbmark.operators.skew.groups import grouped, max_before
 
 
 def high_water_marks(facts: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def observations_from_marks(validated: DataFrame, marks: DataFrame) -> DataFrame
     """
     accepted = validated.where(is_accepted())
     heads = accepted.select("response_id", "series_id", "requested_at", "last_numeric_date")
-    in_order = ordered_groups(heads, ["series_id"], ["requested_at", "response_id"])
+    in_order = grouped(heads, "series_id").ordered_by("requested_at", "response_id")
     starts = (
         in_order.scan(delivered_before=max_before("last_numeric_date"))
         .rows.join(marks, "series_id", "left")

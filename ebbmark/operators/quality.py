@@ -12,6 +12,7 @@ from ebbmark.functions.identifiers import CPI, code_of, economy_of
 from ebbmark.functions.numbers import NEGLIGIBLE_DEVIATION, is_finite, parse_number
 from ebbmark.operators.dimension import described, of_frequency
 from ebbmark.operators.series import finite_facts
+from ebbmark.operators.skew.groups import grouped
 from ebbmark.schemas import FACT_KEY
 
 # Limits of the post-load checks.
@@ -139,36 +140,36 @@ def value_jump_outliers(facts: DataFrame, min_score: float = 8.0, min_jumps: int
 def raw_value_profile(raw: DataFrame) -> DataFrame:
     """Per series: what kinds of value the raw log holds, and over how many dates and runs they spread."""
     value = F.col("value")
-    counted = raw.groupBy("series_id").agg(
-        F.count("*").alias("raw_rows"),
-        F.count(parse_number()).alias("numeric_rows"),
-        F.count_if(value == MISSING_MARKER).alias("marker_rows"),
-        F.count_if(value.isNull()).alias("null_rows"),
-        # The calendar bounds this set. It spares the copy of every row that a second distinct count would make.
-        F.size(F.collect_set("observation_date")).cast("bigint").alias("date_count"),
-        F.count_distinct("run_id").alias("run_count"),
+    # Two narrow aggregations are cheaper than the three copies of each row that two distinct counts would make.
+    per_run = raw.groupBy("series_id", "run_id").agg(
+        F.count("*").alias("rows"),
+        F.count(parse_number()).alias("numbers"),
+        F.count_if(value == MISSING_MARKER).alias("markers"),
+        F.count_if(value.isNull()).alias("nulls"),
         F.min("vintage_date").alias("first_vintage"),
         F.max("vintage_date").alias("last_vintage"),
     )
-    return counted.selectExpr(
-        "series_id",
-        "raw_rows",
-        "numeric_rows",
-        "marker_rows",
-        "null_rows",
-        "raw_rows - numeric_rows - marker_rows - null_rows AS junk_rows",
-        "date_count",
-        "run_count",
-        "first_vintage",
-        "last_vintage",
+    kinds = per_run.groupBy("series_id").agg(
+        F.sum("rows").alias("raw_rows"),
+        F.sum("numbers").alias("numeric_rows"),
+        F.sum("markers").alias("marker_rows"),
+        F.sum("nulls").alias("null_rows"),
+        F.expr("sum(rows - numbers - markers - nulls) AS junk_rows"),
+        F.count("*").alias("run_count"),
+        F.min("first_vintage").alias("first_vintage"),
+        F.max("last_vintage").alias("last_vintage"),
     )
+    dates = raw.groupBy("series_id").agg(F.count_distinct("observation_date").alias("date_count"))
+    return kinds.join(dates, "series_id").select(*kinds.columns[:6], "date_count", *kinds.columns[6:])
 
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """Each series and date that one run delivered more than once, and whether the numbers conflict."""
-    counted = raw.withColumn("number", parse_number()).groupBy("run_id", *FACT_KEY).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("number").alias("distinct_numbers"),
+    numbers = raw.select("run_id", *FACT_KEY, parse_number().alias("number"))
+    per_number = grouped(numbers, *FACT_KEY).collapse(["run_id", "number"], F.count("*").alias("copies"))
+    counted = per_number.rows.groupBy("run_id", *FACT_KEY).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("number").alias("distinct_numbers"),
         F.min("number").alias("low_value"),
         F.max("number").alias("high_value"),
     )

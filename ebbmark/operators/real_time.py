@@ -17,7 +17,7 @@ from ebbmark.operators.regimes import cpi_date, with_regime
 from ebbmark.operators.responses import numeric_observations
 from ebbmark.operators.runs import is_successful
 from ebbmark.operators.series import indicator_rows
-from ebbmark.operators.skew.ordered import group_max, last_known, max_so_far, ordered_groups
+from ebbmark.operators.skew.groups import group_max, grouped, last_known, max_so_far
 from ebbmark.session import checkpointed
 
 # Readings have no run id, so they sort ahead of a run that starts at their very vintage.
@@ -34,7 +34,7 @@ def regimes_as_known_at_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     lasting = inflation.where("run_id IS NULL").withColumn("code", F.lit(CPI))
     timeline = levels.unionByName(lasting, allowMissingColumns=True).unionByName(moments, allowMissingColumns=True)
     newest = {f.name: max_so_far(F.when(F.col("code") == f.code, _dated_reading())) for f in FACTORS}
-    at_runs = ordered_groups(timeline, ["economy"], _TIMELINE).scan(**newest).rows.where("run_id IS NOT NULL")
+    at_runs = grouped(timeline, "economy").ordered_by(*_TIMELINE).scan(**newest).rows.where("run_id IS NOT NULL")
 
     looked_up = inflation.where("run_id IS NOT NULL").groupBy("run_id").agg(F.max(_dated_reading()).alias("looked_up"))
     readings = [
@@ -78,9 +78,10 @@ def _inflation_states(cpi: DataFrame, moments: DataFrame) -> DataFrame:
         .agg(F.max("value").alias("value"), F.max("prior").alias("prior"))
     )
     lookups = as_earlier_side.where("prior = 0").select("economy", "observation_date").distinct().join(moments, "economy")
-    states = ordered_groups(
-        sides.unionByName(lookups, allowMissingColumns=True), ["economy", "observation_date"], _TIMELINE
-    ).scan(known_value=last_known("value"), known_prior=last_known("prior"), may_vanish=group_max(F.col("prior") == 0))
+    timelines = grouped(sides.unionByName(lookups, allowMissingColumns=True), "economy", "observation_date")
+    states = timelines.ordered_by(*_TIMELINE).scan(
+        known_value=last_known("value"), known_prior=last_known("prior"), may_vanish=group_max(F.col("prior") == 0)
+    )
     return (
         states.rows.where("run_id IS NOT NULL OR NOT may_vanish")
         .select("economy", "observation_date", *_TIMELINE, percent_change("known_value", "known_prior").alias("reading"))

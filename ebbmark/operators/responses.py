@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.functions.numbers import parse_number
-from ebbmark.functions.payloads import body_field, is_json_null, is_whole_document, iso_date, json_string, parse_body
+from ebbmark.functions.payloads import body_field, is_json_null, is_whole_document, iso_date, parse_body
 
 ACCEPTED = "accepted"
 SERIES_ATTRIBUTES = ("title", "units", "frequency", "seasonal_adjustment", "notes")
 
-# Body layouts of the two endpoints. VARIANT leaves keep their JSON type for checking.
+# Body layouts of the two endpoints. A binary leaf takes nothing but a JSON string.
 _OBSERVATIONS_FIELD = "observations"
-_OBSERVATIONS_SCHEMA = "array<struct<date: string, value: variant>>"
+_OBSERVATIONS_SCHEMA = "array<struct<date: string, value: binary>>"
 _SERIES_FIELD = "seriess"
 _SERIES_SCHEMA = (
-    "array<struct<id: variant, title: variant, units: variant, frequency: variant,"
-    " seasonal_adjustment: variant, notes: variant>>"
+    "array<struct<id: binary, title: binary, units: binary, frequency: binary, seasonal_adjustment: binary,"
+    " notes: variant>>"
 )
 _ENVELOPE = ("response_id", "run_id", "requested_at", "series_id", "http_status")
 
@@ -58,7 +58,7 @@ def validate_observations(responses: DataFrame) -> DataFrame:
         "items",
         F.transform(
             "items",
-            lambda item: F.struct(iso_date(item.date).alias("observation_date"), json_string(item.value).alias("value")),
+            lambda item: F.struct(iso_date(item.date).alias("observation_date"), item.value.cast("string").alias("value")),
         ),
     )
     is_malformed = F.exists("items", lambda item: item.observation_date.isNull() | item.value.isNull())
@@ -81,7 +81,8 @@ def validate_metadata(responses: DataFrame) -> DataFrame:
     """
     first = F.col("first")
     listed = _with_items(responses, _SERIES_FIELD, _SERIES_SCHEMA).withColumn("first", F.get("items", 0))
-    texts = [json_string(first.id).alias("series_id"), *(json_string(first[name]).alias(name) for name in SERIES_ATTRIBUTES)]
+    fields = {"series_id": first.id} | {name: first[name] for name in SERIES_ATTRIBUTES}
+    texts = [field.try_cast("binary").cast("string").alias(name) for name, field in fields.items()]
     shaped = listed.withColumn("record", F.struct(*texts))
     is_malformed = F.col("record.notes").isNull() & ~is_json_null(first.notes)
     for required in ("series_id", *(name for name in SERIES_ATTRIBUTES if name != "notes")):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ebbmark.functions.dates import utc_now, week_number
 from ebbmark.functions.identifiers import economy_of
 from ebbmark.operators.responses import is_accepted
+from ebbmark.operators.skew.groups import grouped, previous
 from ebbmark.operators.skew.medians import exact_median
-from ebbmark.operators.skew.ordered import ordered_groups, previous
 from ebbmark.operators.skew.ranking import newest_per_group
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
@@ -29,26 +29,27 @@ def opened_runs(responses: DataFrame) -> DataFrame:
     return runs.withColumn("status", F.lit(RUNNING))
 
 
-def _closed(runs: DataFrame, status: str) -> DataFrame:
+def closed(runs: DataFrame, status: str) -> DataFrame:
+    """``runs`` as finished now, though never before they started."""
     return runs.withColumns({"status": F.lit(status), "finished_at": F.greatest(utc_now(), F.col("started_at"))})
 
 
-def succeeded_runs(opened: DataFrame, validated: DataFrame, logged: DataFrame) -> DataFrame:
-    """``opened`` closed with the number of accepted responses and of ``logged`` raw rows of each run."""
+def counted_runs(opened: DataFrame, validated: DataFrame, logged: DataFrame) -> DataFrame:
+    """``opened`` with the number of accepted responses and of ``logged`` raw rows of each run."""
     accepted = validated.where(is_accepted()).groupBy("run_id").agg(F.count("*").cast("int").alias("series_count"))
     appended = logged.groupBy("run_id").agg(F.count("*").cast("int").alias("rows_loaded"))
     counted = opened.join(accepted, "run_id", "left").join(appended, "run_id", "left")
-    return _closed(counted.fillna(0, ["series_count", "rows_loaded"]), SUCCESS)
+    return counted.fillna(0, ["series_count", "rows_loaded"])
 
 
 def failed_runs(opened: DataFrame, error: str) -> DataFrame:
-    return _closed(opened, FAILED).withColumn("error_msg", F.lit(error))
+    return closed(opened, FAILED).withColumn("error_msg", F.lit(error))
 
 
 def stamped_runs(runs: DataFrame, regimes: DataFrame) -> DataFrame:
-    """Each economy's newest row of ``runs``, with the economy's regime."""
-    newest = newest_per_group(runs, "economy", _START_ORDER, 1).drop("recency", "macro_regime")
-    return newest.join(regimes.select("economy", "macro_regime"), "economy")
+    """``runs`` with each economy's regime on the newest of its runs."""
+    newest = runs.groupBy("economy").agg(F.max(F.struct(*_START_ORDER)).run_id.alias("run_id"))
+    return runs.join(newest.join(regimes, "economy").select("run_id", "macro_regime"), "run_id", "left")
 
 
 def latest_runs(runs: DataFrame, count: int = 10) -> DataFrame:
@@ -90,9 +91,8 @@ def _regime_records(runs: DataFrame) -> DataFrame:
 def regime_changes(runs: DataFrame) -> DataFrame:
     """Every successful run that recorded another regime than the one before it."""
     records = _regime_records(runs).select("economy", *_FINISH_ORDER, "macro_regime")
-    compared = ordered_groups(records, ["economy"], _FINISH_ORDER).scan(
-        previous_run_id=previous("run_id"), from_regime=previous("macro_regime")
-    )
+    in_order = grouped(records, "economy").ordered_by(*_FINISH_ORDER)
+    compared = in_order.scan(previous_run_id=previous("run_id"), from_regime=previous("macro_regime"))
     return compared.rows.where("macro_regime != from_regime").select(
         "economy", "run_id", "previous_run_id", "finished_at", "from_regime", F.col("macro_regime").alias("to_regime")
     )

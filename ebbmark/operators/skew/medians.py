@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.operators.skew.ordered import group_sum, ordered_groups, sum_so_far
+from ebbmark.operators.skew.groups import group_sum, grouped, sum_so_far
 from ebbmark.session import checkpointed
 
 
@@ -19,7 +19,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *a
     histogram, which has the columns ``value`` and ``count``.
     """
     histogram = checkpointed(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
-    counted = ordered_groups(histogram, keys, [value]).scan(_reached=sum_so_far("count"), _size=group_sum("count"))
+    counted = grouped(histogram, *keys).ordered_by(value).scan(_reached=sum_so_far("count"), _size=group_sum("count"))
     lower = F.min(F.when(F.col("_reached") * 2 >= F.col("_size"), F.col(value)))
     upper = F.min(F.when(F.col("_reached") * 2 > F.col("_size"), F.col(value)))
     return counted.rows.groupBy(*keys).agg(*aggregates, (lower / 2 + upper / 2).alias(name))

@@ -14,31 +14,40 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.dates import timestamp
 from ebbmark.functions.numbers import parse_number
-from ebbmark.operators.skew.ordered import OrderedGroups, group_max, ordered_groups, previous, sum_so_far
+from ebbmark.operators.skew.groups import Groups, OrderedGroups, group_max, grouped, previous, sum_so_far
 from ebbmark.schemas import FACT_KEY
 
 
-def _deliveries(raw: DataFrame) -> DataFrame:
+def _numbers(raw: DataFrame) -> DataFrame:
+    return raw.select(*FACT_KEY, "vintage_date", parse_number().alias("value"))
+
+
+def _greatest_per_vintage(numbers: DataFrame) -> Groups:
     """One row per series, date and vintage; ``value`` is null if nothing delivered was a number."""
-    return raw.groupBy(*FACT_KEY, "vintage_date").agg(F.max(parse_number()).alias("value"))
+    return grouped(numbers, *FACT_KEY).collapse(["vintage_date"], F.max("value").alias("value"))
 
 
-def versions(raw: DataFrame) -> DataFrame:
-    return _deliveries(raw).where("value IS NOT NULL")
+def _versions(numbers: DataFrame) -> Groups:
+    return _greatest_per_vintage(numbers).where("value IS NOT NULL")
 
 
-def _with_predecessor(rows: DataFrame, sized_by: DataFrame) -> OrderedGroups:
-    in_order = ordered_groups(rows, FACT_KEY, ["vintage_date"], sized_by)
+def _with_predecessor(numbers: DataFrame) -> OrderedGroups:
+    in_order = _versions(numbers).ordered_by("vintage_date")
     return in_order.scan(old_value=previous("value"), previous_vintage=previous("vintage_date"))
 
 
+def version_steps(raw: DataFrame) -> DataFrame:
+    """Every version, with the ``old_value`` and ``previous_vintage`` of the one before it."""
+    return _with_predecessor(_numbers(raw)).rows
+
+
 def _is_revision() -> Column:
     return F.col("value") != F.col("old_value")
 
 
 def version_summaries(raw: DataFrame) -> DataFrame:
     """Per series and date: its first and last version, their number, and whether they ever differed."""
-    return versions(raw).groupBy(*FACT_KEY).agg(
+    return _versions(_numbers(raw)).rows.groupBy(*FACT_KEY).agg(
         F.count("*").alias("version_count"),
         F.min("vintage_date").alias("first_vintage"),
         F.min_by("value", "vintage_date").alias("first_value"),
@@ -62,16 +71,16 @@ def facts_as_of(raw: DataFrame, moment: datetime) -> DataFrame:
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """Per series and date: the latest version, and ``last_differed_at``, the last vintage with another number."""
-    return _with_predecessor(versions(raw), raw).rows.groupBy(*FACT_KEY).agg(
+    return version_steps(raw).groupBy(*FACT_KEY).agg(
         F.max_by("value", "vintage_date").alias("value"),
         F.max("vintage_date").alias("loaded_at"),
         F.max(F.when(_is_revision(), F.col("previous_vintage"))).alias("last_differed_at"),
     )
 
 
-def revisions_among(version_rows: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """Each version whose number differs from the one before it, numbered within its series and date."""
-    revisions = _with_predecessor(version_rows, sized_by).where(_is_revision()).scan(revision_no=sum_so_far(F.lit(1)))
+def revisions_among(numbers: DataFrame) -> DataFrame:
+    """:func:`revision_events` of log rows whose ``value`` has been parsed already."""
+    revisions = _with_predecessor(numbers).where(_is_revision()).scan(revision_no=sum_so_far(F.lit(1)))
     return revisions.rows.select(
         *FACT_KEY,
         "vintage_date",
@@ -83,13 +92,14 @@ def revisions_among(version_rows: DataFrame, sized_by: DataFrame) -> DataFrame:
 
 
 def revision_events(raw: DataFrame) -> DataFrame:
-    return revisions_among(versions(raw), raw)
+    """Each version whose number differs from the one before it, numbered within its series and date."""
+    return revisions_among(_numbers(raw))
 
 
 def vintage_intervals(raw: DataFrame) -> DataFrame:
     """One row per stretch of versions with the same number, valid until (not including) the next stretch."""
     starts_stretch = ~F.col("value").eqNullSafe(F.col("old_value"))
-    numbered = _with_predecessor(versions(raw), raw).scan(stretch=sum_so_far(starts_stretch.cast("int"))).rows
+    numbered = _with_predecessor(_numbers(raw)).scan(stretch=sum_so_far(starts_stretch.cast("int"))).rows
     # A revision belongs to its own stretch and also ends the one before, so it is counted in both.
     stretches = F.when(_is_revision(), F.array("stretch", F.col("stretch") - 1)).otherwise(F.array("stretch"))
     is_member = F.col("stretch") == F.col("counted_in")
@@ -122,7 +132,7 @@ def revision_size_profile(raw: DataFrame) -> DataFrame:
 def withdrawn_observations(raw: DataFrame) -> DataFrame:
     """Figures whose latest deliveries were all non-numbers. A load keeps their last number without a word."""
     version = F.when(F.col("value").isNotNull(), F.struct("vintage_date", "value"))
-    deliveries = ordered_groups(_deliveries(raw), FACT_KEY, ["vintage_date"], raw).scan(latest=group_max(version))
+    deliveries = _greatest_per_vintage(_numbers(raw)).ordered_by("vintage_date").scan(latest=group_max(version))
     return deliveries.rows.where("vintage_date > latest.vintage_date").groupBy(*FACT_KEY).agg(
         F.max("latest.value").alias("last_value"),
         F.max("latest.vintage_date").alias("last_seen_at"),
@@ -133,17 +143,15 @@ def withdrawn_observations(raw: DataFrame) -> DataFrame:
 
 def reconcile(facts: DataFrame, raw: DataFrame) -> DataFrame:
     """Every series and date on which the stored facts and the log's latest version disagree."""
-    numeric = raw.select(*FACT_KEY, F.col("vintage_date").alias("log_vintage"), parse_number().alias("log_value"))
-    version = F.when(F.col("log_value").isNotNull(), F.struct("log_vintage", "log_value"))
-    logged = numeric.groupBy(*FACT_KEY).agg(F.max(version).alias("latest")).where("latest IS NOT NULL")
+    logged = version_summaries(raw).selectExpr(*FACT_KEY, "last_value AS log_value", "last_vintage AS log_vintage")
     stored = facts.select(*FACT_KEY, F.col("value").alias("stored_value"), F.lit(True).alias("is_stored"))
     finding = (
         F.when(F.col("is_stored").isNull(), "only_in_log")
-        .when(F.col("latest").isNull(), "only_in_facts")
-        .when(~F.col("stored_value").eqNullSafe(F.col("latest.log_value")), "value_differs")
+        .when(F.col("log_value").isNull(), "only_in_facts")
+        .when(~F.col("stored_value").eqNullSafe(F.col("log_value")), "value_differs")
     )
     return (
         stored.join(logged, list(FACT_KEY), "full")
-        .select(*FACT_KEY, finding.alias("finding"), "stored_value", "latest.log_value", "latest.log_vintage")
+        .select(*FACT_KEY, finding.alias("finding"), "stored_value", "log_value", "log_vintage")
         .where("finding IS NOT NULL")
     )

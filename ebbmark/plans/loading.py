@@ -100,8 +100,8 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load writes to the run log, one per run of the responses."""
-    warehouse, report = _load(DataFolder(spark, data_dir))
-    return warehouse.runs.read().join(report.runs, "run_id", "left_semi").drop("macro_regime")
+    _, report = _load(DataFolder(spark, data_dir))
+    return report.runs.drop("macro_regime")
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +165,5 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill would insert or revise, and which of that lies behind the high-water marks."""
     data = DataFolder(spark, data_dir)
-    validated = responses.validate_observations(responses.for_series(data.observation_responses, data.catalog))
+    validated = ingest.stage_observations(responses.for_series(data.observation_responses, data.catalog))
     return facts.pending_changes(data.facts, facts.fold_offers(responses.delivered_observations(validated)))

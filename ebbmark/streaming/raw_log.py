@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from ebbmark.functions.scoring import FACTOR_CODES
 from ebbmark.operators.dimension import described
 from ebbmark.operators.regimes import cpi_date, current_regimes
 from ebbmark.operators.responses import numeric_observations
-from ebbmark.operators.vintages import revisions_among, versions
+from ebbmark.operators.vintages import revisions_among
 from ebbmark.schemas import FACT_KEY
 from ebbmark.session import checkpointed, concurrently, staged
 from ebbmark.streaming import tables
@@ -28,26 +28,23 @@ def start_revision_events(raw: DataFrame, warehouse: Warehouse, every: str | Non
     dates it touches anew, from all their versions so far, and swaps them in.
     """
     seen, events = warehouse.table(tables.SEEN_VERSIONS), warehouse.table(tables.REVISION_EVENTS)
-    key = list(FACT_KEY)
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        arrived = checkpointed(versions(rows))
-        known = seen.read_near(arrived).join(arrived, key, "left_semi").unionByName(arrived)
-        history = known.groupBy(*key, "vintage_date").agg(F.max("value").alias("value"))
-        revised = revisions_among(history, sized_by=seen.read_near(arrived).unionByName(arrived))
-
-        def swap(stored: DataFrame, touched: DataFrame) -> DataFrame:
-            return stored.join(touched, key, "left_anti").unionByName(revised.select(*stored.columns))
-
-        concurrently(warehouse.spark, lambda: events.merge(arrived, swap), lambda: seen.append(arrived, batch))
+        numbers = rows.select(*FACT_KEY, "vintage_date", parse_number().alias("value"))
+        arrived = checkpointed(numbers).where("value IS NOT NULL")
+        earlier = seen.read_near(arrived).join(arrived, list(FACT_KEY), "left_semi")
+        revised = revisions_among(earlier.unionByName(arrived)).drop("previous_vintage", "revision_no")
+        concurrently(
+            warehouse.spark, lambda: events.replace_matching(arrived, FACT_KEY, revised), lambda: seen.append(arrived, batch)
+        )
 
     return start_job("revision_events", raw, warehouse, take_batch, every)
 
 
-def _newest_figure(numeric: DataFrame, *keys) -> DataFrame:
+def _newest_figure(numeric: DataFrame, *keys: Column | str) -> DataFrame:
     """Per key, the row with the latest date, then the latest vintage, then the greatest number."""
     newest = F.max(F.struct("observation_date", "vintage_date", "value"))
-    return numeric.groupBy("series_id", *keys).agg(newest.alias("newest")).select("series_id", "newest.*")
+    return numeric.groupBy(*keys).agg(newest.alias("newest")).select("*", "newest.*").drop("newest")
 
 
 def start_latest_values(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -58,7 +55,7 @@ def start_latest_values(raw: DataFrame, warehouse: Warehouse, every: str | None
         newest = staged(updated, "latest-values", warehouse.spark)
         board.upsert(described(newest, warehouse.dim.read(), "title", "category"))
 
-    return start_job("latest_values", _newest_figure(numeric_observations(raw)), warehouse, take_batch, every)
+    return start_job("latest_values", _newest_figure(numeric_observations(raw), "series_id"), warehouse, take_batch, every)
 
 
 def start_macro_regime(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -73,7 +70,7 @@ def start_macro_regime(raw: DataFrame, warehouse: Warehouse, every: str | None =
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         updated = staged(rows, "factor-figures", warehouse.spark)
         touched = updated.select(economy_of().alias("economy"))
-        figures.merge(updated, _with_newer_figures)
+        figures.upsert(updated)
         stored = figures.read().withColumn("economy", economy_of())
         judged = checkpointed(current_regimes(stored.join(touched, "economy", "left_semi")))
         before = regimes.read()
@@ -84,11 +81,7 @@ def start_macro_regime(raw: DataFrame, warehouse: Warehouse, every: str | None =
         alerts.append(shifts.where("from_regime != to_regime"), batch)
         regimes.replace(before.join(touched, "economy", "left_anti").unionByName(judged))
 
-    return start_job("macro_regime", _newest_figure(factor_rows, cpi_date()), warehouse, take_batch, every)
-
-
-def _with_newer_figures(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    return _newest_figure(stored.unionByName(updated).withColumn("code", code_of()), cpi_date())
+    return start_job("macro_regime", _newest_figure(factor_rows, "series_id", cpi_date()), warehouse, take_batch, every)
 
 
 def start_daily_volume(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -98,11 +91,9 @@ def start_daily_volume(raw: DataFrame, warehouse: Warehouse, every: str | None =
     remembers the last batch it took, so none is added twice.
     """
     volume = warehouse.table(tables.DAILY_VOLUME)
-    day, counters = F.to_date("vintage_date"), ("raw_rows", "missing_rows", "future_rows")
-
-    def add_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in counters]
-        return stored.unionByName(counts).groupBy("economy", "vintage_day").agg(*totals, F.max("newest_date").alias("newest_date"))
+    day = F.to_date("vintage_date")
+    add_up = {name: F.expr(f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0)") for name in ("raw_rows", "missing_rows", "future_rows")}
+    add_up["newest_date"] = F.greatest("old.newest_date", "new.newest_date")
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         counts = rows.groupBy(economy_of().alias("economy"), day.alias("vintage_day")).agg(

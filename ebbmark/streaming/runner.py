@@ -13,6 +13,9 @@ from ebbmark.session import scratch_folder
 from ebbmark.warehouse.table import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
+# Small files let each batch of a replay spread over several tasks.
+_MAX_ROWS_PER_FILE = 65_536
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000, file_format: str = "parquet"
@@ -24,14 +27,21 @@ def watch_folder(
 def replay_archive(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, for a new job to catch up on.
 
-    A batch is made of whole files, so a table with too few is first dealt into more.
+    A batch is made of whole files, so a table with too few is first cut into more.
     """
     archive = spark.read.schema(schema).parquet(path)
-    files = len(archive.inputFiles())
-    if files < batches:
-        path, files = scratch_folder(spark, "replay"), batches
-        archive.repartition(batches).write.parquet(path)
-    return watch_folder(spark, path, schema, math.ceil(files / batches))
+    if len(archive.inputFiles()) < batches:
+        path = scratch_folder(spark, "replay")
+        rows_per_file = min(math.ceil(archive.count() / batches), _MAX_ROWS_PER_FILE)
+        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        archive = spark.read.schema(schema).parquet(path)
+    return watch_folder(spark, path, schema, _files_per_batch(len(archive.inputFiles()), batches))
+
+
+def _files_per_batch(files: int, batches: int) -> int:
+    """As many as still give no fewer than ``batches`` batches."""
+    size = max(1, math.ceil(files / batches))
+    return size if math.ceil(files / size) >= batches else max(1, size - 1)
 
 
 def start_job(

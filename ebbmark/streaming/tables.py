@@ -30,7 +30,9 @@ LATEST_BOARD = TableSpec(
     key=("series_id",),
 )
 
-FACTOR_FIGURES = TableSpec("factor_figures", _figures().add("value", DoubleType()))
+FACTOR_FIGURES = TableSpec(
+    "factor_figures", _figures().add("value", DoubleType()).add("cpi_date", DateType()), key=("series_id", "cpi_date")
+)
 
 LIVE_REGIMES = TableSpec(
     "live_regimes",
@@ -59,5 +61,6 @@ DAILY_VOLUME = TableSpec(
     .add("missing_rows", LongType())
     .add("future_rows", LongType())
     .add("newest_date", DateType()),
+    key=("economy", "vintage_day"),
     partition_by=by_month_of("vintage_day"),
 )

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -66,6 +66,14 @@ class _Version:
     folders: dict[str, int | None] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def is_partitioned(self) -> bool:
+        return any(part is not None for part in self.folders.values())
+
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
@@ -77,6 +85,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._home = Folder(spark, f"{root}/{spec.name}")
+        self._partition = [_PARTITION] if spec.partition_by else []
         self._on_change = on_change
         self._known: _Version | None = None
 
@@ -90,9 +99,6 @@ class Table:
         version = self._current()
         return self._scan(version, self._folders_near(version, rows))
 
-    def has_taken(self, batch: Batch) -> bool:
-        return self._current().has_taken(batch)
-
     def create(self, schema: StructType | None = None) -> None:
         """Record the table's schema, by default that of its spec, unless the table exists."""
         version = self._current()
@@ -102,7 +108,7 @@ class Table:
     def add_column(self, column: StructField) -> None:
         """Add a nullable column unless it is there. No file is rewritten: older ones read it as null."""
         version = self._current()
-        schema = StructType.fromJson(version.schema)
+        schema = version.struct
         if column.name not in schema.names:
             self._commit(version, schema=schema.add(column.name, column.dataType).jsonValue())
 
@@ -113,39 +119,53 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, none of which may have a stored key. Returns them as written."""
         version = self._current()
-        written = {} if version.has_taken(batch) else self._write(version, rows)
+        if version.has_taken(batch):
+            return self._scan(version, [])
+        written = self._write(version, self._laid_out(version, rows))
         appended = self._scan(version, list(written))
         if self.spec.key and written and version.folders:
             if not appended.join(self.read_near(appended), list(self.spec.key), "left_semi").isEmpty():
-                raise ConstraintViolation(self._refusal(f"repeated key {', '.join(self.spec.key)}"))
-        if not version.has_taken(batch):
-            self._commit(version, batch, folders=version.folders | written)
+                raise ConstraintViolation(self._key_refusal())
+        self._commit(version, batch, folders=version.folders | written)
         return appended
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
         version = self._current()
-        self._commit(version, folders=self._write(version, rows))
+        self._commit(version, folders=self._write(version, self._laid_out(version, rows)))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``, and no others."""
-        version = self._current()
-        if version.has_taken(batch):
-            return
-        if self._is_partitioned(version):
-            changes = checkpointed(changes)
-        stale = self._folders_near(version, changes)
-        written = self._write(version, combine(self._scan(version, stale), changes))
-        kept = {folder: part for folder, part in version.folders.items() if folder not in stale}
-        self._commit(version, batch, folders=kept | written)
+    def merge(self, changes: DataFrame, rules: Mapping[str, Column], batch: Batch | None = None) -> None:
+        """Take in ``changes``, which have one row per key, rewriting only the partitions they fall into.
+
+        ``rules`` gives each column outside the key in terms of the structs ``old`` (the stored row)
+        and ``new`` (the change), either of which is null if its side lacks the key.
+        """
+        self._rewrite(changes, lambda _, stored, new: self._merged(stored, new, rules), batch)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, each in place of the stored row with its key, if there is one."""
+        version = self._current()
+        self.merge(self._conformed(version, rows), self._newest_rules(version))
 
-        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(self.spec.key), "left_anti").unionByName(self._conformed(new, stored.schema))
+    def replace_matching(self, keys: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
+        """Swap the stored rows that match ``keys`` in the columns ``on`` for ``rows``, which must match them too."""
 
-        self.merge(rows, newest)
+        def swapped(version: _Version, stored: DataFrame, stale: DataFrame) -> DataFrame:
+            kept = stored.join(stale, list(on), "left_anti")
+            return self._laid_out(version, kept.unionByName(self._conformed(version, rows)))
+
+        self._rewrite(keys, swapped, None)
+
+    def _rewrite(self, near: DataFrame, rows_from: Callable[..., DataFrame], batch: Batch | None) -> None:
+        version = self._current()
+        if version.has_taken(batch):
+            return
+        if version.is_partitioned:
+            near = checkpointed(near)
+        stale = self._folders_near(version, near)
+        written = self._write(version, rows_from(version, self._scan(version, stale), near))
+        kept = {folder: part for folder, part in version.folders.items() if folder not in stale}
+        self._commit(version, batch, folders=kept | written)
 
     def _current(self) -> _Version:
         version = self._known or _Version(0, self.spec.schema.jsonValue())
@@ -171,63 +191,84 @@ class Table:
             self._on_change(self.spec.name)
 
     def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).toNullable()
+        schema = version.struct.toNullable()
         if not folders:
             nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         paths = [f"{self._home.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
         return self.spark.read.schema(schema).format(self.spec.file_format).load(paths)
 
-    @staticmethod
-    def _is_partitioned(version: _Version) -> bool:
-        return any(part is not None for part in version.folders.values())
-
     def _folders_near(self, version: _Version, rows: DataFrame) -> list[str]:
-        if not self._is_partitioned(version):
+        if not version.is_partitioned:
             return list(version.folders)
         # Partitions are calendar periods, so there are few of them.
         parts = {row[0] for row in rows.selectExpr(self.spec.partition_by).distinct().collect()}
         return [folder for folder, part in version.folders.items() if part is None or part in parts]
 
-    def _conformed(self, rows: DataFrame, schema: StructType) -> DataFrame:
+    def _conformed(self, version: _Version, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""
-        present = rows.columns
+        present, schema = rows.columns, version.struct
         if unknown := [name for name in present if name not in schema.names]:
             raise ConstraintViolation(self._refusal(f"unknown column {', '.join(unknown)}"))
-        missing = [name for name in schema.names if name not in present]
-        filled = rows.withColumns({name: self.spec.defaults.get(name, lambda: F.lit(None))() for name in missing})
-        return filled.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
+        if missing := [name for name in schema.names if name not in present]:
+            rows = rows.withColumns({name: self.spec.defaults.get(name, lambda: F.lit(None))() for name in missing})
+        return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, F.expr(self.spec.partition_by)) if self._partition else rows
+
+    def _newest_rules(self, version: _Version) -> dict[str, Column]:
+        others = (name for name in version.struct.names if name not in self.spec.key)
+        return {name: F.expr(f"IF(new IS NULL, old.`{name}`, new.`{name}`)") for name in others}
+
+    def _laid_out(self, version: _Version, rows: DataFrame) -> DataFrame:
+        rows = self._conformed(version, rows)
+        if self.spec.key:
+            return self._merged(self._scan(version, []), rows, self._newest_rules(version))
+        return self._with_partition(rows)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+        """One shuffle and one sort pair up the two sides, expose a repeated key and lay out the files.
+
+        Ranges of the key keep a series' rows together and the number of files low.
+        """
+        key = self.spec.key
+
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(*key, F.struct(*(column for column in rows.columns if column not in key)).alias(name))
+
+        both = self._with_partition(side(stored, "old").unionByName(side(changes, "new"), allowMissingColumns=True))
+        shuffled = both.repartitionByRange(*self._partition, *key) if self._partition else both.repartition(*key)
+        paired = shuffled.groupBy(*self._partition, *key).agg(
+            F.first("old", ignorenulls=True).alias("old"),
+            F.first("new", ignorenulls=True).alias("new"),
+            F.greatest(F.count("old"), F.count("new")).alias("copies"),
+        )
+        checked = F.when(F.col("copies") > 1, F.raise_error(self._key_refusal())).otherwise(F.col(key[0]))
+        return paired.withColumns({key[0]: checked, **rules})
 
     def _refusal(self, reason: str) -> str:
         return f"refused by table {self.spec.name}: {reason}"
 
-    def _write(self, version: _Version, rows: DataFrame) -> dict[str, int | None]:
-        """Write ``rows`` to a new, as yet unlisted folder, checking the constraints on the way."""
-        schema, key = StructType.fromJson(version.schema), self.spec.key
-        partition = [_PARTITION] if self.spec.partition_by else []
-        rows = self._conformed(rows, schema)
-        checked = {
-            column.name: F.coalesce(column.name, F.raise_error(self._refusal(f"null in {column.name}")))
-            for column in schema
-            if not column.nullable
-        }
-        if partition:
-            rows = rows.withColumn(_PARTITION, F.expr(self.spec.partition_by))
-        if key:
-            # Ranges keep a series' rows together and files few. The same shuffle and sort expose a repeated key.
-            rows = rows.repartitionByRange(*partition, *key) if partition else rows.repartition(*key)
-            is_repeat = F.row_number().over(Window.partitionBy(*partition, *key).orderBy(*key)) > 1
-            refusal = F.raise_error(self._refusal(f"repeated key {', '.join(key)}"))
-            checked[key[0]] = F.when(is_repeat, refusal).otherwise(checked.get(key[0], F.col(key[0])))
+    def _key_refusal(self) -> str:
+        return self._refusal(f"repeated key {', '.join(self.spec.key)}")
 
+    def _required(self, name: str) -> str:
+        refusal = self._refusal(f"null in {name}")
+        return f"coalesce(`{name}`, raise_error('{refusal}')) AS `{name}`"
+
+    def _write(self, version: _Version, rows: DataFrame) -> dict[str, int | None]:
+        """Write ``rows`` to a new, as yet unlisted folder, checking the required columns on the way."""
+        columns = [f"`{column.name}`" if column.nullable else self._required(column.name) for column in version.struct]
         folder = f"data/{uuid.uuid4().hex}"
         try:
-            rows.withColumns(checked).write.save(f"{self._home.path}/{folder}", self.spec.file_format, partitionBy=partition)
+            writer = rows.selectExpr(*columns, *self._partition).write
+            writer.save(f"{self._home.path}/{folder}", self.spec.file_format, partitionBy=self._partition)
         except PySparkException as error:
             if refused := _REFUSAL.search(str(error)):
                 raise ConstraintViolation(refused.group().strip()) from error
             raise
-        if not partition:
+        if not self._partition:
             return {folder: None}
         prefix = f"{_PARTITION}="
         names = (name for name in self._home.names(folder) if name.startswith(prefix))
