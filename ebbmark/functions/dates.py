@@ -25,7 +25,7 @@ def month_start(moment: str = "observation_date") -> Column:
 
 def month_number(day: str = "observation_date") -> Column:
     """Months since January 1970: successive months get successive numbers."""
-    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+    return F.expr(f"(year({day}) - 1970) * 12 + month({day}) - 1")
 
 
 def month_from_number(number: Column | str) -> Column:

@@ -1,8 +1,5 @@
 """Series ids, which read ``ECONOMY.CODE`` and are compared as exact text."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,18 +14,21 @@ LEADING_INDEX = "LEAD"
 RECESSION_PROB = "RECPROB"
 OUTPUT = "OUTPUT"
 
+_CODE = "substr(series_id, nullif(instr(series_id, '.'), 0) + 1)"
+
 
-def economy_of(series_id: str = "series_id") -> Column:
-    """The text before the first dot; an id without a dot is all economy."""
-    return F.substring_index(series_id, ".", 1)
+def economy_of() -> Column:
+    """The text of ``series_id`` before its first dot; an id without a dot is all economy."""
+    return F.expr("substring_index(series_id, '.', 1)")
 
 
-def code_of(series_id: str = "series_id") -> Column:
-    """The text after the first dot, or null if there is none."""
-    return F.substr(F.col(series_id), F.nullif(F.instr(series_id, "."), F.lit(0)) + 1)
+def code_of() -> Column:
+    """The text of ``series_id`` after its first dot, or null if there is none."""
+    return F.expr(_CODE)
 
 
-def has_code(*codes: str, series_id: str = "series_id") -> Column:
-    """Whether the id has one of ``codes``. The suffix test is implied, but Parquet can skip data with it."""
-    suffix = reduce(or_, (F.col(series_id).endswith(f".{code}") for code in codes))
-    return suffix & code_of(series_id).isin(*codes)
+def has_code(*codes: str) -> Column:
+    """Whether ``series_id`` has one of ``codes``. The suffix test is implied, but Parquet can skip data with it."""
+    suffix = " OR ".join(f"endswith(series_id, '.{code}')" for code in codes)
+    listed = ", ".join(f"'{code}'" for code in codes)
+    return F.expr(f"({suffix}) AND {_CODE} IN ({listed})")

@@ -12,10 +12,9 @@ _DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]+
 NEGLIGIBLE_DEVIATION = 1e-9
 
 
-def is_finite(value: Column | str = "value") -> Column:
+def is_finite(value: str = "value") -> Column:
     """True unless the value is null, NaN or infinite (Spark orders NaN above infinity)."""
-    column = F.col(value) if isinstance(value, str) else value
-    return (column > -math.inf) & (column < math.inf)
+    return F.expr(f"{value} > double('-inf') AND {value} < double('inf')")
 
 
 def finite_or_null(value: str = "value") -> Column:
@@ -35,5 +34,4 @@ def percent_change(value: str, prior: str) -> Column:
     Scaling before rounding rounds the binary value, as SQL engines on doubles do. ``round(x, 2)``
     would round its shortest decimal spelling instead and turn 1.005 into 1.01.
     """
-    percent = F.try_divide(F.col(value) - F.col(prior), F.abs(prior)) * 100
-    return F.round(percent * 100) / 100
+    return F.expr(f"round(try_divide({value} - {prior}, abs({prior})) * 100 * 100) / 100")

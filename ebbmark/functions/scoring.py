@@ -18,15 +18,11 @@ class Factor:
     below: tuple[tuple[float, int], ...] = ()
     above: tuple[tuple[float, int], ...] = ()
 
-    def score(self, reading: str) -> Column:
-        """The score of a reading; null if there is none."""
-        value = F.col(reading)
-        ladder = F.when(value.isNull(), None)
-        for bound, score in self.below:
-            ladder = ladder.when(value < bound, score)
-        for bound, score in self.above:
-            ladder = ladder.when(value > bound, score)
-        return ladder.otherwise(self.otherwise)
+    def score_sql(self, reading: str) -> str:
+        """SQL for the score of a reading; null if there is none."""
+        rungs = [f"WHEN {reading} < {bound}D THEN {score}" for bound, score in self.below]
+        rungs += [f"WHEN {reading} > {bound}D THEN {score}" for bound, score in self.above]
+        return f"CASE {' '.join(rungs)} WHEN {reading} IS NOT NULL THEN {self.otherwise} END"
 
 
 # Bounds and scores of the composite. CPI is read as its year-over-year change, the others as levels.
@@ -44,29 +40,26 @@ EXPANSION_FROM = 3
 NEUTRAL_FROM = -1
 
 
-def factor_and_score(code: str = "code", reading: str = "reading") -> Column:
-    """struct(factor, score) for the reading of whichever factor ``code`` names."""
-    return F.coalesce(
-        *(
-            F.when(F.col(code) == f.code, F.struct(F.lit(f.name).alias("factor"), f.score(reading).alias("score")))
-            for f in FACTORS
-        )
+def factor_and_score() -> Column:
+    """struct(factor, score) for the ``reading`` of whichever factor the row's ``code`` names."""
+    cases = (
+        f"WHEN '{factor.code}' THEN struct('{factor.name}' AS factor, {factor.score_sql('reading')} AS score)"
+        for factor in FACTORS
     )
+    return F.expr(f"CASE code {' '.join(cases)} END")
 
 
-def regime_of(composite_score: str = "composite_score") -> Column:
+def regime_of(score: str = "composite_score") -> Column:
     """The regime of a composite score; null without a score."""
-    score = F.col(composite_score)
-    return (
-        F.when(score >= EXPANSION_FROM, "EXPANSION")
-        .when(score >= NEUTRAL_FROM, "NEUTRAL")
-        .when(score.isNotNull(), "CONTRACTION")
+    return F.expr(
+        f"""CASE WHEN {score} >= {EXPANSION_FROM} THEN 'EXPANSION'
+                 WHEN {score} >= {NEUTRAL_FROM} THEN 'NEUTRAL'
+                 WHEN {score} IS NOT NULL THEN 'CONTRACTION' END"""
     )
 
 
-def risk_level_of(signal_score: str = "signal_score") -> Column:
-    score = F.col(signal_score)
-    return F.when(score >= 2, "ELEVATED").when(score == 1, "WATCH").otherwise("NORMAL")
+def risk_level_of(score: str = "signal_score") -> Column:
+    return F.expr(f"CASE WHEN {score} >= 2 THEN 'ELEVATED' WHEN {score} = 1 THEN 'WATCH' ELSE 'NORMAL' END")
 
 
 def flag(condition: Column) -> Column:

@@ -6,6 +6,7 @@ Each can be repeated without effect, so a stopped job is finished by simply runn
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbmark.operators.dimension import description_rules, latest_descriptions
 from ebbmark.operators.facts import fold_offers, offer_rules
 from ebbmark.operators.responses import rejected_responses, validate_metadata, validate_observations
-from ebbmark.session import staged
+from ebbmark.session import checkpointed, staged
 from ebbmark.warehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,19 +37,30 @@ def quarantine(warehouse: Warehouse, **validated_by_endpoint: DataFrame) -> None
     warehouse.quarantine.append(rejected.join(kept, ["endpoint", "response_id"], "left_anti"))
 
 
-def logged_rows(warehouse: Warehouse, validated: DataFrame) -> DataFrame:
-    """The raw rows that came from responses, in the months of ``validated``. Other months aren't read."""
-    near = warehouse.raw.read_near(validated.select(F.col("requested_at").alias("vintage_date")))
-    return near.where("response_id IS NOT NULL")
+@dataclass(frozen=True)
+class LoggedRows:
+    """The raw rows of some responses: those just ``appended``, and those that ``earlier`` attempts left."""
 
+    appended: DataFrame
+    earlier: DataFrame
 
-def append_raw(warehouse: Warehouse, validated: DataFrame, delivered: DataFrame) -> tuple[DataFrame, int]:
-    """Append the ``delivered`` rows of ``validated`` that the raw log lacks. Returns them and their number."""
-    new_rows = delivered.join(logged_rows(warehouse, validated), ["response_id", "array_index"], "left_anti")
-    appended = warehouse.raw.append(new_rows)
-    count = appended.count()
-    log.info("appended %d rows to the raw log", count)
-    return appended, count
+    @property
+    def all(self) -> DataFrame:
+        return self.appended.unionByName(self.earlier)
+
+    def report(self) -> int:
+        """Log and return by how many rows the raw log grew."""
+        count = self.appended.count()
+        log.info("appended %d rows to the raw log", count)
+        return count
+
+
+def append_raw(warehouse: Warehouse, validated: DataFrame, due: DataFrame) -> LoggedRows:
+    """Append the rows ``due`` from ``validated`` that the raw log lacks. Only their own months of it are read."""
+    earlier = warehouse.raw.read_near(validated.select(F.col("requested_at").alias("vintage_date")))
+    if earlier.inputFiles():
+        earlier = checkpointed(earlier.join(validated.select("response_id"), "response_id", "left_semi"))
+    return LoggedRows(warehouse.raw.append(due.join(earlier, ["response_id", "array_index"], "left_anti")), earlier)
 
 
 def merge_facts(warehouse: Warehouse, delivered: DataFrame) -> None:

@@ -73,27 +73,32 @@ def run_load(
     """
     wanted = catalog if series is None else series
     selected = Delivery(for_series(delivery.observations, wanted), for_series(delivery.metadata, wanted))
-    marks = high_water_marks(warehouse.facts.read())
     if dry_run:
-        return LoadReport(rehearsal_counts(validate_observations(selected.observations), marks.limit(0) if backfill else marks))
+        marks = high_water_marks(warehouse.facts.read())
+        validated = validate_observations(selected.observations)
+        return LoadReport(rehearsal_counts(validated, marks.limit(0) if backfill else marks))
 
     warehouse.migrate()
-    earlier_runs = warehouse.runs.read()
     opened = checkpointed(run_log.opened_runs(delivery.observations))
     warehouse.runs.upsert(opened)
     try:
         on_milestone(Milestone.RUNS_OPENED)
-        rows_appended, runs = _write_tables(warehouse, selected, catalog, None if backfill else marks, opened, on_milestone)
-        checks, regimes = concurrently(
+        validated, logged = _take_in(warehouse, selected, backfill)
+        on_milestone(Milestone.RAW_APPENDED)
+
+        # The facts and the counts come from the log itself, so nothing reaches them unlogged.
+        _, _, rows_appended, counted = concurrently(
             warehouse.spark,
-            lambda: None if skip_qa else monitoring.check_quality(warehouse, today or datetime.now(UTC).date()),
-            lambda: checkpointed(current_regimes(warehouse.facts.read())),
+            lambda: ingest.merge_facts(warehouse, logged.all),
+            lambda: ingest.merge_dimension(warehouse, validated.metadata, catalog),
+            logged.report,
+            lambda: checkpointed(run_log.counted_runs(opened, validated.observations, logged.all)),
         )
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.runs.upsert(run_log.stamped_runs(run_log.closed(runs, run_log.SUCCESS), regimes)),
-            lambda: monitoring.flag_regime_changes(warehouse, regimes, earlier_runs),
-            warehouse.define_views,
+        on_milestone(Milestone.TABLES_MERGED)
+
+        qa_day = None if skip_qa else today or datetime.now(UTC).date()
+        (checks, regimes), _ = concurrently(
+            warehouse.spark, lambda: _judge_and_close(warehouse, counted, qa_day), warehouse.define_views
         )
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
@@ -102,35 +107,39 @@ def run_load(
     return LoadReport(warehouse.runs.read().join(opened, "run_id", "left_semi"), rows_appended, checks, regimes)
 
 
-def _write_tables(
-    warehouse: Warehouse,
-    delivery: Delivery,
-    catalog: DataFrame,
-    marks: DataFrame | None,
-    opened: DataFrame,
-    on_milestone: Callable[[Milestone], None],
-) -> tuple[int, DataFrame]:
-    """Write the raw log first, so that nothing reaches the facts unlogged. Returns its growth and the counted runs."""
-    spark = warehouse.spark
+def _take_in(warehouse: Warehouse, delivery: Delivery, backfill: bool) -> tuple[Delivery, ingest.LoggedRows]:
+    """Validate the responses, then send each one to the raw log or the quarantine."""
     observations, metadata = concurrently(
-        spark, lambda: ingest.stage_observations(delivery.observations), lambda: ingest.stage_metadata(delivery.metadata)
+        warehouse.spark,
+        lambda: ingest.stage_observations(delivery.observations),
+        lambda: ingest.stage_metadata(delivery.metadata),
+    )
+
+    def due() -> DataFrame:
+        if backfill:
+            return delivered_observations(observations)
+        return observations_from_marks(observations, high_water_marks(warehouse.facts.read()))
+
+    logged, _ = concurrently(
+        warehouse.spark,
+        lambda: ingest.append_raw(warehouse, observations, due()),
+        lambda: ingest.quarantine(warehouse, observations=observations, metadata=metadata),
     )
+    return Delivery(observations, metadata), logged
 
-    def append_raw() -> tuple[DataFrame, int]:
-        due = delivered_observations(observations) if marks is None else checkpointed(observations_from_marks(observations, marks))
-        return due, ingest.append_raw(warehouse, observations, due)[1]
 
-    (delivered, rows_appended), _ = concurrently(
-        spark, append_raw, lambda: ingest.quarantine(warehouse, observations=observations, metadata=metadata)
+def _judge_and_close(warehouse: Warehouse, runs: DataFrame, qa_day: date | None) -> tuple[DataFrame | None, DataFrame]:
+    """Check the merged facts, flag changes of regime, and log ``runs`` as successful. Returns checks and regimes."""
+    checks, regimes = concurrently(
+        warehouse.spark,
+        lambda: monitoring.check_quality(warehouse, qa_day) if qa_day else None,
+        lambda: checkpointed(current_regimes(warehouse.facts.read())),
     )
-    on_milestone(Milestone.RAW_APPENDED)
-
-    # Runs are counted from the log itself, so that rows which an earlier attempt appended count too.
-    _, _, runs = concurrently(
-        spark,
-        lambda: ingest.merge_facts(warehouse, delivered),
-        lambda: ingest.merge_dimension(warehouse, metadata, catalog),
-        lambda: checkpointed(run_log.counted_runs(opened, observations, ingest.logged_rows(warehouse, observations))),
+    # Here the load's own runs are still running, so each regime is compared with another run's.
+    log_before = warehouse.runs.read()
+    concurrently(
+        warehouse.spark,
+        lambda: monitoring.flag_regime_changes(warehouse, regimes, log_before),
+        lambda: warehouse.runs.upsert(run_log.stamped_runs(run_log.closed(runs, run_log.SUCCESS), regimes)),
     )
-    on_milestone(Milestone.TABLES_MERGED)
-    return rows_appended, runs
+    return checks, regimes

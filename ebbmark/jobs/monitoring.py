@@ -51,5 +51,6 @@ def print_status(runs: DataFrame, count: int = 10) -> DataFrame:
 
 def _status_line(run) -> str:
     series, rows = ("-" if count is None else count for count in (run.series_count, run.rows_loaded))
-    line = f"{run.short_id}  {run.started_at:%Y-%m-%d %H:%M}  {run.economy}  {run.status or 'unknown':8} {series} series, {rows} rows"
+    outcome = f"{run.status or 'unknown':8} {series} series, {rows} rows"
+    line = f"{run.short_id}  {run.started_at:%Y-%m-%d %H:%M}  {run.economy}  {outcome}"
     return f"{line}  error: {' '.join(run.error_msg.split())}" if run.error_msg else line

@@ -12,27 +12,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbmark.functions.dates import month_from_number
 from ebbmark.functions.identifiers import economy_of
 from ebbmark.functions.numbers import NEGLIGIBLE_DEVIATION
 from ebbmark.operators.dimension import of_frequency
 from ebbmark.operators.ragged import as_arrays, pack, to_matrix
 from ebbmark.operators.series import monthly_changes
-from ebbmark.session import checkpointed
+from ebbmark.session import checkpointed, staged
 
 MIN_CHANGES = 24
 
+_BLOCK_SIZE = 4096
 # ``weight`` says how much of a row goes into the sum of the economy's series, which fixes the sign.
 _ROWS = "economy string, month array<int>, score array<double>, weight double"
 _DIRECTION = "economy string, first_month int, direction array<double>, explained_share double"
 
 
-def common_activity_factor(facts: DataFrame, dim: DataFrame, block_size: int = 4096) -> DataFrame:
+def common_activity_factor(facts: DataFrame, dim: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
     """Each monthly series' loading on its economy's factor, and the share of variance that the factor explains."""
+    return _with_loadings(facts, dim, block_size).select("series_id", "economy", "loading", "explained_share")
+
+
+def activity_index(facts: DataFrame, dim: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
+    """The factor itself: per economy and month, the series' standardised changes weighted by their loadings."""
+    terms = _with_loadings(facts, dim, block_size).selectExpr("economy", "loading", "inline(arrays_zip(month, score))")
+    return terms.groupBy("economy", month_from_number("month").alias("month_start")).agg(
+        F.count("*").alias("series_count"), F.sum(F.col("loading") * F.col("score")).alias("activity")
+    )
+
+
+def _with_loadings(facts: DataFrame, dim: DataFrame, block_size: int) -> DataFrame:
     series = checkpointed(_standard_scores(facts, dim))
     rows = _shrunk(series.select("economy", "month", "score", F.lit(1.0).alias("weight")), block_size)
     directions = rows.groupBy("economy").applyInArrow(_leading_direction, _DIRECTION)
-    loading = "aggregate(zip_with(month, score, (m, z) -> z * direction[m - first_month]), 0D, (total, x) -> total + x)"
-    return series.join(directions, "economy").selectExpr("series_id", "economy", f"{loading} AS loading", "explained_share")
+    products = "zip_with(month, score, (m, z) -> z * direction[m - first_month])"
+    loading = F.expr(f"aggregate({products}, 0D, (total, x) -> total + x)")
+    # Adaptive execution splits a hot economy only if both sides of the join come straight from a shuffle.
+    return series.join(checkpointed(directions), "economy").withColumn("loading", loading)
 
 
 def _standard_scores(facts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -59,8 +75,9 @@ def _shrunk(rows: DataFrame, block_size: int) -> DataFrame:
         if large.isEmpty():
             return rows
         # A row's position, not its content, picks its block, so that copies of one series spread out too.
-        numbered = checkpointed(rows.withColumn("position", F.monotonically_increasing_id()))
-        dealt = numbered.join(large, "economy").withColumn("block", F.pmod(F.xxhash64("position"), "blocks"))
+        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "blocks")
+        large = staged(large, "large-economies")
+        dealt = checkpointed(rows.join(large, "economy").withColumn("block", block))
         folded = dealt.groupBy("economy", "block").applyInArrow(_fold, _ROWS)
         rows = checkpointed(rows.join(large, "economy", "left_anti").union(folded))
 

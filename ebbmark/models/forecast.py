@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbmark.functions.numbers import finite_or_null
 from ebbmark.models.fitting import ridge_regression
 from ebbmark.operators.dimension import of_frequency
 from ebbmark.operators.series import finite_facts
@@ -38,12 +39,17 @@ _MOVES = (
 )
 
 
+def _within(number: str, limit: float) -> str:
+    """SQL for ``number`` held within plus or minus ``limit``; 0 where it is undefined."""
+    return f"least(greatest(nanvl(coalesce({number}, 0), 0), -{limit}D), {limit}D)"
+
+
 def _in_steps(moves: str) -> str:
-    """SQL for an array of moves in typical steps, held within bounds; all 0 for a series that stands still."""
-    return f"transform({moves}, move -> least(greatest(nanvl(coalesce(try_divide(move, unit), 0), 0), -{_MAX_STEPS}D), {_MAX_STEPS}D))"
+    """SQL for an array of moves in typical steps; all 0 for a series that stands still."""
+    return f"transform({moves}, move -> {_within('try_divide(move, unit)', _MAX_STEPS)})"
 
 
-def _origins(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def _origins(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
     """Each reading from which a forecast can be made, with the model's inputs and the readings that followed."""
     series = Window.partitionBy("series_id")
     history = series.orderBy("observation_date")
@@ -72,50 +78,65 @@ def _origins(facts: DataFrame, dim: DataFrame) -> DataFrame:
         )
     )
     persistence = "try_divide(mean_product - mean_step * mean_step, mean_square - mean_step * mean_step)"
-    return (
-        readings.where(f"place > {_MEMORY} AND place <= readings - {HORIZON}")
-        .selectExpr(
-            "series_id",
-            "value",
-            "unit",
-            "ahead",
-            f"readings - {HORIZON} - place AS known_after",
-            f"{_in_steps('array(' + ', '.join(_MOVES) + ')')} AS moves",
-            f"least(greatest(nanvl(coalesce({persistence}, 0), 0), -1D), 1D) AS persistence",
-        )
-        .selectExpr("* EXCEPT (moves, persistence)", "concat(moves, transform(moves, move -> move * persistence)) AS inputs")
+    origins = readings.where(f"place > {_MEMORY} AND place <= readings - {held_out}").selectExpr(
+        "series_id",
+        "observation_date",
+        "value",
+        "unit",
+        "ahead",
+        f"readings - {held_out} - place AS known_after",
+        f"{_in_steps('array(' + ', '.join(_MOVES) + ')')} AS moves",
+        f"{_within(persistence, 1)} AS persistence",
     )
+    inputs = "concat(moves, transform(moves, move -> move * persistence))"
+    return origins.selectExpr("* EXCEPT (moves, persistence)", f"{inputs} AS inputs")
 
 
-def backtest_forecasts(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """Hold out each monthly series' last six readings and forecast them, beside the naive 'no change' forecast."""
-    origins = checkpointed(_origins(facts, dim))
+def _forecasts(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
+    """Learn without each series' last ``held_out`` readings, then forecast every ``horizon`` from the one before."""
+    origins = checkpointed(_origins(facts, dim, held_out))
     # Only origins whose whole horizon lies before the held-out readings are learned from.
     examples = origins.where(F.col("known_after") >= HORIZON).selectExpr(
         "inputs", f"{_in_steps('transform(ahead, reading -> reading.value - value)')} AS outputs"
     )
     coefficients = ridge_regression(examples, 2 * len(_MOVES), HORIZON, _PENALTY)
 
-    by_horizon = ", ".join(" + ".join(f"{c:.8f}D * inputs[{i}]" for i, c in enumerate(column)) for column in coefficients.T)
+    steps = (" + ".join(f"{weight:.8f}D * inputs[{i}]" for i, weight in enumerate(column)) for column in coefficients.T)
     return (
         origins.where("known_after = 0")
-        .selectExpr("series_id", "value", "unit", f"array({by_horizon}) AS steps", "posexplode(ahead) AS (place, reading)")
-        .withColumn("forecast", F.expr("value + unit * steps[place]"))
-        .selectExpr(
-            "series_id",
-            "reading.observation_date",
-            "place + 1 AS horizon",
-            "reading.value AS actual",
-            "value AS naive",
-            "IF(abs(forecast) < double('inf'), forecast, value) AS forecast",
-        )
+        .selectExpr("*", f"posexplode(array({', '.join(steps)})) AS (place, steps)")
+        .selectExpr("*", "place + 1 AS horizon", "value + unit * steps AS forecast")
+        .withColumn("forecast", F.coalesce(finite_or_null("forecast"), "value"))
+    )
+
+
+def series_outlook(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Forecasts for the six months after each monthly series' last reading, learned from all readings."""
+    return _forecasts(facts, dim, held_out=0).selectExpr(
+        "series_id",
+        "add_months(observation_date, horizon) AS observation_date",
+        "horizon",
+        "value AS last_value",
+        "forecast",
+    )
+
+
+def backtest_forecasts(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Hold out each monthly series' last six readings and forecast them, beside the naive 'no change' forecast."""
+    return _forecasts(facts, dim, held_out=HORIZON).selectExpr(
+        "series_id",
+        "ahead[place].observation_date AS observation_date",
+        "horizon",
+        "ahead[place].value AS actual",
+        "value AS naive",
+        "forecast",
     )
 
 
 def median_error_ratio(forecasts: DataFrame) -> float | None:
     """The median over series of the forecasts' absolute error relative to the naive one's. Below 1 is better."""
-    ratios = forecasts.groupBy("series_id").agg(F.expr("try_divide(sum(abs(forecast - actual)), sum(abs(naive - actual))) AS ratio"))
-    return ratios.agg(F.percentile_approx("ratio", 0.5)).first()[0]
+    ratio = F.expr("try_divide(sum(abs(forecast - actual)), sum(abs(naive - actual))) AS ratio")
+    return forecasts.groupBy("series_id").agg(ratio).agg(F.percentile_approx("ratio", 0.5)).first()[0]
 
 
 def forecast_and_report(facts: DataFrame, dim: DataFrame) -> DataFrame:

@@ -119,10 +119,12 @@ def _improved(model: RegimeModel, start: RegimeModel, histories: DataFrame) -> t
         _, smoothed, switches, log_likelihood = _forward_backward(model, readings, lengths)
         known, values = ~np.isnan(readings), np.nan_to_num(readings)
         moments = [smoothed.T @ power for power in (known, values, values**2)]
-        return np.concatenate([np.ravel(moments), switches.ravel(), smoothed[starts_of(lengths)].sum(axis=0), [log_likelihood, len(readings)]])
+        first_months = smoothed[starts_of(lengths)].sum(axis=0)
+        return np.concatenate([np.ravel(moments), switches.ravel(), first_months, [log_likelihood, len(readings)]])
 
     sizes = np.cumsum([3 * count * width, count * count, count, 2])
-    moments, switches, first_months, (log_likelihood, months) = np.split(sum_over_batches(histories, expected_sums, sizes[-1]), sizes[:-1])
+    sums = sum_over_batches(histories, expected_sums, sizes[-1])
+    moments, switches, first_months, (log_likelihood, months) = np.split(sums, sizes[:-1])
     weight, total, squares = moments.reshape(3, count, width)
     # One imagined month from the starting point keeps a regime that nothing visits well defined.
     means = (total + start.means) / (weight + 1)
@@ -147,7 +149,8 @@ def fit(histories: DataFrame, tolerance: float = 1e-3, max_passes: int = 50) ->
             break
         best = log_likelihood
     order = np.argsort(model.means / np.sqrt(start.variances) @ _DIRECTIONS, kind="stable")
-    return RegimeModel(model.means[order], model.variances[order], model.switching[np.ix_(order, order)], model.initial[order])
+    switching = model.switching[np.ix_(order, order)]
+    return RegimeModel(model.means[order], model.variances[order], switching, model.initial[order])
 
 
 def regime_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
@@ -160,9 +163,11 @@ def regime_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
             filtered = _forward_backward(model, readings, lengths)[0].round(PARAMETER_DECIMALS)
             economies = batch["economy"].take(np.repeat(np.arange(len(lengths)), lengths))
             likeliest = pa.array(REGIMES).take(filtered.argmax(axis=1))
-            yield pa.record_batch([economies, months.astype(np.int32), *filtered.T, likeliest], ["economy", "month", *names, "regime"])
+            columns = [economies, months.astype(np.int32), *filtered.T, likeliest]
+            yield pa.record_batch(columns, ["economy", "month", *names, "regime"])
 
-    inferred = histories.mapInArrow(infer, f"economy string, month int, {', '.join(f'{name} double' for name in names)}, regime string")
+    probabilities = ", ".join(f"{name} double" for name in names)
+    inferred = histories.mapInArrow(infer, f"economy string, month int, {probabilities}, regime string")
     return inferred.select("economy", month_from_number("month").alias("month_start"), *names, "regime")
 
 

@@ -49,7 +49,7 @@ def nowcast_output(raw: DataFrame, dim: DataFrame) -> DataFrame:
     )
     # A vintage needs its own quarter and, until that is published, the one before.
     current = gauges.where(F.col("quarter") >= _quarter_of("vintage_date") - 1)
-    changes = _evidence_changes(current, _calibrations(gauges, current, output))
+    changes = _evidence_changes(current, checkpointed(_calibrations(gauges, current, output)))
     vintages = raw.select(economy_of().alias("economy"), "vintage_date").distinct()
     return _estimates(changes, output, vintages)
 
@@ -72,11 +72,12 @@ def _quarterly_moves(raw: DataFrame, dim: DataFrame) -> DataFrame:
     """Per series, quarter and vintage that changed it: the quarter's ``level`` and its ``move`` on the one before."""
     kinds = dim.select("series_id", "frequency", F.col("units").isin(*RATE_UNITS).alias("is_rate"))
     news = version_steps(raw.where("observation_date <= to_date(vintage_date)")).where("NOT value <=> old_value")
+    new, old = (clipped(F.col(name), _MAX_VALUE) for name in ("value", "old_value"))
     increments = news.select(
         "series_id",
         "vintage_date",
         _quarter_of("observation_date").alias("quarter"),
-        (clipped(F.col("value"), _MAX_VALUE) - F.coalesce(clipped(F.col("old_value"), _MAX_VALUE), F.lit(0))).alias("total"),
+        (new - F.coalesce(old, F.lit(0))).alias("total"),
         F.expr("int(old_value IS NULL) AS count"),
     )
     sums = {f"{name}_{back}": F.sum(_at(back, name)) for back in (0, 1) for name in ("total", "count")}
@@ -87,8 +88,7 @@ def _quarterly_moves(raw: DataFrame, dim: DataFrame) -> DataFrame:
         .join(kinds, "series_id", "left")
         .where(F.col("frequency").isin(*GAUGE_FREQUENCIES) | (code_of() == OUTPUT))
     )
-    sized_by = raw.select("series_id", _quarter_of("observation_date").alias("quarter"))
-    in_order = grouped(per_vintage, "series_id", "quarter", sized_by=sized_by).ordered_by("vintage_date")
+    in_order = grouped(checkpointed(per_vintage), "series_id", "quarter").ordered_by("vintage_date")
     known = in_order.scan(**{name: sum_so_far(f"new_{name}") for name in sums})
     level, before = F.col("total_0") / F.col("count_0"), F.col("total_1") / F.col("count_1")
     per_cent = clipped(200 * F.try_divide(level - before, F.abs(level) + F.abs(before)), _MAX_PER_CENT)
@@ -111,7 +111,8 @@ def _calibrations(gauges: DataFrame, current: DataFrame, output: DataFrame) -> D
     )
     # A quarter is learned from once: the gauge as it stood when growth was published, or when it first came.
     by_then = F.when(F.col("vintage_date") <= F.col("published_at"), F.col("vintage_date"))
-    pairs = gauges.join(published, ["economy", "quarter"]).groupBy("series_id", "code", "quarter", "growth", "published_at").agg(
+    with_growth = gauges.join(checkpointed(published), ["economy", "quarter"])
+    pairs = with_growth.groupBy("series_id", "code", "quarter", "growth", "published_at").agg(
         F.coalesce(F.max_by("move", by_then), F.min_by("move", "vintage_date")).alias("move"),
         F.greatest(F.min("vintage_date"), F.col("published_at")).alias("known_at"),
     )
@@ -126,7 +127,9 @@ def _calibrations(gauges: DataFrame, current: DataFrame, output: DataFrame) -> D
     return (
         weekly.withColumns({name: F.sum(name).over(earlier_weeks) for name in terms})
         .where(F.col("n") >= _MIN_QUARTERS)
-        .selectExpr("*", "xg - x * g / n AS covariance", "xx - x * x / n AS move_spread", "gg - g * g / n AS growth_spread")
+        .selectExpr(
+            "*", "xg - x * g / n AS covariance", "xx - x * x / n AS move_spread", "gg - g * g / n AS growth_spread"
+        )
         .where("move_spread > 1e-9 AND growth_spread > 1e-9 AND abs(covariance) > 1e-9")
         .selectExpr(
             "code",
@@ -164,15 +167,17 @@ def _evidence_changes(current: DataFrame, calibrations: DataFrame) -> DataFrame:
 
 def _estimates(changes: DataFrame, output: DataFrame, vintages: DataFrame) -> DataFrame:
     asked = vintages.withColumns({"quarter": _quarter_of("vintage_date"), "is_asked": F.lit(True)})
+    published = output.select("economy", "quarter", "vintage_date", "level")
     events = (
         _seen_from(changes, [0, 1])
-        .unionByName(_seen_from(output.select("economy", "quarter", "vintage_date", "level"), [1, 2]), allowMissingColumns=True)
+        .unionByName(_seen_from(published, [1, 2]), allowMissingColumns=True)
         .unionByName(asked, allowMissingColumns=True)
         .where(F.col("quarter") >= _quarter_of("vintage_date"))
     )
-    # Rows that ask sort after the news of their own vintage.
-    sums = {f"{name}_{back}": sum_so_far(_at(back, name)) for back in (0, 1) for name in ("evidence", "weight", "gauges")}
+    summed = ("evidence", "weight", "gauges")
+    sums = {f"{name}_{back}": sum_so_far(_at(back, name)) for back in (0, 1) for name in summed}
     levels = {f"level_{back}": last_known(_at(back, "level")) for back in (1, 2)}
+    # Rows that ask sort after the news of their own vintage.
     in_order = grouped(checkpointed(events), "economy", "quarter").ordered_by("vintage_date", "is_asked")
     states = in_order.scan(**sums, **levels)
 

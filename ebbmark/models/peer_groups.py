@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.functions.dates import value_a_year_earlier
@@ -33,11 +33,14 @@ def economy_profiles(facts: DataFrame) -> DataFrame:
 def _standardised(profiles: DataFrame) -> DataFrame:
     measures = [clipped(F.col(name), _MAX_MEASURE) for name in MEASURES]
     moments = profiles.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).first()
-    # Rounding hides the last bits of the moments, which depend on the order in which Spark summed.
-    scores = [
-        (measure - float(f"{mean:.12g}")) / float(f"{deviation:.12g}") if (deviation or 0) >= NEGLIGIBLE_DEVIATION else F.lit(0.0)
-        for measure, (mean, deviation) in zip(measures, moments)
-    ]
+
+    def score(measure: Column, mean: float | None, deviation: float | None) -> Column:
+        if (deviation or 0) < NEGLIGIBLE_DEVIATION:
+            return F.lit(0.0)
+        # Rounding hides the last bits of the moments, which depend on the order in which Spark summed.
+        return (measure - float(f"{mean:.12g}")) / float(f"{deviation:.12g}")
+
+    scores = (score(measure, *moment) for measure, moment in zip(measures, moments, strict=True))
     return profiles.withColumn("point", F.array(*scores))
 
 
@@ -65,4 +68,5 @@ def cluster_economies(facts: DataFrame, clusters: int = 4) -> DataFrame:
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and centre, in the measures' own units."""
-    return clustered.groupBy("cluster_id").agg(F.count("*").alias("economies"), *(F.avg(name).alias(name) for name in MEASURES))
+    means = (F.avg(name).alias(name) for name in MEASURES)
+    return clustered.groupBy("cluster_id").agg(F.count("*").alias("economies"), *means)

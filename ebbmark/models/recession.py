@@ -43,10 +43,14 @@ def _features() -> Column:
 def examples(facts: DataFrame, labels: DataFrame, test_from: date) -> DataFrame:
     """One row per economy and month with the three core indicators: its features, outcome and split."""
     outcomes = labels.where(F.dayofmonth("label_month") == 1).select(
-        "economy", F.add_months("label_month", -MONTHS_AHEAD).alias("month_start"), F.col("in_recession").alias("outcome")
+        "economy",
+        F.add_months("label_month", -MONTHS_AHEAD).alias("month_start"),
+        F.col("in_recession").alias("outcome"),
     )
     split = (
-        F.when(F.col("outcome").isNull(), "score").when(F.col("month_start") < F.lit(test_from), "train").otherwise("test")
+        F.when(F.col("outcome").isNull(), "score")
+        .when(F.col("month_start") < F.lit(test_from), "train")
+        .otherwise("test")
     )
     return (
         monthly_indicator_panel(facts)
@@ -61,7 +65,7 @@ def fit(train: DataFrame) -> LogisticRegressionModel | None:
     """A ridge-penalised logistic regression, or None if ``train`` lacks one of the two outcomes."""
     if train.select("outcome").distinct().count() < 2:
         return None
-    labelled = train.select(array_to_vector("features").alias("features"), F.col("outcome").cast("double").alias("label"))
+    labelled = train.select(array_to_vector("features").alias("features"), F.expr("double(outcome) AS label"))
     return LogisticRegression(family="binomial", regParam=0.02, tol=1e-6).fit(labelled)
 
 

@@ -69,12 +69,13 @@ def fit(train: DataFrame) -> dict[str, DataFrame]:
         )
     )
     model = {rung: _totals(counts, *keys) for rung, keys in _LADDER.items()}
-    model["overall"] = _totals(counts).selectExpr("IF(revisions BETWEEN 1 AND figures - 1, revisions / figures, NULL) AS rate")
+    rate = "IF(revisions BETWEEN 1 AND figures - 1, revisions / figures, NULL) AS rate"
+    model["overall"] = _totals(counts).selectExpr(rate)
 
-    def odds_factor(seen: str, expected: str) -> str:
-        return f"(sum({seen}) + {_PRIOR_REVISIONS}D) / (sum({expected}) + {_PRIOR_REVISIONS}D)"
+    def excess(seen: str, expected: str) -> str:
+        return f"((sum({seen}) + {_PRIOR_REVISIONS}D) / (sum({expected}) + {_PRIOR_REVISIONS}D))"
 
-    factor = f"{odds_factor('revisions', 'figures * rate')} / ({odds_factor('figures - revisions', 'figures * (1 - rate)')})"
+    factor = f"{excess('revisions', 'figures * rate')} / {excess('figures - revisions', 'figures * (1 - rate)')}"
     model["by_series"] = _expected(counts, model).groupBy("series_id").agg(
         F.round(F.expr(factor), PARAMETER_DECIMALS).alias("odds_factor")
     )

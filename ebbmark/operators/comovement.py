@@ -18,7 +18,7 @@ from ebbmark.operators.dimension import of_frequency
 from ebbmark.operators.ragged import as_arrays, to_matrix
 from ebbmark.operators.series import finite_facts, monthly_changes
 from ebbmark.operators.skew.components import connected_components
-from ebbmark.session import checkpointed
+from ebbmark.session import checkpointed, shuffle_partitions, staged
 
 MIN_COMMON_MONTHS = 24
 MIN_CORRELATION = 0.7
@@ -35,13 +35,15 @@ def comovement_groups(facts: DataFrame, dim: DataFrame, block_size: int = 1024)
     # A series that is short or flat throughout can have no link.
     series = checkpointed(
         as_arrays(monthly_changes(monthly), ["series_id"], "month", "change")
-        .where((F.size("month") >= MIN_COMMON_MONTHS) & (F.array_max("change") - F.array_min("change") >= NEGLIGIBLE_DEVIATION))
+        .where(F.size("month") >= MIN_COMMON_MONTHS)
+        .where(F.array_max("change") - F.array_min("change") >= NEGLIGIBLE_DEVIATION)
         .withColumn("economy", economy_of())
     )
     large = series.groupBy("economy").count().where(F.col("count") > block_size).select("economy")
     if large.isEmpty():
         links = _links_by_economy(series)
     else:
+        large = staged(large, "large-economies")
         links = _links_by_economy(series.join(large, "economy", "left_anti")).union(
             _links_by_tile(series.join(large, "economy", "left_semi"), block_size)
         )
@@ -56,26 +58,32 @@ def _links_by_economy(series: DataFrame) -> DataFrame:
     return both_sides.groupBy("economy").applyInArrow(_link_tile, _LINKS)
 
 
-def _links_by_tile(series: DataFrame, block_size: int) -> DataFrame:
-    """Deal each economy's series into blocks, link every two blocks in a task, and join up the links."""
-    # Identical series that vary are linked to each other and to the same others, so one stands in for all.
+def _without_copies(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One of each set of identical series, and links from the others to it.
+
+    Identical series that vary are linked to each other and to the same others, so one can stand in for all.
+    """
     mean = "aggregate(change, 0D, (total, x) -> total + x) / size(change)"
     variance = "aggregate(change, 0D, (total, x) -> total + pow(x - mean, 2)) / size(change)"
-    stands_alone = F.when(F.sqrt(F.expr(variance)) < NEGLIGIBLE_DEVIATION, F.col("series_id"))
-    keyed = series.withColumn("mean", F.expr(mean)).withColumn("alone", F.coalesce(stands_alone, F.lit("")))
-    shape = ["economy", "month", "change", "alone"]
-    distinct = checkpointed(keyed.groupBy(*shape).agg(F.min("series_id").alias("series_id")))
-    copies = keyed.join(distinct.withColumnRenamed("series_id", "group_id"), shape).select("series_id", "group_id")
+    stands_alone = f"IF(sqrt({variance}) < {NEGLIGIBLE_DEVIATION}, series_id, '') AS alone"
+    shapes = series.withColumn("mean", F.expr(mean)).selectExpr(
+        "series_id", f"struct(economy, month, change, {stands_alone}) AS shape"
+    )
+    distinct = checkpointed(shapes.groupBy("shape").agg(F.min("series_id").alias("group_id")))
+    copies = shapes.join(distinct, "shape").select("series_id", "group_id")
+    return distinct.selectExpr("group_id AS series_id", "shape.*"), copies
 
-    blocks = distinct.groupBy("economy").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+
+def _links_by_tile(series: DataFrame, block_size: int) -> DataFrame:
+    """Deal each economy's series into blocks, link every two blocks in a task, and join up the links."""
+    distinct, copies = _without_copies(series)
+    blocks = staged(distinct.groupBy("economy").agg(F.ceil(F.count("*") / block_size).alias("blocks")), "block-counts")
     tiles = (
         distinct.join(blocks, "economy")
         .withColumn("own", F.pmod(F.xxhash64("series_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .selectExpr(
-            "economy",
-            "least(own, other) AS left_block",
-            "greatest(own, other) AS right_block",
+            "struct(economy, least(own, other), greatest(own, other)) AS tile",
             "own <= other AS is_left",
             "own >= other AS is_right",
             "series_id",
@@ -83,8 +91,9 @@ def _links_by_tile(series: DataFrame, block_size: int) -> DataFrame:
             "change",
         )
     )
-    links = tiles.groupBy("economy", "left_block", "right_block").applyInArrow(_link_tile, _LINKS)
-    return connected_components(links.union(copies))
+    # Tiles are light in bytes but heavy in work, so Spark must not merge their partitions by size.
+    spread = tiles.repartition(shuffle_partitions(series.sparkSession), "tile")
+    return connected_components(spread.groupBy("tile").applyInArrow(_link_tile, _LINKS).union(copies))
 
 
 def _link_tile(tile: pa.Table) -> pa.Table:
@@ -109,7 +118,7 @@ def _are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each left and right row: whether they correlate enough over the columns in which neither is NaN."""
     with np.errstate(all="ignore"):
         in_x, in_y = 1.0 * ~np.isnan(left), 1.0 * ~np.isnan(right)
-        x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
+        x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (left, right))
         count = in_x @ in_y.T
         mean_x, mean_y = x @ in_y.T / count, in_x @ y.T / count
         square_x, square_y = x**2 @ in_y.T / count, in_x @ (y**2).T / count
@@ -121,7 +130,16 @@ def _are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         linked = is_long & varies & (correlation >= MIN_CORRELATION)
         # Sums of squares lose their digits where a series is nearly flat over the common months.
         is_doubtful = (variance_x < 1e-6 * square_x) | (variance_y < 1e-6 * square_y)
-        for i, j in np.argwhere(is_long & (is_doubtful | (np.abs(correlation - MIN_CORRELATION) < 1e-8))):
-            pair = np.stack([left[i], right[j]])[:, (in_x[i] * in_y[j]) > 0]
-            linked[i, j] = pair.std(axis=1).min() >= NEGLIGIBLE_DEVIATION and np.corrcoef(pair)[0, 1] >= MIN_CORRELATION
+        is_doubtful = is_long & (is_doubtful | (np.abs(correlation - MIN_CORRELATION) < 1e-8))
+        for row in np.flatnonzero(is_doubtful.any(axis=1)):
+            linked[row, is_doubtful[row]] = _are_linked_with_care(left[row], right[is_doubtful[row]])
     return linked
+
+
+def _are_linked_with_care(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The same test for one row against several, with each pair centred on its own common months."""
+    pairs = np.where(np.isnan(one + others), np.nan, np.broadcast_arrays(one, others))
+    x, y = pairs - np.nanmean(pairs, axis=2, keepdims=True)
+    deviations = np.sqrt(np.nanmean([x**2, y**2], axis=2))
+    correlation = np.nanmean(x * y, axis=1) / deviations.prod(axis=0)
+    return (deviations.min(axis=0) >= NEGLIGIBLE_DEVIATION) & (correlation >= MIN_CORRELATION)

@@ -18,7 +18,8 @@ def described(rows: DataFrame, dim: DataFrame, *attributes: str) -> DataFrame:
     The dimension grows with the data, so it is left to Spark to broadcast it only while it is small.
     """
     others = [name for name in rows.columns if name != "series_id"]
-    return rows.join(dim.select("series_id", *attributes), "series_id", "left").select("series_id", *attributes, *others)
+    joined = rows.join(dim.select("series_id", *attributes), "series_id", "left")
+    return joined.select("series_id", *attributes, *others)
 
 
 def categorised(rows: DataFrame, dim: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def fold_offers(delivered: DataFrame) -> DataFrame:
     )
     first_number = F.min_by("value", F.when(F.col("value").isNotNull(), F.col("array_index"))).alias("value")
     offers = grouped(numbers, *FACT_KEY).collapse(["loaded_at", "response_id"], first_number).where("value IS NOT NULL")
-    folded = offers.rows.groupBy(*FACT_KEY).agg(
+    folded = offers.aggregate(
         F.max(F.struct("loaded_at", "response_id", "value")).alias("last"),
         (F.min("value") != F.max("value")).alias("varied"),
     )
@@ -54,7 +54,9 @@ def recovery_rules() -> dict[str, Column]:
     def is_pending(vintage: str) -> str:
         return f"{vintage} IS NOT NULL AND (old IS NULL OR {vintage} > old.loaded_at)"
 
-    return _rules(is_pending("new.loaded_at"), wins="true", varied=is_pending("new.last_differed_at"), response_id="NULL")
+    return _rules(
+        counts=is_pending("new.loaded_at"), wins="true", varied=is_pending("new.last_differed_at"), response_id="NULL"
+    )
 
 
 def _rules(counts: str, wins: str, varied: str, response_id: str) -> dict[str, Column]:

@@ -19,7 +19,7 @@ def lead_lag_correlation(facts: DataFrame, dim: DataFrame, max_lead: int = 12, m
     task that forms them, so they are never shuffled.
     """
     candidates = of_frequency(facts, dim, "Monthly").where(~code_of().eqNullSafe(UNEMPLOYMENT))
-    series = as_arrays(monthly_changes(candidates), ["series_id"], "month", "change").where(F.size("month") >= min_pairs)
+    series = as_arrays(monthly_changes(candidates), ["series_id"], "month", "change")
 
     # Unemployment's changes as a gapless array, so that a month is found by its offset.
     targets = as_arrays(monthly_changes(facts.where(has_code(UNEMPLOYMENT))), ["series_id"], "month", "change").select(
@@ -31,11 +31,12 @@ def lead_lag_correlation(facts: DataFrame, dim: DataFrame, max_lead: int = 12, m
         ).alias("unemployment"),
     )
     pairs = (
-        series.withColumn("economy", economy_of())
+        series.where(F.size("month") >= min_pairs)
+        .withColumn("economy", economy_of())
         .join(targets, "economy")
         .withColumn("lead_months", F.explode(F.sequence(F.lit(0), F.lit(max_lead))))
         .select("series_id", "lead_months", "first_month", "unemployment", F.inline(F.arrays_zip("month", "change")))
-        .selectExpr("series_id", "lead_months", "change", "get(unemployment, month + lead_months - first_month) AS later")
+        .withColumn("later", F.expr("get(unemployment, month + lead_months - first_month)"))
         .where("later IS NOT NULL")
     )
     moments = pairs.groupBy("series_id", "lead_months").agg(

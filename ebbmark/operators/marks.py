@@ -44,13 +44,16 @@ def observations_from_marks(validated: DataFrame, marks: DataFrame) -> DataFrame
         .rows.join(marks, "series_id", "left")
         .select("response_id", F.greatest("mark", "delivered_before").alias("mark"))
     )
-    delivered = delivered_observations(accepted.join(starts, "response_id"), "mark")
+    # Every response has a start. The join is a left one so that Spark never broadcasts the observations.
+    delivered = delivered_observations(accepted.join(starts, "response_id", "left"), "mark")
     return delivered.where(_reaches_mark(F.col("observation_date"))).drop("mark")
 
 
 def rehearsal_counts(validated: DataFrame, marks: DataFrame) -> DataFrame:
     """Per run: accepted and rejected responses, and the numeric observations from the stored marks on."""
-    due = F.filter("observations", lambda item: _reaches_mark(item.observation_date) & parse_number(item.value).isNotNull())
+    due = F.filter(
+        "observations", lambda item: _reaches_mark(item.observation_date) & parse_number(item.value).isNotNull()
+    )
     return (
         validated.join(marks, "series_id", "left")
         .groupBy("run_id")

@@ -32,7 +32,8 @@ def regime_banner(facts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def recent_recession_signals(facts: DataFrame, count: int = 24) -> DataFrame:
     """Each economy's latest signal rows. The flags still look back over the whole history."""
-    return _newest_dates(recession_signals(facts), count).select("economy", "observation_date", "recency", *_SIGNAL_COLUMNS)
+    newest = _newest_dates(recession_signals(facts), count)
+    return newest.select("economy", "observation_date", "recency", *_SIGNAL_COLUMNS)
 
 
 def current_risk_and_curve(facts: DataFrame) -> DataFrame:

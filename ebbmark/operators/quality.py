@@ -112,7 +112,8 @@ def calendar_gaps(facts: DataFrame, dim: DataFrame) -> DataFrame:
     missing_periods = F.coalesce(*(F.when(F.col("frequency") == name, count) for name, count in missing.items()))
     return (
         of_frequency(steps.where("date_before IS NOT NULL"), dim, *missing)
-        .select("series_id", "frequency", "date_before", "date_after", missing_periods.cast("int").alias("missing_periods"))
+        .select("series_id", "frequency", "date_before", "date_after")
+        .withColumn("missing_periods", missing_periods.cast("int"))
         .where("missing_periods >= 1")
     )
 
@@ -167,10 +168,12 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
     """Each series and date that one run delivered more than once, and whether the numbers conflict."""
     numbers = raw.select("run_id", *FACT_KEY, parse_number().alias("number"))
     per_number = grouped(numbers, *FACT_KEY).collapse(["run_id", "number"], F.count("*").alias("copies"))
-    counted = per_number.rows.groupBy("run_id", *FACT_KEY).agg(
+    counted = per_number.aggregate(
         F.sum("copies").alias("row_count"),
         F.count("number").alias("distinct_numbers"),
         F.min("number").alias("low_value"),
         F.max("number").alias("high_value"),
+        by=["run_id"],
     )
-    return counted.where("row_count > 1").withColumn("conflicting", F.col("distinct_numbers") > 1)
+    repeated = counted.where("row_count > 1")
+    return repeated.selectExpr("run_id", "* EXCEPT (run_id)", "distinct_numbers > 1 AS conflicting")

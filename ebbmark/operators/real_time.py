@@ -77,13 +77,15 @@ def _inflation_states(cpi: DataFrame, moments: DataFrame) -> DataFrame:
         .groupBy("economy", "observation_date", "known_at")
         .agg(F.max("value").alias("value"), F.max("prior").alias("prior"))
     )
-    lookups = as_earlier_side.where("prior = 0").select("economy", "observation_date").distinct().join(moments, "economy")
+    vanishing = as_earlier_side.where("prior = 0").select("economy", "observation_date").distinct()
+    lookups = vanishing.join(moments, "economy")
     timelines = grouped(sides.unionByName(lookups, allowMissingColumns=True), "economy", "observation_date")
     states = timelines.ordered_by(*_TIMELINE).scan(
         known_value=last_known("value"), known_prior=last_known("prior"), may_vanish=group_max(F.col("prior") == 0)
     )
     return (
         states.rows.where("run_id IS NOT NULL OR NOT may_vanish")
-        .select("economy", "observation_date", *_TIMELINE, percent_change("known_value", "known_prior").alias("reading"))
+        .withColumn("reading", percent_change("known_value", "known_prior"))
         .where("reading IS NOT NULL")
+        .select("economy", "observation_date", *_TIMELINE, "reading")
     )

@@ -29,7 +29,7 @@ def cpi_date() -> Column:
 
 
 def _latest_of(code: str, value: str) -> Column:
-    return F.max_by(value, F.when(F.col("code") == code, F.col("observation_date")))
+    return F.expr(f"max_by({value}, IF(code = '{code}', observation_date, NULL))")
 
 
 def _readings(facts: DataFrame, *period: Column) -> DataFrame:
@@ -54,7 +54,7 @@ def with_regime(readings: DataFrame) -> DataFrame:
     """
     names = [factor.name for factor in FACTORS]
     count = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
-    total = sum(F.coalesce(factor.score(factor.name), F.lit(0)) for factor in FACTORS).cast("bigint")
+    total = F.expr(" + ".join(f"coalesce({factor.score_sql(factor.name)}, 0L)" for factor in FACTORS))
     scored = readings.withColumns({"factor_count": count, "composite_score": F.when(count > 0, total)})
     return scored.drop(*names).withColumn("macro_regime", regime_of())
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.numbers import parse_number
 from ebbmark.functions.payloads import body_field, is_json_null, is_whole_document, iso_date, parse_body
+from ebbmark.operators.skew.groups import group_max, grouped
 
 ACCEPTED = "accepted"
 SERIES_ATTRIBUTES = ("title", "units", "frequency", "seasonal_adjustment", "notes")
@@ -23,7 +24,7 @@ _ENVELOPE = ("response_id", "run_id", "requested_at", "series_id", "http_status"
 
 
 def _is_http_ok() -> Column:
-    return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    return F.expr("coalesce(http_status BETWEEN 200 AND 299, false)")
 
 
 def _with_items(responses: DataFrame, field: str, schema: str) -> DataFrame:
@@ -54,21 +55,22 @@ def validate_observations(responses: DataFrame) -> DataFrame:
     (an item without a proper date or a string value) or 'accepted'. Accepted rows carry their
     ``observations`` and ``last_numeric_date``; rejected ones keep their ``body`` for the quarantine.
     """
-    typed = _with_items(responses, _OBSERVATIONS_FIELD, _OBSERVATIONS_SCHEMA).withColumn(
-        "items",
-        F.transform(
-            "items",
-            lambda item: F.struct(iso_date(item.date).alias("observation_date"), item.value.cast("string").alias("value")),
-        ),
-    )
-    is_malformed = F.exists("items", lambda item: item.observation_date.isNull() | item.value.isNull())
-    numeric_dates = F.transform("items", lambda item: F.when(parse_number(item.value).isNotNull(), item.observation_date))
+
+    def typed_item(item: Column) -> Column:
+        return F.struct(iso_date(item.date).alias("observation_date"), item.value.cast("string").alias("value"))
+
+    def date_if_numeric(item: Column) -> Column:
+        return F.when(parse_number(item.value).isNotNull(), item.observation_date)
+
+    listed = _with_items(responses, _OBSERVATIONS_FIELD, _OBSERVATIONS_SCHEMA)
+    typed = listed.withColumn("items", F.transform("items", typed_item))
+    is_malformed = F.expr("exists(items, item -> item.observation_date IS NULL OR item.value IS NULL)")
     return _with_outcome(typed, is_malformed, "bad_observation").select(
         *_ENVELOPE,
         "outcome",
         F.when(is_accepted(), F.col("items")).alias("observations"),
         F.when(is_accepted(), F.size("items")).alias("observation_count"),
-        F.when(is_accepted(), F.array_max(numeric_dates)).alias("last_numeric_date"),
+        F.when(is_accepted(), F.array_max(F.transform("items", date_if_numeric))).alias("last_numeric_date"),
         F.when(~is_accepted(), F.col("body")).alias("body"),
     )
 
@@ -102,6 +104,25 @@ def rejected_responses(validated: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def failing_series(validated: DataFrame) -> DataFrame:
+    """The series whose latest response was rejected, with the attempts that failed since the last good one.
+
+    A load succeeds without them, so they go stale unless they are fetched again. ``validated`` is
+    read more than once, so pass a staged frame.
+    """
+    order = ("requested_at", "response_id")
+    attempts = grouped(validated.select("series_id", *order, "outcome", "http_status"), "series_id").ordered_by(*order)
+    turn = F.struct(*order)
+    judged = attempts.scan(last_good=group_max(F.when(is_accepted(), turn)))
+    return judged.where(F.col("last_good").isNull() | (turn > F.col("last_good"))).aggregate(
+        F.count("*").alias("failed_attempts"),
+        F.max_by("outcome", turn).alias("last_reason"),
+        F.max_by("http_status", turn).alias("last_http_status"),
+        F.max("requested_at").alias("last_attempt_at"),
+        F.max("last_good.requested_at").alias("last_accepted_at"),
+    )
+
+
 def for_series(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     """The responses whose series is listed in ``wanted``, however often."""
     return responses.join(wanted.select("series_id"), "series_id", "left_semi")

@@ -25,7 +25,9 @@ def is_successful() -> Column:
 
 def opened_runs(responses: DataFrame) -> DataFrame:
     """A 'running' row for each run that the responses belong to."""
-    runs = responses.groupBy("run_id").agg(F.min(economy_of()).alias("economy"), F.min("requested_at").alias("started_at"))
+    runs = responses.groupBy("run_id").agg(
+        F.min(economy_of()).alias("economy"), F.min("requested_at").alias("started_at")
+    )
     return runs.withColumn("status", F.lit(RUNNING))
 
 

@@ -12,32 +12,30 @@ from ebbmark.schemas import FACT_KEY
 
 # A theta sketch of 2**14 entries is exact up to that many values and has a standard error of 0.8% beyond.
 _LOG_SKETCH_ENTRIES = 14
-# Series are dealt into this many disjoint slices, so that no single task merges every partial sketch.
+# Partial sketches are merged in this many slices first, so that no single task merges them all.
 _SLICES = 32
 # percentile_approx misses the true rank by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 1000
-
-
-def _slice():
-    return F.pmod(F.xxhash64("series_id"), F.lit(_SLICES)).alias("slice")
+_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def distinct_loaded(raw: DataFrame) -> DataFrame:
     """Per month of loading: the exact rows, and about how many distinct series and observations they cover.
 
-    A theta sketch depends only on the set of values, so repeats and partitioning don't move the estimates.
+    A union of theta sketches depends only on the set of values, so neither repeats nor the way
+    that rows fall into slices move the estimates.
     """
-
-    def distinct(*columns: str):
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), _LOG_SKETCH_ENTRIES))
-
-    slices = raw.groupBy(month_start("vintage_date").alias("month_start"), _slice()).agg(
-        F.count("*").alias("raw_rows"),
-        distinct("series_id").alias("approx_series"),
-        distinct(*FACT_KEY).alias("approx_observations"),
+    counted = {"approx_series": ["series_id"], "approx_observations": FACT_KEY}
+    rows = raw.select(
+        month_start("vintage_date").alias("month_start"),
+        (F.spark_partition_id() % _SLICES).alias("slice"),
+        *(F.xxhash64(*columns).alias(name) for name, columns in counted.items()),
+    )
+    slices = rows.groupBy("month_start", "slice").agg(
+        F.count("*").alias("raw_rows"), *(F.theta_sketch_agg(name, _LOG_SKETCH_ENTRIES).alias(name) for name in counted)
     )
-    totals = [F.sum(name).alias(name) for name in ("raw_rows", "approx_series", "approx_observations")]
-    return slices.groupBy("month_start").agg(*totals)
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_SKETCH_ENTRIES)).alias(name) for name in counted)
+    return slices.groupBy("month_start").agg(F.sum("raw_rows").alias("raw_rows"), *estimates)
 
 
 def yoy_quantiles(facts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -45,9 +43,10 @@ def yoy_quantiles(facts: DataFrame, dim: DataFrame) -> DataFrame:
     changes = categorised(year_over_year(facts).where("yoy_pct_change IS NOT NULL"), dim)
     summaries = changes.groupBy("category", F.year("observation_date").alias("observation_year")).agg(
         F.count("*").alias("change_count"),
-        F.percentile_approx("yoy_pct_change", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx("yoy_pct_change", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return summaries.selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p05", "quantiles[1] AS p50", "quantiles[2] AS p95")
+    columns = (f"quantiles[{place}] AS {name}" for place, name in enumerate(_QUANTILES))
+    return summaries.selectExpr("* EXCEPT (quantiles)", *columns)
 
 
 def heavy_series(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -58,7 +57,7 @@ def heavy_series(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
     quarters of it upwards keeps both promises.
     """
     reported, counters = int(2 / min_share), int(16 / min_share)
-    slices = raw.groupBy(_slice()).agg(
+    slices = raw.groupBy(F.pmod(F.xxhash64("series_id"), F.lit(_SLICES)).alias("slice")).agg(
         F.count("*").alias("slice_rows"), F.expr(f"approx_top_k(series_id, {reported}, {counters})").alias("heaviest")
     )
     # The window sees one row per slice.

@@ -12,10 +12,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbmark.session import checkpointed
+from ebbmark.session import checkpointed, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.ebbmark.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 20_000
@@ -93,26 +94,31 @@ class Groups:
     def rows(self) -> DataFrame:
         return self.usual if self.hot is None else self.usual.unionByName(self.hot.drop(_PIECE))
 
+    def each(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that leaves every row in its group."""
+        return replace(self, usual=step(self.usual), hot=None if self.hot is None else step(self.hot))
+
     def where(self, condition: Column | str) -> Self:
-        return self._each(lambda rows: rows.where(condition))
+        return self.each(lambda rows: rows.where(condition))
 
     def collapse(self, by: Sequence[str], *aggregates: Column) -> Self:
-        """Aggregate the rows of each group that are equal in ``by``."""
+        """Aggregate the rows of each group that are equal in ``by``, as the first of several steps."""
         clustered = replace(self, usual=self.usual.repartition(*self.keys))
-        return clustered._each(lambda rows: rows.groupBy(*self.keys, *by).agg(*aggregates))
+        return clustered.each(lambda rows: rows.groupBy(*self.keys, *by).agg(*aggregates))
+
+    def aggregate(self, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+        """The last step: one row per group, or per value of ``by`` within it."""
+        return self.each(lambda rows: rows.groupBy(*self.keys, *by).agg(*aggregates)).rows
 
     def ordered_by(self, *order: str) -> OrderedGroups:
         """The groups in ascending ``order``, nulls first."""
         if self.hot is None:
             return OrderedGroups(self.keys, self.usual, None, order)
-        partitions = int(self.hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self.hot.sparkSession)
         ranges = self.hot.repartitionByRange(partitions, *self.keys, *order).withColumn(_PIECE, F.spark_partition_id())
         # The cuts differ from one evaluation to the next, so they are frozen before anything reads them twice.
         return OrderedGroups(self.keys, self.usual, checkpointed(ranges), order)
 
-    def _each(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        return replace(self, usual=step(self.usual), hot=None if self.hot is None else step(self.hot))
-
 
 @dataclass(frozen=True)
 class OrderedGroups(Groups):
@@ -149,13 +155,9 @@ class OrderedGroups(Groups):
         return joined.withColumns(combined).drop(*carried)
 
 
-def grouped(rows: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> Groups:
-    """``rows`` grouped by ``keys``. This runs a small job, which reads only the key columns.
-
-    If even those are costly to compute, pass as ``sized_by`` a cheaper frame with the same keys
-    whose groups are about as large or larger.
-    """
-    hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys)
+def grouped(rows: DataFrame, *keys: str) -> Groups:
+    """``rows`` grouped by ``keys``. This runs a job over the key columns, so pass rows that are cheap to read."""
+    hot_keys = _hot_keys(rows, keys)
     if hot_keys is None:
         return Groups(keys, rows, None)
     return Groups(keys, rows.join(hot_keys, list(keys), "left_anti"), rows.join(hot_keys, list(keys), "left_semi"))
@@ -168,5 +170,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction=fraction, seed=1).groupBy(*keys).count()
     heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-    found = heaviest.collect()
-    return F.broadcast(spark.createDataFrame(found, heaviest.schema).drop("count")) if found else None
+    found = [row.asDict() for row in heaviest.collect()]
+    if not found:
+        return None
+    # Rows handed over as Arrow stay in the JVM; a plain list would be read through Python workers.
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(found), heaviest.schema).drop("count"))

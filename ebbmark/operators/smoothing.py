@@ -54,7 +54,8 @@ def _hodrick_prescott(values: np.ndarray, lengths: np.ndarray, weights: np.ndarr
     weight = np.repeat(weights, lengths)
     # Whether a value is the first, middle or last of some three successive ones.
     first, middle, last = 1.0 * (place <= length - 3), 1.0 * ((place >= 1) & (place <= length - 2)), 1.0 * (place >= 2)
-    diagonal, next_to, two_from = 1 + weight * (first + 4 * middle + last), -2 * weight * (first + middle), weight * first
+    diagonal = 1 + weight * (first + 4 * middle + last)
+    next_to, two_from = -2 * weight * (first + middle), weight * first
     # A power of two scales exactly, and keeps huge values from overflowing.
     exponent = np.repeat(np.frexp(np.maximum.reduceat(np.abs(values), starts))[1], lengths)
     scaled = np.ldexp(values, -exponent)

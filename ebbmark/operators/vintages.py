@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbmark.functions.dates import timestamp
@@ -47,7 +47,7 @@ def _is_revision() -> Column:
 
 def version_summaries(raw: DataFrame) -> DataFrame:
     """Per series and date: its first and last version, their number, and whether they ever differed."""
-    return _versions(_numbers(raw)).rows.groupBy(*FACT_KEY).agg(
+    return _versions(_numbers(raw)).aggregate(
         F.count("*").alias("version_count"),
         F.min("vintage_date").alias("first_vintage"),
         F.min_by("value", "vintage_date").alias("first_value"),
@@ -71,13 +71,19 @@ def facts_as_of(raw: DataFrame, moment: datetime) -> DataFrame:
 
 def latest_versions(raw: DataFrame) -> DataFrame:
     """Per series and date: the latest version, and ``last_differed_at``, the last vintage with another number."""
-    return version_steps(raw).groupBy(*FACT_KEY).agg(
+    return _with_predecessor(_numbers(raw)).aggregate(
         F.max_by("value", "vintage_date").alias("value"),
         F.max("vintage_date").alias("loaded_at"),
         F.max(F.when(_is_revision(), F.col("previous_vintage"))).alias("last_differed_at"),
     )
 
 
+def contested_keys(numbers: DataFrame) -> DataFrame:
+    """The series and dates for which parsed log rows hold more than one number. No other can have a revision."""
+    ranges = numbers.groupBy(*FACT_KEY).agg((F.min("value") != F.max("value")).alias("is_contested"))
+    return ranges.where("is_contested").select(*FACT_KEY)
+
+
 def revisions_among(numbers: DataFrame) -> DataFrame:
     """:func:`revision_events` of log rows whose ``value`` has been parsed already."""
     revisions = _with_predecessor(numbers).where(_is_revision()).scan(revision_no=sum_so_far(F.lit(1)))
@@ -99,21 +105,18 @@ def revision_events(raw: DataFrame) -> DataFrame:
 def vintage_intervals(raw: DataFrame) -> DataFrame:
     """One row per stretch of versions with the same number, valid until (not including) the next stretch."""
     starts_stretch = ~F.col("value").eqNullSafe(F.col("old_value"))
-    numbered = _with_predecessor(_numbers(raw)).scan(stretch=sum_so_far(starts_stretch.cast("int"))).rows
+    numbered = _with_predecessor(_numbers(raw)).scan(stretch=sum_so_far(starts_stretch.cast("int")))
     # A revision belongs to its own stretch and also ends the one before, so it is counted in both.
     stretches = F.when(_is_revision(), F.array("stretch", F.col("stretch") - 1)).otherwise(F.array("stretch"))
     is_member = F.col("stretch") == F.col("counted_in")
-    return (
-        numbered.withColumn("counted_in", F.explode(stretches))
-        .groupBy(*FACT_KEY, "counted_in")
-        .agg(
-            F.min("vintage_date").alias("valid_from"),
-            F.max(F.when(~is_member, F.col("vintage_date"))).alias("valid_to"),
-            F.max(F.when(is_member, F.col("value"))).alias("value"),
-            F.count_if(is_member).alias("version_count"),
-        )
-        .drop("counted_in")
+    intervals = numbered.each(lambda rows: rows.withColumn("counted_in", F.explode(stretches))).aggregate(
+        F.min("vintage_date").alias("valid_from"),
+        F.max(F.when(~is_member, F.col("vintage_date"))).alias("valid_to"),
+        F.max(F.when(is_member, F.col("value"))).alias("value"),
+        F.count_if(is_member).alias("version_count"),
+        by=["counted_in"],
     )
+    return intervals.drop("counted_in")
 
 
 def revision_size_profile(raw: DataFrame) -> DataFrame:
@@ -129,11 +132,28 @@ def revision_size_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def release_lags(raw: DataFrame) -> DataFrame:
+    """Per series: how many days after its own date a figure first arrives.
+
+    Only figures dated after the series' first version count. Older ones may have been out long
+    before anyone fetched them.
+    """
+    watched_since = F.to_date(F.min("first_vintage").over(Window.partitionBy("series_id")))
+    releases = version_summaries(raw).withColumn("since", watched_since).where("observation_date > since")
+    lag = F.datediff(F.to_date("first_vintage"), "observation_date")
+    return releases.groupBy("series_id").agg(
+        F.count("*").alias("release_count"),
+        F.min(lag).alias("min_lag_days"),
+        F.median(lag).alias("median_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
 def withdrawn_observations(raw: DataFrame) -> DataFrame:
     """Figures whose latest deliveries were all non-numbers. A load keeps their last number without a word."""
     version = F.when(F.col("value").isNotNull(), F.struct("vintage_date", "value"))
     deliveries = _greatest_per_vintage(_numbers(raw)).ordered_by("vintage_date").scan(latest=group_max(version))
-    return deliveries.rows.where("vintage_date > latest.vintage_date").groupBy(*FACT_KEY).agg(
+    return deliveries.where("vintage_date > latest.vintage_date").aggregate(
         F.max("latest.value").alias("last_value"),
         F.max("latest.vintage_date").alias("last_seen_at"),
         F.min("vintage_date").alias("withdrawn_at"),

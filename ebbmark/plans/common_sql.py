@@ -30,7 +30,7 @@ def percent_change(value: str, prior: str) -> str:
 
 
 def regime_of(score: str) -> str:
-    return f"CASE WHEN {score} >= 3 THEN 'EXPANSION' WHEN {score} >= -1 THEN 'NEUTRAL' WHEN {score} < -1 THEN 'CONTRACTION' END"
+    return f"CASE WHEN {score} >= 3 THEN 'EXPANSION' WHEN {score} >= -1 THEN 'NEUTRAL' ELSE 'CONTRACTION' END"
 
 
 def factor_readings(facts: str, scope: str = "economy") -> str:
@@ -61,7 +61,10 @@ def factor_readings(facts: str, scope: str = "economy") -> str:
 
 
 def latest_scores(facts: str, scope: str = "economy") -> str:
-    return f"SELECT {scope}, factor, arg_max(score, observation_date) AS score FROM ({factor_readings(facts, scope)}) GROUP BY ALL"
+    return f"""
+    SELECT {scope}, factor, arg_max(score, observation_date) AS score
+    FROM ({factor_readings(facts, scope)}) GROUP BY ALL
+    """
 
 
 def regimes(facts: str, scope: str = "economy") -> str:

@@ -54,6 +54,11 @@ def revision_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.revision_size_profile(DataFolder(spark, data_dir).raw)
 
 
+def release_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: how long new figures take to arrive, from which freshness limits and fetch days can be set."""
+    return vintages.release_lags(DataFolder(spark, data_dir).raw)
+
+
 def withdrawn_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures that the source once gave and no longer gives, which a load silently keeps."""
     return vintages.withdrawn_observations(DataFolder(spark, data_dir).raw)

@@ -52,7 +52,8 @@ FROM (
 """
 
 REVISION_SIZE_PROFILE = f"""
-SELECT series_id, count(*) AS compared, count(*) FILTER (revision <> 0) AS changed, count(*) FILTER (revision > 0) AS raised,
+SELECT series_id, count(*) AS compared,
+    count(*) FILTER (revision <> 0) AS changed, count(*) FILTER (revision > 0) AS raised,
     avg(revision) AS mean_revision, avg(abs(revision)) AS mean_abs_revision, max(abs(revision)) AS max_abs_revision
 FROM (
     SELECT series_id, arg_max(value, vintage_date) - arg_min(value, vintage_date) AS revision
@@ -60,6 +61,18 @@ FROM (
 ) GROUP BY series_id
 """
 
+RELEASE_LAGS = f"""
+WITH arrivals AS (
+    SELECT series_id, observation_date, CAST(min(vintage_date) AS DATE) AS arrived_on,
+        CAST(arrived_on - observation_date AS INTEGER) AS days
+    FROM ({VERSIONS}) GROUP BY series_id, observation_date
+)
+SELECT series_id, count(*) AS release_count, min(days) AS min_lag_days, median(days) AS median_lag_days,
+    max(days) AS max_lag_days
+FROM arrivals JOIN (SELECT series_id, min(arrived_on) AS since FROM arrivals GROUP BY series_id) USING (series_id)
+WHERE observation_date > since GROUP BY series_id
+"""
+
 WITHDRAWN_OBSERVATIONS = f"""
 SELECT series_id, observation_date, latest.value AS last_value, loaded_at AS last_seen_at,
     min(vintage_date) AS withdrawn_at, count(DISTINCT vintage_date) AS missing_vintages

@@ -22,6 +22,12 @@ def common_activity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_factor.common_activity_factor(data.facts, data.dim)
 
 
+def activity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each economy's activity factor month by month: one line that sums up all its monthly series."""
+    data = DataFolder(spark, data_dir)
+    return activity_factor.activity_index(data.facts, data.dim)
+
+
 def recession_probability_model(spark: SparkSession, data_dir: str, test_from: date = RECESSION_TEST_FROM) -> DataFrame:
     """For every economy and month, the probability of being in recession six months later."""
     data = DataFolder(spark, data_dir)
@@ -34,6 +40,12 @@ def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_and_report(data.facts, data.dim)
 
 
+def series_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the six readings that each monthly series has yet to publish."""
+    data = DataFolder(spark, data_dir)
+    return forecast.series_outlook(data.facts, data.dim)
+
+
 def economy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four peer groups of economies by unemployment, inflation and interest rates. Their centres are written."""
     data = DataFolder(spark, data_dir)

@@ -27,6 +27,11 @@ def _load(data: DataFolder, warehouse: Warehouse | None = None, **options) -> tu
     return warehouse, run_load(warehouse, data.delivery, data.catalog, today=LOAD_DAY, **options)
 
 
+def _verdicts(landed: DataFrame) -> DataFrame:
+    """Validated responses without their observations."""
+    return checkpointed(responses.validate_observations(landed).drop("observations", "last_numeric_date"))
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after the default load, which reads each series from its high-water mark on."""
     warehouse, _ = _load(DataFolder(spark, data_dir))
@@ -81,7 +86,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load between the raw append and the merge, run it again, and count what each series holds."""
+    """A recovery drill: what each series holds once a load that stopped after its raw append has run again."""
 
     def stop_after_append(milestone: Milestone) -> None:
         if milestone is Milestone.RAW_APPENDED:
@@ -107,7 +112,7 @@ def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every observations response. Rejected ones are written to a quarantine."""
     data = DataFolder(spark, data_dir)
-    validated = checkpointed(responses.validate_observations(data.observation_responses).drop("observations", "last_numeric_date"))
+    validated = _verdicts(data.observation_responses)
     ingest.quarantine(working_copy(data), observations=validated)
     return validated.select("response_id", "run_id", "series_id", "outcome", "observation_count")
 
@@ -123,8 +128,9 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     validated = ingest.stage_observations(responses.for_series(data.observation_responses, data.catalog))
     due = marks.observations_from_marks(validated, marks.high_water_marks(data.facts))
-    appended, _ = ingest.append_raw(working_copy(data), validated, due)
-    return appended.select(*due.columns)
+    logged = ingest.append_raw(working_copy(data), validated, due)
+    logged.report()
+    return logged.appended.select(*due.columns)
 
 
 def metadata_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +168,12 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.fetch_plan(data.catalog, data.facts)
 
 
+def retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogued series to fetch again, because their latest response was rejected."""
+    data = DataFolder(spark, data_dir)
+    return responses.failing_series(_verdicts(responses.for_series(data.observation_responses, data.catalog)))
+
+
 def pending_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill would insert or revise, and which of that lies behind the high-water marks."""
     data = DataFolder(spark, data_dir)

@@ -1,6 +1,14 @@
 """The results of :mod:`ebbmark.plans.loading` as plain DuckDB SQL."""
 
-from ebbmark.plans.common_sql import ECONOMY, FINITE_FACTS, NUMBER, RESOLVED_CATALOG, applied_in_order, regimes, with_facts
+from ebbmark.plans.common_sql import (
+    ECONOMY,
+    FINITE_FACTS,
+    NUMBER,
+    RESOLVED_CATALOG,
+    applied_in_order,
+    regimes,
+    with_facts,
+)
 from ebbmark.plans.quality_sql import qa_checks
 from ebbmark.plans.run_log_sql import LAST_RECORDED_REGIMES
 
@@ -26,7 +34,8 @@ FROM (
 
 DELIVERED_OBSERVATIONS = f"""
 SELECT response_id, CAST(place - 1 AS INTEGER) AS array_index, series_id,
-    TRY_CAST(item ->> '$.date' AS DATE) AS observation_date, item ->> '$.value' AS value, requested_at AS vintage_date, run_id
+    TRY_CAST(item ->> '$.date' AS DATE) AS observation_date, item ->> '$.value' AS value,
+    requested_at AS vintage_date, run_id
 FROM (
     SELECT response_id, series_id, requested_at, run_id, unnest(items) AS item, generate_subscripts(items, 1) AS place
     FROM ({_VALIDATED}) WHERE outcome = 'accepted'
@@ -45,7 +54,8 @@ def _from_marks(is_wanted: str = _IS_CATALOGUED, stored: str = "fact_observation
         SELECT response_id, greatest(stored_mark, max(newest) OVER (
             PARTITION BY series_id ORDER BY vintage_date, response_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         )) AS mark
-        FROM heads LEFT JOIN (SELECT series_id, max(observation_date) AS stored_mark FROM {stored} GROUP BY 1) USING (series_id)
+        FROM heads
+        LEFT JOIN (SELECT series_id, max(observation_date) AS stored_mark FROM {stored} GROUP BY 1) USING (series_id)
     )
     SELECT delivered.* FROM delivered JOIN marks USING (response_id) WHERE mark IS NULL OR observation_date >= mark
     """
@@ -53,7 +63,8 @@ def _from_marks(is_wanted: str = _IS_CATALOGUED, stored: str = "fact_observation
 
 def _loaded(rows: str, stored: str = "fact_observations") -> str:
     offers = f"""
-    SELECT series_id, observation_date, arg_min({NUMBER}, array_index) AS value, vintage_date AS loaded_at, response_id AS turn
+    SELECT series_id, observation_date, arg_min({NUMBER}, array_index) AS value,
+        vintage_date AS loaded_at, response_id AS turn
     FROM ({rows}) WHERE {NUMBER} IS NOT NULL GROUP BY ALL
     """
     return applied_in_order(offers, stored)
@@ -95,7 +106,8 @@ REQUESTED_SERIES_LOAD = f"SELECT * FROM ({_loaded(_from_marks(_IS_REQUESTED))})
 LOAD_RESTART_AFTER_STOP = f"SELECT * EXCLUDE (first_date) FROM ({_contents(RAW_APPEND, INCREMENTAL_LOAD)})"
 
 DRY_RUN_REPORT = f"""
-SELECT run_id, count(*) FILTER (outcome = 'accepted') AS series_count, count(*) FILTER (outcome <> 'accepted') AS rejected_count,
+SELECT run_id, count(*) FILTER (outcome = 'accepted') AS series_count,
+    count(*) FILTER (outcome <> 'accepted') AS rejected_count,
     CAST(coalesce(sum(due), 0) AS BIGINT) AS observation_count
 FROM ({RESPONSE_VALIDATION}) LEFT JOIN (
     SELECT response_id, count(*) AS due FROM ({CLEAN_OBSERVATIONS})
@@ -124,7 +136,8 @@ SELECT run_id, economy, started_at, CAST(coalesce(accepted, 0) AS INTEGER) AS se
     CAST(coalesce(appended, 0) AS INTEGER) AS rows_loaded, 'success' AS status, CAST(NULL AS VARCHAR) AS error_msg
 FROM (SELECT run_id, min({ECONOMY}) AS economy, min(requested_at) AS started_at FROM observation_responses GROUP BY 1)
 LEFT JOIN (
-    SELECT run_id, count(*) AS accepted FROM ({RESPONSE_VALIDATION}) WHERE outcome = 'accepted' AND {_IS_CATALOGUED} GROUP BY 1
+    SELECT run_id, count(*) AS accepted FROM ({RESPONSE_VALIDATION})
+    WHERE outcome = 'accepted' AND {_IS_CATALOGUED} GROUP BY 1
 ) USING (run_id)
 LEFT JOIN (SELECT run_id, count(*) AS appended FROM ({RAW_APPEND}) GROUP BY 1) USING (run_id)
 """
@@ -183,11 +196,25 @@ METADATA_CHANGES = " UNION ALL ".join(
 
 FETCH_PLAN = f"""
 SELECT *, (
-    SELECT strftime(max(observation_date), '%Y-%m-%d') FROM fact_observations fact WHERE fact.series_id = listed.series_id
+    SELECT strftime(max(observation_date), '%Y-%m-%d')
+    FROM fact_observations fact WHERE fact.series_id = listed.series_id
 ) AS observation_start
 FROM ({RESOLVED_CATALOG}) listed
 """
 
+RETRY_PLAN = f"""
+WITH attempts AS (
+    SELECT series_id, requested_at, outcome, http_status, row_number() OVER backwards AS recency,
+        count(*) FILTER (outcome = 'accepted') OVER backwards AS accepted_since
+    FROM ({_VALIDATED}) WHERE {_IS_CATALOGUED}
+    WINDOW backwards AS (PARTITION BY series_id ORDER BY requested_at DESC, response_id DESC)
+)
+SELECT series_id, count(*) FILTER (accepted_since = 0) AS failed_attempts, arg_min(outcome, recency) AS last_reason,
+    arg_min_null(http_status, recency) AS last_http_status, max(requested_at) AS last_attempt_at,
+    max(requested_at) FILTER (outcome = 'accepted') AS last_accepted_at
+FROM attempts GROUP BY series_id HAVING failed_attempts > 0
+"""
+
 PENDING_FACT_CHANGES = f"""
 SELECT series_id, observation_date, CASE WHEN old.loaded_at IS NULL THEN 'insert' ELSE 'revise' END AS change_kind,
     old.value AS old_value, new.value AS new_value, coalesce(observation_date < mark, false) AS behind_mark

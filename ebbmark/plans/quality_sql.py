@@ -39,7 +39,8 @@ WITH known AS (
 SELECT known.*,
     CASE WHEN catalog_entries = 0 THEN 'not_in_catalog' WHEN fact_rows = 0 THEN 'not_loaded'
         WHEN NOT in_dimension THEN 'no_metadata'
-        WHEN listed.category IS NOT NULL AND listed.category IS DISTINCT FROM dim_series.category THEN 'category_differs'
+        WHEN listed.category IS NOT NULL AND listed.category IS DISTINCT FROM dim_series.category
+            THEN 'category_differs'
         ELSE 'ok' END AS finding
 FROM known LEFT JOIN ({RESOLVED_CATALOG}) listed USING (series_id) LEFT JOIN dim_series USING (series_id)
 """
@@ -58,10 +59,12 @@ FROM (
 CALENDAR_GAPS = f"""
 SELECT * FROM (
     SELECT series_id, frequency, date_before, date_after, CAST(CASE frequency
-        WHEN 'Daily' THEN len(list_filter(range(1, date_after - date_before), lambda n: isodow(date_before + n::INTEGER) <= 5))
+        WHEN 'Daily' THEN
+            len(list_filter(range(1, date_after - date_before), lambda n: isodow(date_before + n::INTEGER) <= 5))
         WHEN 'Weekly' THEN (date_after - date_before) // 7 - 1
         WHEN 'Monthly' THEN 12 * (year(date_after) - year(date_before)) + month(date_after) - month(date_before) - 1
-        WHEN 'Quarterly' THEN 4 * (year(date_after) - year(date_before)) + quarter(date_after) - quarter(date_before) - 1
+        WHEN 'Quarterly' THEN
+            4 * (year(date_after) - year(date_before)) + quarter(date_after) - quarter(date_before) - 1
         WHEN 'Annual' THEN year(date_after) - year(date_before) - 1
     END AS INTEGER) AS missing_periods
     FROM (
@@ -80,12 +83,14 @@ FROM ({YIELD_CURVE}) WHERE abs((rate_10y - rate_2y) - spread) > 0.005
 VALUE_JUMP_OUTLIERS = f"""
 WITH jumps AS (
     SELECT series_id, observation_date, value,
-        lag(value) OVER (PARTITION BY series_id ORDER BY observation_date) AS previous_value, value - previous_value AS jump
+        lag(value) OVER (PARTITION BY series_id ORDER BY observation_date) AS previous_value,
+        value - previous_value AS jump
     FROM ({FINITE_FACTS}) QUALIFY previous_value IS NOT NULL
 ),
 middles AS (SELECT series_id, median(jump) AS middle FROM jumps GROUP BY series_id HAVING count(*) >= 12),
 deviations AS (
-    SELECT series_id, middle, median(abs(jump - middle)) AS deviation FROM jumps JOIN middles USING (series_id) GROUP BY ALL
+    SELECT series_id, middle, median(abs(jump - middle)) AS deviation
+    FROM jumps JOIN middles USING (series_id) GROUP BY ALL
 )
 SELECT series_id, observation_date, value, previous_value, (jump - middle) / (1.4826 * deviation) AS jump_score
 FROM jumps JOIN deviations USING (series_id) WHERE deviation >= 1e-9 AND abs(jump_score) > 8

@@ -29,16 +29,20 @@ SELECT series_id, {MONTH_START} AS month_start, count(*) AS observation_count, a
 FROM ({FINITE_FACTS}) GROUP BY ALL
 """
 
+_MONTH_ENDS = ", ".join(
+    f"arg_max(value, observation_date) FILTER (code = '{code}') AS {name}" for name, code in _PANEL_CODES.items()
+)
+
 MONTHLY_INDICATOR_PANEL = f"""
-SELECT economy, {MONTH_START} AS month_start,
-    {", ".join(f"arg_max(value, observation_date) FILTER (code = '{code}') AS {name}" for name, code in _PANEL_CODES.items())}
+SELECT economy, {MONTH_START} AS month_start, {_MONTH_ENDS}
 FROM ({FINITE_FACTS}) WHERE code IN {tuple(_PANEL_CODES.values())} GROUP BY 1, 2
 """
 
 RECESSION_SIGNALS_LAST_KNOWN = f"""
 WITH {warning_tables(FINITE_FACTS)}
 SELECT spreads.economy, spreads.observation_date, jobless.observation_date AS unemployment_date,
-    claims.observation_date AS claims_date, yield_curve_inverted, coalesce(unemployment_rising, 0) AS unemployment_rising,
+    claims.observation_date AS claims_date, yield_curve_inverted,
+    coalesce(unemployment_rising, 0) AS unemployment_rising,
     coalesce(claims_elevated, 0) AS claims_elevated, {SCORE_AND_RISK}
 FROM spreads
 ASOF LEFT JOIN jobless ON jobless.economy = spreads.economy AND spreads.observation_date >= jobless.observation_date
@@ -63,8 +67,10 @@ FROM held GROUP BY economy, month_start
 REGIME_TRANSITIONS = f"""
 WITH complete AS (SELECT * FROM ({MONTHLY_REGIMES}) WHERE factor_count = 5)
 SELECT old.macro_regime AS from_regime, new.macro_regime AS to_regime, count(*) AS transition_count,
-    count(DISTINCT new.economy) AS economy_count, count(*) / sum(count(*)) OVER (PARTITION BY old.macro_regime) AS probability
-FROM complete old JOIN complete new ON new.economy = old.economy AND new.month_start = old.month_start + INTERVAL 1 MONTH
+    count(DISTINCT new.economy) AS economy_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY old.macro_regime) AS probability
+FROM complete old
+JOIN complete new ON new.economy = old.economy AND new.month_start = old.month_start + INTERVAL 1 MONTH
 GROUP BY 1, 2
 """
 
@@ -74,7 +80,8 @@ SELECT economy, min(observation_date) AS start_date, max(observation_date) AS en
     bool_or(is_last) AS ongoing
 FROM (
     SELECT *, lead(value) OVER history IS NULL AS is_last,
-        row_number() OVER history - row_number() OVER (PARTITION BY economy, value < 0 ORDER BY observation_date) AS island
+        row_number() OVER history
+            - row_number() OVER (PARTITION BY economy, value < 0 ORDER BY observation_date) AS island
     FROM ({FINITE_FACTS}) WHERE code = 'SPREAD' WINDOW history AS (PARTITION BY economy ORDER BY observation_date)
 ) WHERE value < 0 GROUP BY economy, island
 """
@@ -93,7 +100,8 @@ LEAD_LAG_CORRELATION = f"""
 WITH changes AS ({MONTHLY_CHANGES})
 SELECT own.series_id, CAST(date_diff('month', own.month_start, later.month_start) AS INTEGER) AS lead_months,
     count(*) AS pair_count,
-    CASE WHEN least(stddev_pop(own.change), stddev_pop(later.change)) >= 1e-9 THEN corr(own.change, later.change) END AS correlation
+    CASE WHEN least(stddev_pop(own.change), stddev_pop(later.change)) >= 1e-9
+        THEN corr(own.change, later.change) END AS correlation
 FROM changes own
 JOIN dim_series ON dim_series.series_id = own.series_id AND frequency = 'Monthly'
 JOIN changes later ON later.economy = own.economy AND later.code = 'UNEMP'

@@ -62,6 +62,7 @@ SELECT economy, count(*) AS run_count,
     max(started_at) FILTER (status = 'success') AS last_success_at,
     CAST(coalesce(sum(rows_loaded) FILTER (status = 'success'), 0) AS BIGINT) AS total_rows,
     median((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) FILTER (status = 'success') AS median_seconds,
-    date_diff('day', min(monday), max(monday)) // 7 + 1 - count(DISTINCT monday) FILTER (status = 'success') AS missed_weeks
+    date_diff('day', min(monday), max(monday)) // 7 + 1
+        - count(DISTINCT monday) FILTER (status = 'success') AS missed_weeks
 FROM (SELECT *, date_trunc('week', started_at) AS monday FROM load_runs) GROUP BY economy
 """

@@ -22,7 +22,8 @@ def warning_tables(facts: str) -> str:
     ),
     jobless AS (
         SELECT economy, observation_date, CAST(coalesce(
-            value > lag(value, 3) OVER (PARTITION BY economy ORDER BY observation_date), false) AS INTEGER) AS unemployment_rising
+            value > lag(value, 3) OVER (PARTITION BY economy ORDER BY observation_date), false
+        ) AS INTEGER) AS unemployment_rising
         FROM coded WHERE code = 'UNEMP'
     ),
     claims AS (
@@ -73,8 +74,10 @@ YIELD_CURVE = f"""
 WITH coded AS ({_CODED_FACTS})
 SELECT economy, observation_date, rate_10y, rate_2y, spread, spread < 0 AS inverted
 FROM (SELECT economy, observation_date, value AS rate_10y FROM coded WHERE code = 'RATE10Y')
-JOIN (SELECT economy, observation_date, value AS rate_2y FROM coded WHERE code = 'RATE2Y') USING (economy, observation_date)
-JOIN (SELECT economy, observation_date, value AS spread FROM coded WHERE code = 'SPREAD') USING (economy, observation_date)
+JOIN (SELECT economy, observation_date, value AS rate_2y FROM coded WHERE code = 'RATE2Y')
+    USING (economy, observation_date)
+JOIN (SELECT economy, observation_date, value AS spread FROM coded WHERE code = 'SPREAD')
+    USING (economy, observation_date)
 """
 
 RECESSION_SIGNALS = f"""

@@ -18,7 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # A load or a streaming batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,6 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -54,7 +60,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, for wide rows whose readers each need a few columns.
+    """Like :func:`checkpointed`, but as Parquet: readers scan only their columns, and joins know its true size.
 
     A stateful stream's batches belong to a session without adaptive execution. Naming the
     application's session as ``reader`` moves them there.

@@ -12,9 +12,9 @@ from ebbmark.functions.scoring import FACTOR_CODES
 from ebbmark.operators.dimension import described
 from ebbmark.operators.regimes import cpi_date, current_regimes
 from ebbmark.operators.responses import numeric_observations
-from ebbmark.operators.vintages import revisions_among
+from ebbmark.operators.vintages import contested_keys, revisions_among
 from ebbmark.schemas import FACT_KEY
-from ebbmark.session import checkpointed, concurrently, staged
+from ebbmark.session import checkpointed, staged
 from ebbmark.streaming import tables
 from ebbmark.streaming.runner import start_job
 from ebbmark.warehouse.table import Batch
@@ -24,19 +24,22 @@ from ebbmark.warehouse.warehouse import Warehouse
 def start_revision_events(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table of revisions current.
 
-    A late row can add, alter or cancel an event, so each batch derives the events of the series and
-    dates it touches anew, from all their versions so far, and swaps them in.
+    A late row can add, alter or cancel an event, so each batch derives the events around its rows
+    anew, from all versions so far, and swaps them in. Few figures ever get a second number, and
+    only those are put in order.
     """
     seen, events = warehouse.table(tables.SEEN_VERSIONS), warehouse.table(tables.REVISION_EVENTS)
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        numbers = rows.select(*FACT_KEY, "vintage_date", parse_number().alias("value"))
-        arrived = checkpointed(numbers).where("value IS NOT NULL")
-        earlier = seen.read_near(arrived).join(arrived, list(FACT_KEY), "left_semi")
-        revised = revisions_among(earlier.unionByName(arrived)).drop("previous_vintage", "revision_no")
-        concurrently(
-            warehouse.spark, lambda: events.replace_matching(arrived, FACT_KEY, revised), lambda: seen.append(arrived, batch)
+        seen.append(numeric_observations(rows.select(*FACT_KEY, "vintage_date", "value")), batch)
+        history = seen.read_near(rows)
+        spans = rows.groupBy(F.col("series_id").alias("touched")).agg(
+            F.min("observation_date").alias("first_date"), F.max("observation_date").alias("last_date")
         )
+        is_in_span = F.expr("series_id = touched AND observation_date BETWEEN first_date AND last_date")
+        contested = staged(contested_keys(history).join(spans, is_in_span, "left_semi"), "contested-figures")
+        versions = checkpointed(history.join(contested, list(FACT_KEY), "left_semi"))
+        events.replace_matching(contested, FACT_KEY, revisions_among(versions).drop("previous_vintage", "revision_no"))
 
     return start_job("revision_events", raw, warehouse, take_batch, every)
 
@@ -55,7 +58,8 @@ def start_latest_values(raw: DataFrame, warehouse: Warehouse, every: str | None
         newest = staged(updated, "latest-values", warehouse.spark)
         board.upsert(described(newest, warehouse.dim.read(), "title", "category"))
 
-    return start_job("latest_values", _newest_figure(numeric_observations(raw), "series_id"), warehouse, take_batch, every)
+    figures = _newest_figure(numeric_observations(raw), "series_id")
+    return start_job("latest_values", figures, warehouse, take_batch, every)
 
 
 def start_macro_regime(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -92,7 +96,8 @@ def start_daily_volume(raw: DataFrame, warehouse: Warehouse, every: str | None =
     """
     volume = warehouse.table(tables.DAILY_VOLUME)
     day = F.to_date("vintage_date")
-    add_up = {name: F.expr(f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0)") for name in ("raw_rows", "missing_rows", "future_rows")}
+    totals = ("raw_rows", "missing_rows", "future_rows")
+    add_up = {name: F.expr(f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0)") for name in totals}
     add_up["newest_date"] = F.greatest("old.newest_date", "new.newest_date")
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:

@@ -1,11 +1,13 @@
 """Streams of landed responses into the raw log and the facts.
 
-Neither job holds operator state, which would grow for ever: the tables themselves record which
-response each row came from.
+No job here holds operator state, which would grow for ever: the tables themselves record which
+response each row came from. Run one of them per warehouse, as each writes its quarantine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,17 +20,12 @@ from ebbmark.warehouse.warehouse import Warehouse
 
 
 def start_landing_ingest(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each accepted response to the raw log exactly once, and quarantine the others."""
+    """Append each accepted response to the raw log exactly once."""
 
-    def take_batch(arrived: DataFrame, _: Batch) -> None:
-        validated = ingest.stage_observations(arrived)
-        concurrently(
-            warehouse.spark,
-            lambda: ingest.append_raw(warehouse, validated, delivered_observations(validated)),
-            lambda: ingest.quarantine(warehouse, observations=validated),
-        )
+    def append(validated: DataFrame) -> None:
+        ingest.append_raw(warehouse, validated, delivered_observations(validated))
 
-    return start_job("landing_ingest", responses, warehouse, take_batch, every)
+    return start_job("landing_ingest", responses, warehouse, _validating(warehouse, append), every)
 
 
 def start_fact_upsert(
@@ -36,12 +33,32 @@ def start_fact_upsert(
 ) -> StreamingQuery:
     """Merge catalogued series into the facts. An older response that comes late may flag a fact, never overwrite it."""
 
+    def merge(validated: DataFrame) -> None:
+        ingest.merge_facts(warehouse, delivered_observations(validated))
+
+    return start_job("fact_upsert", responses, warehouse, _validating(warehouse, merge, catalog), every)
+
+
+def start_load(
+    responses: DataFrame, catalog: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Both in one: log the responses of catalogued series, then merge what was logged into the facts."""
+
+    def append_and_merge(validated: DataFrame) -> None:
+        ingest.merge_facts(warehouse, ingest.append_raw(warehouse, validated, delivered_observations(validated)).all)
+
+    return start_job("load", responses, warehouse, _validating(warehouse, append_and_merge, catalog), every)
+
+
+def _validating(
+    warehouse: Warehouse, write: Callable[[DataFrame], None], catalog: DataFrame | None = None
+) -> Callable[[DataFrame, Batch], None]:
+    """A batch handler that validates responses, quarantines the rejected ones and lets ``write`` take the others."""
+
     def take_batch(arrived: DataFrame, _: Batch) -> None:
-        validated = ingest.stage_observations(for_series(arrived, catalog))
+        validated = ingest.stage_observations(arrived if catalog is None else for_series(arrived, catalog))
         concurrently(
-            warehouse.spark,
-            lambda: ingest.merge_facts(warehouse, delivered_observations(validated)),
-            lambda: ingest.quarantine(warehouse, observations=validated),
+            warehouse.spark, lambda: write(validated), lambda: ingest.quarantine(warehouse, observations=validated)
         )
 
-    return start_job("fact_upsert", responses, warehouse, take_batch, every)
+    return take_batch

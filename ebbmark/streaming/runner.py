@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ebbmark.schemas import RAW_OBSERVATIONS
 from ebbmark.session import scratch_folder
 from ebbmark.warehouse.table import Batch
 from ebbmark.warehouse.warehouse import Warehouse
@@ -20,8 +21,18 @@ _MAX_ROWS_PER_FILE = 65_536
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000, file_format: str = "parquet"
 ) -> DataFrame:
-    """The rows of the files that are in a folder or arrive there."""
-    return spark.readStream.schema(schema).load(path, file_format, maxFilesPerTrigger=files_per_batch, mode="FAILFAST")
+    """The rows of the files that are in a folder, at any depth, or arrive there."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.load(path, file_format, mode="FAILFAST")
+
+
+def watch_raw_log(warehouse: Warehouse) -> DataFrame:
+    """The rows that loads append to the warehouse's raw log, which must have had its first append.
+
+    This follows files, not versions. If a load dies after writing its files but before listing
+    them, its rows arrive twice, which only the volume counts would notice.
+    """
+    return watch_folder(warehouse.spark, warehouse.raw.data_folder, RAW_OBSERVATIONS)
 
 
 def replay_archive(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:

@@ -7,15 +7,23 @@ from ebbmark.warehouse.table import TableSpec
 
 
 def _figures() -> StructType:
-    return StructType().add("series_id", StringType()).add("observation_date", DateType()).add("vintage_date", TimestampNTZType())
+    return (
+        StructType()
+        .add("series_id", StringType())
+        .add("observation_date", DateType())
+        .add("vintage_date", TimestampNTZType())
+    )
 
 
-SEEN_VERSIONS = TableSpec("seen_versions", _figures().add("value", DoubleType()), partition_by=BY_OBSERVATION_YEAR)
+SEEN_VERSIONS = TableSpec(
+    "seen_versions", _figures().add("value", DoubleType()), partition_by=BY_OBSERVATION_YEAR, rebalance=True
+)
 
 REVISION_EVENTS = TableSpec(
     "revision_events",
     _figures().add("old_value", DoubleType()).add("new_value", DoubleType()),
     partition_by=BY_OBSERVATION_YEAR,
+    rebalance=True,
 )
 
 LATEST_BOARD = TableSpec(

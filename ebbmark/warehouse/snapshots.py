@@ -42,7 +42,8 @@ class SnapshotShelf:
         number = max((int(name.partition("-")[0]) for name in self._begun()), default=0) + 1
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._folder.path}/{name}"
-        concurrently(self._spark, *(partial(rows.write.parquet, f"{path}/{table}.parquet") for table, rows in tables.items()))
+        writes = (partial(rows.write.parquet, f"{path}/{table}.parquet") for table, rows in tables.items())
+        concurrently(self._spark, *writes)
         manifest = {table: rows.schema.jsonValue() for table, rows in tables.items()}
         self._folder.add_text(f"{name}/{_MANIFEST}", json.dumps(manifest))
         return self._open(name)

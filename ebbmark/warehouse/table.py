@@ -39,7 +39,8 @@ class TableSpec:
     """A table's definition. Fields of ``schema`` that are not nullable are required.
 
     ``partition_by`` is a SQL expression for an integer, which may only use the ``key`` if there is
-    one. ``defaults`` fill the columns that a written frame lacks.
+    one. ``defaults`` fill the columns that a written frame lacks. A table without a key is written
+    without a shuffle; ``rebalance`` adds one where each task would write a file to every partition.
     """
 
     name: str
@@ -48,6 +49,7 @@ class TableSpec:
     partition_by: str | None = None
     defaults: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     file_format: str = "parquet"
+    rebalance: bool = False
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,10 @@ class Table:
         self._on_change = on_change
         self._known: _Version | None = None
 
+    @property
+    def data_folder(self) -> str:
+        return f"{self._home.path}/data"
+
     def read(self) -> DataFrame:
         """The table's present rows."""
         version = self._current()
@@ -225,7 +231,8 @@ class Table:
         rows = self._conformed(version, rows)
         if self.spec.key:
             return self._merged(self._scan(version, []), rows, self._newest_rules(version))
-        return self._with_partition(rows)
+        rows = self._with_partition(rows)
+        return rows.hint("rebalance", *self._partition) if self.spec.rebalance else rows
 
     def _merged(self, stored: DataFrame, changes: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
         """One shuffle and one sort pair up the two sides, expose a repeated key and lay out the files.
