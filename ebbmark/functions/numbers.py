@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Plain decimal notation between optional spaces. A bare cast would also take '1.5d', '0x1p3' and 'NaN'.
 _DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# How nearly all numbers are spelled. These cannot overflow, so no cast is needed to accept them.
+_USUAL_TEXT = r"\A-?+[0-9]{1,300}+(?:\.[0-9]++)?+\z"
 
 # A standard deviation below this is rounding noise: the values are constant.
 NEGLIGIBLE_DEVIATION = 1e-9
@@ -21,11 +23,15 @@ def finite_or_null(value: str = "value") -> Column:
     return F.when(is_finite(value), F.col(value))
 
 
-def parse_number(text: Column | str = "value") -> Column:
-    """The double that a delivered text stands for; null for the missing marker '.' and other non-numbers."""
+def is_number(text: Column | str = "value") -> Column:
+    """Whether a delivered text stands for a finite double. The missing marker '.' does not."""
     column = F.col(text) if isinstance(text, str) else text
-    number = column.try_cast("double")
-    return F.when(column.rlike(_DECIMAL_TEXT) & (F.abs(number) < math.inf), number)
+    return column.rlike(_USUAL_TEXT) | (column.rlike(_DECIMAL_TEXT) & (F.abs(column.try_cast("double")) < math.inf))
+
+
+def parse_number(text: str = "value") -> Column:
+    """The double that a delivered text stands for; null unless it :func:`is_number`."""
+    return F.when(is_number(text), F.col(text).try_cast("double"))
 
 
 def percent_change(value: str, prior: str) -> Column:

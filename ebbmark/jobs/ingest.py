@@ -12,28 +12,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbmark.functions.dates import utc_now
 from ebbmark.operators.dimension import description_rules, latest_descriptions
-from ebbmark.operators.facts import fold_offers, offer_rules
-from ebbmark.operators.responses import rejected_responses, validate_metadata, validate_observations
-from ebbmark.session import checkpointed, staged
+from ebbmark.operators.facts import figure_rules, fold_offers, offer_rules
+from ebbmark.operators.responses import rejected_responses
+from ebbmark.schemas import FACT_KEY
+from ebbmark.session import checkpointed, concurrently
+from ebbmark.warehouse.table import Table
 from ebbmark.warehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def stage_observations(responses: DataFrame) -> DataFrame:
-    """Observation responses, parsed and validated once for all the steps that read them."""
-    return staged(validate_observations(responses), "observation-responses")
-
-
-def stage_metadata(responses: DataFrame) -> DataFrame:
-    return staged(validate_metadata(responses), "metadata-responses")
+def _stored_around(table: Table, responses: DataFrame) -> DataFrame:
+    """At least the rows that came from ``responses``. Only their months are read, and only files with ids as new."""
+    if not table.has_files:
+        return table.read()
+    heads = responses.select("response_id", "requested_at", F.col("requested_at").alias("vintage_date"))
+    months, (first_id, last_id) = concurrently(
+        table.spark, lambda: table.partitions_of(heads), heads.agg(F.min("response_id"), F.max("response_id")).first
+    )
+    return table.read(months).where(F.col("response_id").between(first_id, last_id))
 
 
 def quarantine(warehouse: Warehouse, **validated_by_endpoint: DataFrame) -> None:
     """Keep each rejected response once, with its body and the reason."""
     rejected = reduce(DataFrame.union, (rejected_responses(rows, name) for name, rows in validated_by_endpoint.items()))
-    kept = warehouse.quarantine.read_near(rejected)
+    kept = _stored_around(warehouse.quarantine, rejected)
     warehouse.quarantine.append(rejected.join(kept, ["endpoint", "response_id"], "left_anti"))
 
 
@@ -56,9 +61,9 @@ class LoggedRows:
 
 
 def append_raw(warehouse: Warehouse, validated: DataFrame, due: DataFrame) -> LoggedRows:
-    """Append the rows ``due`` from ``validated`` that the raw log lacks. Only their own months of it are read."""
-    earlier = warehouse.raw.read_near(validated.select(F.col("requested_at").alias("vintage_date")))
-    if earlier.inputFiles():
+    """Append the rows ``due`` from the staged responses ``validated``, unless the raw log has them already."""
+    earlier = _stored_around(warehouse.raw, validated)
+    if warehouse.raw.has_files:
         earlier = checkpointed(earlier.join(validated.select("response_id"), "response_id", "left_semi"))
     return LoggedRows(warehouse.raw.append(due.join(earlier, ["response_id", "array_index"], "left_anti")), earlier)
 
@@ -67,5 +72,10 @@ def merge_facts(warehouse: Warehouse, delivered: DataFrame) -> None:
     warehouse.facts.merge(fold_offers(delivered), offer_rules())
 
 
+def merge_figures(warehouse: Warehouse, figures: DataFrame) -> None:
+    """Merge clean rows of series, date and numeric ``value`` from any other source, flagging revisions."""
+    warehouse.facts.merge(figures.select(*FACT_KEY, "value", utc_now().alias("loaded_at")), figure_rules())
+
+
 def merge_dimension(warehouse: Warehouse, validated_metadata: DataFrame, catalog: DataFrame) -> None:
     warehouse.dim.merge(latest_descriptions(validated_metadata, catalog), description_rules())

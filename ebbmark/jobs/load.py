@@ -11,11 +11,12 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from ebbmark.jobs import ingest, monitoring
+from ebbmark.jobs.ingest import LoggedRows
 from ebbmark.operators import runs as run_log
-from ebbmark.operators.marks import high_water_marks, observations_from_marks, rehearsal_counts
+from ebbmark.operators.marks import observations_from_marks, rehearsal_counts, validate_from_marks
 from ebbmark.operators.regimes import current_regimes
-from ebbmark.operators.responses import delivered_observations, for_series, validate_observations
-from ebbmark.session import checkpointed, concurrently
+from ebbmark.operators.responses import delivered_observations, for_series, validate_metadata, validate_observations
+from ebbmark.session import Stage, checkpointed, concurrently, staging
 from ebbmark.sources.landing import Delivery
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -72,28 +73,26 @@ def run_load(
     :param on_milestone: told of each step that has become durable.
     """
     wanted = catalog if series is None else series
-    selected = Delivery(for_series(delivery.observations, wanted), for_series(delivery.metadata, wanted))
     if dry_run:
-        marks = high_water_marks(warehouse.facts.read())
-        validated = validate_observations(selected.observations)
-        return LoadReport(rehearsal_counts(validated, marks.limit(0) if backfill else marks))
+        return LoadReport(rehearsal_counts(_validated(warehouse, delivery, wanted, backfill).observations))
 
     warehouse.migrate()
     opened = checkpointed(run_log.opened_runs(delivery.observations))
     warehouse.runs.upsert(opened)
     try:
         on_milestone(Milestone.RUNS_OPENED)
-        validated, logged = _take_in(warehouse, selected, backfill)
-        on_milestone(Milestone.RAW_APPENDED)
-
-        # The facts and the counts come from the log itself, so nothing reaches them unlogged.
-        _, _, rows_appended, counted = concurrently(
-            warehouse.spark,
-            lambda: ingest.merge_facts(warehouse, logged.all),
-            lambda: ingest.merge_dimension(warehouse, validated.metadata, catalog),
-            logged.report,
-            lambda: checkpointed(run_log.counted_runs(opened, validated.observations, logged.all)),
-        )
+        with staging(warehouse.spark) as stage:
+            taken, logged = _take_in(warehouse, _validated(warehouse, delivery, wanted, backfill), backfill, stage)
+            on_milestone(Milestone.RAW_APPENDED)
+
+            # The facts and the counts come from the log itself, so nothing reaches them unlogged.
+            _, _, rows_appended, counted = concurrently(
+                warehouse.spark,
+                lambda: ingest.merge_facts(warehouse, logged.all),
+                lambda: ingest.merge_dimension(warehouse, taken.metadata, catalog),
+                logged.report,
+                lambda: checkpointed(run_log.counted_runs(opened, taken.observations, logged.all)),
+            )
         on_milestone(Milestone.TABLES_MERGED)
 
         qa_day = None if skip_qa else today or datetime.now(UTC).date()
@@ -107,22 +106,24 @@ def run_load(
     return LoadReport(warehouse.runs.read().join(opened, "run_id", "left_semi"), rows_appended, checks, regimes)
 
 
-def _take_in(warehouse: Warehouse, delivery: Delivery, backfill: bool) -> tuple[Delivery, ingest.LoggedRows]:
-    """Validate the responses, then send each one to the raw log or the quarantine."""
-    observations, metadata = concurrently(
-        warehouse.spark,
-        lambda: ingest.stage_observations(delivery.observations),
-        lambda: ingest.stage_metadata(delivery.metadata),
-    )
+def _validated(warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool) -> Delivery:
+    """The responses of the wanted series with their outcomes. Only a backfill keeps what lies behind the marks."""
+    if backfill:
+        observations = validate_observations(for_series(delivery.observations, wanted))
+    else:
+        observations = validate_from_marks(delivery.observations, wanted, warehouse.facts.read())
+    return Delivery(observations, validate_metadata(for_series(delivery.metadata, wanted)))
 
-    def due() -> DataFrame:
-        if backfill:
-            return delivered_observations(observations)
-        return observations_from_marks(observations, high_water_marks(warehouse.facts.read()))
 
+def _take_in(warehouse: Warehouse, validated: Delivery, backfill: bool, stage: Stage) -> tuple[Delivery, LoggedRows]:
+    """Parse the responses once, then send each one to the raw log or the quarantine."""
+    observations, metadata = concurrently(
+        warehouse.spark, lambda: stage(validated.observations), lambda: stage(validated.metadata)
+    )
+    due_from = delivered_observations if backfill else observations_from_marks
     logged, _ = concurrently(
         warehouse.spark,
-        lambda: ingest.append_raw(warehouse, observations, due()),
+        lambda: ingest.append_raw(warehouse, observations, due_from(observations)),
         lambda: ingest.quarantine(warehouse, observations=observations, metadata=metadata),
     )
     return Delivery(observations, metadata), logged

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.operators.quality import qa_report
+from ebbmark.operators.quality import CHECKS, Check, qa_report
 from ebbmark.operators.runs import latest_runs, regime_shifts
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -17,9 +18,9 @@ log = logging.getLogger(__name__)
 _FLAG_FIELDS = {"from_regime": "from", "to_regime": "to"}
 
 
-def check_quality(warehouse: Warehouse, today: date) -> DataFrame:
+def check_quality(warehouse: Warehouse, today: date, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Store the QA report and log one warning per kind of failed check. Returns the report."""
-    warehouse.qa_results.replace(qa_report(warehouse.facts.read(), today))
+    warehouse.qa_results.replace(qa_report(warehouse.facts.read(), today, checks))
     report = warehouse.qa_results.read()
     failures = report.where("NOT passed").groupBy("check_name").agg(F.count("*"), F.min("economy")).collect()
     for check, economies, example in sorted(failures):

@@ -18,6 +18,7 @@ from ebbmark.functions.numbers import NEGLIGIBLE_DEVIATION
 from ebbmark.operators.dimension import of_frequency
 from ebbmark.operators.ragged import as_arrays, pack, to_matrix
 from ebbmark.operators.series import monthly_changes
+from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.session import checkpointed, staged
 
 MIN_CHANGES = 24
@@ -47,8 +48,7 @@ def _with_loadings(facts: DataFrame, dim: DataFrame, block_size: int) -> DataFra
     directions = rows.groupBy("economy").applyInArrow(_leading_direction, _DIRECTION)
     products = "zip_with(month, score, (m, z) -> z * direction[m - first_month])"
     loading = F.expr(f"aggregate({products}, 0D, (total, x) -> total + x)")
-    # Adaptive execution splits a hot economy only if both sides of the join come straight from a shuffle.
-    return series.join(checkpointed(directions), "economy").withColumn("loading", loading)
+    return join_aggregate(series, directions, "economy").withColumn("loading", loading)
 
 
 def _standard_scores(facts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def _shrunk(rows: DataFrame, block_size: int) -> DataFrame:
             return rows
         # A row's position, not its content, picks its block, so that copies of one series spread out too.
         block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "blocks")
-        large = staged(large, "large-economies")
+        large = staged(large)
         dealt = checkpointed(rows.join(large, "economy").withColumn("block", block))
         folded = dealt.groupBy("economy", "block").applyInArrow(_fold, _ROWS)
         rows = checkpointed(rows.join(large, "economy", "left_anti").union(folded))

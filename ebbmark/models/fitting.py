@@ -35,13 +35,12 @@ def sum_over_batches(rows: DataFrame, statistics: Callable[[pa.RecordBatch], np.
 
 def ridge_regression(examples: DataFrame, inputs: int, outputs: int, penalty: float) -> np.ndarray:
     """Coefficients (inputs by outputs) for rows with the array columns ``inputs`` and ``outputs``, in one pass."""
-
-    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
-        x, y = (unpack(batch[name])[0].reshape(batch.num_rows, -1) for name in ("inputs", "outputs"))
-        return (x.T @ np.hstack([x, y])).ravel()
-
-    sums = sum_over_batches(examples.select("inputs", "outputs"), cross_products, inputs * (inputs + outputs))
-    gram, moments = np.split(sums.reshape(inputs, -1), [inputs], axis=1)
+    columns = [*(f"inputs[{i}]" for i in range(inputs)), *(f"outputs[{i}]" for i in range(outputs))]
+    products = examples.selectExpr("inputs", "outputs", "posexplode_outer(inputs) AS (row, factor)")
+    sums = np.zeros((inputs, inputs + outputs))
+    for row, *totals in products.groupBy("row").agg(*(F.expr(f"sum(factor * {name})") for name in columns)).collect():
+        sums[row] = totals
+    gram, moments = np.split(sums, [inputs], axis=1)
     return np.linalg.solve(gram + penalty * np.eye(inputs), moments).round(PARAMETER_DECIMALS)
 
 

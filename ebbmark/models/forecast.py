@@ -16,7 +16,7 @@ from ebbmark.functions.numbers import finite_or_null
 from ebbmark.models.fitting import ridge_regression
 from ebbmark.operators.dimension import of_frequency
 from ebbmark.operators.series import finite_facts
-from ebbmark.session import checkpointed
+from ebbmark.session import checkpointed, spread
 
 log = logging.getLogger(__name__)
 
@@ -27,16 +27,16 @@ _MEMORY = 24
 _MAX_STEPS = 12.0
 _PENALTY = 100.0
 
-_MOVES = (
-    "step",
-    "step_before",
-    "value - back_3",
-    "value - back_6",
-    "value - back_12",
-    f"mean_step * {HORIZON}",
-    "value - mean_value",
-    "value - array_sort(array(value, value - step, value - step - step_before))[1]",
-)
+_MOVES = {
+    "last_step": "step",
+    "previous_step": "step_before",
+    "over_3": "value - back_3",
+    "over_6": "value - back_6",
+    "over_12": "value - back_12",
+    "drift": f"mean_step * {HORIZON}",
+    "from_mean": "value - mean_value",
+    "from_median_of_3": "value - sort_array(array(value, value - step, value - step - step_before))[1]",
+}
 
 
 def _within(number: str, limit: float) -> str:
@@ -44,9 +44,9 @@ def _within(number: str, limit: float) -> str:
     return f"least(greatest(nanvl(coalesce({number}, 0), 0), -{limit}D), {limit}D)"
 
 
-def _in_steps(moves: str) -> str:
-    """SQL for an array of moves in typical steps; all 0 for a series that stands still."""
-    return f"transform({moves}, move -> {_within('try_divide(move, unit)', _MAX_STEPS)})"
+def _in_steps(move: str) -> str:
+    """SQL for a move in typical steps; 0 for a series that stands still."""
+    return _within(f"try_divide({move}, unit)", _MAX_STEPS)
 
 
 def _origins(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
@@ -57,6 +57,7 @@ def _origins(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
     step = F.col("step")
     readings = (
         of_frequency(finite_facts(facts), dim, "Monthly")
+        .transform(spread, "series_id")
         .withColumns({"readings": F.count("*").over(series), "place": F.row_number().over(history)})
         .where(F.col("readings") >= MIN_READINGS)
         .withColumns(
@@ -85,20 +86,19 @@ def _origins(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
         "unit",
         "ahead",
         f"readings - {held_out} - place AS known_after",
-        f"{_in_steps('array(' + ', '.join(_MOVES) + ')')} AS moves",
         f"{_within(persistence, 1)} AS persistence",
+        *(f"{_in_steps(move)} AS {name}" for name, move in _MOVES.items()),
     )
-    inputs = "concat(moves, transform(moves, move -> move * persistence))"
-    return origins.selectExpr("* EXCEPT (moves, persistence)", f"{inputs} AS inputs")
+    inputs = F.array(*_MOVES, *(F.expr(f"{name} * persistence") for name in _MOVES))
+    return origins.withColumn("inputs", inputs).drop("persistence", *_MOVES)
 
 
 def _forecasts(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
     """Learn without each series' last ``held_out`` readings, then forecast every ``horizon`` from the one before."""
     origins = checkpointed(_origins(facts, dim, held_out))
     # Only origins whose whole horizon lies before the held-out readings are learned from.
-    examples = origins.where(F.col("known_after") >= HORIZON).selectExpr(
-        "inputs", f"{_in_steps('transform(ahead, reading -> reading.value - value)')} AS outputs"
-    )
+    outputs = (F.expr(_in_steps(f"get(ahead, {place}).value - value")) for place in range(HORIZON))
+    examples = origins.where(F.col("known_after") >= HORIZON).select("inputs", F.array(*outputs).alias("outputs"))
     coefficients = ridge_regression(examples, 2 * len(_MOVES), HORIZON, _PENALTY)
 
     steps = (" + ".join(f"{weight:.8f}D * inputs[{i}]" for i, weight in enumerate(column)) for column in coefficients.T)

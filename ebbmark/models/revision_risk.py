@@ -93,7 +93,7 @@ def score(rows: DataFrame, saved: Snapshot) -> DataFrame:
 
 def train_and_score(raw: DataFrame, dim: DataFrame, test_from: datetime, models: SnapshotShelf) -> DataFrame:
     """Learn from the figures first seen before ``test_from``, save the model, and score all with the saved one."""
-    rows = staged(examples(raw, dim, test_from), "revision-examples")
+    rows = staged(examples(raw, dim, test_from))
     scored = score(rows, models.publish(fit(rows.where("data_split = 'train'"))))
     log.info("revision model on the test figures: %s", accuracy(scored.where("data_split = 'test'"), "revised"))
     return scored

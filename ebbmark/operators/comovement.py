@@ -18,7 +18,8 @@ from ebbmark.operators.dimension import of_frequency
 from ebbmark.operators.ragged import as_arrays, to_matrix
 from ebbmark.operators.series import finite_facts, monthly_changes
 from ebbmark.operators.skew.components import connected_components
-from ebbmark.session import checkpointed, shuffle_partitions, staged
+from ebbmark.operators.skew.joins import join_aggregate
+from ebbmark.session import checkpointed, spread, staged
 
 MIN_COMMON_MONTHS = 24
 MIN_CORRELATION = 0.7
@@ -43,14 +44,14 @@ def comovement_groups(facts: DataFrame, dim: DataFrame, block_size: int = 1024)
     if large.isEmpty():
         links = _links_by_economy(series)
     else:
-        large = staged(large, "large-economies")
+        large = staged(large)
         links = _links_by_economy(series.join(large, "economy", "left_anti")).union(
             _links_by_tile(series.join(large, "economy", "left_semi"), block_size)
         )
     members = monthly.select("series_id").distinct().join(links, "series_id", "left")
     members = checkpointed(members.select("series_id", F.coalesce("group_id", "series_id").alias("group_id")))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("series_id", "group_id", "group_size")
+    return join_aggregate(members, sizes, "group_id").select("series_id", "group_id", "group_size")
 
 
 def _links_by_economy(series: DataFrame) -> DataFrame:
@@ -77,9 +78,9 @@ def _without_copies(series: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _links_by_tile(series: DataFrame, block_size: int) -> DataFrame:
     """Deal each economy's series into blocks, link every two blocks in a task, and join up the links."""
     distinct, copies = _without_copies(series)
-    blocks = staged(distinct.groupBy("economy").agg(F.ceil(F.count("*") / block_size).alias("blocks")), "block-counts")
+    blocks = distinct.groupBy("economy").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tiles = (
-        distinct.join(blocks, "economy")
+        join_aggregate(distinct, blocks, "economy")
         .withColumn("own", F.pmod(F.xxhash64("series_id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .selectExpr(
@@ -91,9 +92,7 @@ def _links_by_tile(series: DataFrame, block_size: int) -> DataFrame:
             "change",
         )
     )
-    # Tiles are light in bytes but heavy in work, so Spark must not merge their partitions by size.
-    spread = tiles.repartition(shuffle_partitions(series.sparkSession), "tile")
-    return connected_components(spread.groupBy("tile").applyInArrow(_link_tile, _LINKS).union(copies))
+    return connected_components(spread(tiles, "tile").groupBy("tile").applyInArrow(_link_tile, _LINKS).union(copies))
 
 
 def _link_tile(tile: pa.Table) -> pa.Table:

@@ -44,6 +44,11 @@ def offer_rules() -> dict[str, Column]:
     return _rules(counts="new IS NOT NULL", wins=is_newer, varied="new.varied", response_id="new.response_id")
 
 
+def figure_rules() -> dict[str, Column]:
+    """How clean figures that came from no response merge: they always win, and a changed value sets the flag."""
+    return _rules(counts="new IS NOT NULL", wins="true", varied="false", response_id="NULL")
+
+
 def recovery_rules() -> dict[str, Column]:
     """How the raw log's :func:`~ebbmark.operators.vintages.latest_versions` roll the facts forward.
 

@@ -10,6 +10,7 @@ from ebbmark.functions.numbers import NEGLIGIBLE_DEVIATION
 from ebbmark.operators.dimension import of_frequency
 from ebbmark.operators.ragged import as_arrays
 from ebbmark.operators.series import monthly_changes
+from ebbmark.session import spread
 
 
 def lead_lag_correlation(facts: DataFrame, dim: DataFrame, max_lead: int = 12, min_pairs: int = 24) -> DataFrame:
@@ -19,7 +20,7 @@ def lead_lag_correlation(facts: DataFrame, dim: DataFrame, max_lead: int = 12, m
     task that forms them, so they are never shuffled.
     """
     candidates = of_frequency(facts, dim, "Monthly").where(~code_of().eqNullSafe(UNEMPLOYMENT))
-    series = as_arrays(monthly_changes(candidates), ["series_id"], "month", "change")
+    series = as_arrays(monthly_changes(spread(candidates, "series_id")), ["series_id"], "month", "change")
 
     # Unemployment's changes as a gapless array, so that a month is found by its offset.
     targets = as_arrays(monthly_changes(facts.where(has_code(UNEMPLOYMENT))), ["series_id"], "month", "change").select(

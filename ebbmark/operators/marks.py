@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.functions.numbers import parse_number
+from ebbmark.functions.numbers import is_number
 from ebbmark.operators.dimension import resolve_catalog
-from ebbmark.operators.responses import delivered_observations, is_accepted
+from ebbmark.operators.responses import delivered_observations, is_accepted, validate_observations
 from ebbmark.operators.skew.groups import grouped, max_before
+from ebbmark.operators.skew.joins import join_aggregate
+from ebbmark.schemas import FACT_KEY
 
 
 def high_water_marks(facts: DataFrame) -> DataFrame:
@@ -23,43 +25,53 @@ def _reaches_mark(observation_date: Column) -> Column:
     return F.col("mark").isNull() | (observation_date >= F.col("mark"))
 
 
+def _numeric_items() -> Column:
+    return F.filter("observations", lambda item: is_number(item.value))
+
+
 def fetch_plan(catalog: DataFrame, facts: DataFrame) -> DataFrame:
     """Each catalogued series with the ``observation_start`` to ask the API for; null means its whole history."""
     planned = resolve_catalog(catalog).join(high_water_marks(facts), "series_id", "left")
     return planned.withColumn("observation_start", F.col("mark").cast("string")).drop("mark")
 
 
-def observations_from_marks(validated: DataFrame, marks: DataFrame) -> DataFrame:
-    """The delivered observations that an incremental load reads.
+def validate_from_marks(responses: DataFrame, wanted: DataFrame, facts: DataFrame) -> DataFrame:
+    """The validated responses of the ``wanted`` series, less the observations before each one's mark in ``facts``.
+
+    Most of a body lies behind the mark, so it is dropped in the task that parses it.
+    """
+    listed = wanted.select("series_id", F.lit(True).alias("is_wanted"))
+    marks = (
+        facts.select(*FACT_KEY)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("series_id")
+        .agg(F.max("observation_date").alias("mark"), F.bool_or("is_wanted").alias("is_wanted"))
+        .where("is_wanted")
+    )
+    validated = validate_observations(join_aggregate(responses, marks, "series_id"), "mark")
+    due = F.filter("observations", lambda item: _reaches_mark(item.observation_date))
+    return validated.withColumn("observations", due).drop("mark")
+
+
+def observations_from_marks(validated: DataFrame) -> DataFrame:
+    """The observations that an incremental load reads, given a staged :func:`validate_from_marks`.
 
     Responses take effect one after another, and each moves its series' mark for the next. No loop
-    is needed for that: a response's mark is the stored one or the last numeric date of an earlier
-    response, whichever is later. ``validated`` is read more than once, so pass a staged frame.
+    is needed for that: a response's mark is the latest numeric date in the responses before it.
     """
     accepted = validated.where(is_accepted())
-    heads = accepted.select("response_id", "series_id", "requested_at", "last_numeric_date")
-    in_order = grouped(heads, "series_id").ordered_by("requested_at", "response_id")
-    starts = (
-        in_order.scan(delivered_before=max_before("last_numeric_date"))
-        .rows.join(marks, "series_id", "left")
-        .select("response_id", F.greatest("mark", "delivered_before").alias("mark"))
-    )
+    last_date = F.array_max(_numeric_items().observation_date)
+    heads = accepted.select("response_id", "series_id", "requested_at", last_date.alias("last_date"))
+    starts = grouped(heads, "series_id").ordered_by("requested_at", "response_id").scan(mark=max_before("last_date"))
     # Every response has a start. The join is a left one so that Spark never broadcasts the observations.
-    delivered = delivered_observations(accepted.join(starts, "response_id", "left"), "mark")
-    return delivered.where(_reaches_mark(F.col("observation_date"))).drop("mark")
+    marked = accepted.join(starts.rows.select("response_id", "mark"), "response_id", "left")
+    return delivered_observations(marked, "mark").where(_reaches_mark(F.col("observation_date"))).drop("mark")
 
 
-def rehearsal_counts(validated: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per run: accepted and rejected responses, and the numeric observations from the stored marks on."""
-    due = F.filter(
-        "observations", lambda item: _reaches_mark(item.observation_date) & parse_number(item.value).isNotNull()
-    )
-    return (
-        validated.join(marks, "series_id", "left")
-        .groupBy("run_id")
-        .agg(
-            F.count_if(is_accepted()).alias("series_count"),
-            F.count_if(~is_accepted()).alias("rejected_count"),
-            F.sum(F.when(is_accepted(), F.size(due)).otherwise(0)).alias("observation_count"),
-        )
+def rehearsal_counts(validated: DataFrame) -> DataFrame:
+    """Per run: its accepted and rejected responses, and the numeric observations in them."""
+    return validated.groupBy("run_id").agg(
+        F.count_if(is_accepted()).alias("series_count"),
+        F.count_if(~is_accepted()).alias("rejected_count"),
+        F.sum(F.when(is_accepted(), F.size(_numeric_items())).otherwise(0)).alias("observation_count"),
     )

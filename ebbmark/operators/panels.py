@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbmark.functions.identifiers import CPI, economy_of, has_code
 from ebbmark.operators.regimes import macro_composite
 from ebbmark.operators.series import latest_values, year_over_year
-from ebbmark.operators.signals import WARNINGS, recession_signals, yield_curve
+from ebbmark.operators.signals import WARNINGS, curve_warnings, signals_on, yield_curve
 from ebbmark.operators.skew.ranking import newest_per_group, number_rows
 
 _SIGNAL_COLUMNS = (*WARNINGS, "signal_score", "risk_level")
@@ -32,17 +32,18 @@ def regime_banner(facts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def recent_recession_signals(facts: DataFrame, count: int = 24) -> DataFrame:
     """Each economy's latest signal rows. The flags still look back over the whole history."""
-    newest = _newest_dates(recession_signals(facts), count)
+    newest = signals_on(_newest_dates(curve_warnings(facts), count), facts)
     return newest.select("economy", "observation_date", "recency", *_SIGNAL_COLUMNS)
 
 
 def current_risk_and_curve(facts: DataFrame) -> DataFrame:
     """Each economy's latest signal row next to its latest yield-curve row, if it has one."""
-    risk = _newest_dates(recession_signals(facts), 1).select(
+    risk = signals_on(_newest_dates(curve_warnings(facts), 1), facts).select(
         "economy", F.col("observation_date").alias("signal_date"), *_SIGNAL_COLUMNS
     )
-    curve = _newest_dates(yield_curve(facts), 1).select(
-        "economy", F.col("observation_date").alias("curve_date"), "spread", "inverted"
+    curve = yield_curve(facts).groupBy("economy").agg(
+        F.max("observation_date").alias("curve_date"),
+        *(F.max_by(name, "observation_date").alias(name) for name in ("spread", "inverted")),
     )
     return risk.join(curve, "economy", "left")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +17,6 @@ from ebbmark.operators.series import finite_facts
 from ebbmark.operators.skew.groups import grouped
 from ebbmark.schemas import FACT_KEY
 
-# Limits of the post-load checks.
-MAX_CPI_AGE_DAYS = 75
-MIN_SERIES = 30
-
 # Days after which a series of each frequency should have had a new figure.
 FRESHNESS_LIMIT_DAYS = {"Daily": 14, "Weekly": 21, "Monthly": 75, "Quarterly": 250, "Annual": 900}
 
@@ -27,34 +25,51 @@ MISSING_MARKER = "."
 _MAD_TO_DEVIATION = 1.4826
 
 
-def qa_report(facts: DataFrame, today: date) -> DataFrame:
-    """Four checks per economy: no null ids in the table, no future dates, a fresh CPI and enough series."""
+@dataclass(frozen=True)
+class Check:
+    """A check of each economy: a SQL aggregate over its series, and the condition that this ``observed`` must meet.
+
+    A series has a ``code``, ``fact_rows``, ``null_values``, ``future_rows`` and the ``age_days`` of its
+    latest date. ``null_ids`` is the number of rows in the whole table that name no series.
+    """
+
+    name: str
+    observed: str
+    passes: str
+
+
+# The post-load checks, with their limits.
+CHECKS = (
+    Check("no_null_series_id", "max(null_ids)", "observed = 0"),
+    Check("no_future_dates", "sum(future_rows)", "observed = 0"),
+    Check("cpi_fresh", f"min(age_days) FILTER (WHERE code = '{CPI}')", "observed <= 75"),
+    Check("enough_series", "count(*)", "observed >= 30"),
+)
+
+
+def qa_report(facts: DataFrame, today: date, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """Every check for every economy, all from one aggregation. A check with nothing to observe fails."""
     day = F.col("observation_date")
     per_series = facts.where("series_id IS NOT NULL").groupBy("series_id").agg(
-        F.count_if(day > F.lit(today)).alias("future_rows"), F.max(day).alias("last_date")
-    )
-    measured = per_series.groupBy(economy_of().alias("economy")).agg(
-        F.sum("future_rows").alias("future_rows"),
-        F.datediff(F.lit(today), F.max(F.when(code_of() == CPI, F.col("last_date")))).alias("cpi_age"),
-        F.count("*").alias("series"),
+        F.count("*").alias("fact_rows"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(day > F.lit(today)).alias("future_rows"),
+        F.datediff(F.lit(today), F.max(day)).alias("age_days"),
     )
     # Parquet answers this from its null counts without reading any rows.
     null_ids = facts.where("series_id IS NULL").agg(F.count("*")).scalar()
-
-    def check(name: str, observed: str, passed: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("check_name"),
-            F.col(observed).cast("bigint").alias("observed"),
-            F.coalesce(passed, F.lit(False)).alias("passed"),
-        )
-
-    checks = F.array(
-        check("no_null_series_id", "null_ids", F.col("null_ids") == 0),
-        check("no_future_dates", "future_rows", F.col("future_rows") == 0),
-        check("cpi_fresh", "cpi_age", F.col("cpi_age") <= MAX_CPI_AGE_DAYS),
-        check("enough_series", "series", F.col("series") >= MIN_SERIES),
+    findings = (
+        F.struct(F.lit(check.name).alias("check_name"), F.expr(check.observed).cast("bigint").alias("observed"))
+        for check in checks
+    )
+    verdicts = (F.when(F.col("check_name") == check.name, F.expr(check.passes)) for check in checks)
+    return (
+        per_series.withColumns({"code": code_of(), "null_ids": null_ids})
+        .groupBy(economy_of().alias("economy"))
+        .agg(F.array(*findings).alias("findings"))
+        .select("economy", F.inline("findings"))
+        .withColumn("passed", F.coalesce(*verdicts, F.lit(False)))
     )
-    return measured.withColumn("null_ids", null_ids).select("economy", F.inline(checks))
 
 
 def catalog_coverage(catalog: DataFrame, dim: DataFrame, facts: DataFrame) -> DataFrame:

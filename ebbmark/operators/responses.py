@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.functions.numbers import parse_number
+from ebbmark.functions.numbers import is_number
 from ebbmark.functions.payloads import body_field, is_json_null, is_whole_document, iso_date, parse_body
 from ebbmark.operators.skew.groups import group_max, grouped
+from ebbmark.schemas import FACT_KEY
 
 ACCEPTED = "accepted"
 SERIES_ATTRIBUTES = ("title", "units", "frequency", "seasonal_adjustment", "notes")
@@ -31,7 +32,7 @@ def _with_items(responses: DataFrame, field: str, schema: str) -> DataFrame:
     """Each response once, with the body's list in ``items``; null if there is no such list."""
     parsed = responses.dropDuplicates(["response_id"]).withColumn("parsed", F.when(_is_http_ok(), parse_body("body")))
     items = F.when(is_whole_document("parsed", "body"), body_field("parsed", field, schema))
-    return parsed.select(*_ENVELOPE, "body", items.alias("items"))
+    return parsed.withColumn("items", items).drop("parsed")
 
 
 def _with_outcome(responses: DataFrame, is_malformed: Column, reason: str) -> DataFrame:
@@ -48,19 +49,17 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def validate_observations(responses: DataFrame) -> DataFrame:
+def validate_observations(responses: DataFrame, *extra: str) -> DataFrame:
     """One row per answer of the observations endpoint, with its ``outcome``.
 
     That is 'http_error', 'bad_body' (no JSON object with a list of observations), 'bad_observation'
     (an item without a proper date or a string value) or 'accepted'. Accepted rows carry their
-    ``observations`` and ``last_numeric_date``; rejected ones keep their ``body`` for the quarantine.
+    ``observations``; rejected ones keep their ``body`` for the quarantine. The ``extra`` columns are kept.
     """
 
-    def typed_item(item: Column) -> Column:
-        return F.struct(iso_date(item.date).alias("observation_date"), item.value.cast("string").alias("value"))
-
-    def date_if_numeric(item: Column) -> Column:
-        return F.when(parse_number(item.value).isNotNull(), item.observation_date)
+    def typed_item(item: Column, index: Column) -> Column:
+        day, value = iso_date(item.date), item.value.cast("string")
+        return F.struct(index.alias("array_index"), day.alias("observation_date"), value.alias("value"))
 
     listed = _with_items(responses, _OBSERVATIONS_FIELD, _OBSERVATIONS_SCHEMA)
     typed = listed.withColumn("items", F.transform("items", typed_item))
@@ -70,8 +69,8 @@ def validate_observations(responses: DataFrame) -> DataFrame:
         "outcome",
         F.when(is_accepted(), F.col("items")).alias("observations"),
         F.when(is_accepted(), F.size("items")).alias("observation_count"),
-        F.when(is_accepted(), F.array_max(F.transform("items", date_if_numeric))).alias("last_numeric_date"),
         F.when(~is_accepted(), F.col("body")).alias("body"),
+        *extra,
     )
 
 
@@ -131,19 +130,11 @@ def for_series(responses: DataFrame, wanted: DataFrame) -> DataFrame:
 def delivered_observations(validated: DataFrame, *extra: str) -> DataFrame:
     """One raw-log row per item of each accepted response, with its value as received."""
     # An inner explode would make Spark infer a filter that parses every body a second time.
-    items = validated.select("*", F.posexplode_outer("observations").alias("array_index", "item"))
-    return items.where("array_index IS NOT NULL").select(
-        "response_id",
-        "array_index",
-        "series_id",
-        "item.observation_date",
-        "item.value",
-        F.col("requested_at").alias("vintage_date"),
-        "run_id",
-        *extra,
-    )
+    items = validated.select("*", F.inline_outer("observations")).where("array_index IS NOT NULL")
+    vintage = F.col("requested_at").alias("vintage_date")
+    return items.select("response_id", "array_index", *FACT_KEY, "value", vintage, "run_id", *extra)
 
 
 def numeric_observations(delivered: DataFrame) -> DataFrame:
     """The rows whose text is a number, with ``value`` as a double."""
-    return delivered.withColumn("value", parse_number()).where("value IS NOT NULL")
+    return delivered.where(is_number()).withColumn("value", F.col("value").try_cast("double"))

@@ -16,8 +16,10 @@ UNEMPLOYMENT_LOOKBACK = 3
 CLAIMS_READINGS = 52
 CLAIMS_MARGIN = 1.15
 
-WARNINGS = {"yield_curve_inverted": SPREAD, "unemployment_rising": UNEMPLOYMENT, "claims_elevated": CLAIMS}
+_LABOUR = {"unemployment_rising": UNEMPLOYMENT, "claims_elevated": CLAIMS}
+WARNINGS = ("yield_curve_inverted", *_LABOUR)
 _CURVE = {"rate_10y": RATE_10Y, "rate_2y": RATE_2Y, "spread": SPREAD}
+_DAY = ["economy", "observation_date"]
 
 
 def _by_code(value: Column, columns: dict[str, str]) -> list[Column]:
@@ -29,7 +31,7 @@ def yield_curve(facts: DataFrame) -> DataFrame:
     """Both rates and the published spread on each date that has a row for all three, even a null one."""
     aligned = (
         indicator_rows(facts, *_CURVE.values())
-        .groupBy("economy", "observation_date")
+        .groupBy(_DAY)
         .agg(F.count("*").alias("present"), *_by_code(finite_or_null(), _CURVE))
     )
     return aligned.where(F.col("present") == len(_CURVE)).drop("present").withColumn("inverted", F.col("spread") < 0)
@@ -41,23 +43,26 @@ def spread_inconsistencies(facts: DataFrame, tolerance: float = 0.005) -> DataFr
     return compared.where(F.abs("discrepancy") > tolerance)
 
 
-def _warnings_by_date(facts: DataFrame) -> DataFrame:
-    """The three flags on every date of any of the three series; null where a series has no row."""
-    value, code = F.col("value"), F.col("code")
+def curve_warnings(facts: DataFrame) -> DataFrame:
+    """Each economy's spread dates, flagged where the spread is negative."""
+    return indicator_rows(facts, SPREAD).select(*_DAY, flag(finite_or_null() < 0).alias("yield_curve_inverted"))
+
+
+def _labour_warnings(facts: DataFrame) -> DataFrame:
+    """The flags of unemployment and claims on every date of either; null where one of them has no row."""
+    value = F.col("value")
     history = Window.partitionBy("economy", "code").orderBy("observation_date")
-    is_warning = (
-        F.when(code == SPREAD, value < 0)
-        .when(code == UNEMPLOYMENT, value > F.lag(value, UNEMPLOYMENT_LOOKBACK).over(history))
-        .otherwise(value > F.avg(value).over(history.rowsBetween(1 - CLAIMS_READINGS, 0)) * CLAIMS_MARGIN)
+    threshold = F.when(F.col("code") == UNEMPLOYMENT, F.lag(value, UNEMPLOYMENT_LOOKBACK).over(history)).otherwise(
+        F.avg(value).over(history.rowsBetween(1 - CLAIMS_READINGS, 0)) * CLAIMS_MARGIN
     )
-    # One shuffle by economy serves the windows, the pivot and whatever the caller does per economy.
+    # One shuffle by economy serves both the window and the pivot.
     return (
-        indicator_rows(facts, *WARNINGS.values())
+        indicator_rows(facts, *_LABOUR.values())
         .withColumn("value", finite_or_null())
         .repartition("economy")
-        .withColumn("warning", flag(is_warning))
-        .groupBy("economy", "observation_date")
-        .agg(*_by_code(F.col("warning"), WARNINGS))
+        .withColumn("warning", flag(value > threshold))
+        .groupBy(_DAY)
+        .agg(*_by_code(F.col("warning"), _LABOUR))
     )
 
 
@@ -66,36 +71,46 @@ def _scored(warnings: DataFrame) -> DataFrame:
     return warnings.withColumn("signal_score", score).withColumn("risk_level", risk_level_of())
 
 
+def signals_on(spread_dates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows of :func:`curve_warnings` with the other two flags, the score and the risk level.
+
+    Only the few raised flags are joined, so the daily spreads never pass through a window.
+    """
+    raised = _labour_warnings(facts).where(F.greatest(*_LABOUR) == 1)
+    return _scored(spread_dates.join(raised, _DAY, "left").fillna(0, list(_LABOUR)))
+
+
 def recession_signals(facts: DataFrame) -> DataFrame:
     """The warnings on each spread date. Unemployment and claims count only if dated on that very day."""
-    return _scored(_warnings_by_date(facts).where("yield_curve_inverted IS NOT NULL").fillna(0, list(WARNINGS)))
+    return signals_on(curve_warnings(facts), facts)
 
 
 def signals_on_all_dates(facts: DataFrame) -> DataFrame:
     """The warnings on the dates of all three series, so that weekend and holiday readings show too."""
-    return _scored(_warnings_by_date(facts))
+    return _scored(curve_warnings(facts).join(_labour_warnings(facts), _DAY, "full"))
 
 
 def signals_last_known(facts: DataFrame) -> DataFrame:
     """The warnings on each spread date, with unemployment and claims holding until their next reading."""
-    so_far = Window.partitionBy("economy").orderBy("observation_date").rowsBetween(Window.unboundedPreceding, 0)
+    finite = finite_facts(facts)
+    # Nulls sort first, so a day's labour readings come ahead of its spread.
+    timeline = Window.partitionBy("economy").orderBy("observation_date", "yield_curve_inverted")
 
     def held(value: Column) -> Column:
-        return F.last(value, ignorenulls=True).over(so_far)
+        return F.last(value, ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
 
     def read_on(warning: str) -> Column:
         return held(F.when(F.col(warning).isNotNull(), F.col("observation_date")))
 
-    carried = _warnings_by_date(finite_facts(facts)).select(
-        "economy",
-        "observation_date",
+    readings = curve_warnings(finite).unionByName(_labour_warnings(finite), allowMissingColumns=True)
+    carried = readings.select(
+        *_DAY,
         read_on("unemployment_rising").alias("unemployment_date"),
         read_on("claims_elevated").alias("claims_date"),
         "yield_curve_inverted",
-        held(F.col("unemployment_rising")).alias("unemployment_rising"),
-        held(F.col("claims_elevated")).alias("claims_elevated"),
+        *(held(F.col(warning)).alias(warning) for warning in _LABOUR),
     )
-    return _scored(carried.where("yield_curve_inverted IS NOT NULL").fillna(0, list(WARNINGS)))
+    return _scored(carried.where("yield_curve_inverted IS NOT NULL").fillna(0, list(_LABOUR)))
 
 
 def inversion_episodes(facts: DataFrame) -> DataFrame:

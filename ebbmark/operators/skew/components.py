@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.session import checkpointed
 
 
@@ -39,11 +40,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     around = _both_ways(edges)
     least = around.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("root"))
-    return around.where("neighbour > node").join(least, "node").select(F.col("neighbour").alias("node"), "root")
+    return join_aggregate(around.where("neighbour > node"), least, "node").selectExpr("neighbour AS node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node").where("root != least").select("root", "least")
+    moved = join_aggregate(edges, least, "node").where("root != least").select("root", "least")
     return least.toDF("node", "root").union(moved).distinct()

@@ -12,7 +12,7 @@ from ebbmark.jobs.load import LoadFailed, LoadReport, Milestone, run_load
 from ebbmark.operators import dimension, facts, marks, responses
 from ebbmark.operators.runs import last_recorded_regimes
 from ebbmark.plans.workspace import stored_facts, working_copy
-from ebbmark.session import checkpointed, concurrently
+from ebbmark.session import checkpointed, concurrently, staged
 from ebbmark.sources.data_folder import DataFolder
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def _load(data: DataFolder, warehouse: Warehouse | None = None, **options) -> tu
 
 def _verdicts(landed: DataFrame) -> DataFrame:
     """Validated responses without their observations."""
-    return checkpointed(responses.validate_observations(landed).drop("observations", "last_numeric_date"))
+    return checkpointed(responses.validate_observations(landed).drop("observations"))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,8 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an incremental load appends to the raw log: verbatim, with their run and vintage."""
     data = DataFolder(spark, data_dir)
-    validated = ingest.stage_observations(responses.for_series(data.observation_responses, data.catalog))
-    due = marks.observations_from_marks(validated, marks.high_water_marks(data.facts))
+    validated = staged(marks.validate_from_marks(data.observation_responses, data.catalog, data.facts))
+    due = marks.observations_from_marks(validated)
     logged = ingest.append_raw(working_copy(data), validated, due)
     logged.report()
     return logged.appended.select(*due.columns)
@@ -136,7 +136,7 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metadata response as one record, null if it was rejected. Rejected ones are written to a quarantine."""
     data = DataFolder(spark, data_dir)
-    validated = ingest.stage_metadata(data.metadata_responses)
+    validated = staged(responses.validate_metadata(data.metadata_responses))
     ingest.quarantine(working_copy(data), metadata=validated)
     return validated.select(
         "response_id", F.col("series_id").alias("requested_id"), responses.is_accepted().alias("accepted"), "record.*"
@@ -147,7 +147,7 @@ def dim_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series dimension after merging the fetched metadata of the catalogued series."""
     data = DataFolder(spark, data_dir)
     warehouse = working_copy(data, "dim_series")
-    validated = ingest.stage_metadata(responses.for_series(data.metadata_responses, data.catalog))
+    validated = staged(responses.validate_metadata(responses.for_series(data.metadata_responses, data.catalog)))
     concurrently(
         spark,
         lambda: ingest.merge_dimension(warehouse, validated, data.catalog),
@@ -159,7 +159,7 @@ def dim_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of title, units or another attribute, which the dimension's merge overwrites without a trace."""
     data = DataFolder(spark, data_dir)
-    return dimension.attribute_changes(ingest.stage_metadata(data.metadata_responses), data.dim)
+    return dimension.attribute_changes(staged(responses.validate_metadata(data.metadata_responses)), data.dim)
 
 
 def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,5 +177,5 @@ def retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill would insert or revise, and which of that lies behind the high-water marks."""
     data = DataFolder(spark, data_dir)
-    validated = ingest.stage_observations(responses.for_series(data.observation_responses, data.catalog))
+    validated = staged(responses.validate_observations(responses.for_series(data.observation_responses, data.catalog)))
     return facts.pending_changes(data.facts, facts.fold_offers(responses.delivered_observations(validated)))

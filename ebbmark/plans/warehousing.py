@@ -10,7 +10,7 @@ from ebbmark.jobs import publishing
 from ebbmark.plans.workspace import scratch_shelf, working_copy
 from ebbmark.session import concurrently
 from ebbmark.sources.data_folder import DataFolder
-from ebbmark.warehouse.views import TABLES, define_views, read_only_sql
+from ebbmark.warehouse.views import TABLES, SessionViews, read_only_sql
 
 CATEGORY_MOMENTUM = """
 SELECT coalesce(latest.category, '(none)') AS category,
@@ -53,5 +53,5 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = CATEGORY_MOMENTUM) -> DataFrame:
     """Answer a SQL question over the tables and views; by default, how many series of each category are rising."""
     data = DataFolder(spark, data_dir)
-    define_views({name: data.table(name) for name in TABLES})
+    SessionViews().define({name: data.table(name) for name in TABLES})
     return read_only_sql(spark, statement)

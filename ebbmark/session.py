@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbmark.sources.files import locate
+
+Stage = Callable[[DataFrame], DataFrame]
+
+# Time series compress so well that Spark's default floor of a megabyte would hand one task seconds of work.
+SMALL_INPUT_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 RECOMMENDED_SETTINGS = {
+    **SMALL_INPUT_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the next step must then shuffle again.
@@ -37,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are light in bytes but heavy in work, so that Spark doesn't merge their partitions by size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -59,15 +73,25 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet: readers scan only their columns, and joins know its true size.
-
-    A stateful stream's batches belong to a session without adaptive execution. Naming the
-    application's session as ``reader`` moves them there.
-    """
-    folder = scratch_folder(rows.sparkSession, label)
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: readers scan only their columns, and joins know its true size."""
+    return _written(rows, scratch_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Yields a :func:`staged` whose frames last until the block ends, so that jobs don't fill the shared folder."""
+    own_folder = scratch_folder(spark, "staging")
+    try:
+        yield lambda rows: _written(rows, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        files, location = locate(spark, own_folder)
+        files.delete(location, True)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

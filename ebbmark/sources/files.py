@@ -7,17 +7,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the fully qualified Hadoop path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
+
+
 class Folder:
     """A folder in which files are listed, read and added. Nothing here overwrites or deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._new_path(path)
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._files.makeQualified(location).toString()
+        self._files, self._location = locate(spark, path)
+        self.path: str = self._location.toString()
 
     def _child(self, name: str):
-        return self._new_path(f"{self.path}/{name}")
+        return self._location.suffix(f"/{name}")
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))

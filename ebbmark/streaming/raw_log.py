@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbmark.functions.identifiers import code_of, economy_of, has_code
-from ebbmark.functions.numbers import parse_number
+from ebbmark.functions.numbers import is_number
 from ebbmark.functions.scoring import FACTOR_CODES
 from ebbmark.operators.dimension import described
 from ebbmark.operators.regimes import cpi_date, current_regimes
 from ebbmark.operators.responses import numeric_observations
 from ebbmark.operators.vintages import contested_keys, revisions_among
 from ebbmark.schemas import FACT_KEY
-from ebbmark.session import checkpointed, staged
+from ebbmark.session import concurrently, staging
 from ebbmark.streaming import tables
 from ebbmark.streaming.runner import start_job
 from ebbmark.warehouse.table import Batch
@@ -31,19 +31,34 @@ def start_revision_events(raw: DataFrame, warehouse: Warehouse, every: str | Non
     seen, events = warehouse.table(tables.SEEN_VERSIONS), warehouse.table(tables.REVISION_EVENTS)
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
-        seen.append(numeric_observations(rows.select(*FACT_KEY, "vintage_date", "value")), batch)
-        history = seen.read_near(rows)
-        spans = rows.groupBy(F.col("series_id").alias("touched")).agg(
-            F.min("observation_date").alias("first_date"), F.max("observation_date").alias("last_date")
-        )
-        is_in_span = F.expr("series_id = touched AND observation_date BETWEEN first_date AND last_date")
-        contested = staged(contested_keys(history).join(spans, is_in_span, "left_semi"), "contested-figures")
-        versions = checkpointed(history.join(contested, list(FACT_KEY), "left_semi"))
-        events.replace_matching(contested, FACT_KEY, revisions_among(versions).drop("previous_vintage", "revision_no"))
+        with staging(warehouse.spark) as stage:
+            spans, _ = concurrently(
+                warehouse.spark,
+                lambda: stage(_touched_spans(rows)),
+                lambda: seen.append(numeric_observations(rows.select(*FACT_KEY, "vintage_date", "value")), batch),
+            )
+            years = seen.partitions_of(spans.select(F.col("first_date").alias("observation_date")))
+            history = seen.read(years).join(spans, _is_in_span(), "left_semi")
+            versions = stage(history.join(stage(contested_keys(history)), list(FACT_KEY), "left_semi"))
+            derived = revisions_among(versions).drop("previous_vintage", "revision_no")
+            events.replace(derived.unionByName(events.read(years).join(spans, _is_in_span(), "left_anti")), years)
 
     return start_job("revision_events", raw, warehouse, take_batch, every)
 
 
+def _touched_spans(rows: DataFrame) -> DataFrame:
+    """Per series and year, the first and last date among ``rows``: far fewer rows than their keys."""
+    return rows.groupBy(F.col("series_id").alias("touched"), F.year("observation_date").alias("year")).agg(
+        F.min("observation_date").alias("first_date"), F.max("observation_date").alias("last_date")
+    )
+
+
+def _is_in_span() -> Column:
+    return F.expr(
+        "series_id = touched AND year(observation_date) = year AND observation_date BETWEEN first_date AND last_date"
+    )
+
+
 def _newest_figure(numeric: DataFrame, *keys: Column | str) -> DataFrame:
     """Per key, the row with the latest date, then the latest vintage, then the greatest number."""
     newest = F.max(F.struct("observation_date", "vintage_date", "value"))
@@ -54,12 +69,11 @@ def start_latest_values(raw: DataFrame, warehouse: Warehouse, every: str | None
     """Keep a board of each series' newest figure. Spark's state holds one row per series."""
     board = warehouse.table(tables.LATEST_BOARD)
 
-    def take_batch(updated: DataFrame, _: Batch) -> None:
-        newest = staged(updated, "latest-values", warehouse.spark)
-        board.upsert(described(newest, warehouse.dim.read(), "title", "category"))
+    def take_batch(newest: DataFrame, _: Batch) -> None:
+        board.replace(described(newest, warehouse.dim.read(), "title", "category"))
 
     figures = _newest_figure(numeric_observations(raw), "series_id")
-    return start_job("latest_values", figures, warehouse, take_batch, every)
+    return start_job("latest_values", figures, warehouse, take_batch, every, "complete")
 
 
 def start_macro_regime(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -68,24 +82,22 @@ def start_macro_regime(raw: DataFrame, warehouse: Warehouse, every: str | None =
     Spark's state holds only what the composite reads: the newest figure of four series per
     economy, and the newest version of each CPI date.
     """
-    figures, regimes, alerts = map(warehouse.table, (tables.FACTOR_FIGURES, tables.LIVE_REGIMES, tables.REGIME_ALERTS))
-    factor_rows = numeric_observations(raw.where(has_code(*FACTOR_CODES))).withColumn("code", code_of())
+    regimes, alerts = warehouse.table(tables.LIVE_REGIMES), warehouse.table(tables.REGIME_ALERTS)
+
+    def take_batch(newest: DataFrame, batch: Batch) -> None:
+        with staging(warehouse.spark) as stage:
+            judged = stage(current_regimes(newest))
+            compared = regimes.read().selectExpr("economy", "macro_regime AS from_regime").join(judged, "economy")
+            shifts = compared.where("macro_regime != from_regime").selectExpr(
+                "economy", "from_regime", "macro_regime AS to_regime", f"{batch.number} AS batch_number"
+            )
+            # Alerts go first: once the regimes are replaced, a repeated batch could no longer see the change.
+            alerts.append(shifts, batch)
+            regimes.replace(judged)
 
-    def take_batch(rows: DataFrame, batch: Batch) -> None:
-        updated = staged(rows, "factor-figures", warehouse.spark)
-        touched = updated.select(economy_of().alias("economy"))
-        figures.upsert(updated)
-        stored = figures.read().withColumn("economy", economy_of())
-        judged = checkpointed(current_regimes(stored.join(touched, "economy", "left_semi")))
-        before = regimes.read()
-        shifts = judged.join(before.selectExpr("economy", "macro_regime AS from_regime"), "economy").selectExpr(
-            "economy", "from_regime", "macro_regime AS to_regime", f"{batch.number} AS batch_number"
-        )
-        # Alerts go first: once the regimes are replaced, a repeated batch could no longer see the change.
-        alerts.append(shifts.where("from_regime != to_regime"), batch)
-        regimes.replace(before.join(touched, "economy", "left_anti").unionByName(judged))
-
-    return start_job("macro_regime", _newest_figure(factor_rows, "series_id", cpi_date()), warehouse, take_batch, every)
+    factor_rows = numeric_observations(raw.where(has_code(*FACTOR_CODES))).withColumn("code", code_of())
+    figures = _newest_figure(factor_rows, "series_id", cpi_date())
+    return start_job("macro_regime", figures, warehouse, take_batch, every, "complete")
 
 
 def start_daily_volume(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -103,7 +115,7 @@ def start_daily_volume(raw: DataFrame, warehouse: Warehouse, every: str | None =
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         counts = rows.groupBy(economy_of().alias("economy"), day.alias("vintage_day")).agg(
             F.count("*").alias("raw_rows"),
-            F.count_if(parse_number().isNull()).alias("missing_rows"),
+            (F.count("*") - F.count_if(is_number())).alias("missing_rows"),
             F.count_if(F.col("observation_date") > day).alias("future_rows"),
             F.max("observation_date").alias("newest_date"),
         )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbmark.jobs import ingest
-from ebbmark.operators.responses import delivered_observations, for_series
-from ebbmark.session import concurrently
+from ebbmark.operators.responses import delivered_observations, for_series, validate_observations
+from ebbmark.session import concurrently, staging
 from ebbmark.streaming.runner import start_job
 from ebbmark.warehouse.table import Batch
 from ebbmark.warehouse.warehouse import Warehouse
@@ -56,9 +56,10 @@ def _validating(
     """A batch handler that validates responses, quarantines the rejected ones and lets ``write`` take the others."""
 
     def take_batch(arrived: DataFrame, _: Batch) -> None:
-        validated = ingest.stage_observations(arrived if catalog is None else for_series(arrived, catalog))
-        concurrently(
-            warehouse.spark, lambda: write(validated), lambda: ingest.quarantine(warehouse, observations=validated)
-        )
+        with staging(warehouse.spark) as stage:
+            validated = stage(validate_observations(arrived if catalog is None else for_series(arrived, catalog)))
+            concurrently(
+                warehouse.spark, lambda: write(validated), lambda: ingest.quarantine(warehouse, observations=validated)
+            )
 
     return take_batch

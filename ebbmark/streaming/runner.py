@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ebbmark.schemas import RAW_OBSERVATIONS
-from ebbmark.session import scratch_folder
+from ebbmark.session import SMALL_INPUT_SETTINGS, scratch_folder
 from ebbmark.warehouse.table import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -27,12 +27,12 @@ def watch_folder(
 
 
 def watch_raw_log(warehouse: Warehouse) -> DataFrame:
-    """The rows that loads append to the warehouse's raw log, which must have had its first append.
+    """The rows that loads append to the warehouse's raw log.
 
     This follows files, not versions. If a load dies after writing its files but before listing
     them, its rows arrive twice, which only the volume counts would notice.
     """
-    return watch_folder(warehouse.spark, warehouse.raw.data_folder, RAW_OBSERVATIONS)
+    return watch_folder(warehouse.spark, warehouse.raw.appended_folders, RAW_OBSERVATIONS)
 
 
 def replay_archive(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -61,16 +61,24 @@ def start_job(
     warehouse: Warehouse,
     take_batch: Callable[[DataFrame, Batch], None],
     every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Feed each batch's new or updated rows to ``take_batch``.
+    """Feed each batch of ``stream`` to ``take_batch``.
 
     With ``every``, such as '1 minute', the job runs until it is stopped; without, it ends once it
     has caught up. Its checkpoint lies in the warehouse, with the tables whose progress it records.
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        # A stream runs in its own copy of the session, so the application's settings stay as they are.
+        for setting, value in SMALL_INPUT_SETTINGS.items():
+            rows.sparkSession.conf.set(setting, value)
+        take_batch(rows, Batch(name, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: take_batch(rows, Batch(name, number)))
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
         .start()

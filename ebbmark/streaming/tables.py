@@ -35,11 +35,6 @@ LATEST_BOARD = TableSpec(
     .add("observation_date", DateType())
     .add("value", DoubleType())
     .add("vintage_date", TimestampNTZType()),
-    key=("series_id",),
-)
-
-FACTOR_FIGURES = TableSpec(
-    "factor_figures", _figures().add("value", DoubleType()).add("cpi_date", DateType()), key=("series_id", "cpi_date")
 )
 
 LIVE_REGIMES = TableSpec(

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.errors import PySparkException
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ebbmark.session import checkpointed
+from ebbmark.session import staging
 from ebbmark.sources.files import Folder
 
 _PARTITION = "part"
+_APPENDED, _REWRITTEN = "appended", "rewritten"
 _REFUSAL = re.compile(r"refused by table \w+: [\w ,]+")
 
 
@@ -76,6 +78,10 @@ class _Version:
     def is_partitioned(self) -> bool:
         return any(part is not None for part in self.folders.values())
 
+    def folders_of(self, partitions: Collection[int] | None) -> list[str]:
+        """The folders that may hold rows of ``partitions``; None stands for all of them."""
+        return [name for name, part in self.folders.items() if None in (partitions, part) or part in partitions]
+
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
@@ -92,18 +98,30 @@ class Table:
         self._known: _Version | None = None
 
     @property
-    def data_folder(self) -> str:
-        return f"{self._home.path}/data"
+    def version(self) -> int:
+        """A number that grows with every change; 0 until the first."""
+        return self._current().number
 
-    def read(self) -> DataFrame:
-        """The table's present rows."""
-        version = self._current()
-        return self._scan(version, list(version.folders))
+    @property
+    def has_files(self) -> bool:
+        return bool(self._current().folders)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows of every partition that ``rows`` fall into."""
+    @property
+    def appended_folders(self) -> str:
+        """A glob for the folders that appends write, which a stream can follow."""
+        return f"{self._home.path}/data/{_APPENDED}-*"
+
+    def partitions_of(self, rows: DataFrame) -> set[int] | None:
+        """The partitions that ``rows`` fall into, or None (all) if the stored rows are not laid out in any."""
+        if not self._current().is_partitioned:
+            return None
+        # Partitions are calendar periods, so there are few of them.
+        return {part for (part,) in rows.selectExpr(self.spec.partition_by).distinct().collect()}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table's present rows, or at least those of some ``partitions``."""
         version = self._current()
-        return self._scan(version, self._folders_near(version, rows))
+        return self._scan(version, version.folders_of(partitions))
 
     def create(self, schema: StructType | None = None) -> None:
         """Record the table's schema, by default that of its spec, unless the table exists."""
@@ -127,18 +145,18 @@ class Table:
         version = self._current()
         if version.has_taken(batch):
             return self._scan(version, [])
-        written = self._write(version, self._laid_out(version, rows))
+        written = self._write(version, self._laid_out(version, rows), _APPENDED)
         appended = self._scan(version, list(written))
-        if self.spec.key and written and version.folders:
-            if not appended.join(self.read_near(appended), list(self.spec.key), "left_semi").isEmpty():
+        if self.spec.key and written and (neighbours := version.folders_of(set(written.values()))):
+            if not appended.join(self._scan(version, neighbours), list(self.spec.key), "left_semi").isEmpty():
                 raise ConstraintViolation(self._key_refusal())
         self._commit(version, batch, folders=version.folders | written)
         return appended
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only rows."""
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Put ``rows`` in the place of those that :meth:`read` gives for the same ``partitions``."""
         version = self._current()
-        self._commit(version, folders=self._write(version, self._laid_out(version, rows)))
+        self._swap(version, version.folders_of(partitions), self._laid_out(version, rows))
 
     def merge(self, changes: DataFrame, rules: Mapping[str, Column], batch: Batch | None = None) -> None:
         """Take in ``changes``, which have one row per key, rewriting only the partitions they fall into.
@@ -146,32 +164,36 @@ class Table:
         ``rules`` gives each column outside the key in terms of the structs ``old`` (the stored row)
         and ``new`` (the change), either of which is null if its side lacks the key.
         """
-        self._rewrite(changes, lambda _, stored, new: self._merged(stored, new, rules), batch)
+        version = self._current()
+        if version.has_taken(batch):
+            return
+        with staging(self.spark) as stage:
+            if version.is_partitioned:
+                changes = stage(changes)
+            stale = version.folders_of(self.partitions_of(changes))
+            self._swap(version, stale, self._merged(self._scan(version, stale), changes, rules), batch)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, each in place of the stored row with its key, if there is one."""
         version = self._current()
         self.merge(self._conformed(version, rows), self._newest_rules(version))
 
-    def replace_matching(self, keys: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
-        """Swap the stored rows that match ``keys`` in the columns ``on`` for ``rows``, which must match them too."""
-
-        def swapped(version: _Version, stored: DataFrame, stale: DataFrame) -> DataFrame:
-            kept = stored.join(stale, list(on), "left_anti")
-            return self._laid_out(version, kept.unionByName(self._conformed(version, rows)))
+    def compact(self) -> None:
+        """Rewrite the partitions that many small appends have scattered over several folders. No row changes."""
+        version = self._current()
+        own = {folder: part for folder, part in version.folders.items() if folder.startswith("data/")}
+        folders_per_partition = Counter(own.values())
+        if scattered := [folder for folder, part in own.items() if folders_per_partition[part] > 1]:
+            self._swap(version, scattered, self._laid_out(version, self._scan(version, scattered), rebalance=True))
 
-        self._rewrite(keys, swapped, None)
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and of unfinished writes, for a retention job to remove once no one uses them."""
+        used = {folder.partition(f"/{_PARTITION}=")[0] for folder in self._current().folders}
+        return [f"{self._home.path}/data/{name}" for name in self._home.names("data") if f"data/{name}" not in used]
 
-    def _rewrite(self, near: DataFrame, rows_from: Callable[..., DataFrame], batch: Batch | None) -> None:
-        version = self._current()
-        if version.has_taken(batch):
-            return
-        if version.is_partitioned:
-            near = checkpointed(near)
-        stale = self._folders_near(version, near)
-        written = self._write(version, rows_from(version, self._scan(version, stale), near))
-        kept = {folder: part for folder, part in version.folders.items() if folder not in stale}
-        self._commit(version, batch, folders=kept | written)
+    def _swap(self, version: _Version, stale: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        kept = {folder: version.folders[folder] for folder in sorted(version.folders.keys() - stale)}
+        self._commit(version, batch, folders=kept | self._write(version, rows, _REWRITTEN))
 
     def _current(self) -> _Version:
         version = self._known or _Version(0, self.spec.schema.jsonValue())
@@ -227,12 +249,12 @@ class Table:
         others = (name for name in version.struct.names if name not in self.spec.key)
         return {name: F.expr(f"IF(new IS NULL, old.`{name}`, new.`{name}`)") for name in others}
 
-    def _laid_out(self, version: _Version, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, version: _Version, rows: DataFrame, rebalance: bool = False) -> DataFrame:
         rows = self._conformed(version, rows)
         if self.spec.key:
             return self._merged(self._scan(version, []), rows, self._newest_rules(version))
         rows = self._with_partition(rows)
-        return rows.hint("rebalance", *self._partition) if self.spec.rebalance else rows
+        return rows.hint("rebalance", *self._partition) if rebalance or self.spec.rebalance else rows
 
     def _merged(self, stored: DataFrame, changes: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
         """One shuffle and one sort pair up the two sides, expose a repeated key and lay out the files.
@@ -244,7 +266,7 @@ class Table:
         def side(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(*key, F.struct(*(column for column in rows.columns if column not in key)).alias(name))
 
-        both = self._with_partition(side(stored, "old").unionByName(side(changes, "new"), allowMissingColumns=True))
+        both = self._with_partition(side(changes, "new").unionByName(side(stored, "old"), allowMissingColumns=True))
         shuffled = both.repartitionByRange(*self._partition, *key) if self._partition else both.repartition(*key)
         paired = shuffled.groupBy(*self._partition, *key).agg(
             F.first("old", ignorenulls=True).alias("old"),
@@ -264,10 +286,10 @@ class Table:
         refusal = self._refusal(f"null in {name}")
         return f"coalesce(`{name}`, raise_error('{refusal}')) AS `{name}`"
 
-    def _write(self, version: _Version, rows: DataFrame) -> dict[str, int | None]:
+    def _write(self, version: _Version, rows: DataFrame, kind: str) -> dict[str, int | None]:
         """Write ``rows`` to a new, as yet unlisted folder, checking the required columns on the way."""
         columns = [f"`{column.name}`" if column.nullable else self._required(column.name) for column in version.struct]
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{kind}-{uuid.uuid4().hex}"
         try:
             writer = rows.selectExpr(*columns, *self._partition).write
             writer.save(f"{self._home.path}/{folder}", self.spec.file_format, partitionBy=self._partition)

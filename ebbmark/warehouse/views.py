@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,18 @@ VIEWS = {
 _INSPECTION = re.compile(r"\s*(DESC|DESCRIBE|EXPLAIN|SHOW)\b", re.IGNORECASE)
 
 
-def define_views(tables: Mapping[str, DataFrame], changed: Collection[str] = TABLES) -> None:
-    """Register the ``changed`` tables, and the views that read them, as temporary views of their session."""
-    for name in changed:
-        # Spark would let an INSERT through a bare file relation, but not through a projection of it.
-        tables[name].select("*").createOrReplaceTempView(name)
-    for name, (operator, inputs) in VIEWS.items():
-        if any(table in changed for table in inputs):
-            operator(*(tables[table] for table in inputs)).createOrReplaceTempView(name)
+class SessionViews:
+    """Registers tables and views as temporary views of their session, planning a view anew only for new inputs."""
+
+    def __init__(self) -> None:
+        self._planned = {name: lru_cache(maxsize=1)(operator) for name, (operator, _) in VIEWS.items()}
+
+    def define(self, tables: Mapping[str, DataFrame]) -> None:
+        for name in TABLES:
+            # Spark would let an INSERT through a bare file relation, but not through a projection of it.
+            tables[name].select("*").createOrReplaceTempView(name)
+        for name, (_, inputs) in VIEWS.items():
+            self._planned[name](*(tables[table] for table in inputs)).createOrReplaceTempView(name)
 
 
 def read_only_sql(spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

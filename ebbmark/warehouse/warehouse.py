@@ -21,7 +21,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._has_views = False
+        self._views = views.SessionViews()
+        self._frames: dict[str, tuple[int, DataFrame]] = {}
         self._view_lock = threading.Lock()
         self.raw = self.table(specs.RAW)
         self.facts = self.table(specs.FACTS)
@@ -51,8 +52,10 @@ class Warehouse:
     def define_views(self) -> None:
         """Give the tables and views their SQL names in the session. They then follow this object's writes."""
         with self._view_lock:
-            views.define_views(self.state())
-            self._has_views = True
+            for name, table in self.core_tables.items():
+                if name not in self._frames or self._frames[name][0] != table.version:
+                    self._frames[name] = (table.version, table.read())
+            self._views.define({name: rows for name, (_, rows) in self._frames.items()})
 
     def bootstrap(self) -> None:
         """Make the warehouse ready for use. Repeating this loses and adds no row."""
@@ -77,6 +80,5 @@ class Warehouse:
         return reduce(DataFrame.union, counts)
 
     def _follow_change(self, name: str) -> None:
-        with self._view_lock:
-            if self._has_views and name in views.TABLES:
-                views.define_views(self.state(), changed=[name])
+        if self._frames and name in views.TABLES:
+            self.define_views()
