@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbmark.jobs import monitoring, publishing, rebuild
 from ebbmark.jobs.load import LoadFailed, run_load
 from ebbmark.operators.marks import fetch_plan
+from ebbmark.operators.vintages import facts_as_of
 from ebbmark.plans.index import QUERIES
 from ebbmark.schemas import RESPONSES
 from ebbmark.session import build_session
@@ -19,7 +20,9 @@ from ebbmark.sources.catalog import read_catalog, series_list
 from ebbmark.sources.data_folder import DataFolder
 from ebbmark.sources.landing import read_delivery
 from ebbmark.streaming import raw_log, responses
+from ebbmark.streaming import tables as stream_tables
 from ebbmark.streaming.runner import watch_folder, watch_raw_log
+from ebbmark.warehouse import specs
 from ebbmark.warehouse.snapshots import SnapshotShelf
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -40,6 +43,7 @@ _ARGUMENTS = {
     "statement": {"help": "a query over the tables and views"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "folder with one NAME.parquet per table, such as a published snapshot"},
+    "moment": {"type": datetime.fromisoformat, "help": "a date or time in UTC, such as 2025-03-01T12:00"},
     "job": {"choices": _RAW_LOG_STREAMS},
     "--observations": {"required": True, "help": "landed answers of the observations endpoint"},
     "--metadata": {"required": True, "help": "landed answers of the series endpoint"},
@@ -114,6 +118,19 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild.rebuild_facts(Warehouse(spark, args.warehouse))
 
 
+def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the facts as the raw log knew them at a past moment."""
+    return facts_as_of(Warehouse(spark, args.warehouse).raw.read(), args.moment)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that appends leave, then print the folders that no table uses any more."""
+    for table in map(Warehouse(spark, args.warehouse).table, (*specs.ALL, *stream_tables.ALL)):
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the four tables to a new snapshot, and print its folder."""
     print(publishing.publish_snapshot(Warehouse(spark, args.warehouse), SnapshotShelf(spark, args.to)).path)
@@ -152,6 +169,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "sql": (_sql, ["warehouse", "statement", *_RESULT]),
     "recover": (_recover, ["warehouse"]),
     "rebuild": (_rebuild, ["warehouse"]),
+    "as-of": (_as_of, ["warehouse", "moment", *_RESULT]),
+    "compact": (_compact, ["warehouse"]),
     "publish": (_publish, ["warehouse", "--to"]),
     "dashboard": (_dashboard, ["warehouse", "--to"]),
     "ingest": (_ingest, ["warehouse", "--observations", "--format", "--catalog", "--every"]),

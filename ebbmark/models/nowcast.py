@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbmark.functions.dates import month_from_number, month_number, week_number
-from ebbmark.functions.identifiers import OUTPUT, code_of, economy_of
+from ebbmark.functions.identifiers import OUTPUT, code_of, economy_of, has_code
 from ebbmark.models.fitting import clipped
 from ebbmark.operators.skew.groups import grouped, last_known, previous, sum_so_far
-from ebbmark.operators.vintages import version_steps
+from ebbmark.operators.skew.joins import join_aggregate
+from ebbmark.operators.vintages import replay_facts, version_steps
 from ebbmark.session import checkpointed
 
 GAUGE_FREQUENCIES = ("Daily", "Weekly", "Monthly")
@@ -54,6 +55,25 @@ def nowcast_output(raw: DataFrame, dim: DataFrame) -> DataFrame:
     return _estimates(changes, output, vintages)
 
 
+def nowcast_accuracy(nowcasts: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per month of the quarter: the nowcasts' typical error in per cent against the output published later.
+
+    The naive estimate beside it is that output stays where it last was.
+    """
+    published = replay_facts(raw.where(has_code(OUTPUT))).select(
+        economy_of().alias("economy"), F.col("observation_date").alias("quarter_start"), "value"
+    )
+    judged = nowcasts.join(published, ["economy", "quarter_start"]).where("nowcast_output IS NOT NULL AND value != 0")
+    error, naive_error = (100 * F.abs(F.col(name) / F.col("value") - 1) for name in ("nowcast_output", "last_output"))
+    month_of_quarter = month_number("vintage_date") - month_number("quarter_start") + 1
+    return judged.groupBy(month_of_quarter.alias("month_of_quarter")).agg(
+        F.count("*").alias("nowcast_count"),
+        F.count_if(error < naive_error).alias("beat_naive"),
+        F.percentile_approx(error, 0.5).alias("median_error_pct"),
+        F.percentile_approx(naive_error, 0.5).alias("naive_error_pct"),
+    )
+
+
 def _quarter_of(moment: str) -> Column:
     return F.floor(month_number(moment) / 3).cast("int")
 
@@ -111,7 +131,7 @@ def _calibrations(gauges: DataFrame, current: DataFrame, output: DataFrame) -> D
     )
     # A quarter is learned from once: the gauge as it stood when growth was published, or when it first came.
     by_then = F.when(F.col("vintage_date") <= F.col("published_at"), F.col("vintage_date"))
-    with_growth = gauges.join(checkpointed(published), ["economy", "quarter"])
+    with_growth = join_aggregate(gauges, published, "economy", "quarter")
     pairs = with_growth.groupBy("series_id", "code", "quarter", "growth", "published_at").agg(
         F.coalesce(F.max_by("move", by_then), F.min_by("move", "vintage_date")).alias("move"),
         F.greatest(F.min("vintage_date"), F.col("published_at")).alias("known_at"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ebbmark.operators.responses import SERIES_ATTRIBUTES, is_accepted
 from ebbmark.operators.skew.groups import grouped, previous
-from ebbmark.session import checkpointed
 
 NO_CATEGORY = "(none)"
 
@@ -64,10 +63,10 @@ def description_rules() -> dict[str, Column]:
 
 
 def attribute_changes(validated: DataFrame, dim: DataFrame) -> DataFrame:
-    """Every attribute that a metadata response changed, against the response before it or the stored row."""
+    """Every attribute that a staged metadata response changed, against the response before it or the stored row."""
     # Without a time, the stored row sorts ahead of its series' responses.
     stored = dim.select("series_id", F.struct(*SERIES_ATTRIBUTES).alias("attributes"))
-    history = checkpointed(_records(validated).unionByName(stored, allowMissingColumns=True))
+    history = _records(validated).unionByName(stored, allowMissingColumns=True)
     in_order = grouped(history, "series_id").ordered_by("requested_at", "response_id")
     compared = in_order.scan(before=previous("attributes"))
     sides = [

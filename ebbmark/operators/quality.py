@@ -15,6 +15,7 @@ from ebbmark.functions.numbers import NEGLIGIBLE_DEVIATION, is_finite, parse_num
 from ebbmark.operators.dimension import described, of_frequency
 from ebbmark.operators.series import finite_facts
 from ebbmark.operators.skew.groups import grouped
+from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.schemas import FACT_KEY
 
 # Days after which a series of each frequency should have had a new figure.
@@ -94,6 +95,17 @@ def catalog_coverage(catalog: DataFrame, dim: DataFrame, facts: DataFrame) -> Da
     )
 
 
+def mistyped_ids(catalog: DataFrame, dim: DataFrame) -> DataFrame:
+    """Catalog ids that the dimension lacks but would have without a slip of case, spaces or dots.
+
+    Ids match as exact text, so such an entry silently loads nothing. Of several candidates the least is suggested.
+    """
+    spelling = F.upper(F.translate("series_id", " .", "")).alias("spelling")
+    unknown = catalog.select("series_id").distinct().join(dim, "series_id", "left_anti").select("series_id", spelling)
+    known = dim.groupBy(spelling).agg(F.min("series_id").alias("suggested_id"), F.count("*").alias("candidates"))
+    return join_aggregate(unknown, known, "spelling").drop("spelling")
+
+
 def series_freshness(facts: DataFrame, dim: DataFrame, today: date) -> DataFrame:
     """The age of each series' latest real figure, against a limit that suits its frequency, if there is one."""
     day = F.col("observation_date")

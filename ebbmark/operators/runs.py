@@ -37,11 +37,11 @@ def closed(runs: DataFrame, status: str) -> DataFrame:
 
 
 def counted_runs(opened: DataFrame, validated: DataFrame, logged: DataFrame) -> DataFrame:
-    """``opened`` with the number of accepted responses and of ``logged`` raw rows of each run."""
-    accepted = validated.where(is_accepted()).groupBy("run_id").agg(F.count("*").cast("int").alias("series_count"))
-    appended = logged.groupBy("run_id").agg(F.count("*").cast("int").alias("rows_loaded"))
-    counted = opened.join(accepted, "run_id", "left").join(appended, "run_id", "left")
-    return counted.fillna(0, ["series_count", "rows_loaded"])
+    """``opened`` with each run's accepted responses and ``logged`` raw rows; null if an int cannot hold the count."""
+    accepted = validated.where(is_accepted()).groupBy("run_id").agg(F.count("*").alias("series_count"))
+    appended = logged.groupBy("run_id").agg(F.count("*").alias("rows_loaded"))
+    counts = {name: F.coalesce(name, F.lit(0)).try_cast("int") for name in ("series_count", "rows_loaded")}
+    return opened.join(accepted, "run_id", "left").join(appended, "run_id", "left").withColumns(counts)
 
 
 def failed_runs(opened: DataFrame, error: str) -> DataFrame:

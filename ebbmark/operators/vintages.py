@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbmark.functions.dates import timestamp
-from ebbmark.functions.numbers import parse_number
-from ebbmark.operators.skew.groups import Groups, OrderedGroups, group_max, grouped, previous, sum_so_far
+from ebbmark.functions.numbers import is_number, parse_number
+from ebbmark.operators.skew.groups import Groups, OrderedGroups, group_max, grouped, max_before, previous, sum_so_far
 from ebbmark.schemas import FACT_KEY
+from ebbmark.session import staged
 
 
 def _numbers(raw: DataFrame) -> DataFrame:
@@ -132,6 +133,22 @@ def revision_size_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def revision_reach(raw: DataFrame) -> DataFrame:
+    """Per revised series: how many revisions lay behind its high-water mark of the time, and how far at most.
+
+    Only a backfill sees those, so this tells which series need one and how far back it has to go.
+    """
+    newest = F.max("observation_date").alias("newest")
+    deliveries = staged(raw.where(is_number()).groupBy("series_id", "vintage_date").agg(newest))
+    marks = grouped(deliveries, "series_id").ordered_by("vintage_date").scan(mark=max_before("newest")).rows
+    days_behind = F.datediff("mark", "observation_date")
+    return version_steps(raw).where(_is_revision()).join(marks, ["series_id", "vintage_date"]).groupBy("series_id").agg(
+        F.count("*").alias("revision_count"),
+        F.count_if(days_behind > 0).alias("behind_mark"),
+        F.max(days_behind).alias("max_days_behind"),
+    )
+
+
 def release_lags(raw: DataFrame) -> DataFrame:
     """Per series: how many days after its own date a figure first arrives.
 

@@ -54,6 +54,11 @@ def revision_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.revision_size_profile(DataFolder(spark, data_dir).raw)
 
 
+def revision_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: how far behind the high-water mark its revisions fell, and so how deep a backfill must go."""
+    return vintages.revision_reach(DataFolder(spark, data_dir).raw)
+
+
 def release_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: how long new figures take to arrive, from which freshness limits and fetch days can be set."""
     return vintages.release_lags(DataFolder(spark, data_dir).raw)

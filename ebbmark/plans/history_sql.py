@@ -61,6 +61,17 @@ FROM (
 ) GROUP BY series_id
 """
 
+REVISION_REACH = f"""
+WITH deliveries AS (SELECT series_id, vintage_date, max(observation_date) AS newest FROM ({VERSIONS}) GROUP BY ALL)
+SELECT series_id, count(*) AS revision_count, count(*) FILTER (days > 0) AS behind_mark,
+    CAST(max(days) AS INTEGER) AS max_days_behind
+FROM (
+    SELECT series_id, max(newest) - observation_date AS days
+    FROM ({REVISION_EVENTS}) revision JOIN deliveries USING (series_id)
+    WHERE deliveries.vintage_date < revision.vintage_date GROUP BY series_id, observation_date, revision.vintage_date
+) GROUP BY series_id
+"""
+
 RELEASE_LAGS = f"""
 WITH arrivals AS (
     SELECT series_id, observation_date, CAST(min(vintage_date) AS DATE) AS arrived_on,

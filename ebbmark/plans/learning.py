@@ -72,3 +72,8 @@ def mixed_frequency_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's current-quarter output at every vintage, from the faster figures known by then."""
     data = DataFolder(spark, data_dir)
     return nowcast.nowcast_output(data.raw, data.dim)
+
+
+def nowcast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close the nowcasts came to the output that was published later, early and late in the quarter."""
+    return nowcast.nowcast_accuracy(mixed_frequency_nowcast(spark, data_dir), DataFolder(spark, data_dir).raw)

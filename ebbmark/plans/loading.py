@@ -16,15 +16,17 @@ from ebbmark.session import checkpointed, concurrently, staged
 from ebbmark.sources.data_folder import DataFolder
 from ebbmark.warehouse.warehouse import Warehouse
 
-# The day on which the folder's last responses landed, against which these loads run their checks.
+# These loads check against a fixed day, so that their results don't change with the clock.
 LOAD_DAY = date(2025, 6, 30)
 
 _STARTING_TABLES = ("fact_observations", "dim_series", "load_runs")
 
 
-def _load(data: DataFolder, warehouse: Warehouse | None = None, **options) -> tuple[Warehouse, LoadReport]:
+def _load(
+    data: DataFolder, warehouse: Warehouse | None = None, today: date = LOAD_DAY, **options
+) -> tuple[Warehouse, LoadReport]:
     warehouse = warehouse or working_copy(data, *_STARTING_TABLES)
-    return warehouse, run_load(warehouse, data.delivery, data.catalog, today=LOAD_DAY, **options)
+    return warehouse, run_load(warehouse, data.delivery, data.catalog, today=today, **options)
 
 
 def _verdicts(landed: DataFrame) -> DataFrame:
@@ -66,10 +68,10 @@ def dry_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.runs
 
 
-def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_refresh(spark: SparkSession, data_dir: str, today: date = LOAD_DAY) -> DataFrame:
     """The weekly job's outcome per economy: failed checks, regime, and whether the regime changed."""
     data = DataFolder(spark, data_dir)
-    _, report = _load(data)
+    _, report = _load(data, today=today)
     failures = report.checks.groupBy("economy").agg(F.count_if(~F.col("passed")).cast("int").alias("failed_checks"))
     return (
         failures.join(report.regimes, "economy", "left")

@@ -11,7 +11,7 @@ from ebbmark.operators import quality, signals, sketches
 from ebbmark.plans.workspace import working_copy
 from ebbmark.sources.data_folder import DataFolder
 
-# The day on which the folder's facts were exported.
+# An export is checked as of the day it was taken. This is the default for that day.
 EXPORT_DAY = date(2024, 12, 15)
 
 
@@ -26,6 +26,12 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalog_coverage(data.catalog, data.dim, data.facts)
 
 
+def mistyped_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog entries that load nothing because of a slip of the pen, each with the id that was likely meant."""
+    data = DataFolder(spark, data_dir)
+    return quality.mistyped_ids(data.catalog, data.dim)
+
+
 def series_freshness(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
     """Whether each series is overdue, by a limit that suits its frequency."""
     data = DataFolder(spark, data_dir)

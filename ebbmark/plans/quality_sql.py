@@ -45,6 +45,13 @@ SELECT known.*,
 FROM known LEFT JOIN ({RESOLVED_CATALOG}) listed USING (series_id) LEFT JOIN dim_series USING (series_id)
 """
 
+MISTYPED_CATALOG_IDS = """
+SELECT listed.series_id, min(known.series_id) AS suggested_id, count(DISTINCT known.series_id) AS candidates
+FROM series_catalog listed JOIN dim_series known
+  ON upper(regexp_replace(listed.series_id, '[ .]', '', 'g')) = upper(regexp_replace(known.series_id, '[ .]', '', 'g'))
+WHERE listed.series_id NOT IN (SELECT series_id FROM dim_series) GROUP BY listed.series_id
+"""
+
 SERIES_FRESHNESS = f"""
 SELECT series_id, frequency, last_date, CAST({_EXPORT_DAY} - last_date AS INTEGER) AS age_days,
     CASE frequency WHEN 'Daily' THEN 14 WHEN 'Weekly' THEN 21 WHEN 'Monthly' THEN 75

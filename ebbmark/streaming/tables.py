@@ -67,3 +67,5 @@ DAILY_VOLUME = TableSpec(
     key=("economy", "vintage_day"),
     partition_by=by_month_of("vintage_day"),
 )
+
+ALL = (SEEN_VERSIONS, REVISION_EVENTS, LATEST_BOARD, LIVE_REGIMES, REGIME_ALERTS, DAILY_VOLUME)

@@ -91,3 +91,5 @@ VINTAGE_INTERVALS = TableSpec(
     .add("value", DoubleType())
     .add("version_count", LongType()),
 )
+
+ALL = (RAW, FACTS, DIM, RUNS, QUARANTINE, QA_RESULTS, REGIME_FLAGS, VINTAGE_INTERVALS)
