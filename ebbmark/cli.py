@@ -41,7 +41,7 @@ _RAW_LOG_STREAMS = {
 _ARGUMENTS = {
     "warehouse": {"help": "folder of the warehouse, which all executors can reach"},
     "statement": {"help": "a query over the tables and views"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that the command 'queries' lists"},
     "data": {"help": "folder with one NAME.parquet per table, such as a published snapshot"},
     "moment": {"type": datetime.fromisoformat, "help": "a date or time in UTC, such as 2025-03-01T12:00"},
     "job": {"choices": _RAW_LOG_STREAMS},
@@ -154,6 +154,12 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     _RAW_LOG_STREAMS[args.job](watch_raw_log(warehouse), warehouse, args.every).awaitTermination()
 
 
+def _list_queries() -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in QUERIES.items():
+        print(f"{name:30} {query.__doc__.splitlines()[0]}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     return QUERIES[args.name](spark, args.data)
@@ -187,12 +193,16 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
+    commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(command=_list_queries)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a load failed."""
     args = _parser().parse_args(argv)
+    if args.command is _list_queries:
+        _list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s  %(levelname)-7s  %(message)s")
     logging.getLogger("ebbmark").setLevel(logging.INFO)
     try:

@@ -11,11 +11,10 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from ebbmark.jobs import ingest, monitoring
-from ebbmark.jobs.ingest import LoggedRows
 from ebbmark.operators import runs as run_log
-from ebbmark.operators.marks import observations_from_marks, rehearsal_counts, validate_from_marks
+from ebbmark.operators.marks import observations_from_marks, rehearsal_counts, validate_for_load
 from ebbmark.operators.regimes import current_regimes
-from ebbmark.operators.responses import delivered_observations, for_series, validate_metadata, validate_observations
+from ebbmark.operators.responses import delivered_observations, for_series, validate_metadata
 from ebbmark.session import Stage, checkpointed, concurrently, staging
 from ebbmark.sources.landing import Delivery
 from ebbmark.warehouse.warehouse import Warehouse
@@ -74,15 +73,18 @@ def run_load(
     """
     wanted = catalog if series is None else series
     if dry_run:
-        return LoadReport(rehearsal_counts(_validated(warehouse, delivery, wanted, backfill).observations))
+        return LoadReport(rehearsal_counts(_validated(warehouse, delivery, wanted, backfill).where("is_wanted")))
 
     warehouse.migrate()
     opened = checkpointed(run_log.opened_runs(delivery.observations))
     warehouse.runs.upsert(opened)
     try:
         on_milestone(Milestone.RUNS_OPENED)
+        if series is not None:
+            # The responses of other series are not even parsed.
+            delivery = Delivery(for_series(delivery.observations, series), for_series(delivery.metadata, series))
         with staging(warehouse.spark) as stage:
-            taken, logged = _take_in(warehouse, _validated(warehouse, delivery, wanted, backfill), backfill, stage)
+            taken, logged = _take_in(warehouse, delivery, wanted, backfill, stage)
             on_milestone(Milestone.RAW_APPENDED)
 
             # The facts and the counts come from the log itself, so nothing reaches them unlogged.
@@ -106,27 +108,27 @@ def run_load(
     return LoadReport(warehouse.runs.read().join(opened, "run_id", "left_semi"), rows_appended, checks, regimes)
 
 
-def _validated(warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool) -> Delivery:
-    """The responses of the wanted series with their outcomes. Only a backfill keeps what lies behind the marks."""
-    if backfill:
-        observations = validate_observations(for_series(delivery.observations, wanted))
-    else:
-        observations = validate_from_marks(delivery.observations, wanted, warehouse.facts.read())
-    return Delivery(observations, validate_metadata(for_series(delivery.metadata, wanted)))
+def _validated(warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool) -> DataFrame:
+    return validate_for_load(delivery.observations, wanted, None if backfill else warehouse.facts.read())
 
 
-def _take_in(warehouse: Warehouse, validated: Delivery, backfill: bool, stage: Stage) -> tuple[Delivery, LoggedRows]:
-    """Parse the responses once, then send each one to the raw log or the quarantine."""
+def _take_in(
+    warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool, stage: Stage
+) -> tuple[Delivery, ingest.LoggedRows]:
+    """Parse the responses once, quarantine the rejected ones and log the wanted ones, which are returned."""
     observations, metadata = concurrently(
-        warehouse.spark, lambda: stage(validated.observations), lambda: stage(validated.metadata)
+        warehouse.spark,
+        lambda: stage(_validated(warehouse, delivery, wanted, backfill)),
+        lambda: stage(validate_metadata(delivery.metadata)),
     )
+    taken = Delivery(observations.where("is_wanted"), for_series(metadata, wanted))
     due_from = delivered_observations if backfill else observations_from_marks
     logged, _ = concurrently(
         warehouse.spark,
-        lambda: ingest.append_raw(warehouse, observations, due_from(observations)),
+        lambda: ingest.append_raw(warehouse, taken.observations, due_from(taken.observations)),
         lambda: ingest.quarantine(warehouse, observations=observations, metadata=metadata),
     )
-    return Delivery(observations, metadata), logged
+    return taken, logged
 
 
 def _judge_and_close(warehouse: Warehouse, runs: DataFrame, qa_day: date | None) -> tuple[DataFrame | None, DataFrame]:

@@ -35,26 +35,25 @@ def fetch_plan(catalog: DataFrame, facts: DataFrame) -> DataFrame:
     return planned.withColumn("observation_start", F.col("mark").cast("string")).drop("mark")
 
 
-def validate_from_marks(responses: DataFrame, wanted: DataFrame, facts: DataFrame) -> DataFrame:
-    """The validated responses of the ``wanted`` series, less the observations before each one's mark in ``facts``.
+def validate_for_load(responses: DataFrame, wanted: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """Validated responses, each saying whether its series ``is_wanted``, less the observations before its mark.
 
-    Most of a body lies behind the mark, so it is dropped in the task that parses it.
+    Most of a body lies behind the mark, so it is dropped in the task that parses it. A backfill
+    passes no ``facts`` and so has no marks.
     """
-    listed = wanted.select("series_id", F.lit(True).alias("is_wanted"))
-    marks = (
-        facts.select(*FACT_KEY)
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy("series_id")
-        .agg(F.max("observation_date").alias("mark"), F.bool_or("is_wanted").alias("is_wanted"))
-        .where("is_wanted")
+    known = wanted.selectExpr("series_id", "date(NULL) AS observation_date", "true AS is_wanted")
+    if facts is not None:
+        known = known.union(facts.selectExpr(*FACT_KEY, "false"))
+    series = known.groupBy("series_id").agg(
+        F.max("observation_date").alias("mark"), F.bool_or("is_wanted").alias("is_wanted")
     )
-    validated = validate_observations(join_aggregate(responses, marks, "series_id"), "mark")
+    validated = validate_observations(join_aggregate(responses, series, "series_id", how="left"), "mark", "is_wanted")
     due = F.filter("observations", lambda item: _reaches_mark(item.observation_date))
-    return validated.withColumn("observations", due).drop("mark")
+    return (validated if facts is None else validated.withColumn("observations", due)).drop("mark")
 
 
 def observations_from_marks(validated: DataFrame) -> DataFrame:
-    """The observations that an incremental load reads, given a staged :func:`validate_from_marks`.
+    """The observations that an incremental load reads, given staged rows of :func:`validate_for_load`.
 
     Responses take effect one after another, and each moves its series' mark for the next. No loop
     is needed for that: a response's mark is the latest numeric date in the responses before it.

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def join_aggregate(rows: DataFrame, per_key: DataFrame, *keys: str) -> DataFrame:
-    """The inner join of ``rows`` with an aggregation by the same ``keys``.
+def join_aggregate(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """The inner or left join of ``rows`` with an aggregation by the same ``keys``.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
     aggregation by the join's keys would skip its own. So its few rows are dealt out afresh.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys))
+    return rows.join(per_key.hint("rebalance"), list(keys), how)

@@ -128,7 +128,7 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an incremental load appends to the raw log: verbatim, with their run and vintage."""
     data = DataFolder(spark, data_dir)
-    validated = staged(marks.validate_from_marks(data.observation_responses, data.catalog, data.facts))
+    validated = staged(marks.validate_for_load(data.observation_responses, data.catalog, data.facts).where("is_wanted"))
     due = marks.observations_from_marks(validated)
     logged = ingest.append_raw(working_copy(data), validated, due)
     logged.report()

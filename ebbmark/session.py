@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load or a streaming batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings code of its own, and a class loader for each would compile every generated class again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

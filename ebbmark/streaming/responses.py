@@ -57,9 +57,11 @@ def _validating(
 
     def take_batch(arrived: DataFrame, _: Batch) -> None:
         with staging(warehouse.spark) as stage:
-            validated = stage(validate_observations(arrived if catalog is None else for_series(arrived, catalog)))
+            validated = stage(validate_observations(arrived))
             concurrently(
-                warehouse.spark, lambda: write(validated), lambda: ingest.quarantine(warehouse, observations=validated)
+                warehouse.spark,
+                lambda: write(validated if catalog is None else for_series(validated, catalog)),
+                lambda: ingest.quarantine(warehouse, observations=validated),
             )
 
     return take_batch

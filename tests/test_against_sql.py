@@ -1,12 +1,15 @@
 """Every ready-made query against its plain SQL, and all of them on empty tables."""
 
+import math
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
+from ebbmark.operators.skew.groups import MAX_GROUP_ROWS_SETTING
 from ebbmark.plans.index import QUERIES
 from ebbmark.plans.loading_sql import LOGGED_RUNS
+from tests.background import side_by_side
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -16,37 +19,52 @@ def _statement(name: str) -> str | None:
 
 
 WITH_SQL = [name for name in QUERIES if _statement(name)]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+WITHOUT_SQL = [name for name in QUERIES if name not in (*WITH_SQL, "load_run_log")]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample(spark, sample, name):
-    folder = sample("sf0.001").folder
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, _statement(name)))
+@pytest.fixture(scope="module")
+def folders(sample, awkward, empty):
+    return {"sample": sample("sf0.001").folder, "awkward": awkward.folder, "empty": empty.folder}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders):
+    """A query's rows. On the awkward tables, nearly every group counts as too large for one task."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(MAX_GROUP_ROWS_SETTING, "4")
+        return QUERIES[name](session, folders[tables]).toArrow()
+
+    yield from side_by_side(request, run)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_with_hot_groups(spark, awkward, hot_groups, name):
-    expected = run_sql(awkward.folder, _statement(name))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward.folder), expected)
+def test_matches_sql(result_of, folders, tables, name):
+    expected = run_sql(folders[tables], _statement(name))
+    assert expected.num_rows > 0 or tables == "sample"
+    assert_same_rows(result_of(tables=tables, name=name), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in WITHOUT_SQL if name != "load_run_log"])
-def test_gives_finite_numbers_on_awkward_rows(spark, awkward, hot_groups, name):
-    result = QUERIES[name](spark, awkward.folder)
-    rows = result.collect()
+@pytest.mark.parametrize(("tables", "name"), [("awkward", "load_run_log")])
+def test_logged_runs_match_sql_but_for_the_clock(result_of, folders, tables, name):
+    runs = result_of(tables=tables, name=name)
+    assert_same_rows(runs.drop_columns("finished_at"), run_sql(folders[tables], LOGGED_RUNS))
+    assert all(run["finished_at"] >= run["started_at"] for run in runs.to_pylist())
+
+
+@pytest.mark.parametrize("tables", ["awkward"])
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_gives_finite_numbers(result_of, tables, name):
+    rows = result_of(tables=tables, name=name).to_pylist()
     assert rows
-    assert all(abs(value) < float("inf") for row in rows for value in row if isinstance(value, float))
+    assert all(math.isfinite(value) for row in rows for value in row.values() if isinstance(value, float))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_are_no_error(spark, empty, name):
+def test_empty_tables_are_no_error(result_of, tables, name):
     one_row_per_object = {"warehouse_bootstrap": 10, "warehouse_snapshot_publish": 4}
-    assert len(QUERIES[name](spark, empty.folder).collect()) == one_row_per_object.get(name, 0)
-
-
-def test_logged_runs_match_sql_but_for_the_clock(spark, awkward):
-    runs = QUERIES["load_run_log"](spark, awkward.folder)
-    assert_same_rows(runs.drop("finished_at"), run_sql(awkward.folder, LOGGED_RUNS))
-    assert all(run.finished_at >= run.started_at for run in runs.collect())
+    assert result_of(tables=tables, name=name).num_rows == one_row_per_object.get(name, 0)

@@ -54,6 +54,11 @@ def test_intervals_and_time_travel_agree(awkward, moment):
     assert_same_rows(valid.select(columns), vintages.facts_as_of(awkward.raw, moment).select(columns))
 
 
+def test_a_revision_is_measured_against_the_mark_before_its_own_delivery():
+    log = raw(*told("1", "2", "3"), ("A.X", "2024-12-11", "7", "2025-01-02"), ("A.X", "2024-12-31", ".", "2025-01-01"))
+    assert rows_of(vintages.revision_reach(log)) == [("A.X", 2, 1, 10)]
+
+
 def test_recovering_twice_changes_nothing(awkward, warehouse):
     warehouse.raw.restore(awkward.path("raw_observations"))
     warehouse.facts.restore(awkward.path("fact_observations"))

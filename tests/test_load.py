@@ -16,7 +16,7 @@ from ebbmark.plans.workspace import stored_facts, working_copy
 from ebbmark.schemas import LOAD_RUNS, RESPONSES
 from ebbmark.sources.landing import Delivery
 from ebbmark.warehouse.warehouse import Warehouse
-from tests.builders import catalog, facts, frame, metadata_body, observations_body, rows_of
+from tests.builders import catalog, facts, frame, metadata_body, monthly, observations_body, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 TODAY = date(2025, 6, 30)
@@ -49,6 +49,12 @@ def test_a_revision_flag_sticks_and_a_withdrawal_changes_nothing(warehouse):
         assert rows_of(warehouse.facts.read(), "value", "is_revised") == [(value, is_revised)]
 
 
+def test_clean_figures_are_inserted_revised_or_left_unflagged(warehouse):
+    ingest.merge_figures(warehouse, facts(*monthly("A.X", [3.7, 5.33])))
+    ingest.merge_figures(warehouse, facts(*monthly("A.X", [3.8, 5.33, 9.0])))
+    assert rows_of(warehouse.facts.read(), "value", "is_revised") == [(3.8, True), (5.33, False), (9.0, False)]
+
+
 def test_new_metadata_overwrites_all_but_a_known_category(warehouse):
     for day, (category, notes) in enumerate([("Jobs", "A note"), (None, None)], start=1):
         landed = frame(RESPONSES, [response(day, "A.X", metadata_body("A.X", title=f"Title {day}", notes=notes))])

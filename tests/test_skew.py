@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.operators.skew import groups
 from ebbmark.operators.skew.components import connected_components
+from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.operators.skew.medians import exact_median
 from ebbmark.operators.skew.ranking import number_rows
 from tests.builders import frame, rows_of, setting
@@ -66,6 +67,19 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread_over_tasks(spark):
     assert all(is_right for _, _, is_right in tasks)
 
 
+def test_a_join_with_an_aggregate_splits_its_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = session.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "id")
+    joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("id")).collect()
+    assert sum(task.rows for task in per_task) == 300_000
+    assert max(task.rows for task in per_task) < 50_000
+
+
 def test_medians_are_exact(hot_groups):
     rows = skewed_rows()
     known = known_by_key([row for row in rows if row[2] is not None])

@@ -11,10 +11,11 @@ from ebbmark.plans import loading_sql, streams_sql
 from ebbmark.plans.workspace import working_copy
 from ebbmark.schemas import BY_TABLE_NAME, RAW_OBSERVATIONS
 from ebbmark.streaming import raw_log, responses, tables
-from ebbmark.streaming.runner import replay_archive, watch_folder
+from ebbmark.streaming.runner import replay_archive, watch_folder, watch_raw_log
 from ebbmark.warehouse import specs
 from ebbmark.warehouse.warehouse import Warehouse
-from tests.builders import rows_of, to_arrow
+from tests.background import side_by_side
+from tests.builders import raw, rows_of, to_arrow
 from tests.comparison import assert_same_rows, run_sql
 
 RAW, LANDED = "raw_observations", "observation_responses"
@@ -53,26 +54,37 @@ def land(inbox: Path, rows) -> None:
     pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("start", JOBS, ids=lambda start: start.__name__)
-def test_a_job_resumes_losing_and_doubling_nothing(spark, awkward, inbox, start):
-    source, spec, statement = JOBS[start]
-    catalog = [awkward.catalog] if spec is specs.FACTS else []
-
-    def run(warehouse):
-        stream = watch_folder(spark, str(inbox), BY_TABLE_NAME[source], files_per_batch=1)
-        start(stream, *catalog, warehouse).awaitTermination()
-
-    rows = pq.read_table(awkward.path(source))
-    early, late = (rows.take(half) for half in np.array_split(np.random.default_rng(1).permutation(len(rows)), 2))
-    warehouse = working_copy(awkward, "fact_observations", "dim_series")
-    land(inbox, early)
-    with pytest.raises(StreamingQueryException, match="killed on purpose"):
-        run(DyingWarehouse(warehouse, spec.name))
-    land(inbox, late)
-    run(warehouse)
+@pytest.fixture(scope="module")
+def after_a_crash(request, spark, awkward, tmp_path_factory):
+    """The warehouse of a job that died in the first half of the shuffled rows and was started again."""
+    inboxes = {start: tmp_path_factory.mktemp("inbox") for start in JOBS}
+
+    def crash_and_resume(start):
+        source, spec, _ = JOBS[start]
+        catalog = [awkward.catalog] if spec is specs.FACTS else []
+
+        def run(warehouse):
+            stream = watch_folder(spark, str(inboxes[start]), BY_TABLE_NAME[source], files_per_batch=1)
+            start(stream, *catalog, warehouse).awaitTermination()
+
+        rows = pq.read_table(awkward.path(source))
+        early, late = (rows.take(half) for half in np.array_split(np.random.default_rng(1).permutation(len(rows)), 2))
+        warehouse = working_copy(awkward, "fact_observations", "dim_series")
+        land(inboxes[start], early)
+        with pytest.raises(StreamingQueryException, match="killed on purpose"):
+            run(DyingWarehouse(warehouse, spec.name))
+        land(inboxes[start], late)
+        run(warehouse)
+        return warehouse
+
+    yield from side_by_side(request, crash_and_resume)
 
+
+@pytest.mark.parametrize("start", JOBS, ids=lambda start: start.__name__)
+def test_a_job_resumes_losing_and_doubling_nothing(after_a_crash, awkward, start):
+    _, spec, statement = JOBS[start]
     expected = run_sql(awkward.folder, statement)
-    assert_same_rows(warehouse.table(spec).read().select(expected.column_names), expected)
+    assert_same_rows(after_a_crash(start=start).table(spec).read().select(expected.column_names), expected)
 
 
 def feed(start, warehouse, inbox, *versions):
@@ -105,3 +117,15 @@ def test_an_archive_of_one_file_is_replayed_in_several_batches(spark, awkward, t
     writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3
     assert sum(sizes) == awkward.raw.count()
+
+
+def test_a_follower_of_the_raw_log_may_start_first_and_ignores_compaction(warehouse):
+    def counted():
+        raw_log.start_daily_volume(watch_raw_log(warehouse), warehouse).awaitTermination()
+        return rows_of(warehouse.table(tables.DAILY_VOLUME).read(), "raw_rows", "missing_rows")
+
+    assert counted() == []
+    for text in ("1", None):
+        warehouse.raw.append(raw(("A.X", "2024-12-01", text, "2025-01-01")))
+    warehouse.raw.compact()
+    assert counted() == [(2, 1)]

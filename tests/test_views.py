@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from ebbmark.operators import quality, regimes, runs, series, signals
 from ebbmark.schemas import LOAD_RUNS
-from tests.builders import dim, facts, frame, monthly, rows_of
+from tests.builders import catalog, dim, facts, frame, monthly, rows_of
 
 
 def test_latest_value_passes_over_gaps_and_needs_no_description():
@@ -95,6 +95,18 @@ def test_a_null_id_and_a_missing_cpi_fail_their_checks():
     assert {("A", "cpi_fresh", None, False), ("A", "no_null_series_id", 1, False)} <= set(rows_of(report))
 
 
+def test_a_team_can_add_its_own_check():
+    no_nulls = quality.Check("no_null_values", "sum(null_values)", "observed = 0")
+    report = quality.qa_report(facts(*monthly("A.X", [1.0, None]), *monthly("B.X", [1.0])), date.max, [no_nulls])
+    assert rows_of(report) == [("A", "no_null_values", 1, False), ("B", "no_null_values", 0, True)]
+
+
+def test_a_mistyped_id_gets_a_suggestion_and_a_new_one_does_not():
+    listed = catalog(dict.fromkeys(["A.CPI", "a.cpi", "A.CPI ", "ACPI", "B.CPI"]))
+    suggested = quality.mistyped_ids(listed, dim(["A.CPI"]))
+    assert rows_of(suggested) == [("A.CPI ", "A.CPI", 1), ("ACPI", "A.CPI", 1), ("a.cpi", "A.CPI", 1)]
+
+
 def test_a_failed_run_neither_makes_nor_hides_a_change_of_regime():
     history = [("success", "NEUTRAL"), ("failed", "CONTRACTION"), ("success", None), ("success", "EXPANSION")]
     log = [

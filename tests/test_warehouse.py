@@ -76,6 +76,18 @@ def test_a_merge_rewrites_only_the_years_it_touches(warehouse):
     assert rows_of(warehouse.facts.read(), "value") == [(1.0,), (3.0,)]
 
 
+def test_compaction_keeps_every_row_and_only_names_the_folders_it_freed(warehouse):
+    for vintage in ("2025-01-01", "2025-01-01", "2025-02-01"):
+        warehouse.raw.append(raw(("A.X", "2024-01-01", "1", vintage)))
+    before = warehouse.raw.read()
+    assert warehouse.raw.unused_folders() == []
+
+    warehouse.raw.compact()
+    assert_same_rows(warehouse.raw.read(), before)
+    assert len(warehouse.raw.read().inputFiles()) == 2
+    assert len(warehouse.raw.unused_folders()) == 2
+
+
 def test_a_batch_that_comes_again_is_ignored(spark, warehouse):
     rows = raw(("A.X", "2024-01-01", "1", "2025-01-01"))
     for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1)):
