@@ -51,6 +51,7 @@ _ARGUMENTS = {
     "--catalog": {"required": True, "help": "the list of series, as YAML, CSV, JSON lines or Parquet"},
     "--series": {"action": "append", "help": "load this series in place of the catalog's; may be repeated"},
     "--backfill": {"action": "store_true", "help": "ignore the high-water marks"},
+    "--new-runs": {"action": "store_true", "help": "pass over the responses of runs that are logged as successful"},
     "--dry-run": {"action": "store_true", "help": "validate and count, but write nothing"},
     "--skip-qa": {"action": "store_true", "help": "leave out the quality checks"},
     "--today": {"type": date.fromisoformat, "help": "the date that the checks measure against"},
@@ -85,6 +86,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
         read_catalog(spark, args.catalog),
         series=series_list(spark, args.series) if args.series else None,
         backfill=args.backfill,
+        new_runs=args.new_runs,
         dry_run=args.dry_run,
         skip_qa=args.skip_qa,
         today=args.today,
@@ -165,7 +167,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
-_LOAD_OPTIONS = ("--series", "--backfill", "--dry-run", "--skip-qa", "--today")
+_LOAD_OPTIONS = ("--series", "--backfill", "--new-runs", "--dry-run", "--skip-qa", "--today")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "init": (_init, ["warehouse", "--restore"]),
     "plan": (_plan, ["warehouse", "--catalog", *_RESULT]),

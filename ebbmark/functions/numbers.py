@@ -37,7 +37,10 @@ def parse_number(text: str = "value") -> Column:
 def percent_change(value: str, prior: str) -> Column:
     """Per cent change against ``prior`` to two decimals, half away from zero; null if ``prior`` is 0.
 
-    Scaling before rounding rounds the binary value, as SQL engines on doubles do. ``round(x, 2)``
-    would round its shortest decimal spelling instead and turn 1.005 into 1.01.
+    This rounds the scaled binary value, as SQL engines on doubles do. Spark's ``round(x, 2)`` takes
+    a slow detour through the shortest decimal spelling instead, which turns 1.005 into 1.01.
     """
-    return F.expr(f"round(try_divide({value} - {prior}, abs({prior})) * 100 * 100) / 100")
+    scaled = f"(try_divide({value} - {prior}, abs({prior})) * 100 * 100)"
+    is_tie = f"abs({scaled} - rint({scaled})) = 0.5D"
+    # Adding zero turns a negative zero into a plain one.
+    return F.expr(f"IF({is_tie}, {scaled} + sign({scaled}) / 2, rint({scaled})) / 100 + 0D")

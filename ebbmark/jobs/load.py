@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from enum import StrEnum
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from ebbmark.jobs import ingest, monitoring
 from ebbmark.operators import runs as run_log
 from ebbmark.operators.marks import observations_from_marks, rehearsal_counts, validate_for_load
+from ebbmark.operators.quality import CHECKS, Check
 from ebbmark.operators.regimes import current_regimes
 from ebbmark.operators.responses import delivered_observations, for_series, validate_metadata
 from ebbmark.session import Stage, checkpointed, concurrently, staging
@@ -54,8 +55,10 @@ def run_load(
     *,
     series: DataFrame | None = None,
     backfill: bool = False,
+    new_runs: bool = False,
     dry_run: bool = False,
     skip_qa: bool = False,
+    checks: Sequence[Check] = CHECKS,
     today: date | None = None,
     on_milestone: Callable[[Milestone], None] = log.info,
 ) -> LoadReport:
@@ -66,12 +69,17 @@ def run_load(
 
     :param series: ids to load in place of the catalog's. Categories still come from the catalog.
     :param backfill: ignore the high-water marks, so that revisions to old dates reach the facts.
+    :param new_runs: pass over the runs logged as successful, for a landing folder that keeps old responses.
     :param dry_run: validate and count, but write nothing.
     :param skip_qa: leave out the quality checks, which only ever warn.
+    :param checks: the quality checks to run.
     :param today: the date that the checks measure against; by default the present one in UTC.
     :param on_milestone: told of each step that has become durable.
     """
     wanted = catalog if series is None else series
+    if new_runs:
+        done = warehouse.runs.read().where(run_log.is_successful())
+        delivery = delivery.each(lambda responses: responses.join(done, "run_id", "left_anti"))
     if dry_run:
         return LoadReport(rehearsal_counts(_validated(warehouse, delivery, wanted, backfill).where("is_wanted")))
 
@@ -82,7 +90,7 @@ def run_load(
         on_milestone(Milestone.RUNS_OPENED)
         if series is not None:
             # The responses of other series are not even parsed.
-            delivery = Delivery(for_series(delivery.observations, series), for_series(delivery.metadata, series))
+            delivery = delivery.each(lambda responses: for_series(responses, series))
         with staging(warehouse.spark) as stage:
             taken, logged = _take_in(warehouse, delivery, wanted, backfill, stage)
             on_milestone(Milestone.RAW_APPENDED)
@@ -97,15 +105,17 @@ def run_load(
             )
         on_milestone(Milestone.TABLES_MERGED)
 
-        qa_day = None if skip_qa else today or datetime.now(UTC).date()
-        (checks, regimes), _ = concurrently(
-            warehouse.spark, lambda: _judge_and_close(warehouse, counted, qa_day), warehouse.define_views
+        today = today or datetime.now(UTC).date()
+        (findings, regimes), _ = concurrently(
+            warehouse.spark,
+            lambda: _judge_and_close(warehouse, counted, () if skip_qa else checks, today),
+            warehouse.define_views,
         )
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
         warehouse.runs.upsert(run_log.failed_runs(opened, message[:_MAX_ERROR_LENGTH]))
         raise LoadFailed(message) from error
-    return LoadReport(warehouse.runs.read().join(opened, "run_id", "left_semi"), rows_appended, checks, regimes)
+    return LoadReport(warehouse.runs.read().join(opened, "run_id", "left_semi"), rows_appended, findings, regimes)
 
 
 def _validated(warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool) -> DataFrame:
@@ -131,11 +141,13 @@ def _take_in(
     return taken, logged
 
 
-def _judge_and_close(warehouse: Warehouse, runs: DataFrame, qa_day: date | None) -> tuple[DataFrame | None, DataFrame]:
-    """Check the merged facts, flag changes of regime, and log ``runs`` as successful. Returns checks and regimes."""
-    checks, regimes = concurrently(
+def _judge_and_close(
+    warehouse: Warehouse, runs: DataFrame, checks: Sequence[Check], today: date
+) -> tuple[DataFrame | None, DataFrame]:
+    """Check the merged facts, flag changes of regime and log ``runs`` as successful. Returns findings and regimes."""
+    findings, regimes = concurrently(
         warehouse.spark,
-        lambda: monitoring.check_quality(warehouse, qa_day) if qa_day else None,
+        lambda: monitoring.check_quality(warehouse, today, checks) if checks else None,
         lambda: checkpointed(current_regimes(warehouse.facts.read())),
     )
     # Here the load's own runs are still running, so each regime is compared with another run's.
@@ -145,4 +157,4 @@ def _judge_and_close(warehouse: Warehouse, runs: DataFrame, qa_day: date | None)
         lambda: monitoring.flag_regime_changes(warehouse, regimes, log_before),
         lambda: warehouse.runs.upsert(run_log.stamped_runs(run_log.closed(runs, run_log.SUCCESS), regimes)),
     )
-    return checks, regimes
+    return findings, regimes

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 
 from ebbmark.operators.facts import recovery_rules
 from ebbmark.operators.vintages import latest_versions, replay_facts, vintage_intervals
+from ebbmark.session import staging
 from ebbmark.warehouse import specs
 from ebbmark.warehouse.warehouse import Warehouse
 
 
 def rebuild_facts(warehouse: Warehouse) -> None:
     """Replace the facts with what the raw log alone says."""
-    warehouse.facts.replace(replay_facts(warehouse.raw.read()))
+    # Laying out the files reads the rows twice, and the replay is the costly part.
+    with staging(warehouse.spark) as stage:
+        warehouse.facts.replace(stage(replay_facts(warehouse.raw.read())))
 
 
 def recover_facts(warehouse: Warehouse) -> None:

@@ -25,9 +25,9 @@ def fold_offers(delivered: DataFrame) -> DataFrame:
     numbers = delivered.select(
         *FACT_KEY, F.col("vintage_date").alias("loaded_at"), "response_id", "array_index", parse_number().alias("value")
     )
-    first_number = F.min_by("value", F.when(F.col("value").isNotNull(), F.col("array_index"))).alias("value")
-    offers = grouped(numbers, *FACT_KEY).collapse(["loaded_at", "response_id"], first_number).where("value IS NOT NULL")
-    folded = offers.aggregate(
+    earliness = F.when(F.col("value").isNotNull(), -F.col("array_index"))
+    offers = grouped(numbers, *FACT_KEY).best_per(["loaded_at", "response_id"], "value", rank=earliness)
+    folded = offers.where("value IS NOT NULL").aggregate(
         F.max(F.struct("loaded_at", "response_id", "value")).alias("last"),
         (F.min("value") != F.max("value")).alias("varied"),
     )

@@ -193,14 +193,11 @@ def raw_value_profile(raw: DataFrame) -> DataFrame:
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """Each series and date that one run delivered more than once, and whether the numbers conflict."""
-    numbers = raw.select("run_id", *FACT_KEY, parse_number().alias("number"))
-    per_number = grouped(numbers, *FACT_KEY).collapse(["run_id", "number"], F.count("*").alias("copies"))
-    counted = per_number.aggregate(
-        F.sum("copies").alias("row_count"),
-        F.count("number").alias("distinct_numbers"),
+    repeats = grouped(raw.select(*FACT_KEY, "run_id", "value"), *FACT_KEY, "run_id").without_singletons()
+    counted = repeats.each(lambda rows: rows.withColumn("number", parse_number())).aggregate(
+        F.count("*").alias("row_count"),
+        F.count_distinct("number").alias("distinct_numbers"),
         F.min("number").alias("low_value"),
         F.max("number").alias("high_value"),
-        by=["run_id"],
     )
-    repeated = counted.where("row_count > 1")
-    return repeated.selectExpr("run_id", "* EXCEPT (run_id)", "distinct_numbers > 1 AS conflicting")
+    return counted.selectExpr("run_id", "* EXCEPT (run_id)", "distinct_numbers > 1 AS conflicting")

@@ -1,4 +1,7 @@
-"""Operators over the facts of every series: latest values, averages, yearly change and monthly figures."""
+"""Operators over the facts of every series: latest values, averages, yearly change and monthly figures.
+
+A series has at most one fact per date, so no window here grows with the size of the table.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The yield curve and the three recession warnings of every economy."""
+"""The yield curve and the three recession warnings of every economy.
+
+However many series an economy has, its windows here hold the dates of only three of them.
+"""
 
 from __future__ import annotations
 

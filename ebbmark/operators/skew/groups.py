@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 from typing import Self
 
 import pyarrow as pa
@@ -101,10 +103,21 @@ class Groups:
     def where(self, condition: Column | str) -> Self:
         return self.each(lambda rows: rows.where(condition))
 
-    def collapse(self, by: Sequence[str], *aggregates: Column) -> Self:
-        """Aggregate the rows of each group that are equal in ``by``, as the first of several steps."""
-        clustered = replace(self, usual=self.usual.repartition(*self.keys))
-        return clustered.each(lambda rows: rows.groupBy(*self.keys, *by).agg(*aggregates))
+    def best_per(self, by: Sequence[str], value: str, rank: Column | str) -> Self:
+        """One row for each group and (non-null) ``by``, with the ``value`` that has the greatest ``rank``.
+
+        Usual groups are thinned out in sorted order, so that later steps can reuse the shuffle and the sort.
+        """
+        in_order = Window.partitionBy(*self.keys).orderBy(*by, rank)
+        is_last = reduce(or_, (~F.lead(name).over(in_order).eqNullSafe(F.col(name)) for name in by))
+        usual = self.usual.select(*self.keys, *by, value, is_last.alias("_is_last")).where("_is_last").drop("_is_last")
+        hot = None if self.hot is None else self.hot.groupBy(*self.keys, *by).agg(F.max_by(value, rank).alias(value))
+        return replace(self, usual=usual, hot=hot)
+
+    def without_singletons(self) -> Self:
+        """The groups of more than one row, which hot ones always are."""
+        size = F.count("*").over(Window.partitionBy(*self.keys))
+        return replace(self, usual=self.usual.withColumn("_size", size).where("_size > 1").drop("_size"))
 
     def aggregate(self, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
         """The last step: one row per group, or per value of ``by`` within it."""

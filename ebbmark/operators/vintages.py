@@ -25,7 +25,7 @@ def _numbers(raw: DataFrame) -> DataFrame:
 
 def _greatest_per_vintage(numbers: DataFrame) -> Groups:
     """One row per series, date and vintage; ``value`` is null if nothing delivered was a number."""
-    return grouped(numbers, *FACT_KEY).collapse(["vintage_date"], F.max("value").alias("value"))
+    return grouped(numbers, *FACT_KEY).best_per(["vintage_date"], "value", rank="value")
 
 
 def _versions(numbers: DataFrame) -> Groups:

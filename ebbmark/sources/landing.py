@@ -6,6 +6,7 @@ Fetching stays outside Spark because it is bound by the provider's rate limit, n
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ class Delivery:
     observations: DataFrame
     metadata: DataFrame
 
+    def each(self, step: Callable[[DataFrame], DataFrame]) -> Delivery:
+        return Delivery(step(self.observations), step(self.metadata))
+
 
 def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """A damaged body is data and gets quarantined later; a damaged file stops the read."""

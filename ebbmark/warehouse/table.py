@@ -168,7 +168,8 @@ class Table:
         if version.has_taken(batch):
             return
         with staging(self.spark) as stage:
-            if version.is_partitioned:
+            if self.spec.partition_by:
+                # Finding their partitions and cutting the ranges would each compute the changes once more.
                 changes = stage(changes)
             stale = version.folders_of(self.partitions_of(changes))
             self._swap(version, stale, self._merged(self._scan(version, stale), changes, rules), batch)

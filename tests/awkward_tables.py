@@ -12,6 +12,7 @@ from tests.builders import metadata_body, month, observations_body
 
 ECONOMIES = ("AA", "aa", "É", "")
 STRAY_IDS = ("SPREAD", "AA", "AA.X.SPREAD", "AA.CPI ", "AA.cpi", "BB.UNEMP", "CC.SPREAD", "DD.OTHER")
+MISTYPED_IDS = ("aa.lead", "AA.UNEMP ", "AACLAIMS", "é.rate2y", "aa.lead")
 
 _LEVELS = {
     "SPREAD": (-1.5, -0.25, 0.0, 0.25, 0.5, 2.0),
@@ -55,7 +56,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "series_catalog": [
             (number, name, random.choice(("A title", None)), random.choice(_CATEGORIES), random.choice(_FREQUENCIES))
-            for number, name in enumerate(random.choices(SERIES_IDS, k=80))
+            for number, name in enumerate((*random.choices(SERIES_IDS, k=80), *MISTYPED_IDS))
         ],
         "requested_series": [(name,) for name in random.choices((*SERIES_IDS, "NO.SUCH"), k=25)],
         "recession_labels": [

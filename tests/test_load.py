@@ -149,6 +149,16 @@ def test_checks_only_warn_and_a_regime_is_flagged_while_it_is_new(warehouse, cap
     ]
 
 
+def test_only_new_runs_are_taken_from_a_folder_that_keeps_old_ones(warehouse):
+    old = ("run-1", "A", "2025-06-01", "2025-06-01", 1, 1, "success", None, "NEUTRAL")
+    warehouse.runs.append(frame(LOAD_RUNS, [old, ("run-2", "A", "2025-06-02", None, None, None, "failed", "lost")]))
+    landed = delivery(*(response(day, "A.UNEMP", observations_body((f"2025-0{day}-01", "9"))) for day in (1, 2)))
+    report = run_load(warehouse, landed, catalog({"A.UNEMP": None}), new_runs=True, skip_qa=True)
+    assert (report.rows_appended, rows_of(report.runs, "run_id", "status")) == (1, [("run-2", "success")])
+    assert old in rows_of(warehouse.runs.read())
+    assert rows_of(warehouse.regime_flags.read(), "from", "to") == [("NEUTRAL", "CONTRACTION")]
+
+
 def test_status_prints_one_line_per_run(capsys):
     print_status(frame(LOAD_RUNS))
     print_status(frame(LOAD_RUNS, [("0123456789", "A", "2025-06-01", None, None, 5, "failed", "timed\nout")]))
