@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.operators.ragged import unpack
-
 # Parameters are rounded, because the order in which Spark adds partial sums shows in their last bits.
 PARAMETER_DECIMALS = 8
 

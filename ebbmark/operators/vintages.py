@@ -79,12 +79,6 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def contested_keys(numbers: DataFrame) -> DataFrame:
-    """The series and dates for which parsed log rows hold more than one number. No other can have a revision."""
-    ranges = numbers.groupBy(*FACT_KEY).agg((F.min("value") != F.max("value")).alias("is_contested"))
-    return ranges.where("is_contested").select(*FACT_KEY)
-
-
 def revisions_among(numbers: DataFrame) -> DataFrame:
     """:func:`revision_events` of log rows whose ``value`` has been parsed already."""
     revisions = _with_predecessor(numbers).where(_is_revision()).scan(revision_no=sum_so_far(F.lit(1)))

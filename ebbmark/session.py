@@ -19,13 +19,8 @@ Stage = Callable[[DataFrame], DataFrame]
 # Time series compress so well that Spark's default floor of a megabyte would hand one task seconds of work.
 SMALL_INPUT_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
-RECOMMENDED_SETTINGS = {
-    **SMALL_INPUT_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even if the next step must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+# Settings that only take effect when Spark starts.
+_START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load or a streaming batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -37,11 +32,23 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Settings that give way to the cluster's own.
+_QUERY_DEFAULTS = {
+    **SMALL_INPUT_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even if the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. No result depends on them, only speed."""
-    builder = SparkSession.builder.appName("ebbmark").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings, which ``settings`` override. No result depends on them, only speed."""
+    builder = SparkSession.builder.appName("ebbmark").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _QUERY_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

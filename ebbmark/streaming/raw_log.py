@@ -12,7 +12,7 @@ from ebbmark.functions.scoring import FACTOR_CODES
 from ebbmark.operators.dimension import described
 from ebbmark.operators.regimes import cpi_date, current_regimes
 from ebbmark.operators.responses import numeric_observations
-from ebbmark.operators.vintages import contested_keys, revisions_among
+from ebbmark.operators.vintages import revisions_among
 from ebbmark.schemas import FACT_KEY
 from ebbmark.session import concurrently, staging
 from ebbmark.streaming import tables
@@ -25,8 +25,7 @@ def start_revision_events(raw: DataFrame, warehouse: Warehouse, every: str | Non
     """Keep the table of revisions current.
 
     A late row can add, alter or cancel an event, so each batch derives the events around its rows
-    anew, from all versions so far, and swaps them in. Few figures ever get a second number, and
-    only those are put in order.
+    anew, from all versions so far, and swaps them in.
     """
     seen, events = warehouse.table(tables.SEEN_VERSIONS), warehouse.table(tables.REVISION_EVENTS)
 
@@ -38,8 +37,7 @@ def start_revision_events(raw: DataFrame, warehouse: Warehouse, every: str | Non
                 lambda: seen.append(numeric_observations(rows.select(*FACT_KEY, "vintage_date", "value")), batch),
             )
             years = seen.partitions_of(spans.select(F.col("first_date").alias("observation_date")))
-            history = seen.read(years).join(spans, _is_in_span(), "left_semi")
-            versions = stage(history.join(stage(contested_keys(history)), list(FACT_KEY), "left_semi"))
+            versions = seen.read(years).join(spans, _is_in_span(), "left_semi")
             derived = revisions_among(versions).drop("previous_vintage", "revision_no")
             events.replace(derived.unionByName(events.read(years).join(spans, _is_in_span(), "left_anti")), years)
 

@@ -227,13 +227,6 @@ class Table:
         paths = [f"{self._home.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
         return self.spark.read.schema(schema).format(self.spec.file_format).load(paths)
 
-    def _folders_near(self, version: _Version, rows: DataFrame) -> list[str]:
-        if not version.is_partitioned:
-            return list(version.folders)
-        # Partitions are calendar periods, so there are few of them.
-        parts = {row[0] for row in rows.selectExpr(self.spec.partition_by).distinct().collect()}
-        return [folder for folder, part in version.folders.items() if part is None or part in parts]
-
     def _conformed(self, version: _Version, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""
         present, schema = rows.columns, version.struct

@@ -18,6 +18,7 @@ from ebbmark.sources.landing import Delivery
 from ebbmark.warehouse.warehouse import Warehouse
 from tests.builders import catalog, facts, frame, metadata_body, monthly, observations_body, rows_of
 from tests.comparison import assert_same_rows, run_sql
+from tests.one_by_one import facts_after_load
 
 TODAY = date(2025, 6, 30)
 
@@ -79,6 +80,13 @@ def test_a_load_reads_from_the_mark_and_only_a_backfill_reaches_behind_it(wareho
     assert rows_of(warehouse.facts.read(), "value", "is_revised") == [(10, True), (20, True), (30, False)]
 
 
+@pytest.mark.parametrize("backfill", [False, True])
+def test_a_load_equals_applying_the_observations_one_by_one(awkward, backfill):
+    warehouse = working_copy(awkward, "fact_observations")
+    run_load(warehouse, awkward.delivery, awkward.catalog, backfill=backfill, skip_qa=True)
+    assert_same_rows(stored_facts(warehouse), facts_after_load(awkward.folder, backfill))
+
+
 def test_instalments_and_repeats_add_up_to_one_load(awkward):
     warehouse = working_copy(awkward, "fact_observations", "dim_series")
     for part in ("day(requested_at) = 16", "day(requested_at) > 16"):
