@@ -17,7 +17,7 @@ from ebbmark.schemas import FACT_KEY
 from ebbmark.session import concurrently, staging
 from ebbmark.streaming import tables
 from ebbmark.streaming.runner import start_job
-from ebbmark.warehouse.table import Batch
+from ebbmark.warehouse.versions import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
 

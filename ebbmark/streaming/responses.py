@@ -15,7 +15,7 @@ from ebbmark.jobs import ingest
 from ebbmark.operators.responses import delivered_observations, for_series, validate_observations
 from ebbmark.session import concurrently, staging
 from ebbmark.streaming.runner import start_job
-from ebbmark.warehouse.table import Batch
+from ebbmark.warehouse.versions import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ebbmark.schemas import RAW_OBSERVATIONS
 from ebbmark.session import SMALL_INPUT_SETTINGS, scratch_folder
-from ebbmark.warehouse.table import Batch
+from ebbmark.warehouse.versions import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
 # Small files let each batch of a replay spread over several tasks.

@@ -1,29 +1,26 @@
-"""A Parquet table that changes all at once or not at all.
+"""Appends, partition swaps and merges on plain Parquet, which has neither MERGE nor constraints.
 
-Plain Parquet has no MERGE, and overwriting a folder hides the old rows before the new ones are
-complete. So every write goes to a new folder under ``data/``, and then a small numbered file under
-``versions/`` lists the folders that make up the table. Readers follow the highest number. A write
-that dies halfway is never listed, and a DataFrame keeps reading the version it was created from.
+Each write takes effect all at once or not at all, and a DataFrame keeps reading the version it was created from.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ebbmark.session import staging
+from ebbmark.session import Stage, staging
 from ebbmark.sources.files import Folder
+from ebbmark.warehouse.versions import Batch, Version, Versions
 
-_PARTITION = "part"
+PARTITION = "part"
 _APPENDED, _REWRITTEN = "appended", "rewritten"
 _REFUSAL = re.compile(r"refused by table \w+: [\w ,]+")
 
@@ -32,10 +29,6 @@ class ConstraintViolation(ValueError):
     """A write was refused, and the table is as it was."""
 
 
-class ConcurrentWrite(RuntimeError):
-    """Someone else changed the table during this write, which therefore did not take effect."""
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A table's definition. Fields of ``schema`` that are not nullable are required.
@@ -54,38 +47,6 @@ class TableSpec:
     rebalance: bool = False
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Names a micro-batch of a stream, so that a table can ignore it when it is delivered again."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: dict
-    # Each folder with its partition; None if it may hold rows of any.
-    folders: dict[str, int | None] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def struct(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-    @property
-    def is_partitioned(self) -> bool:
-        return any(part is not None for part in self.folders.values())
-
-    def folders_of(self, partitions: Collection[int] | None) -> list[str]:
-        """The folders that may hold rows of ``partitions``; None stands for all of them."""
-        return [name for name, part in self.folders.items() if None in (partitions, part) or part in partitions]
-
-    def has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
-
-
 class Table:
     """A table under ``root``. One that has never been written reads as empty."""
 
@@ -93,18 +54,18 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._home = Folder(spark, f"{root}/{spec.name}")
-        self._partition = [_PARTITION] if spec.partition_by else []
+        self._partition = [PARTITION] if spec.partition_by else []
         self._on_change = on_change
-        self._known: _Version | None = None
+        self._versions = Versions(self._home, spec.schema)
 
     @property
     def version(self) -> int:
         """A number that grows with every change; 0 until the first."""
-        return self._current().number
+        return self._versions.current().number
 
     @property
     def has_files(self) -> bool:
-        return bool(self._current().folders)
+        return bool(self._versions.current().folders)
 
     @property
     def appended_folders(self) -> str:
@@ -113,36 +74,36 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions that ``rows`` fall into, or None (all) if the stored rows are not laid out in any."""
-        if not self._current().is_partitioned:
+        if not self._versions.current().is_partitioned:
             return None
         # Partitions are calendar periods, so there are few of them.
         return {part for (part,) in rows.selectExpr(self.spec.partition_by).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's present rows, or at least those of some ``partitions``."""
-        version = self._current()
+        version = self._versions.current()
         return self._scan(version, version.folders_of(partitions))
 
     def create(self, schema: StructType | None = None) -> None:
         """Record the table's schema, by default that of its spec, unless the table exists."""
-        version = self._current()
+        version = self._versions.current()
         if version.number == 0:
             self._commit(version, schema=(schema or self.spec.schema).jsonValue())
 
     def add_column(self, column: StructField) -> None:
         """Add a nullable column unless it is there. No file is rewritten: older ones read it as null."""
-        version = self._current()
+        version = self._versions.current()
         schema = version.struct
         if column.name not in schema.names:
             self._commit(version, schema=schema.add(column.name, column.dataType).jsonValue())
 
     def restore(self, path: str) -> None:
         """Start over from a trusted export at ``path``, which is read in place and must stay unchanged."""
-        self._commit(self._current(), folders={Folder(self.spark, path).path: None})
+        self._commit(self._versions.current(), folders={Folder(self.spark, path).path: None})
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows, none of which may have a stored key. Returns them as written."""
-        version = self._current()
+        version = self._versions.current()
         if version.has_taken(batch):
             return self._scan(version, [])
         written = self._write(version, self._laid_out(version, rows), _APPENDED)
@@ -155,7 +116,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Put ``rows`` in the place of those that :meth:`read` gives for the same ``partitions``."""
-        version = self._current()
+        version = self._versions.current()
         self._swap(version, version.folders_of(partitions), self._laid_out(version, rows))
 
     def merge(self, changes: DataFrame, rules: Mapping[str, Column], batch: Batch | None = None) -> None:
@@ -164,24 +125,20 @@ class Table:
         ``rules`` gives each column outside the key in terms of the structs ``old`` (the stored row)
         and ``new`` (the change), either of which is null if its side lacks the key.
         """
-        version = self._current()
-        if version.has_taken(batch):
-            return
-        with staging(self.spark) as stage:
-            if self.spec.partition_by:
-                # Finding their partitions and cutting the ranges would each compute the changes once more.
-                changes = stage(changes)
-            stale = version.folders_of(self.partitions_of(changes))
-            self._swap(version, stale, self._merged(self._scan(version, stale), changes, rules), batch)
+        version = self._versions.current()
+        if not version.has_taken(batch):
+            with staging(self.spark) as stage:
+                stale, merged = self._merged(version, self._side(changes, "new"), rules, stage)
+                self._swap(version, stale, merged, batch)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, each in place of the stored row with its key, if there is one."""
-        version = self._current()
+        version = self._versions.current()
         self.merge(self._conformed(version, rows), self._newest_rules(version))
 
     def compact(self) -> None:
         """Rewrite the partitions that many small appends have scattered over several folders. No row changes."""
-        version = self._current()
+        version = self._versions.current()
         own = {folder: part for folder, part in version.folders.items() if folder.startswith("data/")}
         folders_per_partition = Counter(own.values())
         if scattered := [folder for folder, part in own.items() if folders_per_partition[part] > 1]:
@@ -189,37 +146,19 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unfinished writes, for a retention job to remove once no one uses them."""
-        used = {folder.partition(f"/{_PARTITION}=")[0] for folder in self._current().folders}
+        used = {folder.partition(f"/{PARTITION}=")[0] for folder in self._versions.current().folders}
         return [f"{self._home.path}/data/{name}" for name in self._home.names("data") if f"data/{name}" not in used]
 
-    def _swap(self, version: _Version, stale: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
+    def _swap(self, version: Version, stale: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
         kept = {folder: version.folders[folder] for folder in sorted(version.folders.keys() - stale)}
         self._commit(version, batch, folders=kept | self._write(version, rows, _REWRITTEN))
 
-    def _current(self) -> _Version:
-        version = self._known or _Version(0, self.spec.schema.jsonValue())
-        number = version.number
-        if self._known is None:
-            number = max((int(name[:-5]) for name in self._home.names("versions") if name.endswith(".json")), default=0)
-        while self._home.has(_version_file(number + 1)):
-            number += 1
-        if number != version.number:
-            version = _Version(**json.loads(self._home.read_text(_version_file(number))))
-        self._known = version
-        return version
-
-    def _commit(self, base: _Version, batch: Batch | None = None, **changes) -> None:
-        batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = replace(base, number=base.number + 1, last_batches=batches, **changes)
-        try:
-            self._home.add_text(_version_file(version.number), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"table {self.spec.name} was changed by another writer") from error
-        self._known = version
+    def _commit(self, base: Version, batch: Batch | None = None, **changes) -> None:
+        self._versions.add(base, batch, **changes)
         if self._on_change:
             self._on_change(self.spec.name)
 
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = version.struct.toNullable()
         if not folders:
             nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
@@ -227,7 +166,7 @@ class Table:
         paths = [f"{self._home.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
         return self.spark.read.schema(schema).format(self.spec.file_format).load(paths)
 
-    def _conformed(self, version: _Version, rows: DataFrame) -> DataFrame:
+    def _conformed(self, version: Version, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns and types."""
         present, schema = rows.columns, version.struct
         if unknown := [name for name in present if name not in schema.names]:
@@ -237,35 +176,50 @@ class Table:
         return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PARTITION, F.expr(self.spec.partition_by)) if self._partition else rows
+        return rows.withColumn(PARTITION, F.expr(self.spec.partition_by)) if self._partition else rows
 
-    def _newest_rules(self, version: _Version) -> dict[str, Column]:
+    def _newest_rules(self, version: Version) -> dict[str, Column]:
         others = (name for name in version.struct.names if name not in self.spec.key)
         return {name: F.expr(f"IF(new IS NULL, old.`{name}`, new.`{name}`)") for name in others}
 
-    def _laid_out(self, version: _Version, rows: DataFrame, rebalance: bool = False) -> DataFrame:
+    def _laid_out(self, version: Version, rows: DataFrame, rebalance: bool = False) -> DataFrame:
         rows = self._conformed(version, rows)
         if self.spec.key:
-            return self._merged(self._scan(version, []), rows, self._newest_rules(version))
+            return self._paired(self._with_stored(self._side(rows, "new"), version, []), self._newest_rules(version))
         rows = self._with_partition(rows)
         return rows.hint("rebalance", *self._partition) if rebalance or self.spec.rebalance else rows
 
-    def _merged(self, stored: DataFrame, changes: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    def _side(self, rows: DataFrame, name: str) -> DataFrame:
+        """The key of ``rows``, and their other columns as the struct ``name``."""
+        others = (column for column in rows.columns if column not in self.spec.key)
+        return rows.select(*self.spec.key, F.struct(*others).alias(name))
+
+    def _with_stored(self, sides: DataFrame, version: Version, folders: Sequence[str]) -> DataFrame:
+        return sides.unionByName(self._side(self._scan(version, folders), "old"), allowMissingColumns=True)
+
+    def _merged(
+        self, version: Version, changes: DataFrame, rules: Mapping[str, Column], stage: Stage
+    ) -> tuple[list[str], DataFrame]:
+        """The folders that ``changes`` make stale, and the rows that take their place."""
+        if self._partition:
+            # Finding their partitions and cutting the ranges would each compute the changes once more.
+            changes = stage(changes)
+        stale = version.folders_of(self.partitions_of(changes))
+        return stale, self._paired(self._with_stored(changes, version, stale), rules)
+
+    def _paired(self, sides: DataFrame, rules: Mapping[str, Column], *aggregates: Column) -> DataFrame:
         """One shuffle and one sort pair up the two sides, expose a repeated key and lay out the files.
 
         Ranges of the key keep a series' rows together and the number of files low.
         """
         key = self.spec.key
-
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*key, F.struct(*(column for column in rows.columns if column not in key)).alias(name))
-
-        both = self._with_partition(side(changes, "new").unionByName(side(stored, "old"), allowMissingColumns=True))
+        both = self._with_partition(sides)
         shuffled = both.repartitionByRange(*self._partition, *key) if self._partition else both.repartition(*key)
         paired = shuffled.groupBy(*self._partition, *key).agg(
             F.first("old", ignorenulls=True).alias("old"),
             F.first("new", ignorenulls=True).alias("new"),
             F.greatest(F.count("old"), F.count("new")).alias("copies"),
+            *aggregates,
         )
         checked = F.when(F.col("copies") > 1, F.raise_error(self._key_refusal())).otherwise(F.col(key[0]))
         return paired.withColumns({key[0]: checked, **rules})
@@ -280,7 +234,7 @@ class Table:
         refusal = self._refusal(f"null in {name}")
         return f"coalesce(`{name}`, raise_error('{refusal}')) AS `{name}`"
 
-    def _write(self, version: _Version, rows: DataFrame, kind: str) -> dict[str, int | None]:
+    def _write(self, version: Version, rows: DataFrame, kind: str) -> dict[str, int | None]:
         """Write ``rows`` to a new, as yet unlisted folder, checking the required columns on the way."""
         columns = [f"`{column.name}`" if column.nullable else self._required(column.name) for column in version.struct]
         folder = f"data/{kind}-{uuid.uuid4().hex}"
@@ -293,10 +247,6 @@ class Table:
             raise
         if not self._partition:
             return {folder: None}
-        prefix = f"{_PARTITION}="
+        prefix = f"{PARTITION}="
         names = (name for name in self._home.names(folder) if name.startswith(prefix))
         return {f"{folder}/{name}": int(name.removeprefix(prefix)) for name in names}
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbmark.warehouse import specs, views
+from ebbmark.warehouse.fact_table import FactTable
 from ebbmark.warehouse.migrations import MIGRATIONS
 from ebbmark.warehouse.table import Table, TableSpec
 
@@ -34,7 +35,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Any table of this warehouse, such as one that a streaming job keeps."""
-        return Table(self.spark, self.root, spec, on_change=self._follow_change)
+        kind = FactTable if spec is specs.FACTS else Table
+        return kind(self.spark, self.root, spec, on_change=self._follow_change)
 
     @property
     def core_tables(self) -> dict[str, Table]:

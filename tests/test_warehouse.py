@@ -1,6 +1,7 @@
 """Tables, snapshots, views and the SQL entry point."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import ParseException, PySparkException
@@ -11,7 +12,8 @@ from ebbmark.plans import run_log_sql, views_sql
 from ebbmark.plans.workspace import working_copy
 from ebbmark.warehouse.migrations import create_facts_dimension_and_run_log
 from ebbmark.warehouse.snapshots import SnapshotShelf
-from ebbmark.warehouse.table import Batch, ConcurrentWrite, ConstraintViolation
+from ebbmark.warehouse.table import ConstraintViolation
+from ebbmark.warehouse.versions import Batch, ConcurrentWrite
 from ebbmark.warehouse.views import TABLES
 from ebbmark.warehouse.warehouse import Warehouse
 from tests.builders import facts, frame, raw, rows_of
@@ -76,6 +78,36 @@ def test_a_merge_rewrites_only_the_years_it_touches(warehouse):
     assert rows_of(warehouse.facts.read(), "value") == [(1.0,), (3.0,)]
 
 
+def test_a_merge_from_the_marks_on_rewrites_no_history(warehouse):
+    def history_files():
+        return {file for file in warehouse.facts.read().inputFiles() if Path(file).parent.name != "part=0"}
+
+    discontinued = ("A.GONE", "2023-06-01", 5.0)
+    warehouse.facts.upsert(facts(OLD, NEW, discontinued, ("A.X", "2024-02-01", 3.0)))
+    before = history_files()
+    routine = [discontinued, ("A.X", "2024-02-01", 4.0), ("A.X", "2024-03-01", 6.0)]
+    newcomer = [("B.X", "2023-01-01", 7.0), ("B.X", "2024-01-01", 8.0)]
+    warehouse.facts.upsert(facts(*routine, *newcomer))
+    assert before and before < history_files()
+    assert rows_of(warehouse.facts.read(), *FIGURE) == sorted([OLD, NEW, *routine, *newcomer])
+    with pytest.raises(ConstraintViolation, match="repeated key"):
+        warehouse.facts.append(facts(discontinued))
+
+
+def test_merges_and_compactions_in_any_order_keep_one_fact_per_key(warehouse):
+    random = Random(11)
+    keys = [(name, f"{year}-{month:02d}-01") for name in "ABC" for year in (2022, 2023, 2024) for month in (1, 7)]
+    expected = dict.fromkeys(random.sample(keys, 6), 0.0)
+    warehouse.facts.append(facts(*((*key, 0.0) for key in expected)))
+    for step in range(1, 8):
+        changed = dict.fromkeys(random.sample(keys, 4), float(step))
+        warehouse.facts.upsert(facts(*((*key, value) for key, value in changed.items())))
+        if step % 3 == 0:
+            warehouse.facts.compact()
+        expected |= changed
+        assert rows_of(warehouse.facts.read(), *FIGURE) == sorted((*key, value) for key, value in expected.items())
+
+
 def test_compaction_keeps_every_row_and_only_names_the_folders_it_freed(warehouse):
     for vintage in ("2025-01-01", "2025-01-01", "2025-02-01"):
         warehouse.raw.append(raw(("A.X", "2024-01-01", "1", vintage)))
