@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.operators.marks import high_water_marks
 from ebbmark.schemas import FACT_KEY
-from ebbmark.session import Stage
+from ebbmark.session import Stage, concurrently
 from ebbmark.warehouse.table import PARTITION, Table
 from ebbmark.warehouse.versions import MIXED, Version
 
@@ -31,11 +31,18 @@ class FactTable(Table):
         def settled(years: Collection[int] | None) -> list[str]:
             return [folder for folder in version.folders_of(years) if folder not in tips]
 
-        is_tip = F.col("observation_date") == F.max("observation_date").over(Window.partitionBy("series_id"))
-        front = stage(self._with_stored(changes, version, tips).withColumn("is_tip", is_tip))
-        marks = high_water_marks(self._scan(version, settled(None)))
-        years = self.partitions_of(front.join(marks, "series_id").where("new IS NOT NULL AND observation_date <= mark"))
-
-        merged = self._paired(self._with_stored(front, version, settled(years)), rules, F.max("is_tip").alias("is_tip"))
-        placed = merged.withColumn(PARTITION, F.when(F.col("is_tip"), MIXED).otherwise(F.col(PARTITION)))
+        changes, marks = concurrently(
+            self.spark, lambda: stage(changes), lambda: stage(high_water_marks(self._scan(version, settled(None))))
+        )
+        years = self.partitions_of(changes.join(marks, "series_id").where("observation_date <= mark"))
+
+        # The key of each new tip goes along as a row that has neither side, which saves a join with the facts.
+        front = self._with_stored(changes, version, tips)
+        newest = high_water_marks(front.select(*FACT_KEY).union(marks))
+        tip_keys = newest.selectExpr("series_id", "mark AS observation_date", "true AS is_tip")
+        sides = self._with_stored(front, version, settled(years)).unionByName(tip_keys, allowMissingColumns=True)
+        paired = self._paired(sides, rules, F.max("is_tip").alias("is_tip"))
+        placed = paired.where("old IS NOT NULL OR new IS NOT NULL").withColumn(
+            PARTITION, F.when(F.col("is_tip"), MIXED).otherwise(F.col(PARTITION))
+        )
         return version.folders_of(years), placed.sortWithinPartitions(PARTITION, *FACT_KEY)

@@ -78,12 +78,14 @@ def test_a_merge_rewrites_only_the_years_it_touches(warehouse):
     assert rows_of(warehouse.facts.read(), "value") == [(1.0,), (3.0,)]
 
 
-def test_a_merge_from_the_marks_on_rewrites_no_history(warehouse):
+def test_a_merge_from_the_marks_on_rewrites_no_history(warehouse, tmp_path):
     def history_files():
         return {file for file in warehouse.facts.read().inputFiles() if Path(file).parent.name != "part=0"}
 
     discontinued = ("A.GONE", "2023-06-01", 5.0)
-    warehouse.facts.upsert(facts(OLD, NEW, discontinued, ("A.X", "2024-02-01", 3.0)))
+    facts(OLD, NEW, discontinued).write.parquet(str(tmp_path / "export"))
+    warehouse.facts.restore(str(tmp_path / "export"))
+    warehouse.facts.upsert(facts(("A.X", "2024-02-01", 3.0)))
     before = history_files()
     routine = [discontinued, ("A.X", "2024-02-01", 4.0), ("A.X", "2024-03-01", 6.0)]
     newcomer = [("B.X", "2023-01-01", 7.0), ("B.X", "2024-01-01", 8.0)]
