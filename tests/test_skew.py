@@ -11,6 +11,7 @@ from ebbmark.operators.skew.components import connected_components
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.operators.skew.medians import exact_median
 from ebbmark.operators.skew.ranking import number_rows
+from ebbmark.session import SMALL_INPUT_SETTINGS
 from tests.builders import frame, rows_of, setting
 
 SCHEMA = "key string, turn int, value long"
@@ -69,6 +70,8 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread_over_tasks(spark):
 
 def test_a_join_with_an_aggregate_splits_its_hot_key(spark):
     session = spark.newSession()
+    for name, value in SMALL_INPUT_SETTINGS.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
