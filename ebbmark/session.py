@@ -12,7 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbmark.sources.files import locate
+from ebbmark.sources.files import Folder, locate
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -64,11 +64,15 @@ def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured is not None:
+        if not (context.getCheckpointDir() or "").startswith(f"{Folder(spark, configured).path}/"):
+            context.setCheckpointDir(configured)
+        return configured
     if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ebbmark-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ebbmark-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

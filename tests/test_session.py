@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from ebbmark.session import checkpointed, concurrently, scratch_folder, staged, staging
+from ebbmark.session import build_session, checkpointed, concurrently, scratch_folder, staged, staging
 
 
 def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
@@ -17,6 +17,17 @@ def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
     assert rows.count() == 3
 
 
+def test_checkpoints_follow_a_folder_that_is_named_later(spark, tmp_path):
+    usual = spark.conf.get("spark.checkpoint.dir")
+    build_session(settings={"spark.checkpoint.dir": str(tmp_path)})
+    try:
+        kept = [checkpointed(spark.range(3)) for _ in range(2)]
+    finally:
+        build_session(settings={"spark.checkpoint.dir": usual})
+    (folder,) = tmp_path.iterdir()
+    assert len(list(folder.glob("rdd-*"))) == len(kept)
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
