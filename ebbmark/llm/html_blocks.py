@@ -6,9 +6,11 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 BLOCK = """struct<text: string, words: int, link_density: double, heading: int, paragraph: int, furniture: int,
-    zone: int, sibling_share: double>"""
+    zone: int, sibling_share: double, under_title: int>"""
 
 # A block's zone: outside the page's article markup, on a page without any, or inside it.
 OUTSIDE, UNMARKED, INSIDE = range(3)
@@ -34,9 +36,18 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("audio button canvas datalist object select svg video".split())
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _PARAGRAPHS = frozenset("blockquote dd dt li p pre".split())
-_SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 _CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
 
+# The open elements that a start tag ends without an end tag.
+_ENDS = {
+    "a": {"a"},
+    "p": {"p"},
+    "li": {"p", "li"},
+    **dict.fromkeys(("dd", "dt"), {"p", "dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"p", "td", "th"}),
+    "tr": {"p", "td", "th", "tr"},
+}
+
 # Tags, and words in class, id and role attributes, by which sites mark their page furniture and their articles.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -46,14 +57,27 @@ _FURNITURE_WORDS = frozenset(
     responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
-_ARTICLE_TAGS = frozenset(("article", "main"))
+_ARTICLE_TAGS = {"article": 3, "main": 2}
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 
+@dataclass(eq=False, slots=True)
+class _Container:
+    """A layout element, which holds the blocks from ``first`` up to ``after``."""
+
+    parent: _Container | None
+    first: int
+    after: int = 0
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open element with what it inherits. ``furniture`` and ``container`` number the nearest such elements."""
+    """An open element with what it inherits.
 
+    ``article`` says how surely the markup calls it content, and ``furniture`` numbers the nearest such element.
+    """
+
+    container: _Container
     tag: str = ""
     unseen: bool = False
     link: bool = False
@@ -61,14 +85,14 @@ class _Element:
     paragraph: bool = False
     article: int = 0
     furniture: int = 0
-    container: int = 0
 
-    def child(self, tag: str, attributes: str, number: int) -> _Element:
+    def child(self, tag: str, attributes: str, number: int, next_block: int) -> _Element:
         names = _names(attributes)
-        article = max(self.article, 2 if tag in _ARTICLE_TAGS else not names.isdisjoint(_ARTICLE_WORDS))
+        article = max(self.article, _ARTICLE_TAGS.get(tag, not names.isdisjoint(_ARTICLE_WORDS)))
         page_header = (tag == "header" or "header" in names) and not article
         furniture = page_header or tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
         return _Element(
+            _Container(self.container, next_block) if tag in _CONTAINERS else self.container,
             tag,
             self.unseen or tag in _UNSEEN or _is_hidden(attributes),
             (self.link and tag not in _PARAGRAPHS) or (tag == "a" and "href" in attributes.lower()),
@@ -76,10 +100,15 @@ class _Element:
             tag in _PARAGRAPHS or (self.paragraph and tag not in _CONTAINERS),
             article,
             number if furniture else self.furniture,
-            number if tag in _CONTAINERS else self.container,
         )
 
 
+class _Block(NamedTuple):
+    words: list[str]
+    link_density: float
+    element: _Element
+
+
 def _names(attributes: str) -> set[str]:
     """The words of the naming attributes, without those of classes such as 'has-sidebar'."""
     return {word.lower() for value in _NAMING.findall(attributes) for word in _NAME_PART.findall(value)}
@@ -93,9 +122,9 @@ def _is_hidden(attributes: str) -> bool:
 
 class _Cutter:
     def __init__(self) -> None:
-        self.open, self.open_tags = [_Element()], Counter()
+        self.open, self.open_tags = [_Element(_Container(None, 0))], Counter({"": 1})
         self.pieces: list[tuple[str, _Element]] = []
-        self.blocks: list[tuple[list[str], float, _Element]] = []
+        self.blocks: list[_Block] = []
 
     def text(self, raw: str) -> None:
         if raw and not self.open[-1].unseen:
@@ -103,34 +132,37 @@ class _Cutter:
             self.pieces.append((html.unescape(shortened), self.open[-1]))
 
     def start(self, tag: str, attributes: str, number: int) -> None:
-        if tag in _SELF_ENDING and self.open[-1].tag == tag:
-            self.end(tag)
+        while self.open[-1].tag in _ENDS.get(tag, ()):
+            self.end(self.open[-1].tag)
         if tag not in _VOID and not (attributes.endswith("/") and tag in _UNSEEN):
-            self.open.append(self.open[-1].child(tag, "" if tag in ("html", "body") else attributes, number))
+            attributes = "" if tag in ("html", "body") else attributes
+            self.open.append(self.open[-1].child(tag, attributes, number, len(self.blocks)))
             self.open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         """Closes the nearest such element and whatever was left open inside it."""
         while self.open_tags[tag]:
-            closed = self.open.pop().tag
-            self.open_tags[closed] -= 1
-            if closed == tag:
+            closed = self.open.pop()
+            self.open_tags[closed.tag] -= 1
+            closed.container.after = len(self.blocks)
+            if closed.tag == tag:
                 return
 
     def end_block(self) -> None:
         if words := "".join(piece for piece, _ in self.pieces).split():
             linked = sum(len("".join(piece.split())) for piece, element in self.pieces if element.link)
             _, element = max(self.pieces, key=lambda piece: len(piece[0].strip()))
-            self.blocks.append((words, linked / sum(map(len, words)), element))
+            self.blocks.append(_Block(words, linked / sum(map(len, words)), element))
         self.pieces = []
 
 
 def text_blocks(page: str) -> list[tuple]:
     """The visible text between block-level tags and line breaks, in page order, with the fields of ``BLOCK``.
 
-    ``link_density`` is the share of characters inside links. ``sibling_share`` is the share of the page's unlinked
-    words, furniture aside, that lie in the same container. An element that holds the main heading and most words
-    is no furniture, whatever it is called, since some sites wrap the whole page in a form.
+    ``link_density`` is the share of characters inside links. ``heading`` is 1 for the title and 2 for other
+    headings. ``under_title`` is 1 from the title to the end of the container that it heads, else 0, or -1 without a
+    title. ``sibling_share`` says how many of the unlinked words under the title, or else of the page, lie in the
+    block's container; furniture aside.
     """
     cutter, position = _Cutter(), 0
     for number, markup in enumerate(_MARKUP.finditer(page), 1):
@@ -145,31 +177,74 @@ def text_blocks(page: str) -> list[tuple]:
                 cutter.start(tag, attributes, number)
     cutter.text(page[position:])
     cutter.end_block()
-    return _described(cutter.blocks)
-
-
-def _described(blocks: list[tuple[list[str], float, _Element]]) -> list[tuple]:
-    in_furniture, in_container = Counter(), Counter()
-    for words, _, element in blocks:
-        in_furniture[element.furniture] += len(words)
-    titled = {element.furniture for _, _, element in blocks if element.heading == 1}
-    page_words = in_furniture.total()
-    wrappers = {0} | {number for number in titled if 2 * in_furniture[number] > page_words}
-    for words, link_density, element in blocks:
-        if element.furniture in wrappers:
-            in_container[element.container] += len(words) * (1 - link_density)
-    marked = max((element.article for _, _, element in blocks if element.furniture in wrappers), default=0)
-    free_words = max(in_container.total(), 1)
+    cutter.end("")
+    return _described(cutter.blocks) if cutter.blocks else []
+
+
+def _described(blocks: list[_Block]) -> list[tuple]:
+    furniture = _furniture_flags(blocks)
+    weights = [0 if aside else len(block.words) * (1 - block.link_density) for block, aside in zip(blocks, furniture)]
+    families, family_weights = [_shared(block.element.container) for block in blocks], Counter()
+    for family, weight in zip(families, weights):
+        family_weights[family] += weight
+    titled = _titled_stretch(blocks, furniture, weights)
+    totals = {False: max(sum(weights), 1), True: max(sum(weights[titled.start : titled.stop]), 1)}
+    marked = _article_level(blocks, weights, titled or range(len(blocks)))
     return [
         (
             " ".join(words),
             len(words),
             link_density,
-            element.heading,
+            1 if number in titled[:1] else 2 * bool(element.heading),
             int(element.paragraph),
-            int(element.furniture not in wrappers),
+            int(furniture[number]),
             UNMARKED if not marked else INSIDE if element.article >= marked else OUTSIDE,
-            in_container[element.container] / free_words,
+            min(family_weights[families[number]] / totals[number in titled], 1.0),
+            int(number in titled) if titled else -1,
         )
-        for words, link_density, element in blocks
+        for number, (words, link_density, element) in enumerate(blocks)
     ]
+
+
+def _furniture_flags(blocks: list[_Block]) -> list[bool]:
+    """An element with a top heading, more blocks and most words is no furniture: some sites wrap all in a form."""
+    words = Counter()
+    for block in blocks:
+        if block.element.heading != 1:
+            words[block.element.furniture] += len(block.words)
+    headed, half = {block.element.furniture for block in blocks if block.element.heading == 1}, words.total() / 2
+    wrappers = {0} | {number for number in headed if words[number] > half}
+    return [block.element.furniture not in wrappers for block in blocks]
+
+
+def _shared(container: _Container) -> _Container:
+    """The nearest container of several blocks, since some sites wrap every paragraph in its own."""
+    while container.parent and container.after - container.first < 2:
+        container = container.parent
+    return container
+
+
+def _titled_stretch(blocks: list[_Block], furniture: list[bool], weights: list[float]) -> range:
+    """From the title to the end of its nearest container in which a fifth of the page's words follow it.
+
+    Of the containers with a top heading in the first third of the words, the last has the title. One before it
+    names the site.
+    """
+    before = [0, *accumulate(weights)]
+    headings = [number for number, block in enumerate(blocks) if block.element.heading == 1 and not furniture[number]]
+    if not headings:
+        return range(0)
+    title = max((number for number in headings if 3 * before[number] <= before[-1]), default=headings[0])
+    container = blocks[title].element.container
+    title = next(number for number in headings if number >= container.first)
+    while container.parent and 5 * (before[container.after] - before[title + 1]) < before[-1]:
+        container = container.parent
+    return range(title, container.after)
+
+
+def _article_level(blocks: list[_Block], weights: list[float], stretch: range) -> int:
+    """The surest article markup that holds a third of the words of the stretch; 0 if none does."""
+    by_level = Counter()
+    for number in stretch:
+        by_level[blocks[number].element.article] += weights[number]
+    return max((level for level, weight in by_level.items() if 3 * weight >= by_level.total()), default=0)

@@ -23,7 +23,7 @@ _DESCRIBED_BLOCKS = """
         coalesce(get(blocks, i - 1).link_density, 0) AS previous_link_density,
         coalesce(get(blocks, i + 1).words, 0) AS next_words,
         coalesce(get(blocks, i + 1).link_density, 0) AS next_link_density,
-        block.heading, block.paragraph, block.furniture, block.zone, block.sibling_share
+        block.heading, block.paragraph, block.furniture, block.zone, block.sibling_share, block.under_title
     ) AS features))
 """
 
@@ -35,9 +35,9 @@ def labelled_blocks(examples: DataFrame) -> DataFrame:
     return blocks.select("block.features", is_content.alias("label"))
 
 
-def fit_block_tree(examples: DataFrame, depth: int = 7) -> Forest:
+def fit_block_tree(examples: DataFrame, depth: int = 8) -> Forest:
     """One decision tree, learned from pages with ``html`` and their main ``text``, such as ``example_pages``."""
-    return fit_forest(settled(labelled_blocks(examples)), trees=1, depth=depth, min_leaf=3)
+    return fit_forest(settled(labelled_blocks(examples)), trees=1, depth=depth, min_leaf=5)
 
 
 def extract_main_text(pages: DataFrame, tree: Forest) -> DataFrame:

@@ -18,6 +18,7 @@ _WRAPPERS = {
     "menu": ("nav", 'div class="menu"', "div"),
     "notice": ('div role="alert"', 'div class="cookie-notice"', "div"),
     "advert": ("aside", 'div class="ad"', "div"),
+    "column": ("main", 'div id="content"', "div"),
     "article": ("article", 'div class="post-content"', "div"),
     "sidebar": ("aside", 'div id="sidebar"', "div"),
     "comments": ('section id="comments"', 'div class="comment-list"', "div"),
@@ -56,7 +57,10 @@ class _Page:
         return f'<{tag}>{text} <a href="/">{link}</a></{tag}>'
 
     def article(self) -> str:
-        parts = [self.content("h1", 1, 12)] if self.random.random() < 0.9 else []
+        """With the title inside it, just before it, or missing."""
+        place = self.random.choices(["inside", "before", "missing"], [7, 2, 1])[0]
+        title = "" if place == "missing" else self.content("h1", 1, 12)
+        parts = [title] if place == "inside" else []
         kinds = [
             lambda: self.content("p", 25, 160),
             lambda: self.content("p", 15, 90, "a cited page"),
@@ -66,20 +70,21 @@ class _Page:
             lambda: f"<ul>{self.content('li', 1, 15)}{self.content('li', 1, 15)}</ul>",
             lambda: self.content("blockquote", 5, 40),
             lambda: self.content("span", 1, 70) + "<br>",
+            lambda: self.content("div", 1, 70),
+            lambda: f"<section>{self.content('h2', 1, 8)}{self.content('p', 10, 120)}</section>",
+            lambda: self.part("sidebar", self.links(8)),
         ]
         if self.style == _UNMARKED:
             parts.append(self.content("p", 60, 200))
         else:
-            kinds += [
-                lambda: self.content("div", 1, 70),
-                lambda: self.part("advert", self.remark(3, 30), marked=True),
-                lambda: self.part("sidebar", self.links(8)),
-            ]
+            kinds.append(lambda: self.part("advert", self.remark(3, 30), marked=True))
         parts += [self.random.choice(kinds)() for _ in range(self.random.choice([0, 1, 2, 4, 8, 14]))]
-        return self.part("article", "".join(parts) or self.content("p", 1, 30), marked=True)
+        body = self.part("article", "".join(parts) or self.content("p", 1, 30), marked=True)
+        return f"<div>{title}{body}</div>" if place == "before" else body
 
     def comments(self) -> str:
-        posts = (f"<div><b>{self.words(1, 5)}</b><p>{self.words(2, 50)}</p></div>" for _ in range(3))
+        layout = self.random.choice(["<div><b>{0}</b><p>{1}</p></div>", "<div><p>{1}</p></div>", "<p>{0}: {1}</p>"])
+        posts = (layout.format(self.words(1, 5), self.words(2, 70)) for _ in range(self.random.randint(1, 5)))
         return self.part("comments", f"<h3>{self.words(1, 2)}</h3>{''.join(posts)}")
 
     def html(self) -> str:
@@ -97,10 +102,13 @@ class _Page:
             self.part("footer", self.remark(3, 30)),
         ]
         above, below = (self.random.sample(parts, self.random.randint(0, 4)) for parts in (above, below))
-        return f"<html><body>{''.join(above)}{self.article()}{''.join(below)}</body></html>"
+        middle = self.article()
+        if below and self.random.random() < 0.4:
+            middle = self.part("column", middle + below.pop(0))
+        return f"<html><body>{''.join(above)}{middle}{''.join(below)}</body></html>"
 
 
-def example_pages(spark: SparkSession, numbers: range = range(150)) -> DataFrame:
+def example_pages(spark: SparkSession, numbers: range = range(300)) -> DataFrame:
     """``html`` and main ``text`` of the pages with these numbers. A number always gives the same page."""
     pages = [_Page(number) for number in numbers]
     rows = [{"html": page.html(), "text": "\n".join(page.main)} for page in pages]

@@ -24,6 +24,9 @@ PAGES = {
         <div class="cookie-banner"><p>{REMARK}</p></div><div class="entry-content">{STORY}
         <div class="ad-slot">Buy now and save</div></div><div class="comment"><p>{REMARK}</p></div></div>""",
     "unmarked": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>Copyright by the site</div>",
+    "unmarked with comments": f"""<div><p>{REMARK}</p></div><div><div>{STORY.replace("p>", "div>")}</div>
+        <div><h3>Replies</h3>{f"<div><p>{REMARK}</p></div>" * 5}</div></div><div>{REMARK}</div>""",
+    "unnamed parts beside the article": f"<main><article>{STORY}</article><section><p>{FIRST}</p></section></main>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved</table>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><article>{STORY}</article><button>Send</button></form>",
     "code and hidden parts": f"""<title>Tab</title><style>p {{}}</style><SCRIPT>say("</p><p>{REMARK}")</SCRIPT >
