@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from ebbmark.session import apply_defaults
+
 # Ship this package's functions with each task, so that executors needn't have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Kernels need some multiple of a batch in memory, and Spark's default of 10,000 documents can be large.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 class _ByValue:
@@ -35,15 +38,9 @@ def broadcast(model: object) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(_ByValue(model))
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Kernels need some multiple of a batch in memory, and Spark's default of 10,000 documents can be large."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-
-
 def per_row(kernel: Callable[..., Iterable | pa.Array], result_type: str, *columns: Column | str) -> Column:
     """A column computed by ``kernel``, which takes one Arrow array per input column and gives one value per row."""
-    _bound_batches(SparkSession.active())
+    apply_defaults(SparkSession.active(), _BATCH_SETTINGS)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*arrays: pa.Array) -> pa.Array:
@@ -57,7 +54,7 @@ def per_partition(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """The rows made by ``kernel``, which takes a task's batches and yields lists of columns in the schema's order."""
-    _bound_batches(rows.sparkSession)
+    apply_defaults(rows.sparkSession, _BATCH_SETTINGS)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.operators.skew.joins import join_aggregate
-from ebbmark.session import staged
+from ebbmark.session import Stage, staged, staging
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Where :func:`settled` writes: into the folder of the innermost :func:`tidy` operator that is running, if any.
+_stage: ContextVar[Stage] = ContextVar("stage", default=staged)
+
 
 def valid_text(column: str = "text") -> Column:
     """The column as valid UTF-8. Null reads as empty, and a broken byte sequence as U+FFFD."""
@@ -21,16 +28,32 @@ def settled(rows: DataFrame) -> DataFrame:
 
     Nothing is ever recomputed from those files, so a job of many steps needs the local disk of its largest one.
     """
-    settings = rows.sparkSession.conf
+    settings, stage = rows.sparkSession.conf, _stage.get()
     if settings.get(_SHUFFLE_CLEANUP, None) is not None:
-        return staged(rows)
+        return stage(rows)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return staged(rows)
+        return stage(rows)
     finally:
         settings.unset(_SHUFFLE_CLEANUP)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates an operator of several steps: its result is settled, and what it settled on the way is removed."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with staging(rows.sparkSession) as stage:
+            outer = _stage.set(stage)
+            try:
+                result = operator(rows, *arguments, **options)
+            finally:
+                _stage.reset(outer)
+            return settled(result)
+
+    return run
+
+
 def packed(rows: DataFrame, *working: Column | str) -> DataFrame:
     """The ``working`` columns beside one struct ``row``, in which no input column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *working)

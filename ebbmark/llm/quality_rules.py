@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.llm.frames import packed, settled, unpacked, valid_text
+from ebbmark.llm.frames import packed, settled, tidy, unpacked, valid_text
 from ebbmark.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance, whitener_of
 from ebbmark.llm.text_statistics import COUNTS, text_statistics
 
@@ -85,6 +85,7 @@ def _group(*columns: Column | str) -> Column:
     return F.to_json(F.array(*columns).cast("array<string>"))
 
 
+@tidy
 def _profiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """``mean`` and ``whitener`` per ``group`` of language and source."""
     vectors = settled(measured.where("NOT base_failed").select("lang", "source", "point").distinct())
@@ -101,7 +102,7 @@ def _profiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
         for name in ("mean", "scatter")
     )
     whitener = whitener_of(scatter, len(_STATISTICS))
-    return settled(own.join(prior, "language").select("group", mean.alias("mean"), whitener.alias("whitener")))
+    return own.join(prior, "language").select("group", mean.alias("mean"), whitener.alias("whitener"))
 
 
 def _with_verdict(measured: DataFrame, profiles: DataFrame, rules: QualityRules) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.llm.batches import per_partition, per_row
 from ebbmark.llm.fragments import distinct_fragments, shared_fragments
-from ebbmark.llm.frames import identified_texts, settled
+from ebbmark.llm.frames import identified_texts, settled, tidy
 from ebbmark.llm.interval_tree import maximal_repeats
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.session import spread
@@ -47,28 +47,16 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_seed_fragments: i
     empty table. Other columns are ignored.
     """
     texts = _as_bytes(docs)
-    later = "filter(repeats, r -> r.first_doc_id != doc_id OR r.first_start != start + r.offset)"
-    # The repeats of a fragment all contain its anchor, so together they cover one span.
-    span = F.struct(
-        F.expr("start + array_min(later.offset)").alias("start"),
-        F.expr("start + array_max(transform(later, r -> r.offset + r.length))").alias("end"),
-    )
-    covered = (
-        _repeats_by_fragment(texts, min_length, max_seed_fragments)
-        .withColumn("later", F.expr(later))
-        .where("size(later) > 0")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(span)).alias("covered"))
-    )
     schema = "spans array<struct<start: int, end: int>>, kept binary"
     cut = per_row(_cut_out, schema, "bytes", "covered.start", "covered.end")
     return (
-        texts.join(settled(covered), "doc_id", "left")
+        texts.join(_covered_spans(texts, min_length, max_seed_fragments), "doc_id", "left")
         .select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), cut.alias("cut"))
         .select("doc_id", "n_bytes", "cut.*")
     )
 
 
+@tidy
 def repeat_groups(docs: DataFrame, min_length: int = 100, max_seed_fragments: int = 1000) -> DataFrame:
     """Every occurrence (``doc_id``, ``start``) of the repeated passages of at least ``min_length`` bytes.
 
@@ -102,6 +90,24 @@ def _as_bytes(docs: DataFrame) -> DataFrame:
     return identified_texts(docs).selectExpr("doc_id", "0 AS base", "1L AS weight", "CAST(text AS BINARY) AS bytes")
 
 
+@tidy
+def _covered_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Per document with a repeat that starts earlier elsewhere: the sorted spans that such repeats cover."""
+    later = "filter(repeats, r -> r.first_doc_id != doc_id OR r.first_start != start + r.offset)"
+    # The repeats of a fragment all contain its anchor, so together they cover one span.
+    span = F.struct(
+        F.expr("start + array_min(later.offset)").alias("start"),
+        F.expr("start + array_max(transform(later, r -> r.offset + r.length))").alias("end"),
+    )
+    return (
+        _repeats_by_fragment(texts, length, crowd)
+        .withColumn("later", F.expr(later))
+        .where("size(later) > 0")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(span)).alias("covered"))
+    )
+
+
 def _repeats_by_fragment(texts: DataFrame, length: int, crowd: int, level: int = 0) -> DataFrame:
     """``doc_id``, ``base`` and ``start`` of every fragment that holds ``repeats``."""
     seed_length = max(1, round(length * _SEED_SHARES[level]))
