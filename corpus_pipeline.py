@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.llm import bpe
 from ebbmark.llm.decontamination import drop_contaminated
-from ebbmark.llm.frames import settled
+from ebbmark.llm.frames import settled, tidy
 from ebbmark.llm.jaccard_join import drop_near_duplicates
 from ebbmark.llm.labelled_findings import example_findings
 from ebbmark.llm.quality_rules import drop_low_quality
@@ -55,8 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
-    return docs
+    """Applies the stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    Only the last one stays there. Every stage takes an empty table, keeps further columns, and treats repeated
+    rows alike.
+    """
+    return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@tidy
+def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *filters, (_, last) = STAGES
+    for _, stage in filters:
+        docs = settled(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
