@@ -45,10 +45,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the recommended settings, which ``settings`` override. No result depends on them, only speed."""
     builder = SparkSession.builder.appName("ebbmark").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in _QUERY_DEFAULTS.items():
+    apply_defaults(spark, _QUERY_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those ``settings`` that neither the cluster nor the application has set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
