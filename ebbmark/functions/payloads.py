@@ -5,11 +5,23 @@ VARIANT, which keeps each value's JSON type, and then cast to a declared schema.
 can become a STRING, but only a JSON string can become BINARY: a leaf declared so is null otherwise.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# JSON may repeat a key, and the last value then counts. Spark refuses that unless the session says otherwise.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_STRICT_WITHOUT_LIMITS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
 
 def parse_body(body: str) -> Column:
     """The body as a VARIANT for :func:`body_field` and :func:`is_whole_document`.
@@ -20,6 +32,25 @@ def parse_body(body: str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
 
 
+def parse_listed_fields(body: str, path: str, fields: Sequence[str]) -> Column:
+    """Like :func:`parse_body`, but holding only these ``fields`` of the objects in the list at ``path``.
+
+    This is for the bodies that exceed that parser's limits on strings, numbers, nesting or size. All
+    other parts are checked for their syntax and skipped, however large they are.
+    """
+    item = ", ".join(f"{name}: variant" for name in fields)
+    text = F.concat(F.lit('{"parts":['), body, F.lit(',{"_checksum":'), F.xxhash64(body).cast("string"), F.lit("}]}"))
+    schema = f"parts array<struct<{path}: array<struct<{item}>>, _checksum: bigint>>, fault string"
+
+    def as_variant(parsed: Column) -> Column:
+        document, checksum = F.get(parsed.parts, 0), F.get(parsed.parts, 1)["_checksum"]
+        pair = F.array(F.to_variant_object(document), checksum.cast("variant"))
+        return F.when(parsed.fault.isNull(), pair.cast("variant"))
+
+    # Passing through a lambda parses the text once, and only where this column is asked for.
+    return F.transform(F.array(F.from_json(text, schema, _STRICT_WITHOUT_LIMITS)), as_variant)[0]
+
+
 def is_whole_document(parsed: str, body: str) -> Column:
     """Whether ``body`` is one valid JSON value with nothing after it. Never null."""
     return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(body))

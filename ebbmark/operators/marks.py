@@ -38,8 +38,8 @@ def fetch_plan(catalog: DataFrame, facts: DataFrame) -> DataFrame:
 def validate_for_load(responses: DataFrame, wanted: DataFrame, facts: DataFrame | None) -> DataFrame:
     """Validated responses, each saying whether its series ``is_wanted``, less the observations before its mark.
 
-    Most of a body lies behind the mark, so it is dropped in the task that parses it. A backfill
-    passes no ``facts`` and so has no marks.
+    Most of a body lies behind the mark, so it is dropped in the task that parses it. ``facts`` need
+    only hold each series' newest fact. A backfill passes none and so has no marks.
     """
     known = wanted.selectExpr("series_id", "date(NULL) AS observation_date", "true AS is_wanted")
     if facts is not None:
@@ -47,7 +47,10 @@ def validate_for_load(responses: DataFrame, wanted: DataFrame, facts: DataFrame
     series = known.groupBy("series_id").agg(
         F.max("observation_date").alias("mark"), F.bool_or("is_wanted").alias("is_wanted")
     )
-    validated = validate_observations(join_aggregate(responses, series, "series_id", how="left"), "mark", "is_wanted")
+    # One series may hold most responses, so only their narrow envelopes are joined by it.
+    envelopes = join_aggregate(responses.select("response_id", "series_id"), series, "series_id")
+    notes = envelopes.groupBy("response_id").agg(F.max("mark").alias("mark"), F.max("is_wanted").alias("is_wanted"))
+    validated = validate_observations(responses, notes)
     due = F.filter("observations", lambda item: _reaches_mark(item.observation_date))
     return (validated if facts is None else validated.withColumn("observations", due)).drop("mark")
 

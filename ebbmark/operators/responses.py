@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbmark.functions import payloads
 from ebbmark.functions.numbers import is_number
-from ebbmark.functions.payloads import body_field, is_json_null, is_whole_document, iso_date, parse_body
+from ebbmark.functions.payloads import is_json_null, iso_date
 from ebbmark.operators.skew.groups import group_max, grouped
+from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.schemas import FACT_KEY
+from ebbmark.session import apply_defaults
 
+OBSERVATIONS, METADATA = "observations", "metadata"
 ACCEPTED = "accepted"
 SERIES_ATTRIBUTES = ("title", "units", "frequency", "seasonal_adjustment", "notes")
 
 # Body layouts of the two endpoints. A binary leaf takes nothing but a JSON string.
 _OBSERVATIONS_FIELD = "observations"
-_OBSERVATIONS_SCHEMA = "array<struct<date: string, value: binary>>"
+_OBSERVATION_ITEM = {"date": "string", "value": "binary"}
 _SERIES_FIELD = "seriess"
-_SERIES_SCHEMA = (
-    "array<struct<id: binary, title: binary, units: binary, frequency: binary, seasonal_adjustment: binary,"
-    " notes: variant>>"
-)
+_SERIES_ITEM = dict.fromkeys(("id", *SERIES_ATTRIBUTES), "binary") | {"notes": "variant"}
 _ENVELOPE = ("response_id", "run_id", "requested_at", "series_id", "http_status")
 
 
@@ -28,11 +29,18 @@ def _is_http_ok() -> Column:
     return F.expr("coalesce(http_status BETWEEN 200 AND 299, false)")
 
 
-def _with_items(responses: DataFrame, field: str, schema: str) -> DataFrame:
-    """Each response once, with the body's list in ``items``; null if there is no such list."""
-    parsed = responses.dropDuplicates(["response_id"]).withColumn("parsed", F.when(_is_http_ok(), parse_body("body")))
-    items = F.when(is_whole_document("parsed", "body"), body_field("parsed", field, schema))
-    return parsed.withColumn("items", items).drop("parsed")
+def each_once(responses: DataFrame) -> DataFrame:
+    """The responses without repeats. Those are rare, so the bodies are shuffled first and sorted only once."""
+    return responses.repartition("response_id").dropDuplicates(["response_id"])
+
+
+def _with_items(responses: DataFrame, field: str, item: dict[str, str]) -> DataFrame:
+    """The responses with the body's list in ``items``; null if there is no such list."""
+    apply_defaults(responses.sparkSession, payloads.PARSER_SETTINGS)
+    parsed = F.coalesce(payloads.parse_body("body"), payloads.parse_listed_fields("body", field, list(item)))
+    schema = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in item.items())}>>"
+    items = F.when(payloads.is_whole_document("parsed", "body"), payloads.body_field("parsed", field, schema))
+    return responses.withColumn("parsed", F.when(_is_http_ok(), parsed)).withColumn("items", items).drop("parsed")
 
 
 def _with_outcome(responses: DataFrame, is_malformed: Column, reason: str) -> DataFrame:
@@ -49,19 +57,24 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def validate_observations(responses: DataFrame, *extra: str) -> DataFrame:
+def validate_observations(responses: DataFrame, notes: DataFrame | None = None) -> DataFrame:
     """One row per answer of the observations endpoint, with its ``outcome``.
 
     That is 'http_error', 'bad_body' (no JSON object with a list of observations), 'bad_observation'
     (an item without a proper date or a string value) or 'accepted'. Accepted rows carry their
-    ``observations``; rejected ones keep their ``body`` for the quarantine. The ``extra`` columns are kept.
+    ``observations``; rejected ones keep their ``body`` for the quarantine.
+
+    ``notes`` adds further columns, from one row per ``response_id``, without another shuffle of the bodies.
     """
 
     def typed_item(item: Column, index: Column) -> Column:
         day, value = iso_date(item.date), item.value.cast("string")
         return F.struct(index.alias("array_index"), day.alias("observation_date"), value.alias("value"))
 
-    listed = _with_items(responses, _OBSERVATIONS_FIELD, _OBSERVATIONS_SCHEMA)
+    responses, extra = each_once(responses), []
+    if notes is not None:
+        responses, extra = responses.join(notes, "response_id", "left"), notes.drop("response_id").columns
+    listed = _with_items(responses, _OBSERVATIONS_FIELD, _OBSERVATION_ITEM)
     typed = listed.withColumn("items", F.transform("items", typed_item))
     is_malformed = F.expr("exists(items, item -> item.observation_date IS NULL OR item.value IS NULL)")
     return _with_outcome(typed, is_malformed, "bad_observation").select(
@@ -81,7 +94,7 @@ def validate_metadata(responses: DataFrame) -> DataFrame:
     field) or 'accepted'. Accepted rows carry that series as ``record``; rejected ones keep their ``body``.
     """
     first = F.col("first")
-    listed = _with_items(responses, _SERIES_FIELD, _SERIES_SCHEMA).withColumn("first", F.get("items", 0))
+    listed = _with_items(each_once(responses), _SERIES_FIELD, _SERIES_ITEM).withColumn("first", F.get("items", 0))
     fields = {"series_id": first.id} | {name: first[name] for name in SERIES_ATTRIBUTES}
     texts = [field.try_cast("binary").cast("string").alias(name) for name, field in fields.items()]
     shaped = listed.withColumn("record", F.struct(*texts))
@@ -103,6 +116,25 @@ def rejected_responses(validated: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def failure_report(quarantine: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The quarantined responses of catalogued series, each with how many its run lost at that endpoint.
+
+    Lost observations are an error. Lost metadata only leaves a description as it was, so it is a warning,
+    and an incomplete record counts as a bad body.
+    """
+    failures = for_series(quarantine, catalog).select(
+        "endpoint",
+        "response_id",
+        "run_id",
+        "series_id",
+        "http_status",
+        F.when(F.col("reason") == "bad_record", "bad_body").otherwise(F.col("reason")).alias("reason"),
+        F.when(F.col("endpoint") == OBSERVATIONS, "error").otherwise("warning").alias("severity"),
+    )
+    counts = failures.groupBy("endpoint", "run_id").agg(F.count("*").alias("run_rejected_count"))
+    return join_aggregate(failures, counts, "endpoint", "run_id").select(*failures.columns, "run_rejected_count")
+
+
 def failing_series(validated: DataFrame) -> DataFrame:
     """The series whose latest response was rejected, with the attempts that failed since the last good one.
 

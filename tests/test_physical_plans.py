@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from ebbmark.operators.marks import validate_for_load
 from ebbmark.plans.index import QUERIES
+from ebbmark.sources.data_folder import DataFolder
 
 
 @pytest.fixture
@@ -56,3 +58,11 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["clean_observations", "dry_run_report"])
 def test_a_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
+
+
+def test_a_load_shuffles_the_bodies_once(spark, awkward, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data = DataFolder(session, awkward.folder)
+    validate_for_load(data.observation_responses, data.catalog, data.facts).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*\bbody#", capsys.readouterr().out)) == 1

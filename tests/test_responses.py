@@ -1,5 +1,7 @@
 """Validation and flattening of responses. All bodies, the damaged ones too, are made up for the tests."""
 
+import pytest
+
 from ebbmark.operators import responses
 from ebbmark.schemas import RESPONSES
 from tests.builders import frame, metadata_body, observations_body, rows_of
@@ -10,6 +12,7 @@ OBSERVATION_OUTCOMES = {
     GOOD: "accepted",
     '{"observations": []}': "accepted",
     '\n{ "extra": [1],\n "observations": [ {"value": "", "x": null, "date": "2024-02-29"} ] }\n': "accepted",
+    '{"count": 1, "count": 1, "observations": []}': "accepted",
     None: "bad_body",
     "": "bad_body",
     "<html>Bad gateway</html>": "bad_body",
@@ -44,6 +47,7 @@ METADATA_OUTCOMES = {
     metadata_body("A.X"): "accepted",
     metadata_body("A.X", title="", notes=None, popularity=3): "accepted",
     metadata_body("A.X")[:-2] + ", 7]}": "accepted",
+    metadata_body("A.X")[:-2] + ', {"id": 1, "id": 2}, 7]}': "accepted",
     metadata_body("A.X")[:-1]: "bad_body",
     '{"series": []}': "bad_body",
     '{"seriess": []}': "bad_record",
@@ -103,3 +107,22 @@ def test_a_series_fails_only_by_the_attempts_since_its_last_good_one():
     assert failing(500, 200) == []
     assert failing(500, 200, 429, None) == [(2, None, "2025-06-16")]
     assert failing(503) == [(1, 503, None)]
+
+
+OVERSIZED = {"string": '"' + "x" * 21_000_000 + '"', "number": "9" * 1100, "nesting": "[" * 1100 + "]" * 1100}
+
+
+@pytest.mark.parametrize("kind", OVERSIZED)
+def test_an_ignored_field_may_be_of_any_size(kind):
+    def padded(body):
+        return f'{{"extra": {OVERSIZED[kind]}, {body[1:]}'
+
+    bodies = [GOOD, observations_body(("2024-01-01", 3.7)), GOOD[:-1], GOOD + ",{}", GOOD.replace('"."', "NaN")]
+    validated = responses.validate_observations(landed(list(map(padded, bodies))))
+    assert rows_of(validated, "response_id", "outcome", "observation_count") == [
+        (0, "accepted", 3),
+        (1, "bad_observation", None),
+        *((number, "bad_body", None) for number in (2, 3, 4)),
+    ]
+    described = responses.validate_metadata(landed([padded(metadata_body("A.X", notes=notes)) for notes in (None, 1)]))
+    assert rows_of(described, "outcome", "record.title") == [("accepted", "A title"), ("bad_record", None)]
