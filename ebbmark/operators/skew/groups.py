@@ -14,16 +14,13 @@ from functools import reduce
 from operator import or_
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbmark.session import checkpointed, shuffle_partitions
+from ebbmark.session import checkpointed, shuffle_partitions, staged
 
 MAX_GROUP_ROWS_SETTING = "spark.ebbmark.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 20_000
-# A group outside the heaviest 10,000 holds less than a ten-thousandth of the rows and stays whole.
-_MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_OF_A_HOT_GROUP = 50
 
 _PIECE = "_piece"
@@ -103,16 +100,17 @@ class Groups:
     def where(self, condition: Column | str) -> Self:
         return self.each(lambda rows: rows.where(condition))
 
-    def best_per(self, by: Sequence[str], value: str, rank: Column | str) -> Self:
-        """One row for each group and (non-null) ``by``, with the ``value`` that has the greatest ``rank``.
+    def best_per(self, by: Sequence[str], *values: str, rank: Column | str) -> Self:
+        """One row for each group and (non-null) ``by``, with the ``values`` that have the greatest ``rank``.
 
         Usual groups are thinned out in sorted order, so that later steps can reuse the shuffle and the sort.
         """
         in_order = Window.partitionBy(*self.keys).orderBy(*by, rank)
         is_last = reduce(or_, (~F.lead(name).over(in_order).eqNullSafe(F.col(name)) for name in by))
-        usual = self.usual.select(*self.keys, *by, value, is_last.alias("_is_last")).where("_is_last").drop("_is_last")
-        hot = None if self.hot is None else self.hot.groupBy(*self.keys, *by).agg(F.max_by(value, rank).alias(value))
-        return replace(self, usual=usual, hot=hot)
+        usual = self.usual.select(*self.keys, *by, *values, is_last.alias("_is_last")).where("_is_last")
+        best = [F.max_by(value, rank).alias(value) for value in values]
+        hot = None if self.hot is None else self.hot.groupBy(*self.keys, *by).agg(*best)
+        return replace(self, usual=usual.drop("_is_last"), hot=hot)
 
     def without_singletons(self) -> Self:
         """The groups of more than one row, which hot ones always are."""
@@ -162,8 +160,7 @@ class OrderedGroups(Groups):
             frame = _WHOLE if run.frame == _WHOLE else _BEFORE
             carried[carry] = run.aggregate(F.col(carry)).over(across_ranges.rowsBetween(*frame))
             combined[name] = F.col(carry) if run.frame == _WHOLE else run.combine(F.col(name), F.col(carry))
-        # One row per range and group: no more than the hot groups plus the shuffle partitions.
-        carries = F.broadcast(ranges.groupBy(*range_keys).agg(*summaries).withColumns(carried))
+        carries = ranges.groupBy(*range_keys).agg(*summaries).withColumns(carried)
         joined = self._windowed(ranges, range_keys, columns).join(carries, range_keys)
         return joined.withColumns(combined).drop(*carried)
 
@@ -177,14 +174,12 @@ def grouped(rows: DataFrame, *keys: str) -> Groups:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups too large for one task, few enough to broadcast; None if there is none."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    """The keys of all groups too large for one task; None if there is none.
+
+    They are staged, so Spark knows their size and broadcasts them only while they are few.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction=fraction, seed=1).groupBy(*keys).count()
-    heaviest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-    found = [row.asDict() for row in heaviest.collect()]
-    if not found:
-        return None
-    # Rows handed over as Arrow stay in the JVM; a plain list would be read through Python workers.
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(found), heaviest.schema).drop("count"))
+    hot_keys = staged(sizes.where(F.col("count") > limit * fraction).drop("count"))
+    return None if hot_keys.isEmpty() else hot_keys

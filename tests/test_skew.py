@@ -102,3 +102,7 @@ def test_components_of_a_long_chain_and_a_star():
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 130)), (200, 200), (100, 150)]
     expected = [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 130), 150)]
     assert rows_of(connected_components(frame("a int, b int", links))) == expected
+
+
+def test_every_hot_group_is_kept_apart_however_many_there_are(spark, hot_groups):
+    assert groups.grouped(spark.range(60_000).selectExpr("id % 12000 AS key"), "key").usual.isEmpty()
