@@ -38,7 +38,8 @@ def offer_rules() -> dict[str, Column]:
     """How :func:`fold_offers` merge into the facts.
 
     A fact remembers the response that wrote it and yields only to the same or a later one, which
-    makes the merge indifferent to repeats and to the order of deliveries.
+    makes the merge indifferent to repeats and to the order of deliveries. A fact that came from an
+    export or another source remembers none, and yields to any.
     """
     is_newer = "old.response_id IS NULL OR (new.loaded_at, new.response_id) >= (old.loaded_at, old.response_id)"
     return _rules(counts="new IS NOT NULL", wins=is_newer, varied="new.varied", response_id="new.response_id")
@@ -60,7 +61,10 @@ def recovery_rules() -> dict[str, Column]:
         return f"{vintage} IS NOT NULL AND (old IS NULL OR {vintage} > old.loaded_at)"
 
     return _rules(
-        counts=is_pending("new.loaded_at"), wins="true", varied=is_pending("new.last_differed_at"), response_id="NULL"
+        counts=is_pending("new.loaded_at"),
+        wins="true",
+        varied=is_pending("new.last_differed_at"),
+        response_id="new.response_id",
     )
 
 

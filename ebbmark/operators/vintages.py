@@ -18,14 +18,20 @@ from ebbmark.operators.skew.groups import Groups, OrderedGroups, group_max, grou
 from ebbmark.schemas import FACT_KEY
 from ebbmark.session import staged
 
+# Stands for the response of a restored row. It sorts before every real response of the same vintage.
+_UNKNOWN_RESPONSE = -(2**63)
+
 
 def _numbers(raw: DataFrame) -> DataFrame:
-    return raw.select(*FACT_KEY, "vintage_date", parse_number().alias("value"))
+    logged = F.col("response_id") if "response_id" in raw.columns else F.lit(None)
+    response = F.coalesce(logged, F.lit(_UNKNOWN_RESPONSE)).alias("response_id")
+    return raw.select(*FACT_KEY, "vintage_date", parse_number().alias("value"), response)
 
 
 def _greatest_per_vintage(numbers: DataFrame) -> Groups:
     """One row per series, date and vintage; ``value`` is null if nothing delivered was a number."""
-    return grouped(numbers, *FACT_KEY).best_per(["vintage_date"], "value", rank="value")
+    values = numbers.drop(*FACT_KEY, "vintage_date").columns
+    return grouped(numbers, *FACT_KEY).best_per(["vintage_date"], *values, rank="value")
 
 
 def _versions(numbers: DataFrame) -> Groups:
@@ -54,20 +60,21 @@ def version_summaries(raw: DataFrame) -> DataFrame:
         F.min_by("value", "vintage_date").alias("first_value"),
         F.max("vintage_date").alias("last_vintage"),
         F.max_by("value", "vintage_date").alias("last_value"),
+        F.max_by("response_id", "vintage_date").alias("response_id"),
         (F.min("value") != F.max("value")).alias("is_revised"),
     )
 
 
 def replay_facts(raw: DataFrame) -> DataFrame:
-    """The facts that loading the whole log in order would leave."""
-    return version_summaries(raw).select(
-        *FACT_KEY, F.col("last_value").alias("value"), "is_revised", F.col("last_vintage").alias("loaded_at")
+    """The facts that loading the whole log in order would leave, each with the response that wrote it."""
+    return version_summaries(raw).selectExpr(
+        *FACT_KEY, "last_value AS value", "is_revised", "last_vintage AS loaded_at", "response_id"
     )
 
 
 def facts_as_of(raw: DataFrame, moment: datetime) -> DataFrame:
     """The facts as the log knew them at ``moment`` (UTC), that moment included."""
-    return replay_facts(raw.where(F.col("vintage_date") <= timestamp(moment)))
+    return replay_facts(raw.where(F.col("vintage_date") <= timestamp(moment))).drop("response_id")
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
@@ -75,6 +82,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return _with_predecessor(_numbers(raw)).aggregate(
         F.max_by("value", "vintage_date").alias("value"),
         F.max("vintage_date").alias("loaded_at"),
+        F.max_by("response_id", "vintage_date").alias("response_id"),
         F.max(F.when(_is_revision(), F.col("previous_vintage"))).alias("last_differed_at"),
     )
 
@@ -144,19 +152,27 @@ def revision_reach(raw: DataFrame) -> DataFrame:
 
 
 def release_lags(raw: DataFrame) -> DataFrame:
-    """Per series: how many days after its own date a figure first arrives.
+    """Per series: how many days after its own date a newly released figure arrives.
 
-    Only figures dated after the series' first version count. Older ones may have been out long
-    before anyone fetched them.
+    A release advances the series' latest date, after the series' first delivery; what that one held
+    may have been out for long. A figure that arrives before its date is a plan, and is counted apart.
     """
-    watched_since = F.to_date(F.min("first_vintage").over(Window.partitionBy("series_id")))
-    releases = version_summaries(raw).withColumn("since", watched_since).where("observation_date > since")
-    lag = F.datediff(F.to_date("first_vintage"), "observation_date")
-    return releases.groupBy("series_id").agg(
-        F.count("*").alias("release_count"),
-        F.min(lag).alias("min_lag_days"),
-        F.median(lag).alias("median_lag_days"),
-        F.max(lag).alias("max_lag_days"),
+    arrivals = raw.where(is_number()).groupBy(*FACT_KEY).agg(F.min("vintage_date").alias("arrived_at"))
+    series = Window.partitionBy("series_id")
+    days = F.datediff(F.to_date("arrived_at"), "observation_date")
+    earlier_deliveries = series.orderBy("delivery").rangeBetween(Window.unboundedPreceding, -1)
+    latest_before = F.max(F.when(days >= 0, F.col("observation_date"))).over(earlier_deliveries)
+    judged = arrivals.withColumn("delivery", F.dense_rank().over(series.orderBy("arrived_at"))).select(
+        "series_id",
+        (days < 0).alias("is_planned"),
+        F.when((days >= 0) & (F.col("observation_date") > latest_before), days).alias("lag"),
+    )
+    return judged.where("is_planned OR lag IS NOT NULL").groupBy("series_id").agg(
+        F.count("lag").alias("release_count"),
+        F.min("lag").alias("min_lag_days"),
+        F.median("lag").alias("median_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        F.count_if("is_planned").alias("planned_count"),
     )
 
 

@@ -74,14 +74,19 @@ FROM (
 
 RELEASE_LAGS = f"""
 WITH arrivals AS (
-    SELECT series_id, observation_date, CAST(min(vintage_date) AS DATE) AS arrived_on,
-        CAST(arrived_on - observation_date AS INTEGER) AS days
+    SELECT series_id, observation_date, min(vintage_date) AS arrived_at,
+        CAST(CAST(arrived_at AS DATE) - observation_date AS INTEGER) AS days
     FROM ({VERSIONS}) GROUP BY series_id, observation_date
+), judged AS (
+    SELECT series_id, days < 0 AS is_planned, CASE WHEN days >= 0 AND observation_date > (
+        SELECT max(observation_date) FROM arrivals old
+        WHERE old.series_id = new.series_id AND old.arrived_at < new.arrived_at AND old.days >= 0
+    ) THEN days END AS lag
+    FROM arrivals new
 )
-SELECT series_id, count(*) AS release_count, min(days) AS min_lag_days, median(days) AS median_lag_days,
-    max(days) AS max_lag_days
-FROM arrivals JOIN (SELECT series_id, min(arrived_on) AS since FROM arrivals GROUP BY series_id) USING (series_id)
-WHERE observation_date > since GROUP BY series_id
+SELECT series_id, count(lag) AS release_count, min(lag) AS min_lag_days, median(lag) AS median_lag_days,
+    max(lag) AS max_lag_days, count(*) FILTER (is_planned) AS planned_count
+FROM judged WHERE is_planned OR lag IS NOT NULL GROUP BY series_id
 """
 
 WITHDRAWN_OBSERVATIONS = f"""
