@@ -17,26 +17,29 @@ from ebbmark.operators.regimes import cpi_date, with_regime
 from ebbmark.operators.responses import numeric_observations
 from ebbmark.operators.runs import is_successful
 from ebbmark.operators.series import indicator_rows
-from ebbmark.operators.skew.groups import group_max, grouped, last_known, max_so_far
+from ebbmark.operators.skew.groups import group_max, grouped, last_known, max_so_far, previous
+from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.session import checkpointed
 
 # Readings have no run id, so they sort ahead of a run that starts at their very vintage.
 _TIMELINE = ("known_at", "run_id")
+# Blocks of up to 2^59 microseconds span all timestamps.
+_LEVELS = 60
 
 
 def regimes_as_known_at_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """For each successful run, the composite of its economy from what had been logged when it started."""
     moments = runs.where(is_successful()).select("economy", F.col("started_at").alias("known_at"), "run_id")
     figures = checkpointed(_factor_figures(raw))
-    inflation = checkpointed(_inflation_states(figures.where(F.col("code") == CPI), moments))
+    inflation = checkpointed(_inflation_states(figures.where(F.col("code") == CPI)))
 
     levels = figures.where(F.col("code") != CPI).withColumnRenamed("value", "reading")
-    lasting = inflation.where("run_id IS NULL").withColumn("code", F.lit(CPI))
+    lasting = inflation.where("known_until IS NULL").drop("known_until").withColumn("code", F.lit(CPI))
     timeline = levels.unionByName(lasting, allowMissingColumns=True).unionByName(moments, allowMissingColumns=True)
     newest = {f.name: max_so_far(F.when(F.col("code") == f.code, _dated_reading())) for f in FACTORS}
     at_runs = grouped(timeline, "economy").ordered_by(*_TIMELINE).scan(**newest).rows.where("run_id IS NOT NULL")
 
-    looked_up = inflation.where("run_id IS NOT NULL").groupBy("run_id").agg(F.max(_dated_reading()).alias("looked_up"))
+    looked_up = _newest_in_force(inflation.where("known_until IS NOT NULL"), moments)
     readings = [
         (F.greatest(f.name, "looked_up") if f.code == CPI else F.col(f.name)).reading.alias(f.name) for f in FACTORS
     ]
@@ -58,12 +61,12 @@ def _factor_figures(raw: DataFrame) -> DataFrame:
     )
 
 
-def _inflation_states(cpi: DataFrame, moments: DataFrame) -> DataFrame:
+def _inflation_states(cpi: DataFrame) -> DataFrame:
     """The year-over-year reading of each CPI date whenever one of its two sides gets a new version.
 
     A date normally keeps a reading once it has one, which is what a running maximum needs. The
-    exception is a date whose earlier side is 0 in some version, for then the reading vanishes. Such
-    rare dates are looked up for each run directly, and come back as rows that carry the ``run_id``.
+    exception is a date whose earlier side is 0 in some version, for then the reading vanishes. Up to
+    the last such version, each reading therefore comes with the end of its validity, ``known_until``.
     """
     day, year_later = F.col("observation_date"), F.add_months("observation_date", 12)
     # 28 February is the earlier side of both the 28th and the 29th; 29 February is that of none.
@@ -77,15 +80,44 @@ def _inflation_states(cpi: DataFrame, moments: DataFrame) -> DataFrame:
         .groupBy("economy", "observation_date", "known_at")
         .agg(F.max("value").alias("value"), F.max("prior").alias("prior"))
     )
-    vanishing = as_earlier_side.where("prior = 0").select("economy", "observation_date").distinct()
-    lookups = vanishing.join(moments, "economy")
-    timelines = grouped(sides.unionByName(lookups, allowMissingColumns=True), "economy", "observation_date")
-    states = timelines.ordered_by(*_TIMELINE).scan(
-        known_value=last_known("value"), known_prior=last_known("prior"), may_vanish=group_max(F.col("prior") == 0)
+    states = grouped(sides, "economy", "observation_date").ordered_by("known_at").scan(
+        known_value=last_known("value"),
+        known_prior=last_known("prior"),
+        old_value=previous("value"),
+        old_prior=previous("prior"),
+        old_known_at=previous("known_at"),
+        last_zero_at=group_max(F.when(F.col("prior") == 0, F.col("known_at"))),
     )
-    return (
-        states.rows.where("run_id IS NOT NULL OR NOT may_vanish")
-        .withColumn("reading", percent_change("known_value", "known_prior"))
-        .where("reading IS NOT NULL")
-        .select("economy", "observation_date", *_TIMELINE, "reading")
+    # Up to the last zero a version ends the state before it. Afterwards it begins one that lasts.
+    ended = F.struct("old_known_at", "known_at", percent_change("old_value", "old_prior"))
+    begun = F.struct("known_at", F.lit(None), percent_change("known_value", "known_prior"))
+    shape = "struct<known_at: timestamp_ntz, known_until: timestamp_ntz, reading: double>"
+    state = F.when(F.col("known_at") <= F.col("last_zero_at"), ended.cast(shape)).otherwise(begun.cast(shape))
+    dated = states.rows.withColumn("state", state).select("economy", "observation_date", "state.*")
+    return dated.where("reading IS NOT NULL")
+
+
+def _newest_in_force(readings: DataFrame, moments: DataFrame) -> DataFrame:
+    """Per run, as ``looked_up``: the latest-dated of the ``readings`` whose validity includes the run's start.
+
+    An interval of time is a union of a few aligned blocks whose lengths are powers of two, and a moment lies in
+    one block of each length. With one winner per block, no run is ever paired with all readings.
+    """
+    level = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("level")
+    start, end = _microseconds("known_at"), _microseconds("known_until")
+    blocks = (
+        readings.select("*", level)
+        .selectExpr("*", f"-shiftright(-{start}, level) AS low", f"shiftright({end}, level) AS high")
+        .where("low < high")
+        .selectExpr("*", "explode(array(IF(low % 2 != 0, low, NULL), IF(high % 2 != 0, high - 1, NULL))) AS block")
+        .where("block IS NOT NULL")
     )
+    winners = blocks.groupBy("economy", "level", "block").agg(F.max(_dated_reading()).alias("winner"))
+    asking = moments.join(readings.select("economy").distinct(), "economy").select("*", level)
+    asked = asking.withColumn("block", F.expr(f"shiftright({start}, level)"))
+    found = join_aggregate(asked, winners, "economy", "level", "block")
+    return found.groupBy("run_id").agg(F.max("winner").alias("looked_up"))
+
+
+def _microseconds(moment: str) -> str:
+    return f"bigint(CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * 1000000)"

@@ -81,3 +81,25 @@ def test_a_run_sees_both_sides_of_inflation_as_they_were_then():
     # Nothing known, then 1%, then 12% once the base is revised, then November's 3% once the base is 0.
     scores = rows_of(regimes_as_known_at_runs(log, runs), "run_id", "composite_score")
     assert [score for _, score in scores] == [None, 2, -2, 0]
+
+
+def test_readings_that_vanish_one_after_another_are_not_paired_with_every_run(spark):
+    # Each hour the base of the latest remaining date becomes 0. The dates show 1% and 9% in turn.
+    log = spark.range(3000).selectExpr(
+        "explode(array(struct(0, '100', 0L), struct(0, '0', 3000 - id), struct(1, IF(id % 2 = 0, '101', '109'), 0L)))",
+        "id",
+    )
+    log = log.selectExpr(
+        "'A.CPI' AS series_id",
+        "make_date(int(3 * id + 1 + col.col1), 1, 1) AS observation_date",
+        "col.col2 AS value",
+        "TIMESTAMP_NTZ '2025-01-01' + col.col3 * INTERVAL 1 HOUR AS vintage_date",
+    )
+    runs = spark.range(3001).selectExpr(
+        "string(id) AS run_id",
+        "'A' AS economy",
+        "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 HOUR AS started_at",
+        "'success' AS status",
+    )
+    scores = dict(rows_of(regimes_as_known_at_runs(log, runs), "run_id", "composite_score"))
+    assert [scores[str(hour)] for hour in range(3001)] == [-2, 2] * 1500 + [None]
