@@ -53,14 +53,21 @@ def _with_loadings(facts: DataFrame, dim: DataFrame, block_size: int) -> DataFra
 
 def _standard_scores(facts: DataFrame, dim: DataFrame) -> DataFrame:
     series = Window.partitionBy("series_id")
-    changes = monthly_changes(of_frequency(facts, dim, "Monthly")).withColumns(
-        {
-            "count": F.count("*").over(series),
-            "mean": F.avg("change").over(series),
-            "deviation": F.stddev_pop("change").over(series),
-        }
+    # Scores don't depend on the unit, and in units of the largest change no square can overflow.
+    changes = (
+        monthly_changes(of_frequency(facts, dim, "Monthly"))
+        .withColumn("unit", F.max(F.abs("change")).over(series))
+        .withColumn("change", F.try_divide("change", "unit"))
+        .withColumns(
+            {
+                "count": F.count("*").over(series),
+                "mean": F.avg("change").over(series),
+                "deviation": F.stddev_pop("change").over(series),
+            }
+        )
     )
-    varying = changes.where((F.col("count") >= MIN_CHANGES) & F.col("deviation").between(NEGLIGIBLE_DEVIATION, 1e300))
+    varies = ~F.isnan("deviation") & (F.col("deviation") * F.col("unit") >= NEGLIGIBLE_DEVIATION)
+    varying = changes.where((F.col("count") >= MIN_CHANGES) & varies)
     scores = varying.selectExpr("series_id", "month", "(change - mean) / deviation AS score")
     return as_arrays(scores, ["series_id"], "month", "score").withColumn("economy", economy_of())
 

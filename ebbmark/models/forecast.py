@@ -21,10 +21,12 @@ from ebbmark.session import checkpointed, spread
 log = logging.getLogger(__name__)
 
 HORIZON = 6
+# Only a series this long is tested on held-out readings. The outlook covers all.
 MIN_READINGS = 36
+# A move of more typical steps than this, such as a slipped decimal point, counts as this many.
+MAX_STEPS = 12.0
 
 _MEMORY = 24
-_MAX_STEPS = 12.0
 _PENALTY = 100.0
 
 _MOVES = {
@@ -44,12 +46,12 @@ def _within(number: str, limit: float) -> str:
     return f"least(greatest(nanvl(coalesce({number}, 0), 0), -{limit}D), {limit}D)"
 
 
-def _in_steps(move: str) -> str:
+def _in_steps(move: str, max_steps: float) -> str:
     """SQL for a move in typical steps; 0 for a series that stands still."""
-    return _within(f"try_divide({move}, unit)", _MAX_STEPS)
+    return _within(f"try_divide({move}, unit)", max_steps)
 
 
-def _origins(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
+def _origins(facts: DataFrame, dim: DataFrame, held_out: int, max_steps: float) -> DataFrame:
     """Each reading from which a forecast can be made, with the model's inputs and the readings that followed."""
     series = Window.partitionBy("series_id")
     history = series.orderBy("observation_date")
@@ -59,7 +61,6 @@ def _origins(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
         of_frequency(finite_facts(facts), dim, "Monthly")
         .transform(spread, "series_id")
         .withColumns({"readings": F.count("*").over(series), "place": F.row_number().over(history)})
-        .where(F.col("readings") >= MIN_READINGS)
         .withColumns(
             {
                 "step": F.col("value") - F.lag("value").over(history),
@@ -79,25 +80,28 @@ def _origins(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
         )
     )
     persistence = "try_divide(mean_product - mean_step * mean_step, mean_square - mean_step * mean_step)"
-    origins = readings.where(f"place > {_MEMORY} AND place <= readings - {held_out}").selectExpr(
+    # Inputs that reach back before a short series' start are 0, so its forecast leans towards no change.
+    last = F.col("readings") - held_out
+    origins = readings.where(F.col("place").between(F.least(F.lit(_MEMORY + 1), last), last)).selectExpr(
         "series_id",
+        "readings",
         "observation_date",
         "value",
         "unit",
         "ahead",
         f"readings - {held_out} - place AS known_after",
         f"{_within(persistence, 1)} AS persistence",
-        *(f"{_in_steps(move)} AS {name}" for name, move in _MOVES.items()),
+        *(f"{_in_steps(move, max_steps)} AS {name}" for name, move in _MOVES.items()),
     )
     inputs = F.array(*_MOVES, *(F.expr(f"{name} * persistence") for name in _MOVES))
     return origins.withColumn("inputs", inputs).drop("persistence", *_MOVES)
 
 
-def _forecasts(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
+def _forecasts(facts: DataFrame, dim: DataFrame, held_out: int, max_steps: float) -> DataFrame:
     """Learn without each series' last ``held_out`` readings, then forecast every ``horizon`` from the one before."""
-    origins = checkpointed(_origins(facts, dim, held_out))
+    origins = checkpointed(_origins(facts, dim, held_out, max_steps))
     # Only origins whose whole horizon lies before the held-out readings are learned from.
-    outputs = (F.expr(_in_steps(f"get(ahead, {place}).value - value")) for place in range(HORIZON))
+    outputs = (F.expr(_in_steps(f"get(ahead, {place}).value - value", max_steps)) for place in range(HORIZON))
     examples = origins.where(F.col("known_after") >= HORIZON).select("inputs", F.array(*outputs).alias("outputs"))
     coefficients = ridge_regression(examples, 2 * len(_MOVES), HORIZON, _PENALTY)
 
@@ -110,9 +114,9 @@ def _forecasts(facts: DataFrame, dim: DataFrame, held_out: int) -> DataFrame:
     )
 
 
-def series_outlook(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def series_outlook(facts: DataFrame, dim: DataFrame, max_steps: float = MAX_STEPS) -> DataFrame:
     """Forecasts for the six months after each monthly series' last reading, learned from all readings."""
-    return _forecasts(facts, dim, held_out=0).selectExpr(
+    return _forecasts(facts, dim, 0, max_steps).selectExpr(
         "series_id",
         "add_months(observation_date, horizon) AS observation_date",
         "horizon",
@@ -121,9 +125,9 @@ def series_outlook(facts: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def backtest_forecasts(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def backtest_forecasts(facts: DataFrame, dim: DataFrame, max_steps: float = MAX_STEPS) -> DataFrame:
     """Hold out each monthly series' last six readings and forecast them, beside the naive 'no change' forecast."""
-    return _forecasts(facts, dim, held_out=HORIZON).selectExpr(
+    return _forecasts(facts, dim, HORIZON, max_steps).where(F.col("readings") >= MIN_READINGS).selectExpr(
         "series_id",
         "ahead[place].observation_date AS observation_date",
         "horizon",

@@ -7,7 +7,7 @@ return a few dozen sums, from which the next parameters follow. A missing readin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,8 @@ REGIMES = ("EXPANSION", "NEUTRAL", "CONTRACTION")
 
 # Each indicator with its direction: +1 if it rises as an economy weakens.
 INDICATORS = {"spread": -1, "unemployment_change": 1, "leading_index": -1, "recession_odds": 1}
+# Readings further from 0 than this count as this far, so that a slipped decimal point doesn't become a regime.
+READING_LIMITS = {"spread": 5.0, "unemployment_change": 2.0, "leading_index": 6.0}
 _DIRECTIONS = np.array(list(INDICATORS.values()))
 # No regime's variance may fall below this share of the overall one, or it could collapse onto one value.
 _VARIANCE_FLOOR = 0.05
@@ -47,18 +49,19 @@ class RegimeModel:
         return spark.createDataFrame(pa.table(columns))
 
 
-def indicator_histories(facts: DataFrame) -> DataFrame:
+def indicator_histories(facts: DataFrame, limits: Mapping[str, float] = READING_LIMITS) -> DataFrame:
     """One row per economy, with its ``month`` numbers and an array of the same length per indicator."""
     quarter_before = Window.partitionBy("economy").orderBy("month").rangeBetween(-3, -3)
     per_cent = F.when(F.col("recession_prob").between(0, 100), F.col("recession_prob"))
     readings = monthly_indicator_panel(facts).withColumn("month", month_number("month_start")).select(
         "economy",
         "month",
-        clipped(F.col("spread"), 5).alias("spread"),
-        clipped(F.col("unemployment") - F.max("unemployment").over(quarter_before), 2).alias("unemployment_change"),
-        clipped(F.col("leading_index"), 6).alias("leading_index"),
+        "spread",
+        (F.col("unemployment") - F.max("unemployment").over(quarter_before)).alias("unemployment_change"),
+        "leading_index",
         F.log((per_cent + 1) / (101 - per_cent)).alias("recession_odds"),
     )
+    readings = readings.withColumns({name: clipped(F.col(name), limit) for name, limit in limits.items()})
     return as_arrays(readings.dropna("all", subset=list(INDICATORS)), ["economy"], "month", *INDICATORS)
 
 
@@ -139,15 +142,16 @@ def _improved(model: RegimeModel, start: RegimeModel, histories: DataFrame) -> t
     return improved, log_likelihood / max(months, 1)
 
 
-def fit(histories: DataFrame, tolerance: float = 1e-3, max_passes: int = 50) -> RegimeModel:
-    """Train until a pass gains less than ``tolerance`` in log likelihood per month."""
+def fit(histories: DataFrame, tolerance: float = 1e-3) -> RegimeModel:
+    """Train until a pass gains less than ``tolerance`` in log likelihood per month.
+
+    That always happens, since the floor under the variances bounds the likelihood.
+    """
     model = start = _starting_point(histories)
-    best = -np.inf
-    for _ in range(max_passes):
+    best, gain = -np.inf, np.inf
+    while gain >= tolerance:
         model, log_likelihood = _improved(model, start, histories)
-        if log_likelihood - best < tolerance:
-            break
-        best = log_likelihood
+        best, gain = log_likelihood, log_likelihood - best
     order = np.argsort(model.means / np.sqrt(start.variances) @ _DIRECTIONS, kind="stable")
     switching = model.switching[np.ix_(order, order)]
     return RegimeModel(model.means[order], model.variances[order], switching, model.initial[order])
@@ -171,8 +175,8 @@ def regime_probabilities(histories: DataFrame, model: RegimeModel) -> DataFrame:
     return inferred.select("economy", month_from_number("month").alias("month_start"), *names, "regime")
 
 
-def learn_regimes(facts: DataFrame) -> tuple[RegimeModel, DataFrame]:
+def learn_regimes(facts: DataFrame, limits: Mapping[str, float] = READING_LIMITS) -> tuple[RegimeModel, DataFrame]:
     """The model that fits ``facts``, and every economy's monthly regime probabilities under it."""
-    histories = checkpointed(indicator_histories(facts))
+    histories = checkpointed(indicator_histories(facts, limits))
     model = fit(histories)
     return model, regime_probabilities(histories, model)

@@ -3,7 +3,8 @@
 Every daily, weekly and monthly series is taken as a noisy gauge of output growth: the move of its
 quarterly mean is a straight-line function of growth, plus noise. The line and the noise are learned
 per code, across economies, from quarters published in earlier weeks. The nowcast is the
-precision-weighted mean of what the gauges imply, shrunk towards no growth.
+precision-weighted mean of what the gauges imply, shrunk towards no growth. A gauge's weight grows with
+the number of quarters that it was learned from, and where no gauge has any, there is no estimate.
 
 That mean is a ratio of sums, so each delivery only has to pass on by how much it changes them.
 Running totals then give the state at every vintage without revisiting any series.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.dates import month_from_number, month_number, week_number
 from ebbmark.functions.identifiers import OUTPUT, code_of, economy_of, has_code
+from ebbmark.functions.numbers import finite_or_null
 from ebbmark.models.fitting import clipped
 from ebbmark.operators.skew.groups import grouped, last_known, previous, sum_so_far
 from ebbmark.operators.skew.joins import join_aggregate
@@ -25,22 +27,26 @@ from ebbmark.operators.vintages import replay_facts, version_steps
 from ebbmark.session import checkpointed
 
 GAUGE_FREQUENCIES = ("Daily", "Weekly", "Monthly")
-# Series in these units move by differences; all others by per cent.
-RATE_UNITS = ("Per cent", "Points")
-
-_MIN_QUARTERS = 20
-_MAX_PER_CENT = 25
+# Series in these units, in any case, move by differences; all others by per cent.
+RATE_UNITS = ("per cent", "percent", "percentage points", "points", "%")
+
+# A line through n quarters is trusted by (n - 2) / (n - 2 + this), since two points always lie on one.
+_PRIOR_QUARTERS = 4
+# Changes in per cent are learned on a scale that is linear up to about this and logarithmic beyond, so that a
+# slipped decimal point cannot tilt a line. The scale is undone exactly, so no growth is cut off.
+_LINEAR_PER_CENT = 5
 _MAX_EXPLAINED = 0.95
 _MAX_VALUE = 1e100
 
 
-def nowcast_output(raw: DataFrame, dim: DataFrame) -> DataFrame:
+def nowcast_output(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str] = RATE_UNITS) -> DataFrame:
     """Per economy and vintage: the quarter's estimated growth in per cent, and the level of output it implies.
 
     ``last_output`` is the newer of the two quarters before that has been published. If that is not
     the quarter just before, its growth is estimated too. Without either, there is no level.
+    Without a gauge, growth and level are null.
     """
-    moves = checkpointed(_quarterly_moves(raw, dim))
+    moves = checkpointed(_quarterly_moves(raw, dim, rate_units))
     output = moves.where(F.col("code") == OUTPUT)
     # Growth persists, so last quarter's growth is one more gauge.
     gauges = (
@@ -88,9 +94,13 @@ def _at(back: int, name: str) -> Column:
     return F.when(F.col("back") == back, F.col(name))
 
 
-def _quarterly_moves(raw: DataFrame, dim: DataFrame) -> DataFrame:
+def _damped(per_cent: Column) -> Column:
+    return _LINEAR_PER_CENT * F.asinh(per_cent / _LINEAR_PER_CENT)
+
+
+def _quarterly_moves(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str]) -> DataFrame:
     """Per series, quarter and vintage that changed it: the quarter's ``level`` and its ``move`` on the one before."""
-    kinds = dim.select("series_id", "frequency", F.col("units").isin(*RATE_UNITS).alias("is_rate"))
+    kinds = dim.select("series_id", "frequency", F.lower("units").isin(*map(str.lower, rate_units)).alias("is_rate"))
     news = version_steps(raw.where("observation_date <= to_date(vintage_date)")).where("NOT value <=> old_value")
     new, old = (clipped(F.col(name), _MAX_VALUE) for name in ("value", "old_value"))
     increments = news.select(
@@ -111,8 +121,9 @@ def _quarterly_moves(raw: DataFrame, dim: DataFrame) -> DataFrame:
     in_order = grouped(checkpointed(per_vintage), "series_id", "quarter").ordered_by("vintage_date")
     known = in_order.scan(**{name: sum_so_far(f"new_{name}") for name in sums})
     level, before = F.col("total_0") / F.col("count_0"), F.col("total_1") / F.col("count_1")
-    per_cent = clipped(200 * F.try_divide(level - before, F.abs(level) + F.abs(before)), _MAX_PER_CENT)
-    move = F.when(code_of() == OUTPUT, per_cent).when(F.col("is_rate"), F.asinh(level - before)).otherwise(per_cent)
+    per_cent = _damped(200 * F.try_divide(level - before, F.abs(level) + F.abs(before)))
+    growth = _damped(100 * F.ln(F.try_divide(level, before)))
+    move = F.when(code_of() == OUTPUT, growth).when(F.col("is_rate"), F.asinh(level - before)).otherwise(per_cent)
     return known.rows.where("count_0 > 0").select(
         "series_id",
         economy_of().alias("economy"),
@@ -146,7 +157,8 @@ def _calibrations(gauges: DataFrame, current: DataFrame, output: DataFrame) -> D
     earlier_weeks = Window.partitionBy("code").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
     return (
         weekly.withColumns({name: F.sum(name).over(earlier_weeks) for name in terms})
-        .where(F.col("n") >= _MIN_QUARTERS)
+        .where("n > 2")
+        .withColumn("trust", (F.col("n") - 2) / (F.col("n") - 2 + _PRIOR_QUARTERS))
         .selectExpr(
             "*", "xg - x * g / n AS covariance", "xx - x * x / n AS move_spread", "gg - g * g / n AS growth_spread"
         )
@@ -156,7 +168,7 @@ def _calibrations(gauges: DataFrame, current: DataFrame, output: DataFrame) -> D
             "week",
             "covariance / growth_spread AS slope",
             "(x - g * covariance / growth_spread) / n AS intercept",
-            f"least(covariance * covariance / move_spread / growth_spread, {_MAX_EXPLAINED}D) AS explained",
+            f"trust * least(covariance * covariance / move_spread / growth_spread, {_MAX_EXPLAINED}D) AS explained",
         )
     )
 
@@ -201,19 +213,19 @@ def _estimates(changes: DataFrame, output: DataFrame, vintages: DataFrame) -> Da
     in_order = grouped(checkpointed(events), "economy", "quarter").ordered_by("vintage_date", "is_asked")
     states = in_order.scan(**sums, **levels)
 
-    def growth(back: int) -> Column:
-        return clipped(F.coalesce(F.col(f"evidence_{back}") / (1 + F.col(f"weight_{back}")), F.lit(0.0)), _MAX_PER_CENT)
-
-    def grown(level: Column, back: int) -> Column:
-        return level * (200 + growth(back)) / (200 - growth(back))
+    def factor(back: int) -> Column:
+        """By what the quarter's output is estimated to be multiplied."""
+        damped = F.col(f"evidence_{back}") / (1 + F.col(f"weight_{back}"))
+        return F.exp(_LINEAR_PER_CENT * F.sinh(damped / _LINEAR_PER_CENT) / 100)
 
-    level_before = F.coalesce("level_1", grown(F.col("level_2"), 1))
-    return states.rows.where("is_asked").select(
+    level_before = F.coalesce("level_1", F.col("level_2") * factor(1))
+    estimates = states.rows.where("is_asked").select(
         "economy",
         "vintage_date",
         month_from_number(F.col("quarter") * 3).alias("quarter_start"),
         F.coalesce("gauges_0", F.lit(0)).cast("int").alias("gauge_count"),
         F.coalesce("level_1", "level_2").alias("last_output"),
-        growth(0).alias("nowcast_growth"),
-        grown(level_before, 0).alias("nowcast_output"),
+        (100 * (factor(0) - 1)).alias("nowcast_growth"),
+        (level_before * factor(0)).alias("nowcast_output"),
     )
+    return estimates.withColumns({name: finite_or_null(name) for name in ("nowcast_growth", "nowcast_output")})

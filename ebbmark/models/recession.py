@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,8 +20,18 @@ log = logging.getLogger(__name__)
 
 MONTHS_AHEAD = 6
 
+# Features further from 0 than this count as this far, so that a slipped decimal point doesn't decide a month.
+FEATURE_LIMITS = {
+    "spread": 4.0,
+    "spread_move": 2.0,
+    "spread_over_year": 4.0,
+    "leading_index": 5.0,
+    "leading_index_move": 3.0,
+    "unemployment_move": 1.0,
+}
 
-def _features() -> Column:
+
+def _features(limits: Mapping[str, float]) -> Column:
     """A month's readings and their recent course. No frame reaches past the month itself."""
     months = Window.partitionBy("economy").orderBy(month_number("month_start"))
 
@@ -30,17 +41,20 @@ def _features() -> Column:
     def against_recent(name: str) -> Column:
         return F.col(name) - mean_of_last(name, 4)
 
-    return F.array(
-        clipped(F.col("spread"), 4),
-        clipped(against_recent("spread"), 2),
-        clipped(mean_of_last("spread", 12), 4),
-        clipped(F.col("leading_index"), 5),
-        clipped(against_recent("leading_index"), 3),
-        clipped(against_recent("unemployment"), 1),
-    )
+    readings = {
+        "spread": F.col("spread"),
+        "spread_move": against_recent("spread"),
+        "spread_over_year": mean_of_last("spread", 12),
+        "leading_index": F.col("leading_index"),
+        "leading_index_move": against_recent("leading_index"),
+        "unemployment_move": against_recent("unemployment"),
+    }
+    return F.array(*(clipped(value, limits[name]) if name in limits else value for name, value in readings.items()))
 
 
-def examples(facts: DataFrame, labels: DataFrame, test_from: date) -> DataFrame:
+def examples(
+    facts: DataFrame, labels: DataFrame, test_from: date, limits: Mapping[str, float] = FEATURE_LIMITS
+) -> DataFrame:
     """One row per economy and month with the three core indicators: its features, outcome and split."""
     outcomes = labels.where(F.dayofmonth("label_month") == 1).select(
         "economy",
@@ -54,7 +68,7 @@ def examples(facts: DataFrame, labels: DataFrame, test_from: date) -> DataFrame:
     )
     return (
         monthly_indicator_panel(facts)
-        .withColumn("features", _features())
+        .withColumn("features", _features(limits))
         .dropna(subset=["spread", "unemployment", "leading_index"])
         .join(outcomes, ["economy", "month_start"], "left")
         .select("economy", "month_start", split.alias("data_split"), "outcome", "features")
@@ -78,9 +92,11 @@ def score(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     return scored.select(*kept, F.round(vector_to_array("probability")[1], 6).alias("probability"))
 
 
-def train_and_score(facts: DataFrame, labels: DataFrame, test_from: date, model_path: str) -> DataFrame:
+def train_and_score(
+    facts: DataFrame, labels: DataFrame, test_from: date, model_path: str, limits: Mapping[str, float] = FEATURE_LIMITS
+) -> DataFrame:
     """Learn from the labelled months before ``test_from``, save the model, and score all months with the saved one."""
-    rows = checkpointed(examples(facts, labels, test_from))
+    rows = checkpointed(examples(facts, labels, test_from, limits))
     model = fit(rows.where("data_split = 'train'"))
     if model is not None:
         model.save(model_path)

@@ -96,3 +96,16 @@ def test_later_vintages_change_no_nowcast(economies, nowcasts, hot_groups):
     log, described = economies
     by_then = "vintage_date <= TIMESTAMP_NTZ '2021-06-01'"
     assert_same_rows(nowcast.nowcast_output(log.where(by_then), described), nowcasts.where(by_then))
+
+
+def test_the_outlook_covers_series_of_any_length():
+    short = facts(*monthly("A.ONE", [5.0]), *monthly("A.FEW", [1.0, 2.0, 4.0]), *monthly("A.NONE", [None]))
+    outlook = forecast.series_outlook(short, dim(["A.ONE", "A.FEW", "A.NONE"]))
+    assert rows_of(outlook.groupBy("series_id", "forecast").count()) == [("A.FEW", 4.0, 6), ("A.ONE", 5.0, 6)]
+
+
+def test_a_few_quarters_give_a_cautious_nowcast_and_none_give_no_number(economies):
+    log, described = economies
+    alone = nowcast.nowcast_output(log.where("startswith(series_id, 'B.')"), described).collect()
+    assert {row.gauge_count > 0 for row in alone} == {True, False}
+    assert all((row.nowcast_growth is None) == (row.gauge_count == 0) for row in alone)
