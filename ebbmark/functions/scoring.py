@@ -35,26 +35,34 @@ FACTORS = (
 )
 FACTOR_CODES = tuple(factor.code for factor in FACTORS)
 
-# Lowest composite score of each regime; anything lower is a contraction.
-EXPANSION_FROM = 3
-NEUTRAL_FROM = -1
+
+@dataclass(frozen=True)
+class Scoring:
+    """The factors of the composite, and the lowest composite score of each regime but a contraction."""
+
+    factors: tuple[Factor, ...] = FACTORS
+    expansion_from: int = 3
+    neutral_from: int = -1
+
+
+SCORING = Scoring()
 
 
-def factor_and_score() -> Column:
+def factor_and_score(scoring: Scoring = SCORING) -> Column:
     """struct(factor, score) for the ``reading`` of whichever factor the row's ``code`` names."""
     cases = (
         f"WHEN '{factor.code}' THEN struct('{factor.name}' AS factor, {factor.score_sql('reading')} AS score)"
-        for factor in FACTORS
+        for factor in scoring.factors
     )
     return F.expr(f"CASE code {' '.join(cases)} END")
 
 
-def regime_of(score: str = "composite_score") -> Column:
-    """The regime of a composite score; null without a score."""
+def regime_of(scoring: Scoring = SCORING) -> Column:
+    """The regime of a ``composite_score``; null without a score."""
     return F.expr(
-        f"""CASE WHEN {score} >= {EXPANSION_FROM} THEN 'EXPANSION'
-                 WHEN {score} >= {NEUTRAL_FROM} THEN 'NEUTRAL'
-                 WHEN {score} IS NOT NULL THEN 'CONTRACTION' END"""
+        f"""CASE WHEN composite_score >= {scoring.expansion_from} THEN 'EXPANSION'
+                 WHEN composite_score >= {scoring.neutral_from} THEN 'NEUTRAL'
+                 WHEN composite_score IS NOT NULL THEN 'CONTRACTION' END"""
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.identifiers import CPI, economy_of, has_code
 from ebbmark.operators.regimes import macro_composite
+from ebbmark.operators.roles import is_mapped
 from ebbmark.operators.series import latest_values, year_over_year
 from ebbmark.operators.signals import WARNINGS, curve_warnings, signals_on, yield_curve
 from ebbmark.operators.skew.ranking import newest_per_group, number_rows
@@ -20,7 +21,8 @@ def _newest_dates(rows: DataFrame, count: int) -> DataFrame:
 
 def regime_banner(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """Every economy with facts or runs, with its regime and factor scores; 'N/A' if it has no factor."""
-    economies = facts.select(economy_of().alias("economy")).union(runs.select("economy")).distinct()
+    economy = F.col("economy") if is_mapped(facts) else economy_of().alias("economy")
+    economies = facts.select(economy).union(runs.select("economy")).distinct()
     scores = F.sort_array(F.collect_list(F.concat_ws("=", "factor", "score")))
     judged = macro_composite(facts).groupBy("economy", "macro_regime", "composite_score").agg(
         F.array_join(scores, ",").alias("factor_scores")

@@ -13,6 +13,7 @@ from ebbmark.functions.dates import month_number, weekdays_between
 from ebbmark.functions.identifiers import CPI, code_of, economy_of
 from ebbmark.functions.numbers import NEGLIGIBLE_DEVIATION, is_finite, parse_number
 from ebbmark.operators.dimension import described, of_frequency
+from ebbmark.operators.roles import is_mapped
 from ebbmark.operators.series import finite_facts
 from ebbmark.operators.skew.groups import grouped
 from ebbmark.operators.skew.joins import join_aggregate
@@ -39,34 +40,50 @@ class Check:
     passes: str
 
 
-# The post-load checks, with their limits.
-CHECKS = (
-    Check("no_null_series_id", "max(null_ids)", "observed = 0"),
-    Check("no_future_dates", "sum(future_rows)", "observed = 0"),
-    Check("cpi_fresh", f"min(age_days) FILTER (WHERE code = '{CPI}')", "observed <= 75"),
-    Check("enough_series", "count(*)", "observed >= 30"),
-)
+def standard_checks(max_cpi_age_days: int = 75, min_series: int = 30) -> tuple[Check, ...]:
+    """The four post-load checks, with their limits."""
+    return (
+        Check("no_null_series_id", "max(null_ids)", "observed = 0"),
+        Check("no_future_dates", "sum(future_rows)", "observed = 0"),
+        Check("cpi_fresh", f"min(age_days) FILTER (WHERE code = '{CPI}')", f"observed <= {max_cpi_age_days}"),
+        Check("enough_series", "count(*)", f"observed >= {min_series}"),
+    )
 
 
-def qa_report(facts: DataFrame, today: date, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Every check for every economy, all from one aggregation. A check with nothing to observe fails."""
+CHECKS = standard_checks()
+
+
+def series_totals(facts: DataFrame, today: date, *further: Column) -> DataFrame:
+    """Per series, with its ``economy`` and ``code``: what checks can observe, and any ``further`` aggregates."""
     day = F.col("observation_date")
-    per_series = facts.where("series_id IS NOT NULL").groupBy("series_id").agg(
+    totals = facts.groupBy("series_id", *(["economy", "code"] if is_mapped(facts) else [])).agg(
         F.count("*").alias("fact_rows"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.count_if(day > F.lit(today)).alias("future_rows"),
         F.datediff(F.lit(today), F.max(day)).alias("age_days"),
+        *further,
     )
+    return totals if is_mapped(facts) else totals.withColumns({"economy": economy_of(), "code": code_of()})
+
+
+def qa_report(facts: DataFrame, today: date, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """Every check for every economy, all from one aggregation. A check with nothing to observe fails."""
+    return checked(series_totals(facts, today), checks)
+
+
+def checked(totals: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """:func:`qa_report` from the :func:`series_totals`."""
     # Parquet answers this from its null counts without reading any rows.
-    null_ids = facts.where("series_id IS NULL").agg(F.count("*")).scalar()
+    null_ids = totals.where("series_id IS NULL").agg(F.expr("coalesce(sum(fact_rows), 0)")).scalar()
     findings = (
         F.struct(F.lit(check.name).alias("check_name"), F.expr(check.observed).cast("bigint").alias("observed"))
         for check in checks
     )
     verdicts = (F.when(F.col("check_name") == check.name, F.expr(check.passes)) for check in checks)
     return (
-        per_series.withColumns({"code": code_of(), "null_ids": null_ids})
-        .groupBy(economy_of().alias("economy"))
+        totals.where("series_id IS NOT NULL")
+        .withColumn("null_ids", null_ids)
+        .groupBy("economy")
         .agg(F.array(*findings).alias("findings"))
         .select("economy", F.inline("findings"))
         .withColumn("passed", F.coalesce(*verdicts, F.lit(False)))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions import identifiers as codes
 from ebbmark.functions.dates import month_from_number, month_number, month_start, value_a_year_earlier
-from ebbmark.functions.numbers import percent_change
-from ebbmark.functions.scoring import FACTOR_CODES, FACTORS, factor_and_score, regime_of
-from ebbmark.operators.series import finite_facts, indicator_rows
+from ebbmark.functions.numbers import is_finite, percent_change
+from ebbmark.functions.scoring import FACTORS, SCORING, Scoring, factor_and_score, regime_of
+from ebbmark.operators.series import indicator_rows
 
 PANEL_COLUMNS = {
     "rate_10y": codes.RATE_10Y,
@@ -32,13 +32,13 @@ def _latest_of(code: str, value: str) -> Column:
     return F.expr(f"max_by({value}, IF(code = '{code}', observation_date, NULL))")
 
 
-def _readings(facts: DataFrame, *period: Column) -> DataFrame:
+def _readings(facts: DataFrame, scoring: Scoring, *period: Column) -> DataFrame:
     """What the factors score: the last level per ``period``, and every year-over-year change of CPI.
 
     The daily spreads shrink to one row per period before they are shuffled.
     """
     thinned = (
-        indicator_rows(finite_facts(facts), *FACTOR_CODES)
+        indicator_rows(facts.where(is_finite()), *(factor.code for factor in scoring.factors))
         .groupBy("economy", "code", cpi_date(), *period)
         .agg(F.max("observation_date").alias("observation_date"), F.max_by("value", "observation_date").alias("value"))
     )
@@ -47,30 +47,31 @@ def _readings(facts: DataFrame, *period: Column) -> DataFrame:
     return paired.select("economy", "code", "observation_date", reading.alias("reading")).where("reading IS NOT NULL")
 
 
-def with_regime(readings: DataFrame) -> DataFrame:
+def with_regime(readings: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
     """Replace one reading column per factor (null if absent) by factor count, composite score and regime.
 
     Absent factors add nothing and the bounds are not rescaled. Without any factor, score and regime are null.
     """
-    names = [factor.name for factor in FACTORS]
+    names = [factor.name for factor in scoring.factors]
     count = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
-    total = F.expr(" + ".join(f"coalesce({factor.score_sql(factor.name)}, 0L)" for factor in FACTORS))
+    total = F.expr(" + ".join(f"coalesce({factor.score_sql(factor.name)}, 0L)" for factor in scoring.factors))
     scored = readings.withColumns({"factor_count": count, "composite_score": F.when(count > 0, total)})
-    return scored.drop(*names).withColumn("macro_regime", regime_of())
+    return scored.drop(*names).withColumn("macro_regime", regime_of(scoring))
 
 
-def macro_composite(facts: DataFrame) -> DataFrame:
+def macro_composite(facts: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
     """Each economy's available factors with their scores, and on every row their sum and the regime."""
-    latest = _readings(facts).groupBy("economy", "code").agg(F.max_by("reading", "observation_date").alias("reading"))
-    scores = latest.select("economy", factor_and_score().alias("scored")).select("economy", "scored.*")
+    by_factor = _readings(facts, scoring).groupBy("economy", "code")
+    latest = by_factor.agg(F.max_by("reading", "observation_date").alias("reading"))
+    scores = latest.select("economy", factor_and_score(scoring).alias("scored")).select("economy", "scored.*")
     totalled = scores.withColumn("composite_score", F.sum("score").over(Window.partitionBy("economy")))
-    return totalled.withColumn("macro_regime", regime_of())
+    return totalled.withColumn("macro_regime", regime_of(scoring))
 
 
-def current_regimes(facts: DataFrame) -> DataFrame:
+def current_regimes(facts: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
     """:func:`macro_composite` as one row per economy that has a factor."""
-    latest = [_latest_of(factor.code, "reading").alias(factor.name) for factor in FACTORS]
-    return with_regime(_readings(facts).groupBy("economy").agg(*latest))
+    latest = [_latest_of(factor.code, "reading").alias(factor.name) for factor in scoring.factors]
+    return with_regime(_readings(facts, scoring).groupBy("economy").agg(*latest), scoring)
 
 
 def monthly_regimes(facts: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def monthly_regimes(facts: DataFrame) -> DataFrame:
     latest = [_latest_of(factor.code, "reading").alias(factor.name) for factor in FACTORS]
     in_order = Window.partitionBy("economy").orderBy("month")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    held = _readings(facts, month).groupBy("economy", month).agg(*latest).select(
+    held = _readings(facts, SCORING, month).groupBy("economy", month).agg(*latest).select(
         "economy",
         F.sequence("month", F.coalesce(F.lead("month").over(in_order) - 1, F.col("month"))).alias("months"),
         *(F.last(factor.name, ignorenulls=True).over(so_far).alias(factor.name) for factor in FACTORS),
@@ -107,7 +108,7 @@ def regime_transitions(facts: DataFrame) -> DataFrame:
 def monthly_indicator_panel(facts: DataFrame) -> DataFrame:
     """One row per economy and month with the last value of each key indicator in that month."""
     return (
-        indicator_rows(finite_facts(facts), *PANEL_COLUMNS.values())
+        indicator_rows(facts.where(is_finite()), *PANEL_COLUMNS.values())
         .groupBy("economy", month_start().alias("month_start"))
         .agg(*(_latest_of(code, "value").alias(name) for name, code in PANEL_COLUMNS.items()))
     )

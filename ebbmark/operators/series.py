@@ -14,6 +14,7 @@ from ebbmark.functions.dates import month_number, month_start, value_a_year_earl
 from ebbmark.functions.identifiers import code_of, economy_of, has_code
 from ebbmark.functions.numbers import is_finite, percent_change
 from ebbmark.operators.dimension import categorised, described
+from ebbmark.operators.roles import is_mapped
 from ebbmark.operators.skew.medians import exact_median
 
 ROLLING_PERIODS = (3, 6, 12)
@@ -26,7 +27,9 @@ def finite_facts(facts: DataFrame) -> DataFrame:
 
 def indicator_rows(rows: DataFrame, *codes: str) -> DataFrame:
     """The rows of series with one of ``codes``, with ``economy`` and ``code`` in place of the id."""
-    others = [name for name in rows.columns if name != "series_id"]
+    others = [name for name in rows.columns if name not in ("series_id", "economy", "code")]
+    if is_mapped(rows):
+        return rows.where(F.col("code").isin(*codes)).select("economy", "code", *others)
     return rows.where(has_code(*codes)).select(economy_of().alias("economy"), code_of().alias("code"), *others)
 
 

@@ -88,6 +88,13 @@ RECESSION_LABELS = (
     .add("in_recession", BooleanType())
 )
 
+SERIES_ROLES = (
+    StructType()
+    .add("series_id", StringType(), nullable=False)
+    .add("economy", StringType(), nullable=False)
+    .add("role", StringType())
+)
+
 BY_TABLE_NAME = {
     "observation_responses": RESPONSES,
     "metadata_responses": RESPONSES,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ebbmark.schemas import CATALOG, REQUESTED_SERIES
+from ebbmark.schemas import CATALOG, REQUESTED_SERIES, SERIES_ROLES
 from ebbmark.sources.files import Folder
 
 
@@ -14,7 +15,16 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog by its file ending: ``.yaml`` or ``.yml``, ``.csv``, ``.json``, else Parquet."""
     if path.endswith((".yaml", ".yml")):
         return _read_yaml(spark, path)
-    reader = spark.read.schema(CATALOG).option("mode", "FAILFAST")
+    return _read_table(spark, path, CATALOG)
+
+
+def read_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """Read rows of ``series_id``, ``economy`` and ``role`` by the file ending: ``.csv``, ``.json``, else Parquet."""
+    return _read_table(spark, path, SERIES_ROLES)
+
+
+def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if path.endswith(".csv"):
         return reader.csv(path, header=True, enforceSchema=False, escape='"')
     return reader.json(path) if path.endswith(".json") else reader.parquet(path)
