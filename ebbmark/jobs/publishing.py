@@ -43,12 +43,13 @@ def refresh_dashboard(warehouse: Warehouse, shelf: SnapshotShelf) -> Snapshot:
     """Publish the banner and all panels together, each computed from the same state of the warehouse."""
     state = warehouse.state()
     facts, dim, run_log = state["fact_observations"], state["dim_series"], state["load_runs"]
+    indicators = warehouse.indicators(facts)
     return shelf.publish(
         {
-            "regime_banner": panels.regime_banner(facts, run_log),
-            "recent_recession_signals": panels.recent_recession_signals(facts),
+            "regime_banner": panels.regime_banner(indicators, run_log),
+            "recent_recession_signals": panels.recent_recession_signals(indicators),
             "latest_values_by_category": panels.latest_values_by_category(facts, dim),
-            "yield_spread_chart": panels.yield_spread_chart(facts),
+            "yield_spread_chart": panels.yield_spread_chart(indicators),
             "regime_history": runs.regime_history(run_log),
             "run_history": runs.run_history(run_log),
         }

@@ -41,12 +41,13 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. Raises FileExistsError if the name is taken."""
+        """Create a file, under a name that no one else writes, which readers see whole or not at all."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self._files.mkdirs(self._child(name).getParent())
+        if not self._files.rename(draft, self._child(name)):
+            raise OSError(f"could not create {self.path}/{name}")

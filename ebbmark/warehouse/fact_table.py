@@ -1,48 +1,51 @@
-"""The fact table, laid out so that a routine load rewrites no history.
+"""The fact table, laid out so that a merge costs what it changes.
 
 Every load reads each series' newest date again, and for a discontinued series that date lies years
-back. With nothing but a partition per year, each load would rewrite all of them. So a merge keeps
-each series' newest fact, its *tip*, in a small partition of its own. A tip that has been overtaken
-is added to its year, and a year is only rewritten if a change may match a fact that has settled there.
+back. So each series' newest fact, its *tip*, lies in a small partition of its own, which also
+answers for the high-water marks. All older facts have *settled* in partitions by year and bucket of
+series. A tip that has been overtaken is added there, and such a partition is only read or rewritten
+if a change falls into it from behind its series' tip.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.operators.marks import high_water_marks
 from ebbmark.schemas import FACT_KEY
-from ebbmark.session import Stage, concurrently
+from ebbmark.session import Stage
 from ebbmark.warehouse.table import PARTITION, Table
 from ebbmark.warehouse.versions import MIXED, Version
 
 
 class FactTable(Table):
-    """Where a fact lies only affects speed: a tip that is not in the small partition is found in its year."""
+    def tips(self) -> DataFrame:
+        """At least each series' newest fact. A restored export counts as all tips until the first merge lays it out."""
+        return self.read(partitions=())
+
+    def _laid_out(self, version: Version, rows: DataFrame) -> DataFrame:
+        new = self._with_stored(self._side(self._conformed(version, rows), "new"), version, [])
+        return self._with_tips(version, new, [], self._newest_rules(version))
 
     def _merged(
         self, version: Version, changes: DataFrame, rules: Mapping[str, Column], stage: Stage
     ) -> tuple[list[str], DataFrame]:
-        tips = [folder for folder, part in version.folders.items() if part == MIXED]
-
-        def settled(years: Collection[int] | None) -> list[str]:
-            return [folder for folder in version.folders_of(years) if folder not in tips]
-
-        changes, marks = concurrently(
-            self.spark, lambda: stage(changes), lambda: stage(high_water_marks(self._scan(version, settled(None))))
-        )
-        years = self.partitions_of(changes.join(marks, "series_id").where("observation_date <= mark"))
-
+        changes, tips = stage(changes), version.folders_of(())
+        behind = changes.join(high_water_marks(self._scan(version, tips)), "series_id").where("observation_date < mark")
+        stale = version.folders_of(self.partitions_of(behind))
+        settled = [folder for folder in stale if folder not in tips]
+        return stale, self._with_tips(version, self._with_stored(changes, version, tips), settled, rules)
+
+    def _with_tips(
+        self, version: Version, front: DataFrame, settled: list[str], rules: Mapping[str, Column]
+    ) -> DataFrame:
+        """The merge of ``front``, which holds every series' newest date, with the ``settled`` folders."""
         # The key of each new tip goes along as a row that has neither side, which saves a join with the facts.
-        front = self._with_stored(changes, version, tips)
-        newest = high_water_marks(front.select(*FACT_KEY).union(marks))
-        tip_keys = newest.selectExpr("series_id", "mark AS observation_date", "true AS is_tip")
-        sides = self._with_stored(front, version, settled(years)).unionByName(tip_keys, allowMissingColumns=True)
-        paired = self._paired(sides, rules, F.max("is_tip").alias("is_tip"))
-        placed = paired.where("old IS NOT NULL OR new IS NOT NULL").withColumn(
-            PARTITION, F.when(F.col("is_tip"), MIXED).otherwise(F.col(PARTITION))
-        )
-        return version.folders_of(years), placed.sortWithinPartitions(PARTITION, *FACT_KEY)
+        tip_keys = high_water_marks(front).selectExpr("series_id", "mark AS observation_date", "true AS is_tip")
+        sides = self._with_stored(front, version, settled).unionByName(tip_keys, allowMissingColumns=True)
+        paired = self._paired(version, sides, rules, F.max("is_tip").alias("is_tip"))
+        placed = paired.withColumn(PARTITION, F.when(F.col("is_tip"), MIXED).otherwise(F.col(PARTITION)))
+        return placed.sortWithinPartitions(PARTITION, *FACT_KEY)

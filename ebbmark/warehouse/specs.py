@@ -17,13 +17,18 @@ from ebbmark.functions.dates import utc_now
 from ebbmark.operators.runs import RUNNING
 from ebbmark.warehouse.table import TableSpec
 
-BY_OBSERVATION_YEAR = "year(observation_date)"
-
 
 def by_month_of(column: str) -> str:
     return f"year(to_date({column})) * 100 + month(to_date({column}))"
 
 
+def by_bucket_of(column: str) -> str:
+    return f"1 + pmod(xxhash64({column}), {{buckets}})"
+
+
+BY_YEAR_AND_SERIES = f"year(observation_date) * 1000000L + {by_bucket_of('series_id')}"
+
+
 def _copy(schema: StructType) -> StructType:
     return StructType(list(schema))
 
@@ -41,7 +46,7 @@ FACTS = TableSpec(
     "fact_observations",
     _copy(schemas.FACT_OBSERVATIONS).add("response_id", LongType()),
     key=schemas.FACT_KEY,
-    partition_by=BY_OBSERVATION_YEAR,
+    partition_by=BY_YEAR_AND_SERIES,
     defaults={"is_revised": lambda: F.lit(False), "loaded_at": utc_now},
 )
 
@@ -54,6 +59,30 @@ RUNS = TableSpec(
     defaults={"started_at": utc_now, "status": lambda: F.lit(RUNNING)},
 )
 
+ROLES = TableSpec("series_roles", schemas.SERIES_ROLES)
+
+RECEIPTS = TableSpec(
+    "receipts",
+    StructType()
+    .add("endpoint", StringType(), nullable=False)
+    .add("response_id", LongType(), nullable=False)
+    .add("run_id", StringType(), nullable=False)
+    .add("accepted", BooleanType())
+    .add("raw_rows", LongType()),
+)
+
+RUN_REGIMES = TableSpec(
+    "run_regimes",
+    StructType()
+    .add("run_id", StringType())
+    .add("economy", StringType(), nullable=False)
+    .add("judged_at", TimestampNTZType(), nullable=False)
+    .add("composite_score", LongType())
+    .add("macro_regime", StringType())
+    .add("previous_regime", StringType()),
+    defaults={"judged_at": utc_now},
+)
+
 QUARANTINE = TableSpec(
     "quarantine",
     _copy(schemas.RESPONSES).add("endpoint", StringType(), nullable=False).add("reason", StringType(), nullable=False),
@@ -91,5 +120,3 @@ VINTAGE_INTERVALS = TableSpec(
     .add("value", DoubleType())
     .add("version_count", LongType()),
 )
-
-ALL = (RAW, FACTS, DIM, RUNS, QUARANTINE, QA_RESULTS, REGIME_FLAGS, VINTAGE_INTERVALS)

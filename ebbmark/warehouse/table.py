@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -21,7 +20,6 @@ from ebbmark.sources.files import Folder
 from ebbmark.warehouse.versions import Batch, Version, Versions
 
 PARTITION = "part"
-_APPENDED, _REWRITTEN = "appended", "rewritten"
 _REFUSAL = re.compile(r"refused by table \w+: [\w ,]+")
 
 
@@ -33,9 +31,10 @@ class ConstraintViolation(ValueError):
 class TableSpec:
     """A table's definition. Fields of ``schema`` that are not nullable are required.
 
-    ``partition_by`` is a SQL expression for an integer, which may only use the ``key`` if there is
-    one. ``defaults`` fill the columns that a written frame lacks. A table without a key is written
-    without a shuffle; ``rebalance`` adds one where each task would write a file to every partition.
+    ``partition_by`` is a SQL expression for a positive integer, which may only use the ``key`` if there
+    is one; ``{buckets}`` in it stands for the warehouse's number of buckets. ``defaults`` fill the columns
+    that a written frame lacks. A table without a key is written without a shuffle; ``rebalance`` adds
+    one where each task would write a file to every partition.
     """
 
     name: str
@@ -50,13 +49,14 @@ class TableSpec:
 class Table:
     """A table under ``root``. One that has never been written reads as empty."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, on_change: Callable[[str], None] | None = None):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, buckets: int, on_change: Callable[[str], None]):
         self.spark = spark
         self.spec = spec
         self._home = Folder(spark, f"{root}/{spec.name}")
         self._partition = [PARTITION] if spec.partition_by else []
         self._on_change = on_change
-        self._versions = Versions(self._home, spec.schema)
+        partition_by = spec.partition_by and spec.partition_by.format(buckets=buckets)
+        self._versions = Versions(self._home, Version(0, spec.schema.jsonValue(), partition_by))
 
     @property
     def version(self) -> int:
@@ -68,16 +68,25 @@ class Table:
         return bool(self._versions.current().folders)
 
     @property
-    def appended_folders(self) -> str:
-        """A glob for the folders that appends write, which a stream can follow."""
-        return f"{self._home.path}/data/{_APPENDED}-*"
+    def version_files(self) -> str:
+        """A glob for the JSON files that each announce one change by its ``number``. A stream can follow it."""
+        return self._versions.files
+
+    def added_by(self, numbers: Collection[int]) -> DataFrame:
+        """The rows in the folders that these versions added."""
+        added = []
+        for number in numbers:
+            before = self._versions.numbered(number - 1).folders if number > 1 else {}
+            added += [folder for folder in self._versions.numbered(number).folders if folder not in before]
+        return self._scan(self._versions.current(), added)
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions that ``rows`` fall into, or None (all) if the stored rows are not laid out in any."""
-        if not self._versions.current().is_partitioned:
+        version = self._versions.current()
+        if not version.is_partitioned:
             return None
-        # Partitions are calendar periods, so there are few of them.
-        return {part for (part,) in rows.selectExpr(self.spec.partition_by).distinct().collect()}
+        # The calendar and the number of buckets bound the partitions.
+        return {part for (part,) in rows.selectExpr(version.partition_by).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's present rows, or at least those of some ``partitions``."""
@@ -106,13 +115,15 @@ class Table:
         version = self._versions.current()
         if version.has_taken(batch):
             return self._scan(version, [])
-        written = self._write(version, self._laid_out(version, rows), _APPENDED)
-        appended = self._scan(version, list(written))
-        if self.spec.key and written and (neighbours := version.folders_of(set(written.values()))):
-            if not appended.join(self._scan(version, neighbours), list(self.spec.key), "left_semi").isEmpty():
-                raise ConstraintViolation(self._key_refusal())
+        if self.spec.key:
+            rows, refusal = self._conformed(version, rows), F.raise_error(self._key_refusal())
+            is_repeat = F.expr("old IS NOT NULL AND new IS NOT NULL")
+            newest = self._newest_rules(version).items()
+            self.merge(rows, {name: F.when(is_repeat, refusal).otherwise(rule) for name, rule in newest}, batch)
+            return rows
+        written = self._write(version, self._laid_out(version, rows))
         self._commit(version, batch, folders=version.folders | written)
-        return appended
+        return self._scan(version, list(written))
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Put ``rows`` in the place of those that :meth:`read` gives for the same ``partitions``."""
@@ -136,27 +147,13 @@ class Table:
         version = self._versions.current()
         self.merge(self._conformed(version, rows), self._newest_rules(version))
 
-    def compact(self) -> None:
-        """Rewrite the partitions that many small appends have scattered over several folders. No row changes."""
-        version = self._versions.current()
-        own = {folder: part for folder, part in version.folders.items() if folder.startswith("data/")}
-        folders_per_partition = Counter(own.values())
-        if scattered := [folder for folder, part in own.items() if folders_per_partition[part] > 1]:
-            self._swap(version, scattered, self._laid_out(version, self._scan(version, scattered), rebalance=True))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of unfinished writes, for a retention job to remove once no one uses them."""
-        used = {folder.partition(f"/{PARTITION}=")[0] for folder in self._versions.current().folders}
-        return [f"{self._home.path}/data/{name}" for name in self._home.names("data") if f"data/{name}" not in used]
-
     def _swap(self, version: Version, stale: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
         kept = {folder: version.folders[folder] for folder in sorted(version.folders.keys() - stale)}
-        self._commit(version, batch, folders=kept | self._write(version, rows, _REWRITTEN))
+        self._commit(version, batch, folders=kept | self._write(version, rows))
 
     def _commit(self, base: Version, batch: Batch | None = None, **changes) -> None:
         self._versions.add(base, batch, **changes)
-        if self._on_change:
-            self._on_change(self.spec.name)
+        self._on_change(self.spec.name)
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = version.struct.toNullable()
@@ -175,19 +172,20 @@ class Table:
             rows = rows.withColumns({name: self.spec.defaults.get(name, lambda: F.lit(None))() for name in missing})
         return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, F.expr(self.spec.partition_by)) if self._partition else rows
+    def _with_partition(self, version: Version, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, F.expr(version.partition_by)) if self._partition else rows
 
     def _newest_rules(self, version: Version) -> dict[str, Column]:
         others = (name for name in version.struct.names if name not in self.spec.key)
         return {name: F.expr(f"IF(new IS NULL, old.`{name}`, new.`{name}`)") for name in others}
 
-    def _laid_out(self, version: Version, rows: DataFrame, rebalance: bool = False) -> DataFrame:
+    def _laid_out(self, version: Version, rows: DataFrame) -> DataFrame:
         rows = self._conformed(version, rows)
         if self.spec.key:
-            return self._paired(self._with_stored(self._side(rows, "new"), version, []), self._newest_rules(version))
-        rows = self._with_partition(rows)
-        return rows.hint("rebalance", *self._partition) if rebalance or self.spec.rebalance else rows
+            new = self._with_stored(self._side(rows, "new"), version, [])
+            return self._paired(version, new, self._newest_rules(version))
+        rows = self._with_partition(version, rows)
+        return rows.hint("rebalance", *self._partition) if self.spec.rebalance else rows
 
     def _side(self, rows: DataFrame, name: str) -> DataFrame:
         """The key of ``rows``, and their other columns as the struct ``name``."""
@@ -205,15 +203,17 @@ class Table:
             # Finding their partitions and cutting the ranges would each compute the changes once more.
             changes = stage(changes)
         stale = version.folders_of(self.partitions_of(changes))
-        return stale, self._paired(self._with_stored(changes, version, stale), rules)
+        return stale, self._paired(version, self._with_stored(changes, version, stale), rules)
 
-    def _paired(self, sides: DataFrame, rules: Mapping[str, Column], *aggregates: Column) -> DataFrame:
+    def _paired(
+        self, version: Version, sides: DataFrame, rules: Mapping[str, Column], *aggregates: Column
+    ) -> DataFrame:
         """One shuffle and one sort pair up the two sides, expose a repeated key and lay out the files.
 
         Ranges of the key keep a series' rows together and the number of files low.
         """
         key = self.spec.key
-        both = self._with_partition(sides)
+        both = self._with_partition(version, sides)
         shuffled = both.repartitionByRange(*self._partition, *key) if self._partition else both.repartition(*key)
         paired = shuffled.groupBy(*self._partition, *key).agg(
             F.first("old", ignorenulls=True).alias("old"),
@@ -234,10 +234,10 @@ class Table:
         refusal = self._refusal(f"null in {name}")
         return f"coalesce(`{name}`, raise_error('{refusal}')) AS `{name}`"
 
-    def _write(self, version: Version, rows: DataFrame, kind: str) -> dict[str, int | None]:
+    def _write(self, version: Version, rows: DataFrame) -> dict[str, int | None]:
         """Write ``rows`` to a new, as yet unlisted folder, checking the required columns on the way."""
         columns = [f"`{column.name}`" if column.nullable else self._required(column.name) for column in version.struct]
-        folder = f"data/{kind}-{uuid.uuid4().hex}"
+        folder = f"data/{uuid.uuid4().hex}"
         try:
             writer = rows.selectExpr(*columns, *self._partition).write
             writer.save(f"{self._home.path}/{folder}", self.spec.file_format, partitionBy=self._partition)

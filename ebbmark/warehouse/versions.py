@@ -1,8 +1,10 @@
-"""Which Parquet folders make up a table.
+"""The pointer that says which Parquet folders make up a table.
 
 Overwriting a folder hides the old rows before the new ones are complete. So every write goes to a
 new folder, and then a small numbered file under ``versions/`` lists the table's folders. Readers
 follow the highest number. A write that dies halfway is never listed.
+
+Nothing here arbitrates between writers: run one per table at a time.
 """
 
 from __future__ import annotations
@@ -19,10 +21,6 @@ from ebbmark.sources.files import Folder
 MIXED = 0
 
 
-class ConcurrentWrite(RuntimeError):
-    """Someone else changed the table during this write, which therefore did not take effect."""
-
-
 @dataclass(frozen=True)
 class Batch:
     """Names a micro-batch of a stream, so that a table can ignore it when it is delivered again."""
@@ -35,6 +33,8 @@ class Batch:
 class Version:
     number: int
     schema: dict
+    # The SQL that gives a row's partition. It is fixed by the table's first write.
+    partition_by: str | None
     # Each folder with its partition; None if its rows are not laid out in any.
     folders: dict[str, int | None] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -49,18 +49,23 @@ class Version:
 
     def folders_of(self, partitions: Collection[int] | None) -> list[str]:
         """The folders that may hold rows of ``partitions``; None stands for all of them."""
-        return [name for name, part in self.folders.items() if partitions is None or part in (None, MIXED, *partitions)]
+        wanted = {*self.folders.values()} if partitions is None else {None, MIXED, *partitions}
+        return [name for name, part in self.folders.items() if part in wanted]
 
     def has_taken(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
 
 class Versions:
-    """The version files in a table's ``home``. Before the first, the table is empty and has ``schema``."""
+    """The version files in a table's ``home``. Until there is one, the table is as ``initial`` says."""
 
-    def __init__(self, home: Folder, schema: StructType):
+    def __init__(self, home: Folder, initial: Version):
         self._home = home
-        self._known = Version(0, schema.jsonValue())
+        self._known = initial
+        self.files = f"{home.path}/versions/*.json"
+
+    def numbered(self, number: int) -> Version:
+        return Version(**json.loads(self._home.read_text(_file_of(number))))
 
     def current(self) -> Version:
         version = self._known
@@ -68,17 +73,14 @@ class Versions:
         while self._home.has(_file_of(number + 1)):
             number += 1
         if number != version.number:
-            self._known = version = Version(**json.loads(self._home.read_text(_file_of(number))))
+            self._known = version = self.numbered(number)
         return version
 
     def add(self, base: Version, batch: Batch | None, **changes) -> None:
-        """Follow ``base`` with a version that differs by ``changes``, unless another writer was quicker."""
+        """Follow ``base`` with a version that differs by ``changes``."""
         batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
         version = replace(base, number=base.number + 1, last_batches=batches, **changes)
-        try:
-            self._home.add_text(_file_of(version.number), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self._home.path} was changed by another writer") from error
+        self._home.add_text(_file_of(version.number), json.dumps(asdict(version)))
         self._known = version
 
 

@@ -10,19 +10,23 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbmark.operators.regimes import macro_composite
+from ebbmark.operators.roles import with_roles
 from ebbmark.operators.series import latest_values, rolling_averages, yoy_change
 from ebbmark.operators.signals import recession_signals, yield_curve
 
 TABLES = ("raw_observations", "fact_observations", "dim_series", "load_runs")
 
+# The facts under the mapping of series to roles, if there is one.
+_INDICATORS = "indicators"
+
 # Each view with the operator that computes it and the names it reads, which are all defined before it.
 VIEWS = {
     "latest_values": (latest_values, ("fact_observations", "dim_series")),
     "rolling_averages": (rolling_averages, ("fact_observations", "dim_series")),
     "yoy_change": (yoy_change, ("fact_observations", "dim_series")),
-    "yield_curve": (yield_curve, ("fact_observations",)),
-    "recession_signals": (recession_signals, ("fact_observations",)),
-    "macro_composite": (macro_composite, ("fact_observations",)),
+    "yield_curve": (yield_curve, (_INDICATORS,)),
+    "recession_signals": (recession_signals, (_INDICATORS,)),
+    "macro_composite": (macro_composite, (_INDICATORS,)),
 }
 
 _INSPECTION = re.compile(r"\s*(DESC|DESCRIBE|EXPLAIN|SHOW)\b", re.IGNORECASE)
@@ -33,11 +37,13 @@ class SessionViews:
 
     def __init__(self) -> None:
         self._planned = {name: lru_cache(maxsize=1)(operator) for name, (operator, _) in VIEWS.items()}
+        self._with_roles = lru_cache(maxsize=1)(with_roles)
 
     def define(self, tables: Mapping[str, DataFrame]) -> None:
-        for name in TABLES:
+        for name, rows in tables.items():
             # Spark would let an INSERT through a bare file relation, but not through a projection of it.
-            tables[name].select("*").createOrReplaceTempView(name)
+            rows.select("*").createOrReplaceTempView(name)
+        tables = {**tables, _INDICATORS: self._with_roles(tables["fact_observations"], tables.get("series_roles"))}
         for name, (_, inputs) in VIEWS.items():
             self._planned[name](*(tables[table] for table in inputs)).createOrReplaceTempView(name)
 

@@ -10,18 +10,31 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbmark.operators.roles import with_roles
+from ebbmark.sources.files import Folder
 from ebbmark.warehouse import specs, views
 from ebbmark.warehouse.fact_table import FactTable
 from ebbmark.warehouse.migrations import MIGRATIONS
 from ebbmark.warehouse.table import Table, TableSpec
 
+DEFAULT_BUCKETS = 4
+
+# The warehouse whose tables the SQL names of each session stand for.
+_NAMED_IN: dict[SparkSession, Warehouse] = {}
+
 
 class Warehouse:
-    """The tables under ``root``, a folder that all executors can reach. Opening one writes nothing."""
+    """The tables under ``root``, a folder that all executors can reach. Opening one writes nothing.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Large tables are partitioned into so many ``buckets`` of series, so that a small change rewrites a small part.
+    Choose about one per gigabyte of a year's facts. A table keeps the number that it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._location = Folder(spark, self.root).path
+        self._buckets = buckets
         self._views = views.SessionViews()
         self._frames: dict[str, tuple[int, DataFrame]] = {}
         self._view_lock = threading.Lock()
@@ -29,14 +42,17 @@ class Warehouse:
         self.facts = self.table(specs.FACTS)
         self.dim = self.table(specs.DIM)
         self.runs = self.table(specs.RUNS)
+        self.roles = self.table(specs.ROLES)
+        self.receipts = self.table(specs.RECEIPTS)
         self.quarantine = self.table(specs.QUARANTINE)
         self.qa_results = self.table(specs.QA_RESULTS)
+        self.run_regimes = self.table(specs.RUN_REGIMES)
         self.regime_flags = self.table(specs.REGIME_FLAGS)
 
     def table(self, spec: TableSpec) -> Table:
         """Any table of this warehouse, such as one that a streaming job keeps."""
         kind = FactTable if spec is specs.FACTS else Table
-        return kind(self.spark, self.root, spec, on_change=self._follow_change)
+        return kind(self.spark, self.root, spec, self._buckets, on_change=self._follow_change)
 
     @property
     def core_tables(self) -> dict[str, Table]:
@@ -46,17 +62,25 @@ class Warehouse:
         """The four tables as they are now. Later writes don't show in these frames."""
         return {name: table.read() for name, table in self.core_tables.items()}
 
+    def indicators(self, facts: DataFrame | None = None) -> DataFrame:
+        """The facts as signals and checks read them: under the stored mapping of series to roles, if there is one."""
+        facts = self.facts.read() if facts is None else facts
+        return with_roles(facts, self.roles.read() if self.roles.has_files else None)
+
     def migrate(self) -> None:
         """Create the missing tables and bring older ones to the present schema."""
         for migration in MIGRATIONS:
             migration(self)
 
     def define_views(self) -> None:
-        """Give the tables and views their SQL names in the session. They then follow this object's writes."""
+        """Give the tables and views their SQL names in the session. They then follow every write of this process."""
         with self._view_lock:
-            for name, table in self.core_tables.items():
-                if name not in self._frames or self._frames[name][0] != table.version:
-                    self._frames[name] = (table.version, table.read())
+            _NAMED_IN[self.spark] = self
+            mapping = [self.roles] if self.roles.has_files else []
+            for table in (*self.core_tables.values(), self.quarantine, self.run_regimes, *mapping):
+                name, version = table.spec.name, table.version
+                if name not in self._frames or self._frames[name][0] != version:
+                    self._frames[name] = (version, table.read())
             self._views.define({name: rows for name, (_, rows) in self._frames.items()})
 
     def bootstrap(self) -> None:
@@ -65,12 +89,12 @@ class Warehouse:
         self.define_views()
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Answer a query over the tables and views as they are now, whoever wrote them last."""
+        """Answer a query over the tables and views as they are now, whichever process wrote them last."""
         self.define_views()
         return views.read_only_sql(self.spark, statement, parameters)
 
     def inventory(self) -> DataFrame:
-        """Every table and view with its number of rows."""
+        """The four tables and the views, each with its number of rows."""
         self.define_views()
         kinds = dict.fromkeys(views.TABLES, "table") | dict.fromkeys(views.VIEWS, "view")
         counts = (
@@ -82,5 +106,8 @@ class Warehouse:
         return reduce(DataFrame.union, counts)
 
     def _follow_change(self, name: str) -> None:
-        if self._frames and name in views.TABLES:
-            self.define_views()
+        """Point the SQL names at the new rows, in every session that has them for this folder."""
+        for named in list(_NAMED_IN.values()):
+            is_same = named._location == self._location and named.spark.sparkContext is self.spark.sparkContext
+            if is_same and name in (*named._frames, specs.ROLES.name):
+                named.define_views()

@@ -13,7 +13,7 @@ from ebbmark.plans.workspace import working_copy
 from ebbmark.warehouse.migrations import create_facts_dimension_and_run_log
 from ebbmark.warehouse.snapshots import SnapshotShelf
 from ebbmark.warehouse.table import ConstraintViolation
-from ebbmark.warehouse.versions import Batch, ConcurrentWrite
+from ebbmark.warehouse.versions import Batch
 from ebbmark.warehouse.views import TABLES
 from ebbmark.warehouse.warehouse import Warehouse
 from tests.builders import facts, frame, raw, rows_of
@@ -69,13 +69,21 @@ def test_readers_never_see_a_write_that_died_and_keep_the_version_they_opened(wa
     assert rows_of(opened_before, *FIGURE) == [OLD]
 
 
-def test_a_merge_rewrites_only_the_years_it_touches(warehouse):
-    warehouse.facts.append(facts(OLD, NEW))
-    before = set(warehouse.facts.read().inputFiles())
-    warehouse.facts.upsert(facts(("A.X", "2024-01-01", 3.0)))
-    kept = before & set(warehouse.facts.read().inputFiles())
-    assert [Path(file).parent.name for file in kept] == ["part=2023"]
-    assert rows_of(warehouse.facts.read(), "value") == [(1.0,), (3.0,)]
+def test_a_merge_rewrites_only_the_years_and_the_bucket_that_it_touches(spark, tmp_path):
+    def rewritten_by(*changes):
+        before = rows_of(table.read().selectExpr("series_id", "year(observation_date)", "input_file_name()"))
+        table.upsert(facts(*changes))
+        files = table.read().inputFiles()
+        return {(name, year) for name, year, file in before if file not in files and year < 2024}
+
+    names, years = [f"A.{number}" for number in range(8)], range(2021, 2025)
+    Warehouse(spark, str(tmp_path), buckets=1000).migrate()
+    table = Warehouse(spark, str(tmp_path)).facts
+    table.append(facts(*((name, f"{year}-01-01", 1.0) for name in names for year in years)))
+    assert rewritten_by(("A.1", "2022-01-01", 2.0)) == {("A.1", 2022)}
+    assert rewritten_by(*(("A.2", f"{year}-01-01", 2.0) for year in years)) == {("A.2", year) for year in years[:-1]}
+    assert rows_of(table.read().groupBy("value").count()) == [(1.0, 27), (2.0, 5)]
+    assert rows_of(table.tips(), "series_id", "observation_date") == [(name, "2024-01-01") for name in names]
 
 
 def test_a_merge_from_the_marks_on_rewrites_no_history(warehouse, tmp_path):
@@ -96,7 +104,7 @@ def test_a_merge_from_the_marks_on_rewrites_no_history(warehouse, tmp_path):
         warehouse.facts.append(facts(discontinued))
 
 
-def test_merges_and_compactions_in_any_order_keep_one_fact_per_key(warehouse):
+def test_merges_and_rewrites_in_any_order_keep_one_fact_per_key(warehouse):
     random = Random(11)
     keys = [(name, f"{year}-{month:02d}-01") for name in "ABC" for year in (2022, 2023, 2024) for month in (1, 7)]
     expected = dict.fromkeys(random.sample(keys, 6), 0.0)
@@ -105,23 +113,11 @@ def test_merges_and_compactions_in_any_order_keep_one_fact_per_key(warehouse):
         changed = dict.fromkeys(random.sample(keys, 4), float(step))
         warehouse.facts.upsert(facts(*((*key, value) for key, value in changed.items())))
         if step % 3 == 0:
-            warehouse.facts.compact()
+            warehouse.facts.replace(warehouse.facts.read())
         expected |= changed
         assert rows_of(warehouse.facts.read(), *FIGURE) == sorted((*key, value) for key, value in expected.items())
 
 
-def test_compaction_keeps_every_row_and_only_names_the_folders_it_freed(warehouse):
-    for vintage in ("2025-01-01", "2025-01-01", "2025-02-01"):
-        warehouse.raw.append(raw(("A.X", "2024-01-01", "1", vintage)))
-    before = warehouse.raw.read()
-    assert warehouse.raw.unused_folders() == []
-
-    warehouse.raw.compact()
-    assert_same_rows(warehouse.raw.read(), before)
-    assert len(warehouse.raw.read().inputFiles()) == 2
-    assert len(warehouse.raw.unused_folders()) == 2
-
-
 def test_a_batch_that_comes_again_is_ignored(spark, warehouse):
     rows = raw(("A.X", "2024-01-01", "1", "2025-01-01"))
     for batch in (Batch("one", 0), Batch("one", 0), Batch("other", 0), Batch("one", 1)):
@@ -129,19 +125,6 @@ def test_a_batch_that_comes_again_is_ignored(spark, warehouse):
     assert warehouse.raw.read().count() == 3
 
 
-def test_the_slower_of_two_writers_is_refused(spark, warehouse, monkeypatch):
-    write = warehouse.facts._write
-
-    def write_and_be_overtaken(*arguments):
-        Warehouse(spark, warehouse.root).facts.append(facts(NEW))
-        return write(*arguments)
-
-    monkeypatch.setattr(warehouse.facts, "_write", write_and_be_overtaken)
-    with pytest.raises(ConcurrentWrite):
-        warehouse.facts.append(facts(OLD))
-    assert rows_of(warehouse.facts.read(), *FIGURE) == [NEW]
-
-
 def test_migration_adds_the_regime_column_to_an_old_run_log(warehouse):
     create_facts_dimension_and_run_log(warehouse)
     warehouse.runs.append(frame("run_id string, economy string", [("old", "A")]))
@@ -159,6 +142,15 @@ def test_views_follow_the_tables(spark, warehouse):
     assert rows_of(spark.sql("SELECT value, yoy_pct_change FROM yoy_change")) == [(2.0, 100.0)]
 
 
+def test_views_show_a_write_through_another_handle_but_not_to_another_warehouse(spark, warehouse, tmp_path):
+    other = Warehouse(spark, str(tmp_path / "other"))
+    other.bootstrap()
+    warehouse.bootstrap()
+    Warehouse(spark, f"file://{warehouse.root}/").facts.append(facts(NEW))
+    other.facts.append(facts(OLD))
+    assert rows_of(spark.table("latest_values"), *FIGURE) == [NEW]
+
+
 def test_sql_answers_questions_and_refuses_to_write(warehouse, tmp_path):
     warehouse.facts.append(facts(OLD, NEW))
     assert rows_of(warehouse.sql("SELECT value FROM latest_values WHERE series_id = :id", {"id": "A.X"})) == [(2.0,)]
