@@ -1,4 +1,8 @@
-"""Streams over the raw log: revisions, latest values, regimes and ingest volume."""
+"""Streams over the raw log: revisions, latest values, regimes and ingest volume.
+
+No job holds operator state. Each keeps what it knows in tables, of which a batch reads and rewrites
+only the partitions that its rows touch.
+"""
 
 from __future__ import annotations
 
@@ -6,55 +10,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbmark.functions.identifiers import code_of, economy_of, has_code
+from ebbmark.functions.identifiers import economy_of
 from ebbmark.functions.numbers import is_number
 from ebbmark.functions.scoring import FACTOR_CODES
 from ebbmark.operators.dimension import described
 from ebbmark.operators.regimes import cpi_date, current_regimes
 from ebbmark.operators.responses import numeric_observations
+from ebbmark.operators.series import indicator_rows
 from ebbmark.operators.vintages import revisions_among
 from ebbmark.schemas import FACT_KEY
-from ebbmark.session import concurrently, staging
+from ebbmark.session import Stage, concurrently, staging
 from ebbmark.streaming import tables
-from ebbmark.streaming.runner import start_job
+from ebbmark.streaming.runner import Source, start_job
+from ebbmark.warehouse.table import Table
 from ebbmark.warehouse.versions import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
 
-def start_revision_events(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_revision_events(raw: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table of revisions current.
 
-    A late row can add, alter or cancel an event, so each batch derives the events around its rows
-    anew, from all versions so far, and swaps them in.
+    A late row can add, alter or cancel an event, so each batch derives the events of its figures
+    anew, from all their versions so far, and swaps them in.
     """
     seen, events = warehouse.table(tables.SEEN_VERSIONS), warehouse.table(tables.REVISION_EVENTS)
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         with staging(warehouse.spark) as stage:
-            spans, _ = concurrently(
-                warehouse.spark,
-                lambda: stage(_touched_spans(rows)),
-                lambda: seen.append(numeric_observations(rows.select(*FACT_KEY, "vintage_date", "value")), batch),
-            )
-            years = seen.partitions_of(spans.select(F.col("first_date").alias("observation_date")))
-            versions = seen.read(years).join(spans, _is_in_span(), "left_semi")
-            derived = revisions_among(versions).drop("previous_vintage", "revision_no")
-            events.replace(derived.unionByName(events.read(years).join(spans, _is_in_span(), "left_anti")), years)
+            numbers = stage(numeric_observations(rows.select(*FACT_KEY, "vintage_date", "value")))
+            touched = stage(numbers.select(*FACT_KEY).distinct())
+            versions = _rows_of(seen, touched).unionByName(numbers)
+
+            def publish() -> None:
+                _replace_rows_of(events, touched, revisions_among(versions).drop("previous_vintage", "revision_no"))
+
+            concurrently(warehouse.spark, publish, lambda: seen.append(numbers, batch))
 
     return start_job("revision_events", raw, warehouse, take_batch, every)
 
 
-def _touched_spans(rows: DataFrame) -> DataFrame:
-    """Per series and year, the first and last date among ``rows``: far fewer rows than their keys."""
-    return rows.groupBy(F.col("series_id").alias("touched"), F.year("observation_date").alias("year")).agg(
-        F.min("observation_date").alias("first_date"), F.max("observation_date").alias("last_date")
-    )
+def _rows_of(table: Table, keys: DataFrame) -> DataFrame:
+    """The table's rows that have one of the ``keys``."""
+    return table.read(table.partitions_of(keys)).join(keys, keys.columns, "left_semi")
 
 
-def _is_in_span() -> Column:
-    return F.expr(
-        "series_id = touched AND year(observation_date) = year AND observation_date BETWEEN first_date AND last_date"
-    )
+def _replace_rows_of(table: Table, keys: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of those that have one of the ``keys``."""
+    partitions = table.partitions_of(keys)
+    table.replace(rows.unionByName(table.read(partitions).join(keys, keys.columns, "left_anti")), partitions)
 
 
 def _newest_figure(numeric: DataFrame, *keys: Column | str) -> DataFrame:
@@ -63,42 +66,56 @@ def _newest_figure(numeric: DataFrame, *keys: Column | str) -> DataFrame:
     return numeric.groupBy(*keys).agg(newest.alias("newest")).select("*", "newest.*").drop("newest")
 
 
-def start_latest_values(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep a board of each series' newest figure. Spark's state holds one row per series."""
+def start_latest_values(raw: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep a board of each series' newest figure. A series' description is renewed whenever it gets a number."""
     board = warehouse.table(tables.LATEST_BOARD)
+    figure = ("observation_date", "vintage_date", "value")
+    new, old = (f"({', '.join(f'{side}.{name}' for name in figure)})" for side in ("new", "old"))
+    rules = {name: F.expr(f"IF({new} > {old}, new.{name}, old.{name})") for name in figure}
+    rules |= {name: F.expr(f"IF(new IS NULL, old.{name}, new.{name})") for name in ("title", "category")}
 
-    def take_batch(newest: DataFrame, _: Batch) -> None:
-        board.replace(described(newest, warehouse.dim.read(), "title", "category"))
+    def take_batch(rows: DataFrame, _: Batch) -> None:
+        newest = _newest_figure(numeric_observations(rows), "series_id")
+        board.merge(described(newest, warehouse.dim.read(), "title", "category"), rules)
 
-    figures = _newest_figure(numeric_observations(raw), "series_id")
-    return start_job("latest_values", figures, warehouse, take_batch, every, "complete")
+    return start_job("latest_values", raw, warehouse, take_batch, every)
 
 
-def start_macro_regime(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_macro_regime(raw: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each economy's regime current, and record an alert whenever a batch changes one.
 
-    Spark's state holds only what the composite reads: the newest figure of four series per
-    economy, and the newest version of each CPI date.
+    Only the economies that a batch brings a factor's figure for are judged anew.
     """
-    regimes, alerts = warehouse.table(tables.LIVE_REGIMES), warehouse.table(tables.REGIME_ALERTS)
+    figures, regimes, alerts = map(warehouse.table, (tables.FACTOR_FIGURES, tables.LIVE_REGIMES, tables.REGIME_ALERTS))
+
+    def judge(newest: DataFrame, touched: DataFrame, batch: Batch, stage: Stage) -> None:
+        judged = stage(current_regimes(newest))
+        before = _rows_of(regimes, touched).selectExpr("economy", "macro_regime AS from_regime")
+        shifts = before.join(judged, "economy").where("macro_regime != from_regime").selectExpr(
+            "economy", "from_regime", "macro_regime AS to_regime", f"{batch.number} AS batch_number"
+        )
+        # Alerts go first: once the regimes are replaced, a repeated batch could no longer see the change.
+        alerts.append(shifts, batch)
+        _replace_rows_of(regimes, touched, judged)
+
+    def take_batch(rows: DataFrame, batch: Batch) -> None:
+        def thinned(numbers: DataFrame) -> DataFrame:
+            return stage(_newest_figure(numbers, "economy", "code", cpi_date()).drop("cpi_date"))
 
-    def take_batch(newest: DataFrame, batch: Batch) -> None:
         with staging(warehouse.spark) as stage:
-            judged = stage(current_regimes(newest))
-            compared = regimes.read().selectExpr("economy", "macro_regime AS from_regime").join(judged, "economy")
-            shifts = compared.where("macro_regime != from_regime").selectExpr(
-                "economy", "from_regime", "macro_regime AS to_regime", f"{batch.number} AS batch_number"
+            arrived = thinned(numeric_observations(indicator_rows(warehouse.indicators(rows), *FACTOR_CODES)))
+            touched = arrived.select("economy").distinct()
+            newest = thinned(arrived.unionByName(_rows_of(figures, touched)))
+            concurrently(
+                warehouse.spark,
+                lambda: judge(newest, touched, batch, stage),
+                lambda: _replace_rows_of(figures, touched, newest),
             )
-            # Alerts go first: once the regimes are replaced, a repeated batch could no longer see the change.
-            alerts.append(shifts, batch)
-            regimes.replace(judged)
 
-    factor_rows = numeric_observations(raw.where(has_code(*FACTOR_CODES))).withColumn("code", code_of())
-    figures = _newest_figure(factor_rows, "series_id", cpi_date())
-    return start_job("macro_regime", figures, warehouse, take_batch, every, "complete")
+    return start_job("macro_regime", raw, warehouse, take_batch, every)
 
 
-def start_daily_volume(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_daily_volume(raw: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep counts of rows, non-numbers and future dates per economy and day of loading.
 
     The totals live in the table, not in Spark's state, which could never drop an old day. The table

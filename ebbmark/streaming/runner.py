@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ebbmark.schemas import RAW_OBSERVATIONS
-from ebbmark.session import SMALL_INPUT_SETTINGS, scratch_folder
+from ebbmark.session import SMALL_INPUT_SETTINGS, apply_defaults, scratch_folder
 from ebbmark.warehouse.versions import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -18,6 +18,17 @@ from ebbmark.warehouse.warehouse import Warehouse
 _MAX_ROWS_PER_FILE = 65_536
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream of announcements, and how to get the rows that a batch of them stands for."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
+Source = DataFrame | Feed
+
+
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000, file_format: str = "parquet"
 ) -> DataFrame:
@@ -26,13 +37,13 @@ def watch_folder(
     return reader.load(path, file_format, mode="FAILFAST")
 
 
-def watch_raw_log(warehouse: Warehouse) -> DataFrame:
-    """The rows that loads append to the warehouse's raw log.
+def watch_raw_log(warehouse: Warehouse) -> Feed:
+    """The warehouse's raw log: first its restored rows, then those of every append that took effect.
 
-    This follows files, not versions. If a load dies after writing its files but before listing
-    them, its rows arrive twice, which only the volume counts would notice.
+    The stream follows the log's version files, so it never sees what a load wrote before it died.
     """
-    return watch_folder(warehouse.spark, warehouse.raw.appended_folders, RAW_OBSERVATIONS)
+    commits = watch_folder(warehouse.spark, warehouse.raw.version_files, StructType.fromDDL("number long"), 100, "json")
+    return Feed(commits, lambda batch: warehouse.raw.added_by([commit.number for commit in batch.collect()]))
 
 
 def replay_archive(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
@@ -57,28 +68,26 @@ def _files_per_batch(files: int, batches: int) -> int:
 
 def start_job(
     name: str,
-    stream: DataFrame,
+    source: Source,
     warehouse: Warehouse,
     take_batch: Callable[[DataFrame, Batch], None],
     every: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Feed each batch of ``stream`` to ``take_batch``.
+    """Feed each batch of ``source`` to ``take_batch``.
 
     With ``every``, such as '1 minute', the job runs until it is stopped; without, it ends once it
     has caught up. Its checkpoint lies in the warehouse, with the tables whose progress it records.
     """
+    feed = source if isinstance(source, Feed) else Feed(source, lambda rows: rows)
 
     def run_batch(rows: DataFrame, number: int) -> None:
         # A stream runs in its own copy of the session, so the application's settings stay as they are.
-        for setting, value in SMALL_INPUT_SETTINGS.items():
-            rows.sparkSession.conf.set(setting, value)
-        take_batch(rows, Batch(name, number))
+        apply_defaults(rows.sparkSession, SMALL_INPUT_SETTINGS)
+        take_batch(feed.rows_of(rows), Batch(name, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(run_batch)
+        feed.stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
         .start()

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
-from ebbmark.warehouse.specs import BY_OBSERVATION_YEAR, by_month_of
+from ebbmark.warehouse.specs import BY_YEAR_AND_SERIES, by_bucket_of, by_month_of
 from ebbmark.warehouse.table import TableSpec
 
 
@@ -16,13 +16,13 @@ def _figures() -> StructType:
 
 
 SEEN_VERSIONS = TableSpec(
-    "seen_versions", _figures().add("value", DoubleType()), partition_by=BY_OBSERVATION_YEAR, rebalance=True
+    "seen_versions", _figures().add("value", DoubleType()), partition_by=BY_YEAR_AND_SERIES, rebalance=True
 )
 
 REVISION_EVENTS = TableSpec(
     "revision_events",
     _figures().add("old_value", DoubleType()).add("new_value", DoubleType()),
-    partition_by=BY_OBSERVATION_YEAR,
+    partition_by=by_bucket_of("series_id"),
     rebalance=True,
 )
 
@@ -35,6 +35,21 @@ LATEST_BOARD = TableSpec(
     .add("observation_date", DateType())
     .add("value", DoubleType())
     .add("vintage_date", TimestampNTZType()),
+    key=("series_id",),
+    partition_by=by_bucket_of("series_id"),
+)
+
+# What the composite reads: the newest figure of four series per economy, and the newest version of each CPI date.
+FACTOR_FIGURES = TableSpec(
+    "factor_figures",
+    StructType()
+    .add("economy", StringType())
+    .add("code", StringType())
+    .add("observation_date", DateType())
+    .add("vintage_date", TimestampNTZType())
+    .add("value", DoubleType()),
+    partition_by=by_bucket_of("economy"),
+    rebalance=True,
 )
 
 LIVE_REGIMES = TableSpec(
@@ -44,6 +59,8 @@ LIVE_REGIMES = TableSpec(
     .add("factor_count", IntegerType())
     .add("composite_score", LongType())
     .add("macro_regime", StringType()),
+    partition_by=by_bucket_of("economy"),
+    rebalance=True,
 )
 
 REGIME_ALERTS = TableSpec(
@@ -67,5 +84,3 @@ DAILY_VOLUME = TableSpec(
     key=("economy", "vintage_day"),
     partition_by=by_month_of("vintage_day"),
 )
-
-ALL = (SEEN_VERSIONS, REVISION_EVENTS, LATEST_BOARD, LIVE_REGIMES, REGIME_ALERTS, DAILY_VOLUME)

@@ -119,13 +119,22 @@ def test_an_archive_of_one_file_is_replayed_in_several_batches(spark, awkward, t
     assert sum(sizes) == awkward.raw.count()
 
 
-def test_a_follower_of_the_raw_log_may_start_first_and_ignores_compaction(warehouse):
+def test_a_follower_may_start_first_sees_restored_rows_and_ignores_unfinished_writes(warehouse, tmp_path, monkeypatch):
     def counted():
         raw_log.start_daily_volume(watch_raw_log(warehouse), warehouse).awaitTermination()
         return rows_of(warehouse.table(tables.DAILY_VOLUME).read(), "raw_rows", "missing_rows")
 
+    def die(*_, **__):
+        raise OSError("killed on purpose")
+
+    number, missing = (raw(("A.X", "2024-12-01", text, "2025-01-01")) for text in ("1", None))
     assert counted() == []
-    for text in ("1", None):
-        warehouse.raw.append(raw(("A.X", "2024-12-01", text, "2025-01-01")))
-    warehouse.raw.compact()
+    number.write.parquet(str(tmp_path / "export"))
+    warehouse.raw.restore(str(tmp_path / "export"))
+    assert counted() == [(1, 0)]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed on purpose"):
+        patch.setattr(warehouse.raw, "_commit", die)
+        warehouse.raw.append(missing)
+    warehouse.raw.append(missing)
     assert counted() == [(2, 1)]
