@@ -16,15 +16,13 @@ from ebbmark.operators.vintages import facts_as_of
 from ebbmark.plans.index import QUERIES
 from ebbmark.schemas import RESPONSES
 from ebbmark.session import build_session
-from ebbmark.sources.catalog import read_catalog, series_list
+from ebbmark.sources.catalog import read_catalog, read_mapping, series_list
 from ebbmark.sources.data_folder import DataFolder
 from ebbmark.sources.landing import read_delivery
 from ebbmark.streaming import raw_log, responses
-from ebbmark.streaming import tables as stream_tables
 from ebbmark.streaming.runner import watch_folder, watch_raw_log
-from ebbmark.warehouse import specs
 from ebbmark.warehouse.snapshots import SnapshotShelf
-from ebbmark.warehouse.warehouse import Warehouse
+from ebbmark.warehouse.warehouse import DEFAULT_BUCKETS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +49,10 @@ _ARGUMENTS = {
     "--catalog": {"required": True, "help": "the list of series, as YAML, CSV, JSON lines or Parquet"},
     "--series": {"action": "append", "help": "load this series in place of the catalog's; may be repeated"},
     "--backfill": {"action": "store_true", "help": "ignore the high-water marks"},
-    "--new-runs": {"action": "store_true", "help": "pass over the responses of runs that are logged as successful"},
+    "--new-runs": {"action": "store_true", "help": "pass over the responses that earlier loads took in"},
+    "--run-id": {"action": "append", "default": [], "help": "log this run even if it received nothing"},
+    "--mapping": {"help": "series_id, economy and role of each series, for ids that don't read ECONOMY.CODE"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of series in the tables that are created"},
     "--dry-run": {"action": "store_true", "help": "validate and count, but write nothing"},
     "--skip-qa": {"action": "store_true", "help": "leave out the quality checks"},
     "--today": {"type": date.fromisoformat, "help": "the date that the checks measure against"},
@@ -66,8 +67,10 @@ _RESULT = ("--output", "--show")
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse, or bring an older one to the present schema."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.buckets)
     warehouse.migrate()
+    if args.mapping:
+        warehouse.roles.replace(read_mapping(spark, args.mapping))
     if args.restore:
         for name, table in warehouse.core_tables.items():
             table.restore(DataFolder(spark, args.restore).path(name))
@@ -85,8 +88,10 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
         read_delivery(spark, args.observations, args.metadata, args.format),
         read_catalog(spark, args.catalog),
         series=series_list(spark, args.series) if args.series else None,
+        announced=dict.fromkeys(args.run_id, datetime.now(UTC)),
         backfill=args.backfill,
         new_runs=args.new_runs,
+        restamp=True,
         dry_run=args.dry_run,
         skip_qa=args.skip_qa,
         today=args.today,
@@ -101,8 +106,9 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the quality checks and list those that fail."""
-    report = monitoring.check_quality(Warehouse(spark, args.warehouse), args.today or datetime.now(UTC).date())
-    return report.where("NOT passed")
+    warehouse = Warehouse(spark, args.warehouse)
+    digest = monitoring.digest_facts(warehouse, args.today or datetime.now(UTC).date())
+    return monitoring.check_quality(warehouse, digest).where("NOT passed")
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -125,14 +131,6 @@ def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
     return facts_as_of(Warehouse(spark, args.warehouse).raw.read(), args.moment)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that appends leave, then print the folders that no table uses any more."""
-    for table in map(Warehouse(spark, args.warehouse).table, (*specs.ALL, *stream_tables.ALL)):
-        table.compact()
-        for folder in table.unused_folders():
-            print(folder)
-
-
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the four tables to a new snapshot, and print its folder."""
     print(publishing.publish_snapshot(Warehouse(spark, args.warehouse), SnapshotShelf(spark, args.to)).path)
@@ -152,7 +150,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a derived table current as the raw log grows."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.buckets)
     _RAW_LOG_STREAMS[args.job](watch_raw_log(warehouse), warehouse, args.every).awaitTermination()
 
 
@@ -167,9 +165,9 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
-_LOAD_OPTIONS = ("--series", "--backfill", "--new-runs", "--dry-run", "--skip-qa", "--today")
+_LOAD_OPTIONS = ("--series", "--run-id", "--backfill", "--new-runs", "--dry-run", "--skip-qa", "--today")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "init": (_init, ["warehouse", "--restore"]),
+    "init": (_init, ["warehouse", "--restore", "--mapping", "--buckets"]),
     "plan": (_plan, ["warehouse", "--catalog", *_RESULT]),
     "load": (_load, ["warehouse", "--observations", "--metadata", "--format", "--catalog", *_LOAD_OPTIONS, *_RESULT]),
     "status": (_status, ["warehouse"]),
@@ -178,11 +176,10 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "recover": (_recover, ["warehouse"]),
     "rebuild": (_rebuild, ["warehouse"]),
     "as-of": (_as_of, ["warehouse", "moment", *_RESULT]),
-    "compact": (_compact, ["warehouse"]),
     "publish": (_publish, ["warehouse", "--to"]),
     "dashboard": (_dashboard, ["warehouse", "--to"]),
     "ingest": (_ingest, ["warehouse", "--observations", "--format", "--catalog", "--every"]),
-    "follow": (_follow, ["warehouse", "job", "--every"]),
+    "follow": (_follow, ["warehouse", "job", "--every", "--buckets"]),
     "query": (_query, ["name", "data", *_RESULT]),
 }
 

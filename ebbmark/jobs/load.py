@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from ebbmark.functions.scoring import SCORING, Scoring
 from ebbmark.jobs import ingest, monitoring
+from ebbmark.operators import receipts
 from ebbmark.operators import runs as run_log
 from ebbmark.operators.marks import observations_from_marks, rehearsal_counts, validate_for_load
 from ebbmark.operators.quality import CHECKS, Check
-from ebbmark.operators.regimes import current_regimes
 from ebbmark.operators.responses import delivered_observations, for_series, validate_metadata
 from ebbmark.session import Stage, checkpointed, concurrently, staging
 from ebbmark.sources.landing import Delivery
@@ -22,9 +23,6 @@ from ebbmark.warehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Every run of a failed load stores the error, and Spark's errors can carry pages of stack trace.
-_MAX_ERROR_LENGTH = 2000
-
 
 class Milestone(StrEnum):
     """Points at which a load has made something durable."""
@@ -40,10 +38,14 @@ class LoadFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. A dry run fills in only ``runs``, with the counts it expects."""
+    """What a load did. A dry run fills in only ``runs``, with the counts it expects.
+
+    ``rejected`` counts, per endpoint, the responses of wanted series that went to the quarantine.
+    """
 
     runs: DataFrame
     rows_appended: int = 0
+    rejected: Mapping[str, int] = field(default_factory=dict)
     checks: DataFrame | None = None
     regimes: DataFrame | None = None
 
@@ -54,11 +56,14 @@ def run_load(
     catalog: DataFrame,
     *,
     series: DataFrame | None = None,
+    announced: Mapping[str, datetime] | None = None,
     backfill: bool = False,
     new_runs: bool = False,
+    restamp: bool = False,
     dry_run: bool = False,
     skip_qa: bool = False,
     checks: Sequence[Check] = CHECKS,
+    scoring: Scoring = SCORING,
     today: date | None = None,
     on_milestone: Callable[[Milestone], None] = log.info,
 ) -> LoadReport:
@@ -68,64 +73,71 @@ def run_load(
     after a success or a failure, doubles nothing.
 
     :param series: ids to load in place of the catalog's. Categories still come from the catalog.
+    :param announced: runs, with their start in UTC, that are logged even if they received nothing.
     :param backfill: ignore the high-water marks, so that revisions to old dates reach the facts.
-    :param new_runs: pass over the runs logged as successful, for a landing folder that keeps old responses.
+    :param new_runs: pass over the responses that earlier loads took in, for a landing folder that keeps them.
+    :param restamp: stamp each economy's regime on its newest run even if that is none of this load's.
     :param dry_run: validate and count, but write nothing.
     :param skip_qa: leave out the quality checks, which only ever warn.
     :param checks: the quality checks to run.
+    :param scoring: the factors and bounds that give the regimes.
     :param today: the date that the checks measure against; by default the present one in UTC.
     :param on_milestone: told of each step that has become durable.
     """
-    wanted = catalog if series is None else series
+    spark, wanted = warehouse.spark, catalog if series is None else series
     if new_runs:
-        done = warehouse.runs.read().where(run_log.is_successful())
-        delivery = delivery.each(lambda responses: responses.join(done, "run_id", "left_anti"))
+        delivery = receipts.not_yet_taken(delivery, warehouse.receipts.read(), warehouse.runs.read(), wanted)
     if dry_run:
         return LoadReport(rehearsal_counts(_validated(warehouse, delivery, wanted, backfill).where("is_wanted")))
 
     warehouse.migrate()
-    opened = checkpointed(run_log.opened_runs(delivery.observations))
-    warehouse.runs.upsert(opened)
+    log_before = warehouse.runs.read()
+    opened = checkpointed(run_log.opened_runs(delivery.observations, announced, log_before if new_runs else None))
+    warehouse.runs.merge(opened, run_log.logging_rules())
     try:
         on_milestone(Milestone.RUNS_OPENED)
         if series is not None:
             # The responses of other series are not even parsed.
             delivery = delivery.each(lambda responses: for_series(responses, series))
-        with staging(warehouse.spark) as stage:
-            taken, logged = _take_in(warehouse, delivery, wanted, backfill, stage)
+        with staging(spark) as stage:
+            taken, logged, rejected = _take_in(warehouse, delivery, wanted, backfill, stage)
             on_milestone(Milestone.RAW_APPENDED)
 
             # The facts and the counts come from the log itself, so nothing reaches them unlogged.
-            _, _, rows_appended, counted = concurrently(
-                warehouse.spark,
+            _, counted, rows_appended = concurrently(
+                spark,
                 lambda: ingest.merge_facts(warehouse, logged.all),
-                lambda: ingest.merge_dimension(warehouse, taken.metadata, catalog),
+                lambda: _describe_and_count(warehouse, taken, logged.all, catalog, opened),
                 logged.report,
-                lambda: checkpointed(run_log.counted_runs(opened, taken.observations, logged.all)),
             )
         on_milestone(Milestone.TABLES_MERGED)
 
-        today = today or datetime.now(UTC).date()
-        (findings, regimes), _ = concurrently(
-            warehouse.spark,
-            lambda: _judge_and_close(warehouse, counted, () if skip_qa else checks, today),
-            warehouse.define_views,
+        today, checks = today or datetime.now(UTC).date(), () if skip_qa else checks
+        digest, _ = concurrently(spark, lambda: monitoring.digest_facts(warehouse, today), warehouse.define_views)
+        findings, regimes = concurrently(
+            spark,
+            lambda: monitoring.check_quality(warehouse, digest, checks) if checks else None,
+            lambda: _close(warehouse, counted, monitoring.regimes_of(warehouse, digest, log_before, scoring), restamp),
         )
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
-        warehouse.runs.upsert(run_log.failed_runs(opened, message[:_MAX_ERROR_LENGTH]))
+        warehouse.runs.merge(run_log.failed_runs(opened, message), run_log.logging_rules())
         raise LoadFailed(message) from error
-    return LoadReport(warehouse.runs.read().join(opened, "run_id", "left_semi"), rows_appended, findings, regimes)
+    runs = warehouse.runs.read().join(opened, "run_id", "left_semi")
+    return LoadReport(runs, rows_appended, rejected, findings, regimes)
 
 
 def _validated(warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool) -> DataFrame:
-    return validate_for_load(delivery.observations, wanted, None if backfill else warehouse.facts.read())
+    return validate_for_load(delivery.observations, wanted, None if backfill else warehouse.facts.tips())
 
 
 def _take_in(
     warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool, stage: Stage
-) -> tuple[Delivery, ingest.LoggedRows]:
-    """Parse the responses once, quarantine the rejected ones and log the wanted ones, which are returned."""
+) -> tuple[Delivery, ingest.LoggedRows, dict[str, int]]:
+    """Parse the responses once, quarantine the rejected ones and log the wanted ones.
+
+    Returns the wanted responses, their raw rows, and how many of them each endpoint lost.
+    """
     observations, metadata = concurrently(
         warehouse.spark,
         lambda: stage(_validated(warehouse, delivery, wanted, backfill)),
@@ -133,28 +145,41 @@ def _take_in(
     )
     taken = Delivery(observations.where("is_wanted"), for_series(metadata, wanted))
     due_from = delivered_observations if backfill else observations_from_marks
-    logged, _ = concurrently(
+    logged, _, rejected = concurrently(
         warehouse.spark,
         lambda: ingest.append_raw(warehouse, taken.observations, due_from(taken.observations)),
         lambda: ingest.quarantine(warehouse, observations=observations, metadata=metadata),
+        lambda: monitoring.log_failed_series(taken),
     )
-    return taken, logged
+    return taken, logged, rejected
 
 
-def _judge_and_close(
-    warehouse: Warehouse, runs: DataFrame, checks: Sequence[Check], today: date
-) -> tuple[DataFrame | None, DataFrame]:
-    """Check the merged facts, flag changes of regime and log ``runs`` as successful. Returns findings and regimes."""
-    findings, regimes = concurrently(
+def _describe_and_count(
+    warehouse: Warehouse, taken: Delivery, logged: DataFrame, catalog: DataFrame, opened: DataFrame
+) -> DataFrame:
+    """Merge the dimension, note the responses as taken, and return ``opened`` with the counts of all their loads."""
+    _, issued = concurrently(
         warehouse.spark,
-        lambda: monitoring.check_quality(warehouse, today, checks) if checks else None,
-        lambda: checkpointed(current_regimes(warehouse.facts.read())),
+        lambda: ingest.merge_dimension(warehouse, taken.metadata, catalog),
+        lambda: checkpointed(receipts.receipts_for(taken, logged)),
     )
-    # Here the load's own runs are still running, so each regime is compared with another run's.
-    log_before = warehouse.runs.read()
+    every = warehouse.receipts.read().join(opened, "run_id", "left_semi").unionByName(issued)
+    _, counted = concurrently(
+        warehouse.spark,
+        lambda: warehouse.receipts.append(issued),
+        lambda: monitoring.loggable_counts(checkpointed(receipts.counted_runs(opened, every))),
+    )
+    return counted
+
+
+def _close(warehouse: Warehouse, runs: DataFrame, regimes: DataFrame, restamp: bool) -> DataFrame:
+    """Record the ``regimes``, which are returned, and log ``runs`` as successful."""
+    finished = run_log.closed(runs, run_log.SUCCESS)
+    if restamp:
+        finished = finished.unionByName(warehouse.runs.read().join(runs, "run_id", "left_anti"))
     concurrently(
         warehouse.spark,
-        lambda: monitoring.flag_regime_changes(warehouse, regimes, log_before),
-        lambda: warehouse.runs.upsert(run_log.stamped_runs(run_log.closed(runs, run_log.SUCCESS), regimes)),
+        lambda: monitoring.record_regimes(warehouse, regimes, runs),
+        lambda: warehouse.runs.merge(run_log.stamped_runs(finished, regimes), run_log.logging_rules()),
     )
-    return findings, regimes
+    return regimes

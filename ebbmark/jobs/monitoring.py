@@ -1,26 +1,72 @@
-"""What follows a load: quality warnings, regime flags and the status listing."""
+"""What a load tells its operator: failed series, quality warnings, regime flags and the status listing."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.operators.quality import CHECKS, Check, qa_report
-from ebbmark.operators.runs import latest_runs, regime_shifts
+from ebbmark.functions.identifiers import CPI, has_code
+from ebbmark.functions.numbers import is_finite
+from ebbmark.functions.scoring import SCORING, Scoring
+from ebbmark.operators.quality import CHECKS, Check, checked, series_totals
+from ebbmark.operators.regimes import current_regimes
+from ebbmark.operators.responses import METADATA, OBSERVATIONS, rejected_responses
+from ebbmark.operators.roles import is_mapped
+from ebbmark.operators.runs import latest_runs, previous_regimes, regimes_by_run
+from ebbmark.session import checkpointed
+from ebbmark.sources.landing import Delivery
 from ebbmark.warehouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FLAG_FIELDS = {"from_regime": "from", "to_regime": "to"}
+_FAILURE_LEVELS = {OBSERVATIONS: logging.ERROR, METADATA: logging.WARNING}
+_SERIES_PER_LINE = 100
 
 
-def check_quality(warehouse: Warehouse, today: date, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Store the QA report and log one warning per kind of failed check. Returns the report."""
-    warehouse.qa_results.replace(qa_report(warehouse.facts.read(), today, checks))
+def log_failed_series(validated: Delivery) -> dict[str, int]:
+    """Log every series that lost a response, with the reason. Returns the lost responses per endpoint."""
+    rejected = rejected_responses(validated.observations, OBSERVATIONS)
+    rejected = rejected.union(rejected_responses(validated.metadata, METADATA))
+    keys = ["endpoint", "reason", "series_id"]
+    # One partition of names is on the driver at a time.
+    failures = rejected.groupBy(keys).count().sortWithinPartitions(keys).toLocalIterator()
+    totals = dict.fromkeys(_FAILURE_LEVELS, 0)
+    for (endpoint, reason), alike in groupby(failures, lambda failure: failure[:2]):
+        while line := list(islice(alike, _SERIES_PER_LINE)):
+            totals[endpoint] += sum(failure["count"] for failure in line)
+            names = ", ".join(failure.series_id for failure in line)
+            log.log(_FAILURE_LEVELS[endpoint], "%s rejected as %s: %s", endpoint, reason, names)
+    return totals
+
+
+def loggable_counts(runs: DataFrame) -> DataFrame:
+    """``runs`` with their counts as the run log's ints. One that is too large becomes null, with a warning."""
+    for run in runs.where(F.greatest("series_count", "rows_loaded") >= 2**31).collect():
+        counts = run.series_count, run.rows_loaded
+        log.warning("run %s took %d responses and %d rows, more than the run log can hold", run.run_id, *counts)
+    return runs.withColumns({name: F.col(name).try_cast("int") for name in ("series_count", "rows_loaded")})
+
+
+def digest_facts(warehouse: Warehouse, today: date) -> DataFrame:
+    """One row per series with all that checks and regimes read, so that a single scan of the facts serves both.
+
+    Beside the totals, that is the ``latest`` finite figure and, for CPI's yearly change, its whole ``history``.
+    """
+    facts = warehouse.indicators()
+    figure = F.when(is_finite(), F.struct("observation_date", "value"))
+    is_cpi = F.col("code") == CPI if is_mapped(facts) else has_code(CPI)
+    further = F.max(figure).alias("latest"), F.collect_list(F.when(is_cpi, figure)).alias("history")
+    return checkpointed(series_totals(facts, today, *further))
+
+
+def check_quality(warehouse: Warehouse, totals: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """Store and return the QA report on the series' ``totals``, and log one warning per kind of failed check."""
+    warehouse.qa_results.replace(checked(totals, checks))
     report = warehouse.qa_results.read()
     failures = report.where("NOT passed").groupBy("check_name").agg(F.count("*"), F.min("economy")).collect()
     for check, economies, example in sorted(failures):
@@ -30,13 +76,32 @@ def check_quality(warehouse: Warehouse, today: date, checks: Sequence[Check] = C
     return report
 
 
-def flag_regime_changes(warehouse: Warehouse, regimes: DataFrame, runs: DataFrame) -> DataFrame:
-    """Flag each economy whose regime differs from the last in ``runs``. Returns the shifts.
+def regimes_of(warehouse: Warehouse, digest: DataFrame, runs: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
+    """Every economy's regime, null without a factor, beside the one before it, which ``runs`` may have to give."""
+    figures = digest.select("economy", "code", F.inline(F.array_append("history", F.col("latest"))))
+    regimes = digest.select("economy").distinct().join(current_regimes(figures, scoring), "economy", "left")
+    return checkpointed(regimes.join(previous_regimes(warehouse.run_regimes.read(), runs), "economy", "left"))
+
+
+def record_regimes(warehouse: Warehouse, regimes: DataFrame, runs: DataFrame) -> None:
+    """Flag the economies whose regime changed, then store all ``regimes`` under the ``runs`` that led to them.
+
+    In this order a stop in between repeats an alert and never loses one.
+    """
+    shifts = regimes.where("macro_regime != previous_regime").selectExpr(
+        "economy", "previous_regime AS from_regime", "macro_regime AS to_regime", "composite_score", "previous_run_id"
+    )
+    flag_regime_changes(warehouse, shifts)
+    warehouse.run_regimes.append(regimes_by_run(regimes, runs).drop("factor_count", "previous_run_id"))
+
+
+def flag_regime_changes(warehouse: Warehouse, shifts: DataFrame) -> DataFrame:
+    """Write a flag for each of the ``shifts`` and return them as written.
 
     The new flags take the place of all earlier ones, so an economy that held still has none.
     """
-    warehouse.regime_flags.replace(regime_shifts(regimes, runs).withColumnsRenamed(_FLAG_FIELDS))
-    shifts = warehouse.regime_flags.read().withColumnsRenamed({field: name for name, field in _FLAG_FIELDS.items()})
+    warehouse.regime_flags.replace(shifts.withColumnsRenamed({"from_regime": "from", "to_regime": "to"}))
+    shifts = warehouse.regime_flags.read().withColumnsRenamed({"from": "from_regime", "to": "to_regime"})
     for before, after, economies in sorted(shifts.groupBy("from_regime", "to_regime").count().collect()):
         log.warning("%d economies moved from %s to %s", economies, before, after)
     return shifts

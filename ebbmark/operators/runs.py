@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbmark.functions.dates import utc_now, week_number
+from ebbmark.functions.dates import timestamp, utc_now, week_number
 from ebbmark.functions.identifiers import economy_of
-from ebbmark.operators.responses import is_accepted
 from ebbmark.operators.skew.groups import grouped, previous
 from ebbmark.operators.skew.medians import exact_median
 from ebbmark.operators.skew.ranking import newest_per_group
+from ebbmark.schemas import LOAD_RUNS
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
+NO_ECONOMY = "*"
 
 _START_ORDER = ("started_at", "run_id")
 # A run that never finished sorts first.
@@ -23,12 +27,33 @@ def is_successful() -> Column:
     return F.col("status") == SUCCESS
 
 
-def opened_runs(responses: DataFrame) -> DataFrame:
-    """A 'running' row for each run that the responses belong to."""
-    runs = responses.groupBy("run_id").agg(
-        F.min(economy_of()).alias("economy"), F.min("requested_at").alias("started_at")
+def opened_runs(
+    responses: DataFrame, announced: Mapping[str, datetime] | None = None, continued: DataFrame | None = None
+) -> DataFrame:
+    """A 'running' row for each run that the responses belong to or that is ``announced`` with its start.
+
+    A run belongs to the least of its economies, and to ``NO_ECONOMY`` while it has no response. If the
+    responses add to runs of the log ``continued``, what that knows of their economy and start counts too.
+    """
+    hints = responses.select("run_id", economy_of().alias("economy"), F.col("requested_at").alias("started_at"))
+    for run_id, start in (announced or {}).items():
+        hints = hints.union(responses.sparkSession.range(1).select(F.lit(run_id), F.lit(None), timestamp(start)))
+    if continued is not None:
+        known = continued.join(hints, "run_id", "left_semi")
+        hints = hints.union(known.select("run_id", F.nullif("economy", F.lit(NO_ECONOMY)), "started_at"))
+    runs = hints.groupBy("run_id").agg(
+        F.coalesce(F.min("economy"), F.lit(NO_ECONOMY)).alias("economy"),
+        F.min("started_at").alias("started_at"),
+        F.lit(RUNNING).alias("status"),
     )
-    return runs.withColumn("status", F.lit(RUNNING))
+    return runs.withColumns({c.name: F.lit(None).cast(c.dataType) for c in LOAD_RUNS if c.name not in runs.columns})
+
+
+def logging_rules() -> dict[str, Column]:
+    """How a load's rows merge into the run log: they replace the stored ones, but never erase a regime."""
+    replaced = (name for name in LOAD_RUNS.names if name != "run_id")
+    rules = {name: F.expr(f"IF(new IS NULL, old.{name}, new.{name})") for name in replaced}
+    return rules | {"macro_regime": F.coalesce("new.macro_regime", "old.macro_regime")}
 
 
 def closed(runs: DataFrame, status: str) -> DataFrame:
@@ -36,22 +61,53 @@ def closed(runs: DataFrame, status: str) -> DataFrame:
     return runs.withColumns({"status": F.lit(status), "finished_at": F.greatest(utc_now(), F.col("started_at"))})
 
 
-def counted_runs(opened: DataFrame, validated: DataFrame, logged: DataFrame) -> DataFrame:
-    """``opened`` with each run's accepted responses and ``logged`` raw rows; null if an int cannot hold the count."""
-    accepted = validated.where(is_accepted()).groupBy("run_id").agg(F.count("*").alias("series_count"))
-    appended = logged.groupBy("run_id").agg(F.count("*").alias("rows_loaded"))
-    counts = {name: F.coalesce(name, F.lit(0)).try_cast("int") for name in ("series_count", "rows_loaded")}
-    return opened.join(accepted, "run_id", "left").join(appended, "run_id", "left").withColumns(counts)
-
-
 def failed_runs(opened: DataFrame, error: str) -> DataFrame:
     return closed(opened, FAILED).withColumn("error_msg", F.lit(error))
 
 
+def _newest_run(runs: DataFrame, *keys: str) -> DataFrame:
+    return runs.groupBy(*keys).agg(F.max(F.struct(*_START_ORDER)).run_id.alias("run_id"))
+
+
 def stamped_runs(runs: DataFrame, regimes: DataFrame) -> DataFrame:
-    """``runs`` with each economy's regime on the newest of its runs."""
-    newest = runs.groupBy("economy").agg(F.max(F.struct(*_START_ORDER)).run_id.alias("run_id"))
-    return runs.join(newest.join(regimes, "economy").select("run_id", "macro_regime"), "run_id", "left")
+    """``runs`` with each economy's regime on the newest of its runs, and with none on the others."""
+    stamps = _newest_run(runs, "economy").join(regimes, "economy").select("run_id", "macro_regime")
+    return runs.drop("macro_regime").join(stamps, "run_id", "left")
+
+
+def regimes_by_run(regimes: DataFrame, runs: DataFrame) -> DataFrame:
+    """``regimes`` with the ``run_id`` after which each holds: the economy's newest of ``runs``, or else the newest."""
+    own = regimes.join(_newest_run(runs, "economy"), "economy", "left")
+    return own.withColumn("run_id", F.coalesce("run_id", _newest_run(runs).scalar()))
+
+
+def previous_regimes(run_regimes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per economy: the last regime that a load judged or, failing that, the last one in the run log."""
+    judged = run_regimes.where("macro_regime IS NOT NULL").select(
+        "economy", F.lit(True).alias("is_judged"), F.col("judged_at").alias("finished_at"), "run_id", "macro_regime"
+    )
+    records = judged.union(_regime_records(runs).select("economy", F.lit(False), *_FINISH_ORDER, "macro_regime"))
+    last = F.max(F.struct("is_judged", *_FINISH_ORDER, "macro_regime"))
+    return records.groupBy("economy").agg(
+        last.macro_regime.alias("previous_regime"), last.run_id.alias("previous_run_id")
+    )
+
+
+def run_outcomes(runs: DataFrame, run_regimes: DataFrame) -> DataFrame:
+    """Per run and economy judged after it: the run's status and counts, and the regime beside the one before.
+
+    If a run was loaded in several parts, the last part's verdict counts.
+    """
+    verdict = F.max_by(F.struct("macro_regime", "previous_regime"), "judged_at").alias("verdict")
+    return run_regimes.groupBy("run_id", "economy").agg(verdict).join(runs.drop("economy"), "run_id").selectExpr(
+        "run_id",
+        "economy",
+        "status",
+        "series_count",
+        "rows_loaded",
+        "verdict.*",
+        "coalesce(verdict.macro_regime != verdict.previous_regime, false) AS regime_changed",
+    )
 
 
 def latest_runs(runs: DataFrame, count: int = 10) -> DataFrame:

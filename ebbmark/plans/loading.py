@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ebbmark.jobs import ingest
 from ebbmark.jobs.load import LoadFailed, LoadReport, Milestone, run_load
 from ebbmark.operators import dimension, facts, marks, responses
-from ebbmark.operators.runs import last_recorded_regimes
 from ebbmark.plans.workspace import stored_facts, working_copy
 from ebbmark.session import checkpointed, concurrently, staged
 from ebbmark.sources.data_folder import DataFolder
@@ -19,13 +18,13 @@ from ebbmark.warehouse.warehouse import Warehouse
 # These loads check against a fixed day, so that their results don't change with the clock.
 LOAD_DAY = date(2025, 6, 30)
 
-_STARTING_TABLES = ("fact_observations", "dim_series", "load_runs")
+STARTING_TABLES = ("fact_observations", "dim_series", "load_runs")
 
 
 def _load(
     data: DataFolder, warehouse: Warehouse | None = None, today: date = LOAD_DAY, **options
 ) -> tuple[Warehouse, LoadReport]:
-    warehouse = warehouse or working_copy(data, *_STARTING_TABLES)
+    warehouse = warehouse or working_copy(data, *STARTING_TABLES)
     return warehouse, run_load(warehouse, data.delivery, data.catalog, today=today, **options)
 
 
@@ -70,23 +69,25 @@ def dry_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, today: date = LOAD_DAY) -> DataFrame:
     """The weekly job's outcome per economy: failed checks, regime, and whether the regime changed."""
-    data = DataFolder(spark, data_dir)
-    _, report = _load(data, today=today)
+    _, report = _load(DataFolder(spark, data_dir), today=today, restamp=True)
     failures = report.checks.groupBy("economy").agg(F.count_if(~F.col("passed")).cast("int").alias("failed_checks"))
-    return (
-        failures.join(report.regimes, "economy", "left")
-        .join(last_recorded_regimes(data.runs), "economy", "left")
-        .selectExpr(
-            "economy",
-            "failed_checks",
-            "composite_score",
-            "macro_regime",
-            "from_regime AS previous_regime",
-            "coalesce(macro_regime != from_regime, false) AS regime_changed",
-        )
+    return failures.join(report.regimes, "economy").selectExpr(
+        "economy",
+        "failed_checks",
+        "composite_score",
+        "macro_regime",
+        "previous_regime",
+        "coalesce(macro_regime != previous_regime, false) AS regime_changed",
     )
 
 
+def failed_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load: which catalogued series failed at which endpoint and why, from the quarantine's SQL name."""
+    data = DataFolder(spark, data_dir)
+    warehouse, _ = _load(data)
+    return responses.failure_report(warehouse.sql("SELECT * FROM quarantine"), data.catalog)
+
+
 def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what each series holds once a load that stopped after its raw append has run again."""
 
@@ -95,7 +96,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             raise InterruptedError("stopped on purpose after the raw append")
 
     data = DataFolder(spark, data_dir)
-    warehouse = working_copy(data, *_STARTING_TABLES)
+    warehouse = working_copy(data, *STARTING_TABLES)
     try:
         _load(data, warehouse, on_milestone=stop_after_append)
     except LoadFailed as failure:

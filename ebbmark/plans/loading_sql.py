@@ -222,3 +222,16 @@ FROM ({BACKFILL_LOAD}) new LEFT JOIN fact_observations old USING (series_id, obs
 LEFT JOIN (SELECT series_id, max(observation_date) AS mark FROM fact_observations GROUP BY 1) USING (series_id)
 WHERE new.value IS DISTINCT FROM old.value
 """
+
+FAILED_SERIES_REPORT = f"""
+WITH failures AS (
+    SELECT 'observations' AS endpoint, response_id, landed.run_id, landed.series_id, http_status,
+        outcome AS reason, 'error' AS severity
+    FROM observation_responses landed JOIN ({RESPONSE_VALIDATION}) USING (response_id) WHERE outcome <> 'accepted'
+    UNION
+    SELECT 'metadata', response_id, run_id, requested_id, http_status,
+        CASE WHEN http_status BETWEEN 200 AND 299 THEN 'bad_body' ELSE 'http_error' END, 'warning'
+    FROM metadata_responses JOIN ({METADATA_PARSE}) USING (response_id) WHERE NOT accepted
+)
+SELECT *, count(*) OVER (PARTITION BY endpoint, run_id) AS run_rejected_count FROM failures WHERE {_IS_CATALOGUED}
+"""

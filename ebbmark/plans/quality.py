@@ -17,7 +17,8 @@ EXPORT_DAY = date(2024, 12, 15)
 
 def qa_report(spark: SparkSession, data_dir: str, today: date = EXPORT_DAY) -> DataFrame:
     """The four post-load checks for every economy. Failed ones are logged as warnings."""
-    return monitoring.check_quality(working_copy(DataFolder(spark, data_dir), "fact_observations"), today)
+    data = DataFolder(spark, data_dir)
+    return monitoring.check_quality(working_copy(data), quality.series_totals(data.facts, today))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

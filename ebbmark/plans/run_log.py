@@ -34,7 +34,8 @@ def regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def regime_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each economy whose facts imply another regime than its last successful run recorded."""
     data = DataFolder(spark, data_dir)
-    return monitoring.flag_regime_changes(working_copy(data), current_regimes(data.facts), data.runs)
+    shifts = runs.regime_shifts(current_regimes(data.facts), data.runs)
+    return monitoring.flag_regime_changes(working_copy(data), shifts)
 
 
 def run_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

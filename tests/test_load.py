@@ -1,15 +1,15 @@
 """The load from end to end. All responses, the damaged ones too, are made up for the tests."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from ebbmark.jobs import ingest
+from ebbmark.jobs import ingest, rebuild
 from ebbmark.jobs.load import LoadFailed, Milestone, run_load
-from ebbmark.jobs.monitoring import print_status
+from ebbmark.jobs.monitoring import loggable_counts, print_status
 from ebbmark.operators.responses import delivered_observations, validate_metadata, validate_observations
 from ebbmark.plans import loading_sql
 from ebbmark.plans.workspace import stored_facts, working_copy
@@ -127,11 +127,15 @@ def test_a_dry_run_leaves_no_trace(warehouse):
     assert not Path(warehouse.root).exists()
 
 
-def test_a_load_of_only_bad_responses_succeeds_and_keeps_their_bodies(warehouse):
+def test_a_load_of_only_bad_responses_succeeds_and_keeps_their_bodies(warehouse, caplog):
     landed = delivery(response(1, "A.X", "<html>"), metadata=[response(1, "A.X", '{"seriess": []}')])
     report = run_load(warehouse, landed, catalog({"A.X": None}), today=TODAY)
     assert rows_of(report.runs, "status", "series_count", "rows_loaded") == [("success", 0, 0)]
-    assert rows_of(warehouse.quarantine.read(), "endpoint", "reason", "body") == [
+    assert report.rejected == {"observations": 1, "metadata": 1}
+    logged = {(record.levelname, record.message) for record in caplog.records}
+    assert ("ERROR", "observations rejected as bad_body: A.X") in logged
+    assert ("WARNING", "metadata rejected as bad_record: A.X") in logged
+    assert rows_of(warehouse.sql("SELECT endpoint, reason, body FROM quarantine")) == [
         ("metadata", "bad_record", '{"seriess": []}'),
         ("observations", "bad_body", "<html>"),
     ]
@@ -158,14 +162,77 @@ def test_checks_only_warn_and_a_regime_is_flagged_while_it_is_new(warehouse, cap
 
 
 def test_only_new_runs_are_taken_from_a_folder_that_keeps_old_ones(warehouse):
-    old = ("run-1", "A", "2025-06-01", "2025-06-01", 1, 1, "success", None, "NEUTRAL")
-    warehouse.runs.append(frame(LOAD_RUNS, [old, ("run-2", "A", "2025-06-02", None, None, None, "failed", "lost")]))
-    landed = delivery(*(response(day, "A.UNEMP", observations_body((f"2025-0{day}-01", "9"))) for day in (1, 2)))
-    report = run_load(warehouse, landed, catalog({"A.UNEMP": None}), new_runs=True, skip_qa=True)
+    old, new = (response(day, "A.UNEMP", observations_body((f"2025-0{day}-01", str(3 * day)))) for day in (1, 2))
+    run_load(warehouse, delivery(old), catalog({"A.UNEMP": None}), skip_qa=True)
+    (finished,) = rows_of(warehouse.runs.read())
+    warehouse.runs.append(frame(LOAD_RUNS, [("run-2", "A", "2025-06-02", None, None, None, "failed", "lost")]))
+    report = run_load(warehouse, delivery(old, new), catalog({"A.UNEMP": None}), new_runs=True, skip_qa=True)
     assert (report.rows_appended, rows_of(report.runs, "run_id", "status")) == (1, [("run-2", "success")])
-    assert old in rows_of(warehouse.runs.read())
+    assert finished in rows_of(warehouse.runs.read())
     assert rows_of(warehouse.regime_flags.read(), "from", "to") == [("NEUTRAL", "CONTRACTION")]
 
+    run_load(warehouse, delivery(old, new), catalog({"A.UNEMP": None}), skip_qa=True)
+    assert rows_of(warehouse.runs.read(), "run_id", "macro_regime") == [("run-1", "NEUTRAL"), ("run-2", "CONTRACTION")]
+
+
+def test_what_a_finished_run_still_holds_is_loaded_later_and_added_to_its_counts(warehouse):
+    body = observations_body(("2025-05-01", "1"))
+    landed = [(number, "run", "2025-06-01", name, 200, body) for number, name in enumerate(("A.X", "A.Y", "B.LATE"))]
+    listed = catalog(dict.fromkeys(("A.X", "A.Y", "B.LATE")))
+    run_load(warehouse, delivery(*landed[:2]), listed, series=catalog({"A.X": None}), skip_qa=True)
+    for count in (2, 3):
+        assert run_load(warehouse, delivery(*landed[:count]), listed, new_runs=True, skip_qa=True).rows_appended == 1
+        assert rows_of(warehouse.runs.read(), "economy", "series_count", "rows_loaded") == [("A", count, count)]
+    assert warehouse.facts.read().count() == 3
+
+
+@pytest.mark.parametrize("restore_facts", [rebuild.rebuild_facts, rebuild.recover_facts])
+@pytest.mark.parametrize("forgotten", [(), ("response_id",)])
+def test_an_older_response_never_overwrites_a_fact_that_came_from_the_log(warehouse, restore_facts, forgotten):
+    def rows_from(day):
+        landed = frame(RESPONSES, [response(day, "A.X", observations_body(("2025-05-01", str(day))))])
+        return delivered_observations(validate_observations(landed))
+
+    warehouse.raw.append(rows_from(9).drop(*forgotten))
+    restore_facts(warehouse)
+    ingest.merge_facts(warehouse, rows_from(1))
+    assert rows_of(warehouse.facts.read(), "value", "loaded_at") == [(9.0, "2025-06-09")]
+
+
+def test_the_whole_error_is_logged_even_for_a_run_that_received_nothing(warehouse):
+    def stop(_):
+        raise OSError("x" * 5000 + " root cause")
+
+    with pytest.raises(LoadFailed):
+        run_load(warehouse, delivery(), catalog({}), announced={"outage": datetime(2025, 6, 1)}, on_milestone=stop)
+    assert rows_of(warehouse.runs.read(), "run_id", "started_at", "status", "error_msg") == [
+        ("outage", "2025-06-01", "failed", f"OSError: {'x' * 5000} root cause")
+    ]
+
+
+def test_every_economy_is_alerted_once_whichever_run_it_came_with(warehouse):
+    def flags_after(day):
+        body = observations_body(("2025-05-01", "9"))
+        landed = [(10 * day + n, f"run-{day}", f"2025-06-0{day}", name, 200, body) for n, name in enumerate(listed)]
+        run_load(warehouse, delivery(*landed), catalog(listed), restamp=True, skip_qa=True)
+        return rows_of(warehouse.regime_flags.read(), "economy", "to")
+
+    listed = dict.fromkeys(("A.UNEMP", "B.UNEMP"))
+    warehouse.facts.append(facts(("C.UNEMP", "2025-05-01", 9.0)))
+    earlier = [(f"old-{economy}", economy, "2025-05-01", None, 1, 1, "success", None, "NEUTRAL") for economy in "ABC"]
+    warehouse.runs.append(frame(LOAD_RUNS, earlier))
+    assert flags_after(1) == [(economy, "CONTRACTION") for economy in "ABC"]
+    stamps = dict(rows_of(warehouse.runs.read(), "run_id", "macro_regime"))
+    assert (stamps["old-A"], stamps["run-1"], stamps["old-C"]) == ("NEUTRAL", "CONTRACTION", "CONTRACTION")
+    assert flags_after(2) == []
+    assert warehouse.sql("SELECT * FROM run_regimes WHERE run_id = 'run-2'").count() == 3
+
+
+def test_a_count_beyond_the_run_log_s_type_is_warned_of(caplog):
+    counted = frame("run_id string, series_count long, rows_loaded long", [("huge", 7, 2**31), ("usual", 1, 2)])
+    assert rows_of(loggable_counts(counted)) == [("huge", 7, None), ("usual", 1, 2)]
+    assert "run huge took 7 responses and 2147483648 rows" in caplog.text
+
 
 def test_status_prints_one_line_per_run(capsys):
     print_status(frame(LOAD_RUNS))
