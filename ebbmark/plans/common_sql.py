@@ -50,11 +50,11 @@ def factor_readings(facts: str, scope: str = "economy") -> str:
         CASE code WHEN 'SPREAD' THEN 'yield_curve' WHEN 'UNEMP' THEN 'unemployment' WHEN 'CPI' THEN 'cpi_trend'
             WHEN 'LEAD' THEN 'leading_index' ELSE 'recession_prob' END AS factor,
         CASE code
-            WHEN 'SPREAD' THEN CASE WHEN reading >= 0.5 THEN 1 WHEN reading >= 0 THEN -1 ELSE -2 END
-            WHEN 'UNEMP' THEN CASE WHEN reading >= 5.5 THEN -2 WHEN reading >= 4 THEN 0 ELSE 2 END
-            WHEN 'CPI' THEN CASE WHEN reading >= 4 THEN -2 WHEN reading >= 2.5 THEN 0 ELSE 2 END
-            WHEN 'LEAD' THEN CASE WHEN reading <= 0 THEN -1 ELSE 1 END
-            ELSE CASE WHEN reading >= 30 THEN -2 WHEN reading >= 10 THEN 0 ELSE 1 END
+            WHEN 'SPREAD' THEN CASE WHEN reading < 0 THEN -2 WHEN reading < 0.5 THEN -1 ELSE 1 END
+            WHEN 'UNEMP' THEN CASE WHEN reading < 4 THEN 2 WHEN reading < 5.5 THEN 0 ELSE -2 END
+            WHEN 'CPI' THEN CASE WHEN reading < 2.5 THEN 2 WHEN reading < 4 THEN 0 ELSE -2 END
+            WHEN 'LEAD' THEN CASE WHEN reading > 0 THEN 1 ELSE -1 END
+            ELSE CASE WHEN reading < 10 THEN 1 WHEN reading < 30 THEN 0 ELSE -2 END
         END AS score
     FROM readings
     """

@@ -142,3 +142,25 @@ reached AS (
 )
 SELECT series_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY series_id
 """
+
+SEASONALLY_ADJUSTED_VALUES = """
+WITH months AS (
+    SELECT series_id, CAST(date_trunc('month', observation_date) AS DATE) AS month_start,
+        arg_max(value, observation_date) AS value
+    FROM fact_observations JOIN dim_series USING (series_id)
+    WHERE isfinite(value) AND frequency = 'Monthly' AND seasonal_adjustment = 'Season left in' GROUP BY ALL
+), swings AS (
+    SELECT here.series_id, here.month_start, any_value(here.value)
+        - sum(near.value / if(abs(datediff('month', here.month_start, near.month_start)) = 6, 24, 12)) AS swing
+    FROM months here JOIN months near
+      ON near.series_id = here.series_id AND abs(datediff('month', here.month_start, near.month_start)) <= 6
+    GROUP BY ALL HAVING count(*) = 13
+), effects AS (
+    SELECT series_id, month(month_start) AS season, median(swing) AS effect FROM swings GROUP BY ALL
+), centred AS (
+    SELECT series_id, season, effect - avg(effect) OVER (PARTITION BY series_id) AS seasonal
+    FROM effects QUALIFY count(*) OVER (PARTITION BY series_id) = 12
+)
+SELECT months.*, seasonal, value - seasonal AS adjusted
+FROM months LEFT JOIN centred ON centred.series_id = months.series_id AND season = month(month_start)
+"""

@@ -9,7 +9,8 @@ FROM fact_observations
 
 _FLAGS = ("yield_curve_inverted", "unemployment_rising", "claims_elevated")
 _SCORE = " + ".join(f"coalesce({flag}, 0)" for flag in _FLAGS)
-SCORE_AND_RISK = f"{_SCORE} AS signal_score, ['NORMAL', 'WATCH', 'ELEVATED', 'ELEVATED'][1 + {_SCORE}] AS risk_level"
+_RISK = f"CASE WHEN {_SCORE} >= 2 THEN 'ELEVATED' WHEN {_SCORE} = 1 THEN 'WATCH' ELSE 'NORMAL' END"
+SCORE_AND_RISK = f"{_SCORE} AS signal_score, {_RISK} AS risk_level"
 
 
 def warning_tables(facts: str) -> str:

@@ -6,6 +6,7 @@ around a leap day, times tie, and rows repeat or contradict each other.
 
 import math
 from datetime import date, datetime, timedelta
+from itertools import cycle
 from random import Random
 
 from tests.builders import metadata_body, month, observations_body
@@ -51,8 +52,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "observation_responses": _responses(random, _observations_body),
         "metadata_responses": _responses(random, _metadata_body),
         "dim_series": [
-            (name, random.choice("aZé"), "Index", random.choice(_FREQUENCIES), None, random.choice(_CATEGORIES))
-            for name in random.sample(SERIES_IDS, 38)
+            (name, random.choice("aZé"), "Index", random.choice(_FREQUENCIES), season, random.choice(_CATEGORIES))
+            for name, season in zip(random.sample(SERIES_IDS, 38), cycle((None, "Season left in")))
         ],
         "series_catalog": [
             (number, name, random.choice(("A title", None)), random.choice(_CATEGORIES), random.choice(_FREQUENCIES))
