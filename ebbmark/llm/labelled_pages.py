@@ -25,7 +25,7 @@ _WRAPPERS = {
     "signup": ("form", 'div class="newsletter"', "form"),
     "footer": ("footer", 'div class="site-footer"', "div"),
 }
-_BY_TAGS, _BY_CLASSES, _UNMARKED = range(3)
+_UNMARKED = 2
 
 
 class _Page:

@@ -21,7 +21,8 @@ class Rule(NamedTuple):
 _SHORTHANDS = {
     "LICENSE": "licen[cs]e",
     "VERSION ": "(?:version |ver |v ?)?",
-    "UNDER": "(?:(?:licen[cs]ed|released|distributed|available|published|provided) )?under(?: the terms of)?(?: the| an?)?",
+    "UNDER": "(?:(?:licen[cs]ed|released|distributed|available|published|provided) )?"
+    "under(?: the terms of)?(?: the| an?)?",
     " GAP": "(?: [^ ]+){0,12}?",
 }
 
@@ -84,12 +85,12 @@ ogl-uk          nationalarchives  nationalarchives gov uk doc open government li
 
 # Sentences from the licence texts and their standard notices.
 _WORDING = """
-mit             hereby            permission is hereby granted free of charge to any person obtaining a copy of this software
+mit             hereby   permission is hereby granted free of charge to any person obtaining a copy of this software
 mit             substantial       this permission notice shall be included in all copies or substantial portions
 bsl-1           hereby            permission is hereby granted free of charge to any person or organization obtaining
 ofl-1.1         hereby            permission is hereby granted free of charge to any person obtaining a copy of the font
 unicode         unicode           to any person obtaining a copy of the unicode data files
-isc             hereby            distribute this software for any purpose with or without fee is hereby granted provided
+isc             hereby   distribute this software for any purpose with or without fee is hereby granted provided
 0bsd            hereby            distribute this software for any purpose with or without fee is hereby granted
 postgresql      hereby            for any purpose without fee and without a written agreement is hereby granted
 hpnd            hereby            its documentation for any purpose and without fee is hereby granted
@@ -113,9 +114,9 @@ cc0-1           dedicated         dedicated all copyright and related and neighb
 artistic-perl   perl              under the same terms as perl(?: 5)? itself
 ruby            ruby              under the same terms as ruby(?: itself)?
 agpl-3          affero            (?:gnu )?affero general public LICENSE as published by GAP version 3
-lgpl-3          lesser            (?:gnu )?lesser general public LICENSE as published by GAP version 3(?: GAP later version)?
-lgpl-2.1        lesser            (?:gnu )?lesser general public LICENSE as published by GAP version 2 1(?: GAP later version)?
-lgpl-2          library           (?:gnu )?library general public LICENSE as published by GAP version 2(?: GAP later version)?
+lgpl-3          lesser   (?:gnu )?lesser general public LICENSE as published by GAP version 3(?: GAP later version)?
+lgpl-2.1        lesser   (?:gnu )?lesser general public LICENSE as published by GAP version 2 1(?: GAP later version)?
+lgpl-2          library  (?:gnu )?library general public LICENSE as published by GAP version 2(?: GAP later version)?
 gpl-3-or-later  gnu               gnu general public LICENSE as published by GAP version 3 GAP any later version
 gpl-2-or-later  gnu               gnu general public LICENSE as published by GAP version 2 GAP any later version
 gpl-3           gnu               gnu general public LICENSE as published by GAP version 3

@@ -66,7 +66,7 @@ def test_furniture_goes_however_a_site_marks_it(tree):
 
 
 def test_references_white_space_and_inline_markup(tree):
-    page = "<article><p> Fish\n\t&amp;&nbsp;ch<b>ip</b>s &lt;b&gt; 1 < 2 &#x1F600;&#000000233; &amp;lt;<br>next</article>"
+    page = "<article><p> Fish\n\t&amp;&nbsp;ch<b>ip</b>s &lt;b&gt; 1 < 2 &#x1F600;&#000000233; &amp;lt;<br>next"
     assert extracted([page], tree) == ["Fish & chips <b> 1 < 2 😀é &lt;\nnext"]
 
 

@@ -30,7 +30,8 @@ NOTICES = {
 
 
 def test_the_base_matches_equal_their_sql(spark, corpus_texts, tmp_path):
-    edges = ["cc by nc cc_by_nc CC\nBY\nNC", "écc by nc, cc by ncé", "under the mİt license", "apache license version 20"]
+    edges = ["cc by nc cc_by_nc CC\nBY\nNC", "écc by nc, cc by ncé"]
+    edges += ["under the mİt license", "apache license version 20"]
     docs = documents([*corpus_texts.values(), *ODD_TEXTS, *NOTICES, *edges])
     found = queries.license_scan(spark, folder_with(tmp_path, documents=docs))
     assert_same_rows(found.drop("labels", "score"), duckdb_result(docs, LICENSE_BASE_MATCHES))

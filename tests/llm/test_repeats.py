@@ -43,7 +43,7 @@ def test_the_interval_tree_gives_each_maximal_repeat_once_with_all_its_occurrenc
                 held = (s.startswith(suffix[:right]) and p.startswith(before[:left]) for s, p in sorted(entries))
                 members = tuple(entry for entry, holds in enumerate(held) if holds)
                 widest[members] = max(widest.get(members, (0, 0)), (left, right))
-    expected = [(*reach, list(members)) for members, reach in widest.items() if members[1:] and sum(reach) >= min_length]
+    expected = [(*reach, list(group)) for group, reach in widest.items() if group[1:] and sum(reach) >= min_length]
     found = maximal_repeats(suffixes, preceding, min_length)
     assert sorted((left, right, sorted(members)) for left, right, members in found) == sorted(expected)
 
@@ -70,7 +70,7 @@ def test_crowded_seeds_are_spread_without_changing_the_result(length, crowd):
     def noise() -> str:
         return "".join(random.choices("ab", k=random.randint(0, 60)))
 
-    texts = {doc_id: f"{noise()}a line that most documents hold{noise()}" for doc_id in random.sample(range(-99, 99), 80)}
+    texts = {key: f"{noise()}a line that most documents hold{noise()}" for key in random.sample(range(-99, 99), 80)}
     assert outcome(remove_repeats(documents(texts), length, crowd)) == brute_force(texts, length)
 
 
