@@ -23,6 +23,7 @@ _STATISTICS = {
     "sqrt(n_punctuation / greatest(n_words, 1))": 0.08,
     "asin(sqrt(n_capitals / greatest(word_chars, 1)))": 0.06,
     "asin(sqrt(n_digits / greatest(word_chars, 1)))": 0.10,
+    "asin(sqrt(n_stutters / greatest(n_words, 1)))": 0.05,
     "asin(sqrt(n_dup_lines / greatest(n_lines, 1)))": 0.18,
     "asin(sqrt(n_repeat_words / greatest(n_words, 1)))": 0.18,
 }

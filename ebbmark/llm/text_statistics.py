@@ -19,6 +19,7 @@ COUNTS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
+    "n_stutters",
     "n_capitals",
     "n_digits",
     "n_punctuation",
@@ -35,7 +36,7 @@ def text_statistics(text: Column) -> Column:
     ``word_chars`` counts the code points in words, ``n_symbols`` those of ``#*$%&|<>``, and ``n_punctuation`` the
     others that are no letter, mark, digit or space. ``n_lines`` counts the lines that hold a word, ``n_dup_lines``
     those of them that equal an earlier line, and ``n_repeat_words`` the words in any five-word window that the text
-    holds twice or more.
+    holds twice or more. ``n_stutters`` counts the words that equal the one before them.
     """
     table = character_classes().copy()
     table[list(_SYMBOLS)] = _SYMBOL
@@ -51,7 +52,8 @@ def text_statistics(text: Column) -> Column:
                 lines = [line for line in content.split(b"\n") if line.strip()]
                 repeated = _repeated_words(windows[first : max(first, after - _WINDOW_WORDS + 1)])
                 basic = after - first, sum(seen[:_UNCOUNTED]), seen[_SYMBOL], len(lines) - len(set(lines)), repeated
-                yield *basic, len(lines), seen[CAPITAL], seen[DIGIT], seen[OTHER]
+                own = words.hashes[first:after]
+                yield *basic, len(lines), int((own[1:] == own[:-1]).sum()), seen[CAPITAL], seen[DIGIT], seen[OTHER]
 
     return per_row(measure, ", ".join(f"{name} long" for name in COUNTS), text)
 
