@@ -64,8 +64,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
         .join(index, "hash")
         .groupBy(*item, "plain", "item_tokens", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.expr("array_distinct(flatten(collect_list(sequence(item_at, item_at + width - 1)))) AS covered"),
-            F.expr(f"array_distinct(flatten(collect_list({fillings}))) AS fillings"),
+            F.expr("array_distinct(flatten(collect_set(sequence(item_at, item_at + width - 1)))) AS covered"),
+            F.expr(f"array_distinct(flatten(collect_set({fillings}))) AS fillings"),
         )
     )
     renamings = F.least(F.size(F.array_distinct("fillings.wanted")), F.size(F.array_distinct("fillings.found")))
