@@ -1,6 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask secrets, encode.
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+
+Every stage reads texts of any length whole, gives repeated rows the same fate, passes further columns on whatever
+they are called, and turns an empty table into an empty one. A null language or source is a value like any other.
 """
 
 from __future__ import annotations
@@ -57,8 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the folder's documents. Each result is written to the shared folder and read back.
 
-    Only the last one stays there. Every stage takes an empty table, keeps further columns, and treats repeated
-    rows alike.
+    Only the last one stays there.
     """
     return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
 
