@@ -77,3 +77,9 @@ def mixed_frequency_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 def nowcast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close the nowcasts came to the output that was published later, early and late in the quarter."""
     return nowcast.nowcast_accuracy(mixed_frequency_nowcast(spark, data_dir), DataFolder(spark, data_dir).raw)
+
+
+def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nowcasts' accuracy over the years of the vintage archive too, each made from what was known by then."""
+    data = DataFolder(spark, data_dir)
+    return nowcast.nowcast_accuracy(nowcast.nowcast_output(data.all_vintages, data.dim), data.all_vintages)

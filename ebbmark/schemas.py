@@ -88,6 +88,9 @@ RECESSION_LABELS = (
     .add("in_recession", BooleanType())
 )
 
+# What the source published before the raw log begins. No run wrote these rows.
+VINTAGE_ARCHIVE = StructType([column for column in RAW_OBSERVATIONS if column.name != "run_id"])
+
 SERIES_ROLES = (
     StructType()
     .add("series_id", StringType(), nullable=False)
@@ -105,4 +108,5 @@ BY_TABLE_NAME = {
     "dim_series": DIM_SERIES,
     "load_runs": LOAD_RUNS,
     "recession_labels": RECESSION_LABELS,
+    "vintage_archive": VINTAGE_ARCHIVE,
 }

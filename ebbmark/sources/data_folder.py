@@ -28,6 +28,11 @@ class DataFolder:
     def raw(self) -> DataFrame:
         return self.table("raw_observations")
 
+    @property
+    def all_vintages(self) -> DataFrame:
+        """The source's archive of early vintages, continued by the raw log."""
+        return self.table("vintage_archive").unionByName(self.raw.drop("run_id"))
+
     @property
     def facts(self) -> DataFrame:
         return self.table("fact_observations")

@@ -48,6 +48,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "fact_observations": _facts(random),
         "raw_observations": _raw(random),
+        "vintage_archive": [
+            (f"{economy}.OUTPUT", month(3 * n), (".", "100", "103", "99", "0")[n * n % 7 % 5], str(month(3 * n + 4)))
+            for economy in ECONOMIES
+            for n in range(18)
+        ],
         "load_runs": _runs(random),
         "observation_responses": _responses(random, _observations_body),
         "metadata_responses": _responses(random, _metadata_body),
