@@ -36,6 +36,8 @@ _START_SETTINGS = {
 _QUERY_DEFAULTS = {
     **SMALL_INPUT_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
+    # A table is some hundred folders, which are listed sooner than a job for it has started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Split a skewed join even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
