@@ -62,25 +62,32 @@ def fit_word_vectors(docs: DataFrame, rows: int = 1 << 16, dimensions: int = 64)
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Per text: the mean and the spread of its word vectors, the mean's length, and how many words were pooled.
+    """Per text: the mean and the spread of its word vectors, and four numbers on how they follow each other.
 
-    The last two columns are logarithms of the counts of all and of different words. A text without words is zeros.
+    Those are the mean's length, the share of vectors that repeat the one before, and the logarithms of their number
+    and of how often a vector occurs on average. A text without words is zeros.
     """
     rows = []
     for chunk in chunks(texts):
         words = Tokens(chunk, chunk.classes(classes))
         ids = (words.hashes % len(vectors)).astype(np.int32)
-        for first, after in words.by_text():
-            present, counts = np.unique(ids[first:after], return_counts=True)
-            shares, held = counts.astype(np.float32) / max(after - first, 1), vectors.take(present, axis=0)
-            mean = shares @ held
-            spread = np.sqrt(np.maximum(shares @ (held * held) - mean * mean, 0))
-            rows.append(np.concatenate([mean, spread, [np.sqrt(mean @ mean)], np.log1p([after - first, len(present)])]))
+        rows += [_pool(ids[first:after], vectors) for first, after in words.by_text()]
     return np.array(rows, np.float32).reshape(len(texts), pooled_width(vectors))
 
 
 def pooled_width(vectors: np.ndarray) -> int:
-    return 2 * vectors.shape[1] + 3
+    return 2 * vectors.shape[1] + 4
+
+
+def _pool(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    if not len(ids):
+        return np.zeros(pooled_width(vectors))
+    present, counts = np.unique(ids, return_counts=True)
+    shares, held = counts.astype(np.float32) / len(ids), vectors.take(present, axis=0)
+    mean = shares @ held
+    spread = np.sqrt(np.maximum(shares @ (held * held) - mean * mean, 0))
+    repeats = np.count_nonzero(ids[1:] == ids[:-1]) / len(ids)
+    return np.concatenate([mean, spread, [np.sqrt(mean @ mean), repeats], np.log([len(ids), len(ids) / len(present)])])
 
 
 def _index_places(rows: int, dimensions: int) -> np.ndarray:
