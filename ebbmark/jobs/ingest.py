@@ -16,6 +16,7 @@ from ebbmark.functions.dates import utc_now
 from ebbmark.operators.dimension import description_rules, latest_descriptions
 from ebbmark.operators.facts import figure_rules, fold_offers, offer_rules
 from ebbmark.operators.responses import rejected_responses
+from ebbmark.operators.skew.groups import HotKeys
 from ebbmark.schemas import FACT_KEY
 from ebbmark.session import checkpointed, concurrently
 from ebbmark.warehouse.table import Table
@@ -68,8 +69,8 @@ def append_raw(warehouse: Warehouse, validated: DataFrame, due: DataFrame) -> Lo
     return LoggedRows(warehouse.raw.append(due.join(earlier, ["response_id", "array_index"], "left_anti")), earlier)
 
 
-def merge_facts(warehouse: Warehouse, delivered: DataFrame) -> None:
-    warehouse.facts.merge(fold_offers(delivered), offer_rules())
+def merge_facts(warehouse: Warehouse, delivered: DataFrame, hot_series: HotKeys | None = None) -> None:
+    warehouse.facts.merge(fold_offers(delivered, hot_series), offer_rules())
 
 
 def merge_figures(warehouse: Warehouse, figures: DataFrame) -> None:

@@ -17,7 +17,8 @@ from ebbmark.operators import runs as run_log
 from ebbmark.operators.marks import observations_from_marks, rehearsal_counts, validate_for_load
 from ebbmark.operators.quality import CHECKS, Check
 from ebbmark.operators.responses import delivered_observations, for_series, validate_metadata
-from ebbmark.session import Stage, checkpointed, concurrently, staging
+from ebbmark.operators.skew.groups import HotKeys, find_hot_keys
+from ebbmark.session import checkpointed, concurrently, staging
 from ebbmark.sources.landing import Delivery
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -100,13 +101,25 @@ def run_load(
             # The responses of other series are not even parsed.
             delivery = delivery.each(lambda responses: for_series(responses, series))
         with staging(spark) as stage:
-            taken, logged, rejected = _take_in(warehouse, delivery, wanted, backfill, stage)
+            observations, metadata, hot_series = concurrently(
+                spark,
+                lambda: stage(_validated(warehouse, delivery, wanted, backfill)),
+                lambda: stage(validate_metadata(delivery.metadata)),
+                lambda: find_hot_keys(delivery.observations, "series_id"),
+            )
+            taken = Delivery(observations.where("is_wanted"), for_series(metadata, wanted))
+            logged, _, rejected = concurrently(
+                spark,
+                lambda: _append_due(warehouse, taken.observations, backfill, hot_series),
+                lambda: ingest.quarantine(warehouse, observations=observations, metadata=metadata),
+                lambda: monitoring.log_failed_series(taken),
+            )
             on_milestone(Milestone.RAW_APPENDED)
 
             # The facts and the counts come from the log itself, so nothing reaches them unlogged.
             _, counted, rows_appended = concurrently(
                 spark,
-                lambda: ingest.merge_facts(warehouse, logged.all),
+                lambda: ingest.merge_facts(warehouse, logged.all, hot_series),
                 lambda: _describe_and_count(warehouse, taken, logged.all, catalog, opened),
                 logged.report,
             )
@@ -131,27 +144,9 @@ def _validated(warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, back
     return validate_for_load(delivery.observations, wanted, None if backfill else warehouse.facts.tips())
 
 
-def _take_in(
-    warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, backfill: bool, stage: Stage
-) -> tuple[Delivery, ingest.LoggedRows, dict[str, int]]:
-    """Parse the responses once, quarantine the rejected ones and log the wanted ones.
-
-    Returns the wanted responses, their raw rows, and how many of them each endpoint lost.
-    """
-    observations, metadata = concurrently(
-        warehouse.spark,
-        lambda: stage(_validated(warehouse, delivery, wanted, backfill)),
-        lambda: stage(validate_metadata(delivery.metadata)),
-    )
-    taken = Delivery(observations.where("is_wanted"), for_series(metadata, wanted))
-    due_from = delivered_observations if backfill else observations_from_marks
-    logged, _, rejected = concurrently(
-        warehouse.spark,
-        lambda: ingest.append_raw(warehouse, taken.observations, due_from(taken.observations)),
-        lambda: ingest.quarantine(warehouse, observations=observations, metadata=metadata),
-        lambda: monitoring.log_failed_series(taken),
-    )
-    return taken, logged, rejected
+def _append_due(warehouse: Warehouse, responses: DataFrame, backfill: bool, hot_series: HotKeys) -> ingest.LoggedRows:
+    due = delivered_observations(responses) if backfill else observations_from_marks(responses, hot_series)
+    return ingest.append_raw(warehouse, responses, due)
 
 
 def _describe_and_count(

@@ -21,7 +21,7 @@ from ebbmark.functions.dates import month_from_number, month_number, week_number
 from ebbmark.functions.identifiers import OUTPUT, code_of, economy_of, has_code
 from ebbmark.functions.numbers import finite_or_null
 from ebbmark.models.fitting import clipped
-from ebbmark.operators.skew.groups import grouped, last_known, previous, sum_so_far
+from ebbmark.operators.skew.groups import HotKeys, find_hot_keys, grouped, last_known, previous, sum_so_far
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.operators.vintages import replay_facts, version_steps
 from ebbmark.session import checkpointed
@@ -46,7 +46,9 @@ def nowcast_output(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str] = R
     the quarter just before, its growth is estimated too. Without either, there is no level.
     Without a gauge, growth and level are null.
     """
-    moves = checkpointed(_quarterly_moves(raw, dim, rate_units))
+    increments = checkpointed(_quarterly_increments(raw, dim, rate_units))
+    hot = find_hot_keys(increments, "series_id", "quarter")
+    moves = checkpointed(_quarterly_moves(increments, hot))
     output = moves.where(F.col("code") == OUTPUT)
     # Growth persists, so last quarter's growth is one more gauge.
     gauges = (
@@ -56,7 +58,7 @@ def nowcast_output(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str] = R
     )
     # A vintage needs its own quarter and, until that is published, the one before.
     current = gauges.where(F.col("quarter") >= _quarter_of("vintage_date") - 1)
-    changes = _evidence_changes(current, checkpointed(_calibrations(gauges, current, output)))
+    changes = _evidence_changes(current, checkpointed(_calibrations(gauges, current, output)), hot)
     vintages = raw.select(economy_of().alias("economy"), "vintage_date").distinct()
     return _estimates(changes, output, vintages)
 
@@ -98,8 +100,8 @@ def _damped(per_cent: Column) -> Column:
     return _LINEAR_PER_CENT * F.asinh(per_cent / _LINEAR_PER_CENT)
 
 
-def _quarterly_moves(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str]) -> DataFrame:
-    """Per series, quarter and vintage that changed it: the quarter's ``level`` and its ``move`` on the one before."""
+def _quarterly_increments(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str]) -> DataFrame:
+    """Per series, quarter and vintage: what it added to the total and count of the quarter and of the one before."""
     kinds = dim.select("series_id", "frequency", F.lower("units").isin(*map(str.lower, rate_units)).alias("is_rate"))
     news = version_steps(raw.where("observation_date <= to_date(vintage_date)")).where("NOT value <=> old_value")
     new, old = (clipped(F.col(name), _MAX_VALUE) for name in ("value", "old_value"))
@@ -111,14 +113,19 @@ def _quarterly_moves(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str])
         F.expr("int(old_value IS NULL) AS count"),
     )
     sums = {f"{name}_{back}": F.sum(_at(back, name)) for back in (0, 1) for name in ("total", "count")}
-    per_vintage = (
+    return (
         _seen_from(increments, [0, 1])
         .groupBy("series_id", "quarter", "vintage_date")
         .agg(*(total.alias(f"new_{name}") for name, total in sums.items()))
         .join(kinds, "series_id", "left")
         .where(F.col("frequency").isin(*GAUGE_FREQUENCIES) | (code_of() == OUTPUT))
     )
-    in_order = grouped(checkpointed(per_vintage), "series_id", "quarter").ordered_by("vintage_date")
+
+
+def _quarterly_moves(increments: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per series, quarter and vintage that changed it: the quarter's ``level`` and its ``move`` on the one before."""
+    sums = ("total_0", "count_0", "total_1", "count_1")
+    in_order = grouped(increments, "series_id", "quarter", hot=hot).ordered_by("vintage_date")
     known = in_order.scan(**{name: sum_so_far(f"new_{name}") for name in sums})
     level, before = F.col("total_0") / F.col("count_0"), F.col("total_1") / F.col("count_1")
     per_cent = _damped(200 * F.try_divide(level - before, F.abs(level) + F.abs(before)))
@@ -173,7 +180,7 @@ def _calibrations(gauges: DataFrame, current: DataFrame, output: DataFrame) -> D
     )
 
 
-def _evidence_changes(current: DataFrame, calibrations: DataFrame) -> DataFrame:
+def _evidence_changes(current: DataFrame, calibrations: DataFrame, hot: HotKeys) -> DataFrame:
     """By how much each new move changes its economy's sums of weighted implied growth, of weights and of gauges."""
     weighted = checkpointed(
         current.join(calibrations, ["code", "week"]).selectExpr(
@@ -185,7 +192,7 @@ def _evidence_changes(current: DataFrame, calibrations: DataFrame) -> DataFrame:
             "explained / (1 - explained) * (move - intercept) / slope AS evidence",
         )
     )
-    in_order = grouped(weighted, "series_id", "quarter").ordered_by("vintage_date")
+    in_order = grouped(weighted, "series_id", "quarter", hot=hot).ordered_by("vintage_date")
     replaced = in_order.scan(old_weight=previous("weight"), old_evidence=previous("evidence"))
     return replaced.rows.selectExpr(
         "economy",

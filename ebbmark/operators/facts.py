@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.numbers import parse_number
 from ebbmark.operators.marks import high_water_marks
-from ebbmark.operators.skew.groups import grouped
+from ebbmark.operators.skew.groups import HotKeys, grouped
 from ebbmark.schemas import FACT_KEY
 
 
-def fold_offers(delivered: DataFrame) -> DataFrame:
+def fold_offers(delivered: DataFrame, hot_series: HotKeys | None = None) -> DataFrame:
     """Per series and date, the last response's number, and whether the responses ``varied``.
 
     A response that repeats a date offers the first number it gives for it.
@@ -26,7 +26,8 @@ def fold_offers(delivered: DataFrame) -> DataFrame:
         *FACT_KEY, F.col("vintage_date").alias("loaded_at"), "response_id", "array_index", parse_number().alias("value")
     )
     earliness = F.when(F.col("value").isNotNull(), -F.col("array_index"))
-    offers = grouped(numbers, *FACT_KEY).best_per(["loaded_at", "response_id"], "value", rank=earliness)
+    figures = grouped(numbers, *FACT_KEY, hot=hot_series)
+    offers = figures.best_per(["loaded_at", "response_id"], "value", rank=earliness)
     folded = offers.where("value IS NOT NULL").aggregate(
         F.max(F.struct("loaded_at", "response_id", "value")).alias("last"),
         (F.min("value") != F.max("value")).alias("varied"),

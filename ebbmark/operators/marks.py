@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbmark.functions.numbers import is_number
 from ebbmark.operators.dimension import resolve_catalog
 from ebbmark.operators.responses import delivered_observations, is_accepted, validate_observations
-from ebbmark.operators.skew.groups import grouped, max_before
+from ebbmark.operators.skew.groups import HotKeys, grouped, max_before
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.schemas import FACT_KEY
 
@@ -55,7 +55,7 @@ def validate_for_load(responses: DataFrame, wanted: DataFrame, facts: DataFrame
     return (validated if facts is None else validated.withColumn("observations", due)).drop("mark")
 
 
-def observations_from_marks(validated: DataFrame) -> DataFrame:
+def observations_from_marks(validated: DataFrame, hot_series: HotKeys | None = None) -> DataFrame:
     """The observations that an incremental load reads, given staged rows of :func:`validate_for_load`.
 
     Responses take effect one after another, and each moves its series' mark for the next. No loop
@@ -64,7 +64,8 @@ def observations_from_marks(validated: DataFrame) -> DataFrame:
     accepted = validated.where(is_accepted())
     last_date = F.array_max(_numeric_items().observation_date)
     heads = accepted.select("response_id", "series_id", "requested_at", last_date.alias("last_date"))
-    starts = grouped(heads, "series_id").ordered_by("requested_at", "response_id").scan(mark=max_before("last_date"))
+    in_turn = grouped(heads, "series_id", hot=hot_series).ordered_by("requested_at", "response_id")
+    starts = in_turn.scan(mark=max_before("last_date"))
     # Every response has a start. The join is a left one so that Spark never broadcasts the observations.
     marked = accepted.join(starts.rows.select("response_id", "mark"), "response_id", "left")
     return delivered_observations(marked, "mark").where(_reaches_mark(F.col("observation_date"))).drop("mark")

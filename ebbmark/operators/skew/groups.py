@@ -161,25 +161,33 @@ class OrderedGroups(Groups):
             carried[carry] = run.aggregate(F.col(carry)).over(across_ranges.rowsBetween(*frame))
             combined[name] = F.col(carry) if run.frame == _WHOLE else run.combine(F.col(name), F.col(carry))
         carries = ranges.groupBy(*range_keys).agg(*summaries).withColumns(carried)
-        joined = self._windowed(ranges, range_keys, columns).join(carries, range_keys)
+        # Every range has a summary. The join is a left one so that Spark never broadcasts the ranges.
+        joined = self._windowed(ranges, range_keys, columns).join(carries, range_keys, "left")
         return joined.withColumns(combined).drop(*carried)
 
 
-def grouped(rows: DataFrame, *keys: str) -> Groups:
-    """``rows`` grouped by ``keys``. This runs a job over the key columns, so pass rows that are cheap to read."""
-    hot_keys = _hot_keys(rows, keys)
-    if hot_keys is None:
-        return Groups(keys, rows, None)
-    return Groups(keys, rows.join(hot_keys, list(keys), "left_anti"), rows.join(hot_keys, list(keys), "left_semi"))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+@dataclass(frozen=True)
+class HotKeys:
     """The keys of all groups too large for one task; None if there is none.
 
     They are staged, so Spark knows their size and broadcasts them only while they are few.
     """
+
+    keys: DataFrame | None
+
+
+def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """This runs a job over the key columns, so pass rows that are cheap to read."""
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_GROUP / limit)
     sizes = rows.select(*keys).sample(fraction=fraction, seed=1).groupBy(*keys).count()
-    hot_keys = staged(sizes.where(F.col("count") > limit * fraction).drop("count"))
-    return None if hot_keys.isEmpty() else hot_keys
+    found = staged(sizes.where(F.col("count") > limit * fraction).drop("count"))
+    return HotKeys(None if found.isEmpty() else found)
+
+
+def grouped(rows: DataFrame, *keys: str, hot: HotKeys | None = None) -> Groups:
+    """``rows`` grouped by ``keys``. Passing ``hot`` keys, which may be a part of these, saves looking for them."""
+    hot_keys = (hot or find_hot_keys(rows, *keys)).keys
+    if hot_keys is None:
+        return Groups(keys, rows, None)
+    return Groups(keys, *(rows.join(hot_keys, hot_keys.columns, how) for how in ("left_anti", "left_semi")))
