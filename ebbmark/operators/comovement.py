@@ -76,23 +76,44 @@ def _without_copies(series: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _links_by_tile(series: DataFrame, block_size: int) -> DataFrame:
-    """Deal each economy's series into blocks, link every two blocks in a task, and join up the links."""
+    """Deal each economy's series into blocks, link blocks two at a time in tasks, and join up the links.
+
+    A first pass, linear in the series, links each block with itself and with the first one. That finds most of
+    the economy's largest group. The second pass leaves out the pairs within it, which can change nothing.
+    """
     distinct, copies = _without_copies(series)
-    blocks = distinct.groupBy("economy").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    tiles = (
-        join_aggregate(distinct, blocks, "economy")
-        .withColumn("own", F.pmod(F.xxhash64("series_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .selectExpr(
-            "struct(economy, least(own, other), greatest(own, other)) AS tile",
-            "own <= other AS is_left",
-            "own >= other AS is_right",
-            "series_id",
-            "month",
-            "change",
-        )
+    unsettled = _in_blocks(distinct.withColumn("is_settled", F.lit(False)), block_size)
+    near = connected_components(_linked(unsettled, "IF(own = 0, sequence(0, blocks - 1), array(0, own))"))
+
+    sizes = near.groupBy(F.col("root").alias("series_id")).count()
+    largest = sizes.groupBy(economy_of()).agg(F.max_by("series_id", F.struct("count", "series_id")).alias("root"))
+    settled = near.join(largest, "root", "left_semi").selectExpr("node AS series_id", "true AS is_settled")
+    marked = checkpointed(distinct.join(settled, "series_id", "left").fillna(False, ["is_settled"]))
+    far = _linked(_in_blocks(marked, block_size), "sequence(0, IF(is_settled, open_blocks, blocks) - 1)")
+    return connected_components(far.union(near).union(copies))
+
+
+def _in_blocks(series: DataFrame, block_size: int) -> DataFrame:
+    """Each series with its ``own`` of the economy's ``blocks``. The first ``open_blocks`` hold the unsettled ones."""
+    open_blocks = F.ceil(F.count_if(~F.col("is_settled")) / block_size)
+    blocks = open_blocks + F.ceil(F.count_if("is_settled") / block_size)
+    counts = series.groupBy("economy").agg(open_blocks.alias("open_blocks"), blocks.alias("blocks"))
+    own = """IF(is_settled, open_blocks + pmod(xxhash64(series_id), blocks - open_blocks),
+        pmod(xxhash64(series_id), open_blocks))"""
+    return join_aggregate(series, counts, "economy").withColumn("own", F.expr(own))
+
+
+def _linked(series: DataFrame, partners: str) -> DataFrame:
+    """The links in the tiles of each series' own block with its ``partners``, which is SQL for an array of blocks."""
+    tiles = series.withColumn("other", F.explode(F.expr(partners))).selectExpr(
+        "struct(economy, least(own, other), greatest(own, other)) AS tile",
+        "own <= other AS is_left",
+        "own >= other AS is_right",
+        "series_id",
+        "month",
+        "change",
     )
-    return connected_components(spread(tiles, "tile").groupBy("tile").applyInArrow(_link_tile, _LINKS).union(copies))
+    return spread(tiles, "tile").groupBy("tile").applyInArrow(_link_tile, _LINKS)
 
 
 def _link_tile(tile: pa.Table) -> pa.Table:
