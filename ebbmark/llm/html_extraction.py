@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, tree: Forest) -> DataFrame:
     is kept. Every row is treated by itself, so repeated rows stay repeated and an empty table stays empty. Other
     columns pass through, but one called ``text`` is replaced.
     """
-    content = F.expr(f"filter(blocks, block -> {tree.probability_sql('block.features')} >= 0.5)")
+    content = F.filter("blocks", lambda block: tree.probability(block["features"]) >= 0.5)
     return unpacked(_with_blocks(pages).withColumn("text", F.array_join(content["text"], "\n")), "text")
 
 

@@ -38,8 +38,9 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source", threshol
     through, but any with the name of a result is replaced.
     """
 
-    def described(piece: Column) -> Column:
-        return piece.withField("features", _features(piece["values"], piece["gaps"], piece["after"], F.col("path")))
+    def scored(piece: Column) -> Column:
+        features = _features(piece["values"], piece["gaps"], piece["after"], F.col("path"))
+        return piece.withField("score", forest.probability(features)).dropFields("after")
 
     def masked(piece: Column) -> Column:
         return F.concat(piece["gaps"], F.when(piece["score"] >= threshold, MASK).otherwise(piece["values"]))
@@ -47,14 +48,12 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source", threshol
     # Arrays are zipped and not indexed inside lambdas, where Spark might compute them again for every element.
     found = F.size("values") > 0
     pieces = F.arrays_zip("values", "gaps", F.slice("gaps", 2, F.size("values")).alias("after"))
-    scored = f"transform(pieces, p -> struct(p.values, p.gaps, {forest.probability_sql('p.features')} AS score))"
     rejoined = F.concat(F.array_join(F.transform("pieces", masked), ""), F.element_at("gaps", -1))
     scanned = (
         packed(docs, F.col("text").cast("string"), F.col(path).cast("string").alias("path"))
         .withColumn("values", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0))
         .withColumn("gaps", F.when(found, F.split("text", CANDIDATE)).otherwise(F.array("text")))
-        .withColumn("pieces", F.transform(F.slice(pieces, 1, F.size("values")), described))
-        .withColumn("pieces", F.expr(scored))
+        .withColumn("pieces", F.transform(F.slice(pieces, 1, F.size("values")), scored))
         .withColumns({"n_candidates": F.size("values"), "secrets": _located(threshold), "redacted": rejoined})
     )
     return unpacked(scanned, "n_candidates", "secrets", "redacted")

@@ -25,7 +25,7 @@ _CHUNK_BYTES = 1 << 17
 @cache
 def character_classes() -> np.ndarray:
     """The class of every code point."""
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
     table = np.full(len(characters), OTHER, np.uint8)
     for kind, pattern in _CLASS_PATTERNS.items():
         for run in regex.finditer(pattern, characters):

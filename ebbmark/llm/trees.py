@@ -1,40 +1,59 @@
-"""Decision trees and forests, trained by Spark ML and applied as plain CASE expressions.
+"""Decision trees and forests, trained by Spark ML and applied by SQL functions.
 
-As an expression a model can judge the elements of an array where they are, so that the blocks of a page or the
-candidates of a document need no explode, shuffle and regrouping.
+As a column expression a model can judge the elements of an array where they are, so that the blocks of a page or
+the candidates of a document need no explode, shuffle and regrouping.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_TREES = "array<array<struct<feature: int, value: double, low: int, high: int>>>"
 
 
-@dataclass(frozen=True)
-class Split:
-    """An inner node. A leaf is the share of positive examples that reached it."""
+class Node(NamedTuple):
+    """Leads to the node ``low`` if the feature is at most ``value``, else to ``high``.
+
+    A leaf leads to itself, and its ``value`` is the share of positive examples that reached it.
+    """
 
-    feature: str
-    bound: float
-    low: Split | float
-    high: Split | float
+    feature: int
+    value: float
+    low: int
+    high: int
 
 
 @dataclass(frozen=True)
 class Forest:
-    trees: tuple[Split | float, ...]
+    features: list[str]
+    trees: list[list[Node]]
+    depth: int
+
+    def probability(self, features: Column) -> Column:
+        """The trees' mean verdict on a struct of features. They are one constant, so the plan stays small."""
+        trees = F.from_json(F.lit(json.dumps([[node._asdict() for node in tree] for tree in self.trees])), _TREES)
+
+        def verdict(tree: Column, vector: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                return tree[F.when(vector[node["feature"]] <= node["value"], node["low"]).otherwise(node["high"])]
 
-    def probability_sql(self, features: str) -> str:
-        """SQL for the trees' mean verdict on the struct called ``features``."""
-        return f"(({' + '.join(_sql(tree, features) for tree in self.trees)}) / {len(self.trees)})"
+            return F.aggregate(F.array_repeat(F.lit(0), self.depth), tree[0], descend)["value"]
+
+        def mean_verdict(vector: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + verdict(tree, vector)) / len(self.trees)
+
+        # Passing through a lambda builds the vector once for all trees.
+        return F.transform(F.array(_vector(features, self.features)), mean_verdict)[0]
 
 
 def fit_forest(examples: DataFrame, trees: int, depth: int, min_leaf: int = 2) -> Forest:
@@ -45,27 +64,26 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, min_leaf: int = 2) -
     """
     names = examples.schema["features"].dataType.names
     vectors = examples.where("label IS NOT NULL").select(
-        array_to_vector(F.array(*(F.col("features")[name].cast("double") for name in names))).alias("features"),
-        F.col("label").cast("double"),
+        array_to_vector(_vector(F.col("features"), names)).alias("features"), F.col("label").cast("double")
     )
     if vectors.isEmpty():
         raise ValueError("there are no labelled examples to learn from")
     learner = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf, bootstrap=trees > 1, seed=1
     )
-    nodes = _NODE.finditer(learner.fit(vectors).toDebugString)
-    return Forest(tuple(_read_tree(nodes, names) for _ in range(trees)))
+    described = _DESCRIBED_NODE.finditer(learner.fit(vectors).toDebugString)
+    return Forest(names, [_read_tree(described, 0) for _ in range(trees)], depth)
 
 
-def _read_tree(nodes: Iterator[re.Match], names: list[str]) -> Split | float:
-    feature, bound, leaf = next(nodes).groups()
-    if leaf is not None:
-        return float(leaf)
-    return Split(names[int(feature)], float(bound), _read_tree(nodes, names), _read_tree(nodes, names))
+def _vector(features: Column, names: list[str]) -> Column:
+    return F.array(*(features[name].cast("double") for name in names))
 
 
-def _sql(node: Split | float, features: str) -> str:
-    if not isinstance(node, Split):
-        return f"{node!r}D"
-    low, high = _sql(node.low, features), _sql(node.high, features)
-    return f"CASE WHEN {features}.{node.feature} <= {node.bound!r}D THEN {low} ELSE {high} END"
+def _read_tree(described: Iterator[re.Match], place: int) -> list[Node]:
+    """The nodes of the next subtree, root first, if that root stands at ``place`` in its tree."""
+    feature, bound, leaf = next(described).groups()
+    if leaf is not None:
+        return [Node(0, float(leaf), place, place)]
+    low = _read_tree(described, place + 1)
+    high = _read_tree(described, place + 1 + len(low))
+    return [Node(int(feature), float(bound), place + 1, place + 1 + len(low)), *low, *high]

@@ -57,7 +57,7 @@ def test_the_sample_gives_exactly_its_articles(spark, corpus):
 
 
 def test_held_out_example_blocks_are_classified_well(spark, tree):
-    right = (F.expr(tree.probability_sql("features")) >= 0.5) == F.col("label")
+    right = (tree.probability(F.col("features")) >= 0.5) == F.col("label")
     assert labelled_blocks(example_pages(spark, range(1000, 1200))).agg(F.avg(right.cast("int"))).first()[0] > 0.97
 
 
