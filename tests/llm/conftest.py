@@ -3,10 +3,15 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from ebbmark.llm.queries import read_table
 from tests.llm.corpora import by_id
 
+# Property tests share the machine with Spark, so their speed says nothing.
+settings.register_profile("corpus", deadline=None, max_examples=300, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("corpus")
+
 
 @pytest.fixture(scope="session")
 def corpus():
