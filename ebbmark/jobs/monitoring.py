@@ -33,7 +33,7 @@ def log_failed_series(validated: Delivery) -> dict[str, int]:
     rejected = rejected_responses(validated.observations, OBSERVATIONS)
     rejected = rejected.union(rejected_responses(validated.metadata, METADATA))
     keys = ["endpoint", "reason", "series_id"]
-    # One partition of names is on the driver at a time.
+    # The names arrive one partition at a time, so any number of them fits in memory.
     failures = rejected.groupBy(keys).count().sortWithinPartitions(keys).toLocalIterator()
     totals = dict.fromkeys(_FAILURE_LEVELS, 0)
     for (endpoint, reason), alike in groupby(failures, lambda failure: failure[:2]):
