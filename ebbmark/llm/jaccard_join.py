@@ -2,12 +2,13 @@
 
 1. Every text gets a MinHash signature, cut into bands. Texts with the same n-gram set are *copies* and go on as one.
 2. A shuffle on the band hashes finds the *buckets* of texts that agree in a band.
-3. Texts that share buckets are dealt into *blocks* of bounded size. A *tile* is one block, or the texts of two
-   blocks that meet in a bucket. So a hot bucket becomes many small tasks, and every pair lies in one tile only.
-4. A tile verifies its pairs on the full n-gram sets with one matrix product. It returns a link count and a root
+3. In a crowd of near copies, each text's full set is verified against the crowd's consensus. Those close enough
+   to it are provably all linked. They form a *clique*, whose links are counted without looking at its pairs.
+4. Texts that share buckets are dealt into *blocks* of bounded size. A *tile* is one block, or the texts of two
+   blocks that meet in a bucket. So a hot bucket becomes many small tasks, and every pair outside the cliques lies
+   in one tile only.
+5. A tile verifies its pairs on the full n-gram sets with one matrix product. It returns a link count and a root
    per text, so that pairs never become rows unless they are asked for.
-
-Words are separated by ASCII white space and compared in lower case.
 """
 
 from __future__ import annotations
@@ -18,21 +19,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ebbmark.llm.batches import distinct_sorted, per_row
-from ebbmark.llm.frames import identified_texts, settled, without_ids
-from ebbmark.llm.hashing import mixed, window_hashes
-from ebbmark.llm.text import Tokens, chunks
+from ebbmark.llm.batches import per_row
+from ebbmark.llm.frames import identified_texts, settled, tidy, without_ids
+from ebbmark.llm.hashing import mixed
+from ebbmark.llm.ngram_sets import consensus, is_close, ngram_sets, similarities
 from ebbmark.operators.skew.components import connected_components
 from ebbmark.operators.skew.joins import join_aggregate
 
-# So many n-grams are worked on at a time, which bounds the matrices however long a text is.
+# So many n-grams are hashed at a time, which bounds the matrix however long a text is.
 _SIGNATURE_STEP = 1024
-_PRODUCT_STEP = 8192
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,14 @@ class Similarity:
 
     ``recall`` is the chance of finding a pair that lies exactly at the threshold; closer pairs are found more
     surely. ``max_hashes`` bounds the signature. A block holds about ``block_texts`` texts or ``block_ngrams``
-    n-grams, whichever is less.
+    n-grams, whichever is less, and more texts than a block holds are a crowd.
     """
 
     ngram: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 192
-    block_texts: int = 256
+    block_texts: int = 128
     block_ngrams: int = 500_000
 
     def banding(self) -> tuple[int, int]:
@@ -62,6 +61,7 @@ class Similarity:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall} at {self.threshold}")
 
 
+@tidy
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -72,6 +72,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Other columns are ignored.
     """
     texts, members, originals = _sketched(docs, similarity)
+    shared, candidates = _candidates(texts, originals, similarity)
+    blocks = settled(_blocks(_with_cliques(candidates, similarity), similarity))
 
     def summarise(tile: pa.Table) -> pa.Table:
         linked = _similarities(tile, similarity.ngram) >= similarity.threshold
@@ -79,8 +81,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         found = {"original": ids, "root": _roots(ids, linked), "links": linked @ tile["copies"].to_numpy()}
         return pa.table(found).filter(linked.any(axis=1))
 
-    tiles = _tiles(texts, originals, similarity)
-    verified = settled(tiles.applyInArrow(summarise, "original long, root long, links long"))
+    in_tiles = _tiles(shared, blocks, candidates).applyInArrow(summarise, "original long, root long, links long")
+    verified = settled(in_tiles.unionByName(_links_in_cliques(blocks)))
     roots = connected_components(verified.select("original", "root")).toDF("original", "root")
     links = verified.groupBy("original").agg(F.sum("links").alias("links"))
     classes = originals.selectExpr("doc_id AS original", "copies").join(links, "original", "left")
@@ -98,31 +100,21 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     copies. The second gives every ``doc_id`` that ``original``. Odd rows count as in :func:`similarity_classes`.
     """
     texts, members, originals = _sketched(docs, similarity)
+    shared, candidates = _candidates(texts, originals, similarity)
+    blocks = settled(_blocks(candidates.withColumn("in_clique", F.lit(False)), similarity))
 
     def list_pairs(tile: pa.Table) -> pa.Table:
         values, ids = _similarities(tile, similarity.ngram), tile["doc_id"].to_numpy()
         one, other = np.nonzero((values >= similarity.threshold) & (ids[:, None] < ids))
         return pa.table({"doc_id": ids[one], "other_id": ids[other], "similarity": values[one, other]})
 
-    tiles = _tiles(texts, originals, similarity)
+    tiles = _tiles(shared, blocks, candidates)
     return tiles.applyInArrow(list_pairs, "doc_id long, other_id long, similarity double"), members
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with all their columns, keeping the least id of every class. Rows without an id stay."""
-    return without_ids(docs, settled(similarity_classes(docs, similarity).where("doc_id != class_id").select("doc_id")))
-
-
-def _ngram_sets(texts: pa.Array | pa.ChunkedArray, ngram: int) -> Iterator[np.ndarray]:
-    """The sorted hashes of each text's distinct n-grams."""
-    for chunk in chunks(pc.utf8_lower(texts)):
-        words = Tokens(chunk, ~chunk.blanks())
-        ngrams = window_hashes(words.hashes, ngram)
-        for first, after in words.by_text():
-            if after - first >= ngram:
-                yield distinct_sorted(np.sort(ngrams[first : after - ngram + 1]))
-            else:
-                yield window_hashes(words.hashes[first:after], after - first)
+    return without_ids(docs, similarity_classes(docs, similarity).where("doc_id != class_id"))
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -132,7 +124,7 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     weights = mixed(np.arange(bands * rows) + 2**32) | 1
 
     def sketch(texts: pa.Array) -> Iterator[tuple]:
-        for ngrams in _ngram_sets(texts, similarity.ngram):
+        for ngrams in ngram_sets(texts, similarity.ngram):
             signature, short = np.full(bands * rows, 2**32 - 1, np.uint32), ngrams.astype(np.uint32)
             for start in range(0, len(short), _SIGNATURE_STEP):
                 signature = np.minimum(signature, (factors * short[start : start + _SIGNATURE_STEP]).min(axis=1))
@@ -148,57 +140,97 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     return texts, members.select("doc_id", F.coalesce("original", "doc_id").alias("original")), originals
 
 
-def _tiles(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> GroupedData:
-    """One group per tile, of ``doc_id``, ``copies``, ``block`` and ``text``."""
+def _candidates(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The entries of all buckets of several texts, and those texts with a ``home`` that near copies tend to share.
+
+    A home is the least id in a text's fullest buckets, where all crowded ones count as equally full. It only
+    decides where the work is done.
+    """
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("texts"), F.min("doc_id").alias("least"))
     shared = settled(join_aggregate(entries, buckets.where("texts > 1"), "bucket"))
-    blocks = settled(_blocks(shared, originals, similarity))
 
+    fullness = F.least("texts", F.lit(similarity.block_texts))
+    homes = shared.groupBy("doc_id").agg(
+        F.min_by("least", F.struct(-fullness, "least")).alias("home"),
+        F.collect_set(F.when(F.col("texts") >= similarity.block_texts, F.col("least"))).alias("crowds"),
+    )
+    # A stranger with a low id in one bucket would split a crowd, so its other buckets follow.
+    moves = homes.select(F.explode("crowds").alias("home"), F.col("home").alias("lower"))
+    moved = join_aggregate(homes, moves.groupBy("home").agg(F.min("lower").alias("lower")), "home", how="left")
+    placed = moved.select("doc_id", F.coalesce("lower", "home").alias("home"))
+    return shared, settled(placed.join(originals.select("doc_id", "copies", "size"), "doc_id").join(texts, "doc_id"))
+
+
+def _in_parts(texts: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+    """``texts`` with the number of ``parts``, each the size of a block, that their group needs, and their ``part``."""
+    needed = F.greatest(F.count("*") / similarity.block_texts, F.sum("size") / similarity.block_ngrams)
+    large = settled(texts.groupBy(keys).agg(F.ceil(needed).alias("parts")).where("parts > 1"))
+    counted = texts.join(large, keys, "left").fillna(1, ["parts"])
+    return counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+
+
+def _with_cliques(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """``candidates`` with ``in_clique``. Any pivot gives exact results, so one part of a crowd is enough to pick it."""
+
+    def pick_pivot(part: pa.Table) -> pa.Table:
+        pivot = consensus(list(ngram_sets(part["text"], similarity.ngram)))
+        return part.slice(0, 1).select(["home", "parts"]).append_column("pivot", [[pivot.tobytes()]])
+
+    def close_ones(part: pa.Table, chosen: pa.Table) -> pa.Table:
+        pivot = np.frombuffer(b"".join(chosen["pivot"].to_pylist()), np.uint64)
+        close = [is_close(ngrams, pivot, similarity.threshold) for ngrams in ngram_sets(part["text"], similarity.ngram)]
+        return pa.table({"doc_id": part["doc_id"], "in_clique": pa.array(close, pa.bool_())})
+
+    crowds = _in_parts(candidates, ["home"], similarity).where("parts > 1")
+    pivots = crowds.where("part = 0").groupBy("home").applyInArrow(pick_pivot, "home long, parts long, pivot binary")
+    handed_out = settled(pivots).select("home", F.expr("explode(sequence(0, parts - 1)) AS part"), "pivot")
+    paired = crowds.groupBy("home", "part").cogroup(handed_out.groupBy("home", "part"))
+    verdicts = settled(paired.applyInArrow(close_ones, "doc_id long, in_clique boolean"))
+    return candidates.join(verdicts, "doc_id", "left").fillna(False, ["in_clique"])
+
+
+def _blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``block``, and its ``side``: the clique, or else the block. Only different sides meet in a tile."""
+    block = F.xxhash64("home", "in_clique", "part")
+    side = F.when(F.col("in_clique"), F.xxhash64("home")).otherwise(block)
+    placed = _in_parts(candidates, ["home", "in_clique"], similarity)
+    return placed.select("doc_id", "copies", "in_clique", block.alias("block"), side.alias("side"))
+
+
+def _links_in_cliques(blocks: DataFrame) -> DataFrame:
+    members = blocks.where("in_clique")
+    cliques = members.groupBy("side").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total"))
+    return join_aggregate(members, cliques, "side").selectExpr("doc_id AS original", "root", "total - copies AS links")
+
+
+def _tiles(shared: DataFrame, blocks: DataFrame, candidates: DataFrame) -> GroupedData:
+    """One group per tile, of ``doc_id``, ``copies``, ``block`` and ``text``."""
     # The lists below hold texts of one block, so they are as bounded as it is.
-    parts = shared.join(blocks, "doc_id").groupBy("bucket", "block")
+    parts = shared.join(blocks, "doc_id").groupBy("bucket", "side", "block")
     parts = settled(parts.agg(F.collect_list(F.struct("doc_id", "copies")).alias("texts")))
+    partners = parts.selectExpr("bucket", "side AS other_side", "block AS partner")
     visitors = (
-        parts.join(parts.selectExpr("bucket", "block AS partner"), "bucket")
-        .where("block != partner")
+        join_aggregate(parts, partners.drop("partner").distinct(), "bucket")
+        .where("side != other_side")
+        .join(partners, ["bucket", "other_side"])
         .groupBy("block", "partner")
         .agg(F.array_distinct(F.flatten(F.collect_list("texts"))).alias("texts"))
         .select("block", "partner", F.inline("texts"))
     )
-    routes = blocks.withColumn("partner", F.col("block")).unionByName(visitors)
-    sides = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return routes.join(texts, "doc_id").withColumns(sides).groupBy(*sides)
-
-
-def _blocks(shared: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's ``block``: a bounded part of the texts whose fullest buckets have the same least id."""
-    homes = shared.groupBy("doc_id").agg(F.min_by("least", F.struct(-F.col("texts"), "least")).alias("home"))
-    homes = settled(homes.join(originals.select("doc_id", "copies", "size"), "doc_id"))
-    needed = F.greatest(F.count("*") / similarity.block_texts, F.sum("size") / similarity.block_ngrams)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
-    placed = join_aggregate(homes, homes.groupBy("home").agg(F.ceil(needed).alias("parts")), "home")
-    return placed.select("doc_id", "copies", block.alias("block"))
+    routes = blocks.where("NOT in_clique").selectExpr("block", "block AS partner", "doc_id", "copies").union(visitors)
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    return routes.join(candidates.select("doc_id", "text"), "doc_id").withColumns(ends).groupBy(*ends)
 
 
 def _similarities(tile: pa.Table, ngram: int) -> np.ndarray:
-    """The exact Jaccard similarity of the pairs that belong to this tile, and 0 for all others."""
-    sets = list(_ngram_sets(tile["text"], ngram))
-    sizes = np.array([len(ngrams) for ngrams in sets])
-    _, columns, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = holders[columns] > 1
-    owners, columns = np.repeat(np.arange(len(sets)), sizes)[common], (np.cumsum(holders > 1) - 1)[columns[common]]
-    overlaps, width = np.zeros((len(sets), len(sets))), np.count_nonzero(holders > 1)
-    for start in range(0, width, _PRODUCT_STEP):
-        here = (columns >= start) & (columns < start + _PRODUCT_STEP)
-        presence = np.zeros((len(sets), min(_PRODUCT_STEP, width - start)), np.float32)
-        presence[owners[here], columns[here] - start] = 1
-        overlaps += presence @ presence.T
-    sides = tile["doc_id" if tile["low"][0] == tile["high"][0] else "block"].to_numpy()
-    return np.where(sides[:, None] != sides, overlaps / (sizes[:, None] + sizes - overlaps), 0)
+    """The exact similarity of the pairs that belong to this tile, and 0 for all others."""
+    apart = tile["doc_id" if tile["low"][0] == tile["high"][0] else "block"].to_numpy()
+    return similarities(list(ngram_sets(tile["text"], ngram))) * (apart[:, None] != apart)
 
 
 def _roots(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """The least id that each text of a tile is connected to."""
-    while not np.array_equal(lowered := np.where(linked, ids, ids[:, None]).min(axis=1), ids):
+    while not np.array_equal(lowered := np.minimum(ids, np.where(linked, ids, ids.max()).min(axis=1)), ids):
         ids = lowered
     return ids

@@ -2,10 +2,15 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ebbmark.llm import queries
 from ebbmark.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
+from ebbmark.llm.ngram_sets import is_close, similarities
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, ids_of, prose, with_extras
 
 
@@ -47,13 +52,26 @@ def test_the_sample_has_the_classes_and_links_of_all_pairs(spark, corpus, corpus
 
 def test_hot_groups_are_split_into_tiles_without_losing_or_doubling_a_link():
     base, chain = prose(1, 120), prose(2, 100)
-    near = [edited(base, place, place * 7 % 120) for place in range(60)]
+    near = [edited(base, place, place * 7 % 120) for place in range(60)] + [edited(base, n) for n in range(60, 90)]
     drifting = [edited(chain, *range(0, 10 * step, 10)) for step in range(8)]
     texts = dict(enumerate([*near, *[base] * 40, *drifting, *ODD_TEXTS, *ODD_TEXTS, edited(ODD_TEXTS[-1], 59_990)]))
     found = similarity_classes(documents(texts), Similarity(block_texts=8, block_ngrams=50_000))
     assert as_tuples(found) == expected_classes(texts)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_looking_at_its_pairs(spark):
+    text = F.concat_ws(" ", F.lit(prose(7, 40)), "id", F.lit(prose(8, 80)))
+    classes = similarity_classes(spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert classes.groupBy("class_id", "n_links").count().collect() == [(0, 39_999, 40_000)]
+
+
+@given(st.lists(st.sets(st.integers(0, 44), max_size=6), min_size=2, max_size=6), st.sampled_from([0.5, 0.8, 0.9]))
+def test_sets_close_to_a_pivot_reach_the_threshold_with_each_other(changes, threshold):
+    pivot = np.arange(40)
+    sets = [np.setxor1d(pivot, np.array(list(change), int)) for change in changes]
+    assert similarities([pivot, *(one for one in sets if is_close(one, pivot, threshold))]).min() >= threshold
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_copies_are_not_expanded():
     base = prose(3, 49)
     texts = {5: base, 6: edited(base, 20), 7: base.upper(), 8: edited(base, 0, 30), 9: prose(4, 49)}
