@@ -22,7 +22,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     rows = bpe.decode(result, queries.multilingual_vocabulary()).collect()
     expected = [*clean, leaky.format(MASK), ODD_TEXTS[5], ODD_TEXTS[-1], *texts[-2:]]
     assert sorted(row.decoded.decode() for row in rows) == sorted(expected)
-    assert all((row.n_chars, row.n_tokens, row.kept) == (len(row.decoded), len(row.token_ids), "extra") for row in rows)
+    for row in rows:
+        assert (row.n_chars, row.n_tokens, row.kept) == (len(row.decoded.decode()), len(row.token_ids), "extra")
 
 
 def test_stages_keep_the_columns_of_documents_even_without_rows(spark, tmp_path):
