@@ -114,7 +114,14 @@ def _fragments(data: np.ndarray, offsets: np.ndarray, length: int, seed_length:
         size, seed = np.diff(edges) + length - 1, seeds[anchor].view(np.int64)
         in_one_text = first + begin + length <= offsets[row + 1]
         parts.append(np.stack([row, first + begin - offsets[row], anchor - begin, size, seed])[:, in_one_text])
-    return _Fragments(*np.ascontiguousarray(np.concatenate(parts, axis=1)))
+    return _rejoined(_Fragments(*np.concatenate(parts, axis=1)), length)
+
+
+def _rejoined(found: _Fragments, length: int) -> _Fragments:
+    """Joins the halves of a fragment in which a step ended, so that fragments depend on their text alone."""
+    heads = np.flatnonzero(np.diff(found.row, prepend=-1) | np.diff(found.start + found.lead, prepend=-1))
+    windows = np.add.reduceat(found.size - length + 1, heads)
+    return _Fragments(*(column[heads] for column in found))._replace(size=windows + length - 1)
 
 
 def _seed_hashes(data: np.ndarray, seed_length: int) -> np.ndarray:

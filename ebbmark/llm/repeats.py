@@ -7,6 +7,7 @@
 4. A seed with too many different fragments, such as one in a very common line, is not scanned. Its fragments go
    through the same steps as texts of their own, with a longer seed. Once the seed is the whole window, all
    fragments of a seed are equal, so no task ever holds a large group and nothing is left out.
+5. To list whole passages, the repeats are chained across fragments and widened until their occurrences differ.
 
 Texts are UTF-8 bytes, positions count bytes from 0, and a repeat never crosses documents.
 """
@@ -14,25 +15,30 @@ Texts are UTF-8 bytes, positions count bytes from 0, and a repeat never crosses
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbmark.llm.batches import per_partition, per_row
 from ebbmark.llm.fragments import distinct_fragments, shared_fragments
 from ebbmark.llm.frames import identified_texts, settled, tidy
-from ebbmark.llm.interval_tree import maximal_repeats
+from ebbmark.llm.interval_tree import common_prefix, maximal_repeats
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.session import spread
 
 # Seed lengths as shares of the window. Short seeds give few fragments, long ones spread a crowded seed.
 _SEED_SHARES = (0.32, 0.8, 1.0)
 _REPEAT = "struct<offset: int, length: int, n_occurrences: long, first_doc_id: long, first_start: int>"
-_OUTPUT_ROWS = 4096
+_GROUP = ("first_doc_id", "first_start", "length")
+_OUTPUT_ROWS, _OUTPUT_BYTES = 4096, 1 << 21
+
+# A group is widened by so many bytes at first, and by so many times more at each further pass.
+_FIRST_STEP, _LONGEST_STEP = 64, 1 << 18
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, max_seed_fragments: int = 1000) -> DataFrame:
@@ -58,24 +64,33 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_seed_fragments: i
 
 @tidy
 def repeat_groups(docs: DataFrame, min_length: int = 100, max_seed_fragments: int = 1000) -> DataFrame:
-    """Every occurrence (``doc_id``, ``start``) of the repeated passages of at least ``min_length`` bytes.
+    """Every occurrence (``doc_id``, ``start``) of the maximal repeats of at least ``min_length`` bytes.
 
     A group is named by its first occurrence (``first_doc_id``, ``first_start``) and its ``length``, and has
-    ``n_occurrences`` rows. Repeats of neighbouring fragments that have the same occurrences are joined, so a
-    passage comes out whole, however long. If a long part of it also occurs elsewhere, that part is a group of
-    its own and the stretches around it are two more. Odd rows count as in :func:`remove_repeats`.
+    ``n_occurrences`` rows. Its passage comes out whole, however long: one more byte on either side would lose an
+    occurrence. A part that occurs more widely is a further group inside it. Every repeated string of ``min_length``
+    bytes lies in a group of exactly its occurrences. A repeat that is only rarer than its parts because it combines
+    distant ones is described by their groups. Odd rows count as in :func:`remove_repeats`.
     """
-    piece = ["first_doc_id", "first_start", "length"]
-    found = _repeats_by_fragment(_as_bytes(docs), min_length, max_seed_fragments)
-    found = found.select("doc_id", "start", F.inline("repeats"))
-    pieces = settled(found.select(*piece, "n_occurrences", "doc_id", F.expr("start + offset AS start")))
-
+    texts = _as_bytes(docs)
+    found = _repeats_by_fragment(texts, min_length, max_seed_fragments).select("doc_id", "start", F.inline("repeats"))
+    pieces = settled(found.select(*_GROUP, "n_occurrences", "doc_id", F.expr("start + offset AS start")))
+    growing, finished, step = settled(_chained(pieces)), [], _FIRST_STEP
+    while not finished or not growing.isEmpty():
+        grown = settled(_grown(growing, texts, step))
+        finished.append(grown.where("is_maximal").drop("is_maximal"))
+        growing, step = grown.where("NOT is_maximal"), min(step * _FIRST_STEP, _LONGEST_STEP)
+    return reduce(DataFrame.union, finished).distinct()
+
+
+def _chained(pieces: DataFrame) -> DataFrame:
+    """Joins the overlapping repeats of neighbouring fragments that have the same occurrences."""
     signature = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("first_start"))).alias("signature")
     along = Window.partitionBy("first_doc_id", "signature").orderBy("first_start", "length")
     end = F.col("first_start") + F.col("length")
     reach = F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
     passages = (
-        pieces.groupBy(*piece)
+        pieces.groupBy(*_GROUP)
         .agg(signature)
         .withColumn("apart", F.col("first_start") > reach)
         .withColumn("passage", F.count_if("apart").over(along))
@@ -83,7 +98,43 @@ def repeat_groups(docs: DataFrame, min_length: int = 100, max_seed_fragments: in
         .agg(F.min(F.struct("first_start", "length")).alias("head"), F.max(end).alias("end"))
         .select("first_doc_id", "head.*", "end")
     )
-    return join_aggregate(pieces, passages, *piece).withColumn("length", F.expr("end - first_start")).drop("end")
+    return join_aggregate(pieces, passages, *_GROUP).withColumn("length", F.expr("end - first_start")).drop("end")
+
+
+def _grown(occurrences: DataFrame, texts: DataFrame, step: int) -> DataFrame:
+    """Widens each group by the bytes, up to ``step`` a side, in which all its occurrences agree.
+
+    Strings share as much as their least and greatest do, so a group of any size is summed up before the shuffle.
+    """
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        found = (
+            (*group, size, text[max(start - step, 0) : start][::-1], text[start + size : start + size + step])
+            for batch in batches
+            for text, places in zip(batch["bytes"].to_pylist(), batch["places"])
+            for *group, size, start in map(dict.values, places.as_py())
+        )
+        while rows := list(islice(found, _OUTPUT_BYTES // step)):
+            yield map(list, zip(*rows))
+
+    def agreed(side: str) -> Column:
+        ends = f"{side}.least", f"{side}.greatest"
+        return per_row(lambda low, high: map(common_prefix, low.to_pylist(), high.to_pylist()), "int", *ends)
+
+    places = occurrences.groupBy("doc_id").agg(F.collect_list(F.struct(*_GROUP, "start")).alias("places"))
+    schema = "first_doc_id long, first_start int, length int, before binary, after binary"
+    spans = (F.expr(f"struct(min({side}) AS least, max({side}) AS greatest) AS {side}") for side in ("before", "after"))
+    extremes = per_partition(places.join(texts, "doc_id"), surroundings, schema).groupBy(*_GROUP).agg(*spans)
+    gains = extremes.select(*_GROUP, agreed("before").alias("back"), agreed("after").alias("ahead"))
+    return join_aggregate(occurrences, gains, *_GROUP).selectExpr(
+        "first_doc_id",
+        "first_start - back AS first_start",
+        "length + back + ahead AS length",
+        "n_occurrences",
+        "doc_id",
+        "start - back AS start",
+        f"greatest(back, ahead) < {step} AS is_maximal",
+    )
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from collections import Counter
+from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -84,6 +86,57 @@ def test_a_group_lists_every_occurrence_of_a_whole_passage():
     ]
 
 
+def groups_of(rows) -> set[tuple]:
+    """Each group as its length and its places, once its name and count are seen to fit them."""
+    places = {}
+    for row in rows.collect():
+        name = row.length, row.n_occurrences, (row.first_doc_id, row.first_start)
+        places.setdefault(name, []).append((row.doc_id, row.start))
+    assert all((count, first) == (len(found), min(found)) for (_, count, first), found in places.items())
+    return {(length, frozenset(found)) for (length, _, _), found in places.items()}
+
+
+def places_of(texts: dict, passage: str) -> frozenset:
+    return frozenset((key, hit.start()) for key, text in texts.items() for hit in re.finditer(f"(?={passage})", text))
+
+
+def widened(texts: dict, passage: str) -> tuple:
+    """The length and places of the longest string around the passage that occurs as often."""
+    places = places_of(texts, passage)
+    left = len(commonprefix([texts[key][:start][::-1] for key, start in places]))
+    right = len(commonprefix([texts[key][start:] for key, start in places]))
+    return left + right, frozenset((key, start - left) for key, start in places)
+
+
+def test_a_more_widely_shared_part_is_a_group_inside_the_whole_passage():
+    head, core, tail = prose(6, 40), prose(7, 900), prose(8, 40)
+    whole = head + core + tail
+    found = repeat_groups(documents({1: f"1{whole}1", 2: f"22{whole}2", 3: f"3{core}3"}))
+    assert groups_of(found) == {
+        (len(whole), frozenset({(1, 1), (2, 2)})),
+        (len(core), frozenset({(1, 1 + len(head)), (2, 2 + len(head)), (3, 1)})),
+    }
+
+
+def test_copies_of_a_long_text_are_one_group_wherever_they_lie_in_a_batch():
+    text = prose(9, 20_000)
+    found = repeat_groups(documents([text] * 3).coalesce(1))
+    assert groups_of(found) == {(len(text), frozenset({(0, 0), (1, 0), (2, 0)}))}
+
+
+@pytest.mark.parametrize("crowd", [1000, 3])
+def test_every_group_is_maximal_and_complete_and_every_repeated_window_has_one(crowd):
+    random, length = Random(crowd), 12
+    lines = ["".join(random.choices("abc", k=random.randint(1, 70))) for _ in range(12)] + ["a" * 30, "ab" * 20]
+    texts = {key: "".join(random.choices(lines, k=random.randint(0, 6))) for key in range(25)}
+    found = groups_of(repeat_groups(documents(texts), length, crowd))
+    for size, places in found:
+        key, start = min(places)
+        assert widened(texts, texts[key][start : start + size]) == (size, places)
+    windows = Counter(text[at : at + length] for text in texts.values() for at in range(len(text) - length + 1))
+    assert {widened(texts, window) for window, count in windows.items() if count > 1} <= found
+
+
 def test_repeated_ids_count_once_and_rows_without_an_id_stay_out():
     text = prose(5, 50)
     docs = documents([text, text, "~", text, text], doc_id=[1, 1, 1, None, 2])
@@ -92,3 +145,4 @@ def test_repeated_ids_count_once_and_rows_without_an_id_stay_out():
 
 def test_an_empty_table_gives_no_rows():
     assert remove_repeats(documents([])).collect() == []
+    assert repeat_groups(documents([])).collect() == []
