@@ -3,9 +3,11 @@
 1. Items and documents are canonicalised into templates (``templates``) and cut into windows of a few tokens.
 2. The windows are joined on their hashes. A Bloom filter of bounded size keeps nearly all of the corpus's windows
    out of the shuffle; it only ever lets too many through.
-3. Windows at the same distance from their place in the item form an *alignment*. It counts if its slots are filled
+3. The windows that a document shares with the benchmark are its *trace*. Documents with equal traces go on as one,
+   so a stock phrase that many documents and many items hold does not pair them all.
+4. Windows at the same distance from their place in the item form an *alignment*. It counts if its slots are filled
    consistently: where the item repeats a value the document repeats one, and different values stay different.
-4. A document is contaminated by an item if its consistent alignments cover enough of the item's tokens.
+5. A document is contaminated by an item if its consistent alignments cover enough of the item's tokens.
 """
 
 from __future__ import annotations
@@ -15,14 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbmark.llm.batches import broadcast, per_partition, per_row
-from ebbmark.llm.frames import settled, valid_text, without_ids
+from ebbmark.llm.frames import settled, tidy, valid_text, without_ids
 from ebbmark.llm.hashing import window_hashes
 from ebbmark.llm.templates import WORD, Canonicaliser, Reading
 from ebbmark.llm.text import character_classes, chunks
+from ebbmark.operators.skew.joins import join_aggregate
 
 # The filter has a cell of 64 bits per window of the benchmark, up to 64 MB.
 _MAX_FILTER_CELLS = 1 << 23
@@ -47,6 +50,7 @@ class Matching:
     min_consistency: float = 0.85
 
 
+@tidy
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) that it holds.
 
@@ -54,14 +58,62 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     (whether a slot holds another value than in the item). Null and empty texts match nothing, on either side, and
     texts of any length are searched whole. Repeated rows count once, and a null ``item_id`` is passed on.
     """
+    members, matches = _traced_matches(docs, benchmark, matching)
+    return members.join(settled(matches), "trace").drop("trace")
+
+
+@tidy
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Per document: ``doc_id``, ``contaminated``, ``n_items``, and the best of its :func:`benchmark_matches`.
+
+    The best match has the highest coverage; a tie goes to the least ``item_id``. A clean document has none, with
+    coverage 0. Rows that share an id are one document, contaminated if any of them is. Rows without an id give no
+    row, as does an empty table; an empty benchmark leaves all clean. Other columns are ignored.
+    """
+    best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), F.struct(-F.col("coverage"), "item_id"))
+    members, matches = _traced_matches(docs, benchmark, matching)
+    verdicts = matches.groupBy("trace").agg(F.count("*").alias("n_items"), best.alias("best"))
+    ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
+    return (
+        ids.join(join_aggregate(members, verdicts, "trace"), "doc_id", "left")
+        .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "best.*")
+        .fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``docs`` with all their columns, less those that :func:`flag_contaminated` flags. Rows without an id stay."""
+    return without_ids(docs, _contaminated_ids(docs, benchmark, matching))
+
+
+@tidy
+def _contaminated_ids(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    members, matches = _traced_matches(docs, benchmark, matching)
+    return members.join(matches, "trace", "left_semi").select("doc_id")
+
+
+def _traced_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The ``trace`` of each ``doc_id`` that has one, and the matches of each distinct trace."""
     canonicaliser = Canonicaliser(character_classes())
     index = settled(_item_windows(benchmark, canonicaliser, matching))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).where("doc_id IS NOT NULL")
-    item = ["doc_id", "item_id", "item_text"]
+    document = Window.partitionBy("doc_id")
+    traced = settled(
+        _document_windows(texts, index, canonicaliser)
+        .join(index, "hash", "left_semi")
+        .repartition("doc_id")
+        .distinct()
+        .withColumn("at", F.col("at") - F.min("at").over(document))
+        .withColumn("trace", F.bit_xor(F.xxhash64("at", "hash", "values")).over(document))
+    )
+    return traced.select("doc_id", "trace").distinct(), _matches(traced.drop("doc_id").distinct(), index, matching)
+
+
+def _matches(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    item = ["trace", "item_id", "item_text"]
     fillings = "transform(slots, s -> struct(s.kind, s.value AS wanted, values[s.place] AS found))"
     alignments = (
-        _document_windows(texts, index, canonicaliser)
-        .join(index, "hash")
+        windows.join(index, "hash")
         .groupBy(*item, "plain", "item_tokens", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.expr("array_distinct(flatten(collect_set(sequence(item_at, item_at + width - 1)))) AS covered"),
@@ -77,34 +129,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
             F.expr("bool_or(exists(fillings, f -> f.wanted != f.found)) AS changed"),
         )
         .where(F.col("tokens") >= F.least(F.lit(matching.min_tokens), "item_tokens"))
-        .groupBy("doc_id", "item_id")
+        .groupBy("trace", "item_id")
         .agg(F.expr("max(tokens / item_tokens) AS coverage"), F.bool_or("changed").alias("reparameterised"))
     )
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per document: ``doc_id``, ``contaminated``, ``n_items``, and the best of its :func:`benchmark_matches`.
-
-    The best match has the highest coverage; a tie goes to the least ``item_id``. A clean document has none, with
-    coverage 0. Rows that share an id are one document, contaminated if any of them is. Rows without an id give no
-    row, as does an empty table; an empty benchmark leaves all clean. Other columns are ignored.
-    """
-    best = F.min_by(F.struct("item_id", "coverage", "reparameterised"), F.struct(-F.col("coverage"), "item_id"))
-    matches = benchmark_matches(docs, benchmark, matching)
-    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
-    ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
-    return (
-        ids.join(found, "doc_id", "left")
-        .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "best.*")
-        .fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
-    )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """``docs`` with all their columns, less those that :func:`flag_contaminated` flags. Rows without an id stay."""
-    return without_ids(docs, settled(benchmark_matches(docs, benchmark, matching).select("doc_id").distinct()))
-
-
 def _filter_bits(hashes: np.ndarray) -> np.ndarray:
     """The three bits that each hash sets in its cell of the filter. Its low bits choose the cell."""
     one = np.uint64(1)

@@ -71,3 +71,11 @@ def test_odd_rows_on_both_sides():
 def test_empty_tables():
     assert flag_contaminated(documents([]), benchmark([ITEM])).collect() == []
     assert tuple(flag_contaminated(documents([ITEM]), benchmark([])).first()) == (0, False, 0, None, 0.0, False)
+
+
+def test_a_preamble_of_many_items_in_many_documents_does_not_pair_them_all():
+    preamble = "read the passage below with care and then choose the single best answer from the options that follow"
+    items = benchmark([f"{preamble} question {prose(seed, 12).lower()}" for seed in range(3000)])
+    docs = documents([f"{prose(seed, seed % 9).lower()} {preamble} please" for seed in range(5000, 25_000)])
+    found = flag_contaminated(docs, items).groupBy("contaminated", "n_items", "item_id").count()
+    assert list(map(tuple, found.collect())) == [(True, 3000, 0, 20_000)]
