@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from ebbmark.llm.text import DIGIT, LETTER, OTHER, SPACE, Chunk, character_classes
@@ -23,11 +24,24 @@ Splitter = Callable[[Chunk], tuple[pa.Array, np.ndarray]]
 def splitter(pattern: str) -> Splitter:
     """Splits into the matches of ``pattern``. The usual one has an equivalent that is ten times faster."""
     if pattern == SPLIT_PATTERN:
-        runs = np.array([SPACE, OTHER, OTHER, DIGIT, LETTER, LETTER], np.uint8)
-        return partial(_split_by_classes, runs[character_classes()])
+        return partial(_split_by_classes, _run_classes())
     return partial(_split_by_matching, regex.compile(pattern))
 
 
+@cache
+def _run_classes() -> np.ndarray:
+    """For every code point, the kind of run that it belongs to.
+
+    The ``regex`` module knows a newer Unicode than tiktoken, whose version Arrow shares. So a letter or digit that
+    Arrow takes for unassigned counts as neither.
+    """
+    runs = np.array([SPACE, OTHER, OTHER, DIGIT, LETTER, LETTER], np.uint8)[character_classes()]
+    points = np.flatnonzero(runs >= DIGIT)
+    assigned = pc.utf8_is_printable(pa.array(map(chr, points.tolist()))).to_numpy(zero_copy_only=False)
+    runs[points[~assigned]] = OTHER
+    return runs
+
+
 def _split_by_matching(pattern: regex.Pattern, chunk: Chunk) -> tuple[pa.Array, np.ndarray]:
     words = [[match[0] for match in pattern.finditer(text.decode()) if match[0]] for text in chunk.texts]
     return pa.array(chain.from_iterable(words), pa.binary()), np.array([len(found) for found in words])

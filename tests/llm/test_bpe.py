@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -46,6 +47,17 @@ def test_the_replay_merges_like_the_library_in_any_order_of_ranks(tokens, words)
     assert found.to_pylist() == list(map(library(vocabulary, ".+").encode_ordinary, words))
 
 
+@pytest.mark.parametrize("neighbour", "a1!")
+def test_every_code_point_joins_or_leaves_a_word_as_in_the_library(neighbour):
+    texts = [f"{neighbour}{chr(point)}" for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    # The neighbour merges with any next byte, but only within a word.
+    ranks = SINGLE_BYTES | {neighbour.encode() + bytes([value]): 256 + value for value in range(256)}
+    encoding = library(Vocabulary(ranks))
+    _, counts = splitter(SPLIT_PATTERN)(Chunk([text.encode() for text in texts]))
+    joined = np.array([encoding.encode_ordinary(text)[0] >= 256 for text in texts])
+    assert np.count_nonzero((counts == 1) != joined) == 0
+
+
 def test_a_vocabulary_must_hold_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary({b"a": 0})
