@@ -14,6 +14,7 @@ from ebbmark.llm.secret_features import CANDIDATE, CONTEXT_CHARS, features_of
 from ebbmark.llm.trees import Forest, fit_forest
 
 MASK = "[REDACTED]"
+_STRETCH = 512
 
 
 def fit_secret_forest(findings: DataFrame, trees: int = 24, depth: int = 9) -> Forest:
@@ -70,13 +71,26 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
 
 
 def _located(threshold: float) -> Column:
-    """Walks along the pieces, counting characters, and notes where the secrets stand."""
+    """Walks along the pieces, counting characters, and notes where the secrets stand.
+
+    Adding to a list copies it, so each stretch of pieces fills a short list of its own first.
+    """
+    none = F.array().cast("array<struct<start: int, length: int, score: double>>")
+
+    def state(at: Column, secrets: Column) -> Column:
+        return F.struct(at.alias("at"), secrets.alias("secrets"))
 
     def step(walk: Column, piece: Column) -> Column:
         start, length = walk["at"] + F.length(piece["gaps"]), F.length(piece["values"])
         secret = F.struct(start.alias("start"), length.alias("length"), piece["score"].alias("score"))
         noted = F.when(piece["score"] >= threshold, F.concat(walk["secrets"], F.array(secret)))
-        return F.struct((start + length).alias("at"), noted.otherwise(walk["secrets"]).alias("secrets"))
+        return state(start + length, noted.otherwise(walk["secrets"]))
+
+    def stride(walk: Column, skipped: Column) -> Column:
+        def joined(end: Column) -> Column:
+            return state(end["at"], F.concat(walk["secrets"], end["secrets"]))
+
+        return F.aggregate(F.slice("pieces", skipped + 1, _STRETCH), state(walk["at"], none), step, joined)
 
-    state = "struct<at: int, secrets: array<struct<start: int, length: int, score: double>>>"
-    return F.aggregate("pieces", F.struct(F.lit(0), F.array()).cast(state), step)["secrets"]
+    stretches = F.sequence(F.lit(0), F.size("pieces"), F.lit(_STRETCH))
+    return F.aggregate(stretches, state(F.lit(0), none), stride)["secrets"]
