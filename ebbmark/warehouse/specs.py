@@ -26,7 +26,8 @@ def by_bucket_of(column: str) -> str:
     return f"1 + pmod(xxhash64({column}), {{buckets}})"
 
 
-BY_YEAR_AND_SERIES = f"year(observation_date) * 1000000L + {by_bucket_of('series_id')}"
+# Tasks write ranges of partitions. Were the year to lead, one task would get the many small files of all early years.
+BY_YEAR_AND_SERIES = f"({by_bucket_of('series_id')}) * 10000L + year(observation_date)"
 
 
 def _copy(schema: StructType) -> StructType:
