@@ -38,14 +38,16 @@ class SessionViews:
     def __init__(self) -> None:
         self._planned = {name: lru_cache(maxsize=1)(operator) for name, (operator, _) in VIEWS.items()}
         self._with_roles = lru_cache(maxsize=1)(with_roles)
-
-    def define(self, tables: Mapping[str, DataFrame]) -> None:
-        for name, rows in tables.items():
-            # Spark would let an INSERT through a bare file relation, but not through a projection of it.
-            rows.select("*").createOrReplaceTempView(name)
-        tables = {**tables, _INDICATORS: self._with_roles(tables["fact_observations"], tables.get("series_roles"))}
-        for name, (_, inputs) in VIEWS.items():
-            self._planned[name](*(tables[table] for table in inputs)).createOrReplaceTempView(name)
+        self._registered: dict[str, DataFrame] = {}
+
+    def define(self, tables: Mapping[str, DataFrame], changed_only: bool = False) -> None:
+        sources = {**tables, _INDICATORS: self._with_roles(tables["fact_observations"], tables.get("series_roles"))}
+        planned = {name: self._planned[name](*map(sources.get, inputs)) for name, (_, inputs) in VIEWS.items()}
+        for name, rows in {**tables, **planned}.items():
+            if not (changed_only and self._registered.get(name) is rows):
+                # Spark would let an INSERT through a bare file relation, but not through a projection of it.
+                (rows.selectExpr("*") if name in tables else rows).createOrReplaceTempView(name)
+                self._registered[name] = rows
 
 
 def read_only_sql(spark: SparkSession, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:

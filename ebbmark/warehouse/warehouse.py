@@ -72,7 +72,7 @@ class Warehouse:
         for migration in MIGRATIONS:
             migration(self)
 
-    def define_views(self) -> None:
+    def define_views(self, changed_only: bool = False) -> None:
         """Give the tables and views their SQL names in the session. They then follow every write of this process."""
         with self._view_lock:
             _NAMED_IN[self.spark] = self
@@ -81,7 +81,7 @@ class Warehouse:
                 name, version = table.spec.name, table.version
                 if name not in self._frames or self._frames[name][0] != version:
                     self._frames[name] = (version, table.read())
-            self._views.define({name: rows for name, (_, rows) in self._frames.items()})
+            self._views.define({name: rows for name, (_, rows) in self._frames.items()}, changed_only)
 
     def bootstrap(self) -> None:
         """Make the warehouse ready for use. Repeating this loses and adds no row."""
@@ -110,4 +110,4 @@ class Warehouse:
         for named in list(_NAMED_IN.values()):
             is_same = named._location == self._location and named.spark.sparkContext is self.spark.sparkContext
             if is_same and name in (*named._frames, specs.ROLES.name):
-                named.define_views()
+                named.define_views(changed_only=True)
