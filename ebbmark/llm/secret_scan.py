@@ -40,8 +40,8 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source", threshol
     """
 
     def scored(piece: Column) -> Column:
-        features = _features(piece["values"], piece["gaps"], piece["after"], F.col("path"))
-        return piece.withField("score", forest.probability(features)).dropFields("after")
+        features = _features(piece["values"], piece["before"], piece["after"], F.col("path"))
+        return piece.withField("score", forest.probability(features)).dropFields("before", "after")
 
     def masked(piece: Column) -> Column:
         return F.concat(piece["gaps"], F.when(piece["score"] >= threshold, MASK).otherwise(piece["values"]))
@@ -54,7 +54,7 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source", threshol
         packed(docs, F.col("text").cast("string"), F.col(path).cast("string").alias("path"))
         .withColumn("values", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0))
         .withColumn("gaps", F.when(found, F.split("text", CANDIDATE)).otherwise(F.array("text")))
-        .withColumn("pieces", F.transform(F.slice(pieces, 1, F.size("values")), scored))
+        .withColumn("pieces", F.transform(_in_context(F.slice(pieces, 1, F.size("values"))), scored))
         .withColumns({"n_candidates": F.size("values"), "secrets": _located(threshold), "redacted": rejoined})
     )
     return unpacked(scanned, "n_candidates", "secrets", "redacted")
@@ -70,6 +70,29 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
     return features_of(value, F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)), path)
 
 
+def _in_context(pieces: Column) -> Column:
+    """Gives each piece the text ``before`` and ``after`` its candidate, other candidates included.
+
+    It is joined from the edges of the pieces around, since cutting it from the text would count characters from the
+    start each time. No candidate is empty, so as many pieces as characters are always enough.
+    """
+    reach = F.lit(CONTEXT_CHARS)
+    tails = F.transform(pieces, lambda piece: F.right(F.concat(piece["gaps"], piece["values"]), reach))
+    heads = F.transform(pieces, lambda piece: F.left(F.concat(piece["values"], piece["after"]), reach))
+
+    def surrounded(edges: Column) -> Column:
+        def widened(piece: Column, place: Column) -> Column:
+            earlier = F.slice(edges["tails"], F.greatest(place - reach, F.lit(0)) + 1, F.least(place, reach))
+            before = F.concat_ws("", earlier, piece["gaps"])
+            after = F.concat_ws("", piece["after"], F.slice(edges["heads"], place + 2, reach))
+            return piece.withField("before", F.right(before, reach)).withField("after", F.left(after, reach))
+
+        return F.transform(pieces, widened)
+
+    # Passing through a lambda builds the edges once for all pieces.
+    return F.transform(F.array(F.struct(tails.alias("tails"), heads.alias("heads"))), surrounded)[0]
+
+
 def _located(threshold: float) -> Column:
     """Walks along the pieces, counting characters, and notes where the secrets stand.
 
