@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbmark.llm.batches import broadcast, per_partition, per_row
+from ebbmark.llm.batches import broadcast, offsets_of, per_partition, per_row
 from ebbmark.llm.frames import settled, tidy, valid_text, without_ids
-from ebbmark.llm.hashing import window_hashes
+from ebbmark.llm.hashing import run_hashes, window_hashes
 from ebbmark.llm.templates import WORD, Canonicaliser, Reading
 from ebbmark.llm.text import character_classes, chunks
 from ebbmark.operators.skew.joins import join_aggregate
@@ -38,10 +38,10 @@ class Matching:
     """How much of an item a document must hold.
 
     Windows have ``window`` tokens, or all of a shorter item's. One whose fixed words have fewer than
-    ``min_fixed_bytes`` bytes, such as "Yes" or a row of numbers, identifies nothing. The matches must cover
-    ``min_tokens`` of the item's tokens, or all of a shorter item. ``min_consistency`` is the least share of an
-    alignment's different slot fillings that must fit a one-to-one renaming; below 1, it allows for numbers that are
-    equal by chance.
+    ``min_fixed_bytes`` bytes, such as "Yes" or a row of numbers, identifies nothing by itself, and is widened until it
+    has enough. An item with fewer in all is only found word for word. The matches must cover ``min_tokens`` of the
+    item's tokens, or all of a shorter item. ``min_consistency`` is the least share of an alignment's different slot
+    fillings that must fit a one-to-one renaming; below 1, it allows for numbers that are equal by chance.
     """
 
     window: int = 8
@@ -99,7 +99,7 @@ def _traced_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).where("doc_id IS NOT NULL")
     document = Window.partitionBy("doc_id")
     traced = settled(
-        _document_windows(texts, index, canonicaliser)
+        _document_windows(texts, index, canonicaliser, matching)
         .join(index, "hash", "left_semi")
         .repartition("doc_id")
         .distinct()
@@ -140,6 +140,26 @@ def _filter_bits(hashes: np.ndarray) -> np.ndarray:
     return one << (hashes >> 58) | one << (hashes >> 52 & 63) | one << (hashes >> 46 & 63)
 
 
+def _widened_windows(template: Reading, matching: Matching) -> tuple[np.ndarray, ...]:
+    """Widens each window with too few fixed bytes until it has enough: once to the right and once to the left.
+
+    Returns the text and hash of each that fits in its text, and the start and end of the tokens that it vouches for.
+    All depends on a window's own tokens only, so items and documents arrive at the same windows, of any width.
+    """
+    width, enough = matching.window, matching.min_fixed_bytes
+    fixed = offsets_of(np.where(template.kind == WORD, template.size, 0))
+    weak = np.flatnonzero(fixed[width:] - fixed[:-width] < enough)
+    starts = np.concatenate([weak, np.searchsorted(fixed, fixed[weak + width] - enough, "right") - 1])
+    ends = np.concatenate([np.searchsorted(fixed, fixed[weak] + enough), weak + width])
+    text = np.tile(np.searchsorted(template.offsets, weak, "right") - 1, 2)
+    whole = (starts >= template.offsets[text]) & (ends <= template.offsets[text + 1])
+    text, starts, ends = text[whole], starts[whole], ends[whole]
+    # One with a slot at its edge holds a narrower one that vouches for the rest. So a row of numbers costs linear room.
+    first = np.where(template.kind[ends - 1] == WORD, starts, ends - width)
+    last = np.where(template.kind[starts] == WORD, ends, starts + width)
+    return text, run_hashes(template.key, starts, ends), first, last
+
+
 def _item_windows(benchmark: DataFrame, canonicaliser: Canonicaliser, matching: Matching) -> DataFrame:
     def windows_of(reading: Reading, text: int, plain: bool) -> Iterator[tuple]:
         tokens = slice(*reading.offsets[text : text + 2])
@@ -152,20 +172,34 @@ def _item_windows(benchmark: DataFrame, canonicaliser: Canonicaliser, matching:
                 slots = [(i - at, kinds[i], values[i]) for i in range(at, at + width) if kinds[i] != WORD]
                 yield *keys, plain, len(kinds), at, width, slots
 
+    def widened_by_text(template: Reading) -> list[list[tuple]]:
+        texts, hashes, starts, ends = _widened_windows(template, matching)
+        kinds, values = template.kind.tolist(), template.value.view(np.int64).tolist()
+        offsets = template.offsets.tolist()
+        found = [[] for _ in offsets[1:]]
+        columns = texts, starts, ends, hashes.view(np.int64), _filter_bits(hashes).view(np.int64)
+        for text, start, end, *keys in zip(*(column.tolist() for column in columns)):
+            slots = [(i - start, kinds[i], values[i]) for i in range(start, end) if kinds[i] != WORD]
+            first, last = offsets[text : text + 2]
+            found[text].append((*keys, False, last - first, start - first, end - start, slots))
+        return found
+
     def cut(texts: pa.Array) -> Iterator[list[tuple]]:
         for chunk in chunks(texts):
             template, words = canonicaliser.readings(chunk)
-            for text in range(len(chunk.texts)):
-                yield [*windows_of(template, text, False), *windows_of(words, text, True)]
+            for text, widened in enumerate(widened_by_text(template)):
+                yield [*windows_of(template, text, False), *widened, *windows_of(words, text, True)]
 
     items = benchmark.select("item_id", valid_text().alias("text")).distinct()
     windows = F.inline_outer(per_row(cut, f"array<{_ITEM_WINDOW}>", "text"))
     return items.select("item_id", F.xxhash64("text").alias("item_text"), windows).where("hash IS NOT NULL")
 
 
-def _document_windows(texts: DataFrame, index: DataFrame, canonicaliser: Canonicaliser) -> DataFrame:
+def _document_windows(
+    texts: DataFrame, index: DataFrame, canonicaliser: Canonicaliser, matching: Matching
+) -> DataFrame:
     """``doc_id``, ``hash``, position ``at`` and token ``values`` of the windows that pass the benchmark's filter."""
-    windows, widths = index.agg(F.count("*"), F.collect_set("width")).first()
+    windows, widths = index.agg(F.count("*"), F.collect_set(F.least("width", F.lit(matching.window)))).first()
     cells = np.zeros(min(_MAX_FILTER_CELLS, 4 << windows.bit_length()), np.int64)
     used = index.groupBy(F.pmod("hash", F.lit(len(cells))).alias("cell")).agg(F.bit_or("bits").alias("bits")).toArrow()
     cells[used["cell"].to_numpy()] = used["bits"].to_numpy()
@@ -182,15 +216,24 @@ def _document_windows(texts: DataFrame, index: DataFrame, canonicaliser: Canonic
         values = reading.value[at[:, None] + np.arange(width)].view(np.int64)
         return [ids[text], hashes[at].view(np.int64), at - reading.offsets[text], values]
 
+    def passing_widened(template: Reading, ids: np.ndarray) -> list:
+        (text, hashes, starts, ends), bloom = _widened_windows(template, matching), shared.value
+        kept = _filter_bits(hashes) & ~bloom.take((hashes & (len(bloom) - 1)).view(np.int64)) == 0
+        text, hashes, starts, ends = text[kept], hashes[kept], starts[kept], ends[kept]
+        values = (template.value[start:end].astype(np.int64) for start, end in zip(starts, ends))
+        return [ids[text], hashes.view(np.int64), starts - template.offsets[text], np.fromiter(values, object)]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            ids, found = batch["doc_id"].to_numpy(), {width: [] for width in widths}
+            ids, found, widened = batch["doc_id"].to_numpy(), {width: [] for width in widths}, []
             for chunk in chunks(batch["text"]):
-                for reading in canonicaliser.readings(chunk):
+                template, words = canonicaliser.readings(chunk)
+                widened.append(passing_widened(template, ids))
+                for reading in (template, words):
                     for width in widths:
                         found[width].append(passing(reading, width, ids))
                 ids = ids[len(chunk.texts) :]
-            for parts in filter(None, found.values()):
+            for parts in filter(None, [*found.values(), widened]):
                 *columns, values = map(np.concatenate, zip(*parts))
                 yield [*columns, list(values)]
 

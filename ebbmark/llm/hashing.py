@@ -41,6 +41,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.diff(sums[offsets_of(counts)])
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each ``hashes[start:end]``, at a cost that does not depend on how long the runs are."""
+    powers = np.cumprod(np.full(len(hashes), _SECOND))
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers, out=sums[1:])
+    # Raising every run to the same first power makes its hash independent of its place.
+    scale = np.uint64(pow(int(_SECOND), -len(hashes), 2**64))
+    return mixed((sums[ends] - sums[starts]) * powers[::-1][starts] * scale)
+
+
 def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
     """A hash of each ``width`` consecutive items, from hashes that cover ``covered`` items each, by doubling."""
     while covered < width:

@@ -50,6 +50,33 @@ def test_changed_numbers_names_and_units_are_caught_if_they_are_changed_consiste
     assert [found[doc_id].coverage for doc_id in (0, 3, 7, 8)] == [1.0, 1.0, 13 / len(ITEM.split()), 0.0]
 
 
+def test_questions_full_of_numbers_are_caught_with_other_numbers():
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    items = [
+        "Find the mean of 12, 15, 19, 22 and 30",
+        "Solve 3x + 5y = 21 and 2x - 4y = 8 for x and y",
+        f"Solve {numbers(1, 30)} for the sum",
+        f"What is the median of {numbers(1, 3000)}",
+        f"Find {numbers(1, 14)}",
+    ]
+    cases = {
+        "Find the mean of 7, 41, 3, 18 and 96": (0, 1.0),
+        "Solve 7x + 2y = 40 and 9x - 6y = 1 for x and y": (1, 1.0),
+        "Solve 7x + 7y = 7 and 7x - 7y = 7 for x and y": (None, 0.0),
+        f"Solve {numbers(5000, 30)} for the sum": (2, 1.0),
+        f"What is the median of {numbers(5000, 3000)}": (3, 1.0),
+        f"What is the median of {numbers(5000, 20)}": (3, 25 / 3005),
+        f"Find {numbers(5000, 14)}": (None, 0.0),
+        numbers(5000, 3000): (None, 0.0),
+    }
+    halves = [f"Solve {numbers(5000, 15)}", f"{numbers(5015, 15)} for the sum"]
+    docs = documents([*cases, *map(embedded, cases), *halves]).coalesce(1)
+    found = [(row.item_id, row.coverage) for row in by_id(flag_contaminated(docs, benchmark(items))).values()]
+    assert found == [*cases.values(), *cases.values(), (None, 0.0), (None, 0.0)]
+
+
 def test_a_match_never_crosses_documents():
     words = ITEM.split()
     docs = documents([" ".join(words[start : start + 7]) for start in range(0, len(words), 7)]).coalesce(1)
