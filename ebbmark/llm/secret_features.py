@@ -5,20 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}-----"
-_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]{3,}+(?=@)"
-_ASSIGNED_VALUE = r"""(?<=[=:][ >]{0,2}["']?)(?!//|=)[^\s"'`,;<>()\[\]{}]{8,}(?<!\.)"""
-_LONG_TOKEN = r"(?=[\w+/-]{16})(?<![_+-])(?=\w[a-z_+-]*+[A-Z0-9/])[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}"
-
-# Generous on purpose: it is the forest's job to turn down hashes, ids, placeholders and long words.
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
-
-# So many characters on either side of a candidate count as its neighbourhood.
-CONTEXT_CHARS = 48
-
 # How the publicly documented credentials of common services begin.
 _ISSUER_PREFIX = (
-    r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|ya29\.|npm_|hf_"
+    r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|ya29\.|npm_|hf_"
     r"|pypi-|SG\.|eyJ[\w-]+\.eyJ|-----BEGIN)"
 )
 
@@ -31,6 +20,41 @@ _HARMLESS_WORDS = (
 )
 _ILLUSTRATION_WORDS = r"example|sample|dummy|fake|placeholder|replace"
 
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}-----"
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s:/@]{3,}+(?=@)"
+_LONG_TOKEN = r"(?=[\w+/-]{16})(?<![_+-])(?=\w[a-z_+-]*+[A-Z0-9/])[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}"
+
+# What leads up to a value: any blanks after "=" or ":", or after words such as "password is" and "Bearer".
+_ASSIGNMENT = r"""(?<=[=:])[\h>]*+["']?"""
+_STATEMENT = (
+    rf"""(?=\h|(?i:is)\h)(?<=\H\h)(?<=(?i:{_SECRET_WORDS})["']?\h)\h*+(?i:is)\h++["']?"""
+    r"""|(?<=(?i:bearer)\h)\h*+"""
+)
+
+_CHAR = r"""[^\s"'`,;<>()\[\]{}]"""
+_PLAIN_WORD = rf"(?:\p{{L}}[\p{{Ll}}-]*+|\p{{Lu}}++)[.!?:]*+(?!{_CHAR})"
+_ISSUED_TOKEN = rf"(?<![\w+-])(?={_ISSUER_PREFIX})(?>{_LONG_TOKEN})"
+
+# Under 8 characters, only a mix of letters and digits stands out from ports and from code such as "None" or "self.x".
+_VALUE_START = rf"(?!//|=)(?={_CHAR}{{7}}\.*+{_CHAR}|(?!\d++/){_CHAR}{{0,5}}(?:[A-Za-z]\d|\d[A-Za-z]))"
+
+# A value ends before closing full stops, or where a secret inside it begins, as in "env: DB_PASSWORD=...".
+_INNER_SECRET = rf"(?<=[=:])(?<=(?i:{_SECRET_WORDS})[=:]){_VALUE_START}|(?={_URL_PASSWORD}|{_ISSUED_TOKEN})"
+_VALUE_END = rf"(?:(?<!\.)(?=\.*+(?!{_CHAR}))|{_INNER_SECRET})"
+_LED_VALUE = (
+    rf"(?:{_ASSIGNMENT}|(?:{_STATEMENT})(?!{_PLAIN_WORD})){_VALUE_START}"
+    rf"(?:{_PRIVATE_KEY}|{_ISSUED_TOKEN}(?!\.\w)|{_CHAR}+?{_VALUE_END})"
+)
+
+# Generous on purpose: it is the forest's job to turn down hashes, ids, placeholders and long words.
+CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_LED_VALUE}|{_LONG_TOKEN})"
+
+# A pattern cannot look back over any number of blanks, so a match may begin with this, which is not part of its value.
+LEAD = r"""^[\h>]*+(?:(?i:is)\h++)?["']?"""
+
+# So many characters on either side of a candidate count as its neighbourhood.
+CONTEXT_CHARS = 48
+
 # Words of which placeholders and identifiers are made.
 _DICTIONARY = """
     abstract access account action address admin and api application array auth base bean buffer builder cache change
@@ -65,8 +89,8 @@ def features_of(value: Column, before: Column, after: Column, path: Column) -> C
         "symbols": share("[^A-Za-z0-9]+"),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(64)),
         "dictionary_coverage": share(f"(?i){words}"),
-        "issuer_prefix": value.rlike(_ISSUER_PREFIX),
-        "named_secret": before.rlike(rf"(?:(?:{_SECRET_WORDS})[\"' ]*(?:[=:]|\bis\b)\W*|bearer |://[^\s:/@]+:)$"),
+        "issuer_prefix": value.rlike(f"^{_ISSUER_PREFIX}"),
+        "named_secret": before.rlike(rf"(?:(?:{_SECRET_WORDS})[\"'\h]*(?:[=:]|\bis\b)\W*|bearer\h+|://[^\s:/@]+:)$"),
         "named_harmless": before.rlike(rf"(?<![a-z])(?:{_HARMLESS_WORDS})\W*$"),
         "assigned": before.rlike(r"[=:]\W*$"),
         "secret_word_near": near.rlike(_SECRET_WORDS),

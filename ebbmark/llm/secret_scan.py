@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.llm.frames import packed, settled, unpacked
-from ebbmark.llm.secret_features import CANDIDATE, CONTEXT_CHARS, features_of
+from ebbmark.llm.secret_features import CANDIDATE, CONTEXT_CHARS, LEAD, features_of
 from ebbmark.llm.trees import Forest, fit_forest
 
 MASK = "[REDACTED]"
@@ -48,13 +48,14 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: str = "source", threshol
 
     # Arrays are zipped and not indexed inside lambdas, where Spark might compute them again for every element.
     found = F.size("values") > 0
-    pieces = F.arrays_zip("values", "gaps", F.slice("gaps", 2, F.size("values")).alias("after"))
+    matches = F.arrays_zip("values", "gaps", F.slice("gaps", 2, F.size("values")).alias("after"))
+    pieces = F.transform(_in_context(F.slice(matches, 1, F.size("values"))), _without_lead)
     rejoined = F.concat(F.array_join(F.transform("pieces", masked), ""), F.element_at("gaps", -1))
     scanned = (
         packed(docs, F.col("text").cast("string"), F.col(path).cast("string").alias("path"))
         .withColumn("values", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0))
         .withColumn("gaps", F.when(found, F.split("text", CANDIDATE)).otherwise(F.array("text")))
-        .withColumn("pieces", F.transform(_in_context(F.slice(pieces, 1, F.size("values"))), scored))
+        .withColumn("pieces", F.transform(pieces, scored))
         .withColumns({"n_candidates": F.size("values"), "secrets": _located(threshold), "redacted": rejoined})
     )
     return unpacked(scanned, "n_candidates", "secrets", "redacted")
@@ -93,6 +94,17 @@ def _in_context(pieces: Column) -> Column:
     return F.transform(F.array(F.struct(tails.alias("tails"), heads.alias("heads"))), surrounded)[0]
 
 
+def _without_lead(piece: Column) -> Column:
+    """Moves what leads up to a value into its gap. Blanks that align the value don't push its name out of sight."""
+    lead = F.regexp_extract(piece["values"], LEAD, 0)
+    return F.struct(
+        F.regexp_replace(piece["values"], LEAD, "").alias("values"),
+        F.concat(piece["gaps"], lead).alias("gaps"),
+        F.concat(piece["before"], F.regexp_replace(lead, r"\h+", " ")).alias("before"),
+        piece["after"].alias("after"),
+    )
+
+
 def _located(threshold: float) -> Column:
     """Walks along the pieces, counting characters, and notes where the secrets stand.
 
