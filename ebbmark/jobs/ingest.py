@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from ebbmark.functions.dates import utc_now
 from ebbmark.operators.dimension import description_rules, latest_descriptions
 from ebbmark.operators.facts import figure_rules, fold_offers, offer_rules
-from ebbmark.operators.responses import rejected_responses
+from ebbmark.operators.logged import logged_places, without_logged
+from ebbmark.operators.responses import delivered_observations, rejected_responses
 from ebbmark.operators.skew.groups import HotKeys
 from ebbmark.schemas import FACT_KEY
-from ebbmark.session import checkpointed, concurrently
+from ebbmark.session import checkpointed, concurrently, staging
 from ebbmark.warehouse.table import Table
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -62,11 +63,16 @@ class LoggedRows:
 
 
 def append_raw(warehouse: Warehouse, validated: DataFrame, due: DataFrame) -> LoggedRows:
-    """Append the rows ``due`` from the staged responses ``validated``, unless the raw log has them already."""
-    earlier = _stored_around(warehouse.raw, validated)
-    if warehouse.raw.has_files:
-        earlier = checkpointed(earlier.join(validated.select("response_id"), "response_id", "left_semi"))
-    return LoggedRows(warehouse.raw.append(due.join(earlier, ["response_id", "array_index"], "left_anti")), earlier)
+    """Append the observations of ``due``, a part of the staged responses ``validated``, unless the log has them."""
+    raw, stored = warehouse.raw, _stored_around(warehouse.raw, validated)
+    if not raw.has_files:
+        return LoggedRows(raw.append(delivered_observations(due)), stored)
+    with staging(warehouse.spark) as stage:
+        logged = stage(logged_places(stored).join(validated.select("response_id"), "response_id", "left_semi"))
+        if logged.isEmpty():
+            return LoggedRows(raw.append(delivered_observations(due)), stored.limit(0))
+        earlier = checkpointed(stored.join(logged, "response_id", "left_semi"))
+        return LoggedRows(raw.append(delivered_observations(without_logged(due, logged))), earlier)
 
 
 def merge_facts(warehouse: Warehouse, delivered: DataFrame, hot_series: HotKeys | None = None) -> None:

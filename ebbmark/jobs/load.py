@@ -16,7 +16,7 @@ from ebbmark.operators import receipts
 from ebbmark.operators import runs as run_log
 from ebbmark.operators.marks import observations_from_marks, rehearsal_counts, validate_for_load
 from ebbmark.operators.quality import CHECKS, Check
-from ebbmark.operators.responses import delivered_observations, for_series, validate_metadata
+from ebbmark.operators.responses import for_series, validate_metadata
 from ebbmark.operators.skew.groups import HotKeys, find_hot_keys
 from ebbmark.session import checkpointed, concurrently, staging
 from ebbmark.sources.landing import Delivery
@@ -145,7 +145,7 @@ def _validated(warehouse: Warehouse, delivery: Delivery, wanted: DataFrame, back
 
 
 def _append_due(warehouse: Warehouse, responses: DataFrame, backfill: bool, hot_series: HotKeys) -> ingest.LoggedRows:
-    due = delivered_observations(responses) if backfill else observations_from_marks(responses, hot_series)
+    due = responses if backfill else observations_from_marks(responses, hot_series)
     return ingest.append_raw(warehouse, responses, due)
 
 

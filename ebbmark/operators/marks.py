@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.numbers import is_number
 from ebbmark.operators.dimension import resolve_catalog
-from ebbmark.operators.responses import delivered_observations, is_accepted, validate_observations
+from ebbmark.operators.responses import is_accepted, validate_observations
 from ebbmark.operators.skew.groups import HotKeys, grouped, max_before
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.schemas import FACT_KEY
@@ -21,8 +21,8 @@ def high_water_marks(facts: DataFrame) -> DataFrame:
     return facts.groupBy("series_id").agg(F.max("observation_date").alias("mark"))
 
 
-def _reaches_mark(observation_date: Column) -> Column:
-    return F.col("mark").isNull() | (observation_date >= F.col("mark"))
+def _items_from_mark() -> Column:
+    return F.filter("observations", lambda item: F.col("mark").isNull() | (item.observation_date >= F.col("mark")))
 
 
 def _numeric_items() -> Column:
@@ -51,12 +51,11 @@ def validate_for_load(responses: DataFrame, wanted: DataFrame, facts: DataFrame
     envelopes = join_aggregate(responses.select("response_id", "series_id"), series, "series_id")
     notes = envelopes.groupBy("response_id").agg(F.max("mark").alias("mark"), F.max("is_wanted").alias("is_wanted"))
     validated = validate_observations(responses, notes)
-    due = F.filter("observations", lambda item: _reaches_mark(item.observation_date))
-    return (validated if facts is None else validated.withColumn("observations", due)).drop("mark")
+    return (validated if facts is None else validated.withColumn("observations", _items_from_mark())).drop("mark")
 
 
 def observations_from_marks(validated: DataFrame, hot_series: HotKeys | None = None) -> DataFrame:
-    """The observations that an incremental load reads, given staged rows of :func:`validate_for_load`.
+    """Per response, the ``observations`` that an incremental load reads of staged rows of :func:`validate_for_load`.
 
     Responses take effect one after another, and each moves its series' mark for the next. No loop
     is needed for that: a response's mark is the latest numeric date in the responses before it.
@@ -68,7 +67,7 @@ def observations_from_marks(validated: DataFrame, hot_series: HotKeys | None = N
     starts = in_turn.scan(mark=max_before("last_date"))
     # Every response has a start. The join is a left one so that Spark never broadcasts the observations.
     marked = accepted.join(starts.rows.select("response_id", "mark"), "response_id", "left")
-    return delivered_observations(marked, "mark").where(_reaches_mark(F.col("observation_date"))).drop("mark")
+    return marked.withColumn("observations", _items_from_mark()).drop("mark")
 
 
 def rehearsal_counts(validated: DataFrame) -> DataFrame:

@@ -159,12 +159,12 @@ def for_series(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     return responses.join(wanted.select("series_id"), "series_id", "left_semi")
 
 
-def delivered_observations(validated: DataFrame, *extra: str) -> DataFrame:
+def delivered_observations(validated: DataFrame) -> DataFrame:
     """One raw-log row per item of each accepted response, with its value as received."""
     # An inner explode would make Spark infer a filter that parses every body a second time.
     items = validated.select("*", F.inline_outer("observations")).where("array_index IS NOT NULL")
     vintage = F.col("requested_at").alias("vintage_date")
-    return items.select("response_id", "array_index", *FACT_KEY, "value", vintage, "run_id", *extra)
+    return items.select("response_id", "array_index", *FACT_KEY, "value", vintage, "run_id")
 
 
 def numeric_observations(delivered: DataFrame) -> DataFrame:

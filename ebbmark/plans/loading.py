@@ -133,7 +133,7 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     due = marks.observations_from_marks(validated)
     logged = ingest.append_raw(working_copy(data), validated, due)
     logged.report()
-    return logged.appended.select(*due.columns)
+    return logged.appended.select(*responses.delivered_observations(due).columns)
 
 
 def metadata_parse(spark: SparkSession, data_dir: str) -> DataFrame:

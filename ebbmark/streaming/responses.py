@@ -23,7 +23,7 @@ def start_landing_ingest(responses: DataFrame, warehouse: Warehouse, every: str
     """Append each accepted response to the raw log exactly once."""
 
     def append(validated: DataFrame) -> None:
-        ingest.append_raw(warehouse, validated, delivered_observations(validated))
+        ingest.append_raw(warehouse, validated, due=validated)
 
     return start_job("landing_ingest", responses, warehouse, _validating(warehouse, append), every)
 
@@ -45,7 +45,7 @@ def start_load(
     """Both in one: log the responses of catalogued series, then merge what was logged into the facts."""
 
     def append_and_merge(validated: DataFrame) -> None:
-        ingest.merge_facts(warehouse, ingest.append_raw(warehouse, validated, delivered_observations(validated)).all)
+        ingest.merge_facts(warehouse, ingest.append_raw(warehouse, validated, due=validated).all)
 
     return start_job("load", responses, warehouse, _validating(warehouse, append_and_merge, catalog), every)
 
