@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.dates import timestamp
 from ebbmark.functions.numbers import is_number, parse_number
-from ebbmark.operators.skew.groups import Groups, OrderedGroups, group_max, grouped, max_before, previous, sum_so_far
+from ebbmark.operators.skew.groups import (
+    Grouping,
+    Groups,
+    OrderedGroups,
+    group_max,
+    grouped,
+    max_before,
+    previous,
+    sum_so_far,
+    within_series,
+)
 from ebbmark.schemas import FACT_KEY
 from ebbmark.session import staged
 
@@ -28,18 +38,18 @@ def _numbers(raw: DataFrame) -> DataFrame:
     return raw.select(*FACT_KEY, "vintage_date", parse_number().alias("value"), response)
 
 
-def _greatest_per_vintage(numbers: DataFrame) -> Groups:
+def _greatest_per_vintage(numbers: DataFrame, group: Grouping = grouped) -> Groups:
     """One row per series, date and vintage; ``value`` is null if nothing delivered was a number."""
     values = numbers.drop(*FACT_KEY, "vintage_date").columns
-    return grouped(numbers, *FACT_KEY).best_per(["vintage_date"], *values, rank="value")
+    return group(numbers, *FACT_KEY).best_per(["vintage_date"], *values, rank="value")
 
 
-def _versions(numbers: DataFrame) -> Groups:
-    return _greatest_per_vintage(numbers).where("value IS NOT NULL")
+def _versions(numbers: DataFrame, group: Grouping = grouped) -> Groups:
+    return _greatest_per_vintage(numbers, group).where("value IS NOT NULL")
 
 
-def _with_predecessor(numbers: DataFrame) -> OrderedGroups:
-    in_order = _versions(numbers).ordered_by("vintage_date")
+def _with_predecessor(numbers: DataFrame, group: Grouping = grouped) -> OrderedGroups:
+    in_order = _versions(numbers, group).ordered_by("vintage_date")
     return in_order.scan(old_value=previous("value"), previous_vintage=previous("vintage_date"))
 
 
@@ -89,7 +99,11 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 def revisions_among(numbers: DataFrame) -> DataFrame:
     """:func:`revision_events` of log rows whose ``value`` has been parsed already."""
-    revisions = _with_predecessor(numbers).where(_is_revision()).scan(revision_no=sum_so_far(F.lit(1)))
+    return within_series(numbers, _revisions)
+
+
+def _revisions(numbers: DataFrame, group: Grouping) -> DataFrame:
+    revisions = _with_predecessor(numbers, group).where(_is_revision()).scan(revision_no=sum_so_far(F.lit(1)))
     return revisions.rows.select(
         *FACT_KEY,
         "vintage_date",

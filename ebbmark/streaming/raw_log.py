@@ -26,29 +26,48 @@ from ebbmark.warehouse.table import Table
 from ebbmark.warehouse.versions import Batch
 from ebbmark.warehouse.warehouse import Warehouse
 
+# Up to so many years of series that a batch touches are broadcast, to pass over all other stored versions.
+_MAX_BROADCAST_YEARS = 100_000
+
 
 def start_revision_events(raw: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table of revisions current.
 
-    A late row can add, alter or cancel an event, so each batch derives the events of its figures
-    anew, from all their versions so far, and swaps them in.
+    A late row can add, alter or cancel an event, so each batch derives the events of the years that
+    it touches in each series anew, from all their versions so far, and swaps them in.
     """
     seen, events = warehouse.table(tables.SEEN_VERSIONS), warehouse.table(tables.REVISION_EVENTS)
 
     def take_batch(rows: DataFrame, batch: Batch) -> None:
         with staging(warehouse.spark) as stage:
             numbers = stage(numeric_observations(rows.select(*FACT_KEY, "vintage_date", "value")))
-            touched = stage(numbers.select(*FACT_KEY).distinct())
-            versions = _rows_of(seen, touched).unionByName(numbers)
+            touched = stage(numbers.select("series_id", _year_start().alias("observation_date")).distinct())
+            earlier = seen.read(seen.partitions_of(touched))
+            # A join that shuffles the versions would cost more than deriving the events of all that were read.
+            if touched.count() <= _MAX_BROADCAST_YEARS:
+                earlier = _join_years(earlier, F.broadcast(touched), "left_semi")
 
             def publish() -> None:
-                _replace_rows_of(events, touched, revisions_among(versions).drop("previous_vintage", "revision_no"))
+                derived = stage(revisions_among(earlier.unionByName(numbers)).drop("previous_vintage", "revision_no"))
+                partitions = events.partitions_of(touched)
+                kept = _join_years(events.read(partitions), touched, "left_anti")
+                events.replace(_join_years(derived, touched, "left_semi").unionByName(kept), partitions)
 
             concurrently(warehouse.spark, publish, lambda: seen.append(numbers, batch))
 
     return start_job("revision_events", raw, warehouse, take_batch, every)
 
 
+def _year_start() -> Column:
+    return F.trunc("observation_date", "year")
+
+
+def _join_years(rows: DataFrame, years: DataFrame, how: str) -> DataFrame:
+    """The semi or anti join of ``rows`` with ``years`` of series, each of which is dated by its first day."""
+    named = years.selectExpr("series_id AS year_of", "observation_date AS year_start")
+    return rows.join(named, F.col("series_id").eqNullSafe(named.year_of) & (_year_start() == named.year_start), how)
+
+
 def _rows_of(table: Table, keys: DataFrame) -> DataFrame:
     """The table's rows that have one of the ``keys``."""
     return table.read(table.partitions_of(keys)).join(keys, keys.columns, "left_semi")

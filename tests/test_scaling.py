@@ -9,9 +9,28 @@ from pyspark.sql import functions as F
 from ebbmark.jobs import ingest
 from ebbmark.operators.marks import observations_from_marks
 from ebbmark.operators.responses import validate_observations
-from ebbmark.schemas import RESPONSES
+from ebbmark.operators.vintages import revision_events
+from ebbmark.schemas import RAW_OBSERVATIONS, RESPONSES
 from ebbmark.session import staged
-from tests.builders import frame, monthly, observations_body, rows_of, setting
+from ebbmark.streaming import raw_log, tables
+from ebbmark.streaming.runner import watch_folder
+from tests.builders import frame, monthly, observations_body, raw, rows_of, setting
+
+HISTORY = [figure for number in range(60) for figure in monthly(f"A.{number}", [1.0] * 5)]
+ROWS_PER_TASK = 30
+# Neither hashes nor sampled ranges deal the rows out quite evenly.
+MOST_IN_A_TASK = 3 * ROWS_PER_TASK
+
+
+@pytest.fixture
+def small_tasks():
+    """Groups are limited too, since their limit sets how large a sample the rows are counted by."""
+    with setting("spark.ebbmark.rowsPerTask", str(ROWS_PER_TASK)), setting("spark.ebbmark.maxGroupRows", "5"):
+        yield
+
+
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
 @pytest.fixture
@@ -63,3 +82,24 @@ def test_a_partly_logged_response_is_completed_without_shuffling_its_rows(wareho
     assert rows_of(warehouse.raw.read(), "response_id", "array_index") == [*((1, n) for n in range(200)), (2, 0)]
     after_unpacking, _ = plans[0].split("Generate")
     assert "Exchange" not in after_unpacking
+
+
+def revised_log(figures):
+    return raw(*((name, day, text, f"2025-01-0{text}") for name, day, _ in figures for text in "12"))
+
+
+def test_revisions_are_derived_in_tasks_of_a_bounded_size(small_tasks):
+    events = revision_events(revised_log(HISTORY))
+    assert rows_of(events, "old_value", "new_value") == [(1.0, 2.0)] * len(HISTORY)
+    assert largest_task(events) <= MOST_IN_A_TASK
+
+
+def test_a_batch_too_wide_to_broadcast_keeps_untouched_events_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_log, "_MAX_BROADCAST_YEARS", 0)
+    figures = [(f"A.{number}", f"{year}-01-01", None) for number in range(8) for year in (2020, 2021)]
+    inbox = str(tmp_path / "inbox")
+    for rows in (revised_log(figures), raw(("A.0", "2020-01-01", "2", "2025-01-01"))):
+        rows.write.parquet(inbox, mode="append")
+        raw_log.start_revision_events(watch_folder(spark, inbox, RAW_OBSERVATIONS), warehouse).awaitTermination()
+    events = warehouse.table(tables.REVISION_EVENTS).read()
+    assert rows_of(events, "series_id", "observation_date") == [figure[:2] for figure in figures[1:]]
