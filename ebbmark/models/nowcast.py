@@ -21,10 +21,10 @@ from ebbmark.functions.dates import month_from_number, month_number, week_number
 from ebbmark.functions.identifiers import OUTPUT, code_of, economy_of, has_code
 from ebbmark.functions.numbers import finite_or_null
 from ebbmark.models.fitting import clipped
-from ebbmark.operators.skew.groups import HotKeys, find_hot_keys, grouped, last_known, previous, sum_so_far
+from ebbmark.operators.skew.groups import Grouping, grouped, last_known, previous, sum_so_far, within_series
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.operators.vintages import replay_facts, version_steps
-from ebbmark.session import checkpointed
+from ebbmark.session import staged
 
 GAUGE_FREQUENCIES = ("Daily", "Weekly", "Monthly")
 # Series in these units, in any case, move by differences; all others by per cent.
@@ -46,9 +46,11 @@ def nowcast_output(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str] = R
     the quarter just before, its growth is estimated too. Without either, there is no level.
     Without a gauge, growth and level are null.
     """
-    increments = checkpointed(_quarterly_increments(raw, dim, rate_units))
-    hot = find_hot_keys(increments, "series_id", "quarter")
-    moves = checkpointed(_quarterly_moves(increments, hot))
+
+    def moves_of(log: DataFrame, group: Grouping) -> DataFrame:
+        return _quarterly_moves(_quarterly_increments(log, dim, rate_units, group), group)
+
+    moves = staged(within_series(raw.where("observation_date <= to_date(vintage_date)"), moves_of))
     output = moves.where(F.col("code") == OUTPUT)
     # Growth persists, so last quarter's growth is one more gauge.
     gauges = (
@@ -58,8 +60,8 @@ def nowcast_output(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str] = R
     )
     # A vintage needs its own quarter and, until that is published, the one before.
     current = gauges.where(F.col("quarter") >= _quarter_of("vintage_date") - 1)
-    changes = _evidence_changes(current, checkpointed(_calibrations(gauges, current, output)), hot)
-    vintages = raw.select(economy_of().alias("economy"), "vintage_date").distinct()
+    changes = staged(_evidence_changes(current, staged(_calibrations(gauges, current, output))))
+    vintages = staged(raw.select(economy_of().alias("economy"), "vintage_date").distinct())
     return _estimates(changes, output, vintages)
 
 
@@ -100,10 +102,10 @@ def _damped(per_cent: Column) -> Column:
     return _LINEAR_PER_CENT * F.asinh(per_cent / _LINEAR_PER_CENT)
 
 
-def _quarterly_increments(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str]) -> DataFrame:
+def _quarterly_increments(raw: DataFrame, dim: DataFrame, rate_units: Sequence[str], group: Grouping) -> DataFrame:
     """Per series, quarter and vintage: what it added to the total and count of the quarter and of the one before."""
     kinds = dim.select("series_id", "frequency", F.lower("units").isin(*map(str.lower, rate_units)).alias("is_rate"))
-    news = version_steps(raw.where("observation_date <= to_date(vintage_date)")).where("NOT value <=> old_value")
+    news = version_steps(raw, group).where("NOT value <=> old_value")
     new, old = (clipped(F.col(name), _MAX_VALUE) for name in ("value", "old_value"))
     increments = news.select(
         "series_id",
@@ -122,10 +124,10 @@ def _quarterly_increments(raw: DataFrame, dim: DataFrame, rate_units: Sequence[s
     )
 
 
-def _quarterly_moves(increments: DataFrame, hot: HotKeys) -> DataFrame:
-    """Per series, quarter and vintage that changed it: the quarter's ``level`` and its ``move`` on the one before."""
+def _quarterly_moves(increments: DataFrame, group: Grouping) -> DataFrame:
+    """Per series, quarter and vintage that changed it: its ``move`` on the one before, and output's ``level``."""
     sums = ("total_0", "count_0", "total_1", "count_1")
-    in_order = grouped(increments, "series_id", "quarter", hot=hot).ordered_by("vintage_date")
+    in_order = group(increments, "series_id", "quarter").ordered_by("vintage_date")
     known = in_order.scan(**{name: sum_so_far(f"new_{name}") for name in sums})
     level, before = F.col("total_0") / F.col("count_0"), F.col("total_1") / F.col("count_1")
     per_cent = _damped(200 * F.try_divide(level - before, F.abs(level) + F.abs(before)))
@@ -137,7 +139,7 @@ def _quarterly_moves(increments: DataFrame, hot: HotKeys) -> DataFrame:
         code_of().alias("code"),
         "quarter",
         "vintage_date",
-        level.alias("level"),
+        F.when(code_of() == OUTPUT, level).alias("level"),
         move.alias("move"),
     )
 
@@ -180,9 +182,9 @@ def _calibrations(gauges: DataFrame, current: DataFrame, output: DataFrame) -> D
     )
 
 
-def _evidence_changes(current: DataFrame, calibrations: DataFrame, hot: HotKeys) -> DataFrame:
+def _evidence_changes(current: DataFrame, calibrations: DataFrame) -> DataFrame:
     """By how much each new move changes its economy's sums of weighted implied growth, of weights and of gauges."""
-    weighted = checkpointed(
+    weighted = staged(
         current.join(calibrations, ["code", "week"]).selectExpr(
             "series_id",
             "economy",
@@ -192,7 +194,7 @@ def _evidence_changes(current: DataFrame, calibrations: DataFrame, hot: HotKeys)
             "explained / (1 - explained) * (move - intercept) / slope AS evidence",
         )
     )
-    in_order = grouped(weighted, "series_id", "quarter", hot=hot).ordered_by("vintage_date")
+    in_order = grouped(weighted, "series_id", "quarter").ordered_by("vintage_date")
     replaced = in_order.scan(old_weight=previous("weight"), old_evidence=previous("evidence"))
     return replaced.rows.selectExpr(
         "economy",
@@ -217,7 +219,7 @@ def _estimates(changes: DataFrame, output: DataFrame, vintages: DataFrame) -> Da
     sums = {f"{name}_{back}": sum_so_far(_at(back, name)) for back in (0, 1) for name in summed}
     levels = {f"level_{back}": last_known(_at(back, "level")) for back in (1, 2)}
     # Rows that ask sort after the news of their own vintage.
-    in_order = grouped(checkpointed(events), "economy", "quarter").ordered_by("vintage_date", "is_asked")
+    in_order = grouped(events, "economy", "quarter").ordered_by("vintage_date", "is_asked")
     states = in_order.scan(**sums, **levels)
 
     def factor(back: int) -> Column:

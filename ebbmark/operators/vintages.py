@@ -53,9 +53,9 @@ def _with_predecessor(numbers: DataFrame, group: Grouping = grouped) -> OrderedG
     return in_order.scan(old_value=previous("value"), previous_vintage=previous("vintage_date"))
 
 
-def version_steps(raw: DataFrame) -> DataFrame:
+def version_steps(raw: DataFrame, group: Grouping = grouped) -> DataFrame:
     """Every version, with the ``old_value`` and ``previous_vintage`` of the one before it."""
-    return _with_predecessor(_numbers(raw)).rows
+    return _with_predecessor(_numbers(raw), group).rows
 
 
 def _is_revision() -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbmark.jobs import ingest
+from ebbmark.models import nowcast
 from ebbmark.operators.marks import observations_from_marks
 from ebbmark.operators.responses import validate_observations
 from ebbmark.operators.vintages import revision_events
@@ -14,7 +15,7 @@ from ebbmark.schemas import RAW_OBSERVATIONS, RESPONSES
 from ebbmark.session import staged
 from ebbmark.streaming import raw_log, tables
 from ebbmark.streaming.runner import watch_folder
-from tests.builders import frame, monthly, observations_body, raw, rows_of, setting
+from tests.builders import dim, frame, monthly, observations_body, raw, rows_of, setting
 
 HISTORY = [figure for number in range(60) for figure in monthly(f"A.{number}", [1.0] * 5)]
 ROWS_PER_TASK = 30
@@ -103,3 +104,13 @@ def test_a_batch_too_wide_to_broadcast_keeps_untouched_events_once(spark, wareho
         raw_log.start_revision_events(watch_folder(spark, inbox, RAW_OBSERVATIONS), warehouse).awaitTermination()
     events = warehouse.table(tables.REVISION_EVENTS).read()
     assert rows_of(events, "series_id", "observation_date") == [figure[:2] for figure in figures[1:]]
+
+
+def test_the_nowcast_gets_its_moves_from_one_shuffle_each_of_log_and_dimension(monkeypatch, no_broadcasts):
+    def stop_with_plan(rows):
+        raise InterruptedError(plan_of(rows.select("move")))
+
+    monkeypatch.setattr(nowcast, "staged", stop_with_plan)
+    with pytest.raises(InterruptedError) as stopped:
+        nowcast.nowcast_output(revised_log(HISTORY), dim(["A.0", "A.1"]))
+    assert str(stopped.value).count("Exchange ") == 2
