@@ -45,7 +45,8 @@ class FactTable(Table):
         """The merge of ``front``, which holds every series' newest date, with the ``settled`` folders."""
         # The key of each new tip goes along as a row that has neither side, which saves a join with the facts.
         tip_keys = high_water_marks(front).selectExpr("series_id", "mark AS observation_date", "true AS is_tip")
-        sides = self._with_stored(front, version, settled).unionByName(tip_keys, allowMissingColumns=True)
-        paired = self._paired(version, sides, rules, F.max("is_tip").alias("is_tip"))
+        rows = self._with_stored(front, version, settled)
+        sides = rows.unionByName(tip_keys, allowMissingColumns=True)
+        paired = self._paired(version, sides, rules, F.max("is_tip").alias("is_tip"), row_count=rows.count())
         placed = paired.withColumn(PARTITION, F.when(F.col("is_tip"), MIXED).otherwise(F.col(PARTITION)))
         return placed.sortWithinPartitions(PARTITION, *FACT_KEY)

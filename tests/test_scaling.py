@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbmark.jobs import ingest
+from ebbmark.jobs.load import run_load
 from ebbmark.models import nowcast
 from ebbmark.operators.marks import observations_from_marks
 from ebbmark.operators.responses import validate_observations
 from ebbmark.operators.vintages import revision_events
 from ebbmark.schemas import RAW_OBSERVATIONS, RESPONSES
 from ebbmark.session import staged
+from ebbmark.sources.landing import Delivery
 from ebbmark.streaming import raw_log, tables
 from ebbmark.streaming.runner import watch_folder
-from tests.builders import dim, frame, monthly, observations_body, raw, rows_of, setting
+from tests.builders import catalog, dim, facts, frame, monthly, observations_body, raw, rows_of, setting
 
 HISTORY = [figure for number in range(60) for figure in monthly(f"A.{number}", [1.0] * 5)]
 ROWS_PER_TASK = 30
@@ -114,3 +116,24 @@ def test_the_nowcast_gets_its_moves_from_one_shuffle_each_of_log_and_dimension(m
     with pytest.raises(InterruptedError) as stopped:
         nowcast.nowcast_output(revised_log(HISTORY), dim(["A.0", "A.1"]))
     assert str(stopped.value).count("Exchange ") == 2
+
+
+@pytest.fixture
+def load_in_small_tasks(warehouse, tmp_path, writes_to, small_tasks):
+    """Loads a new figure of A.0, and any ``further`` responses that add none, into a restored history."""
+
+    def load(*further, **options):
+        facts(*HISTORY).write.parquet(str(tmp_path / "export"))
+        warehouse.facts.restore(str(tmp_path / "export"))
+        sizes = writes_to(warehouse.facts, largest_task)
+        delivery = Delivery(frame(RESPONSES, [response(1, "A.0", ["1"] * 6), *further]), frame(RESPONSES))
+        report = run_load(warehouse, delivery, catalog({"A.0": None, "A.1": None}), **options)
+        assert max(sizes) <= MOST_IN_A_TASK
+        assert warehouse.facts.read().count() == len(HISTORY) + 1
+        return report
+
+    return load
+
+
+def test_a_load_of_named_series_lays_out_all_facts_in_bounded_tasks(load_in_small_tasks):
+    load_in_small_tasks(response(2, "A.1", ["1"] * 6), series=frame("series_id string", [("A.0",)]))
