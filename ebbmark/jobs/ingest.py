@@ -69,9 +69,12 @@ def append_raw(warehouse: Warehouse, validated: DataFrame, due: DataFrame) -> Lo
         return LoggedRows(raw.append(delivered_observations(due)), stored)
     with staging(warehouse.spark) as stage:
         logged = stage(logged_places(stored).join(validated.select("response_id"), "response_id", "left_semi"))
-        if logged.isEmpty():
+        (logged_rows,) = logged.agg(F.sum("raw_rows")).first()
+        if not logged_rows:
             return LoggedRows(raw.append(delivered_observations(due)), stored.limit(0))
-        earlier = checkpointed(stored.join(logged, "response_id", "left_semi"))
+        # After a stop, the rows around these responses are usually all their own, and are read where they lie.
+        are_all_own = logged_rows == stored.count()
+        earlier = stored if are_all_own else checkpointed(stored.join(logged, "response_id", "left_semi"))
         return LoggedRows(raw.append(delivered_observations(without_logged(due, logged))), earlier)
 
 

@@ -137,3 +137,14 @@ def load_in_small_tasks(warehouse, tmp_path, writes_to, small_tasks):
 
 def test_a_load_of_named_series_lays_out_all_facts_in_bounded_tasks(load_in_small_tasks):
     load_in_small_tasks(response(2, "A.1", ["1"] * 6), series=frame("series_id string", [("A.0",)]))
+
+
+def test_a_restart_reads_its_own_raw_rows_where_they_lie(warehouse):
+    def append(responses):
+        return ingest.append_raw(warehouse, responses, observations_from_marks(responses))
+
+    three = validated(*(response(number, f"A.{number}", ["1", "2"]) for number in (1, 2, 3)))
+    first, again = append(three), append(three)
+    assert again.report() == 0
+    assert sorted(again.earlier.inputFiles()) == sorted(first.appended.inputFiles())
+    assert rows_of(append(three.where("response_id != 2")).all, "response_id") == [(1,), (1,), (3,), (3,)]
