@@ -1,6 +1,7 @@
 """What loads, streams and replays shuffle, and how many rows one task has to hold."""
 
 from contextlib import redirect_stdout
+from datetime import datetime
 from io import StringIO
 
 import pytest
@@ -148,3 +149,8 @@ def test_a_restart_reads_its_own_raw_rows_where_they_lie(warehouse):
     assert again.report() == 0
     assert sorted(again.earlier.inputFiles()) == sorted(first.appended.inputFiles())
     assert rows_of(append(three.where("response_id != 2")).all, "response_id") == [(1,), (1,), (3,), (3,)]
+
+
+def test_a_load_with_announced_runs_merges_in_bounded_tasks(load_in_small_tasks):
+    report = load_in_small_tasks(announced={"outage": datetime(2025, 6, 23)})
+    assert rows_of(report.runs, "run_id", "rows_loaded") == [("outage", 0), ("run", 2)]
