@@ -154,3 +154,7 @@ def test_a_restart_reads_its_own_raw_rows_where_they_lie(warehouse):
 def test_a_load_with_announced_runs_merges_in_bounded_tasks(load_in_small_tasks):
     report = load_in_small_tasks(announced={"outage": datetime(2025, 6, 23)})
     assert rows_of(report.runs, "run_id", "rows_loaded") == [("outage", 0), ("run", 2)]
+
+
+def test_a_load_with_a_rejected_response_merges_in_bounded_tasks(load_in_small_tasks):
+    assert load_in_small_tasks(response(2, "A.1", ["1"] * 6, status=500)).rejected == {"observations": 1, "metadata": 0}
