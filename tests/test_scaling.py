@@ -158,3 +158,12 @@ def test_a_load_with_announced_runs_merges_in_bounded_tasks(load_in_small_tasks)
 
 def test_a_load_with_a_rejected_response_merges_in_bounded_tasks(load_in_small_tasks):
     assert load_in_small_tasks(response(2, "A.1", ["1"] * 6, status=500)).rejected == {"observations": 1, "metadata": 0}
+
+
+def test_a_routine_merge_of_the_tips_runs_in_bounded_tasks(warehouse, writes_to, small_tasks):
+    names = [f"A.{number}" for number in range(150)]
+    warehouse.facts.replace(facts(*((name, "2024-01-01", 1.0) for name in names)))
+    sizes = writes_to(warehouse.facts, largest_task)
+    warehouse.facts.upsert(facts(*((name, "2024-02-01", 2.0) for name in names)))
+    assert max(sizes) <= MOST_IN_A_TASK
+    assert rows_of(warehouse.facts.tips(), "series_id", "value") == [(name, 2.0) for name in sorted(names)]
