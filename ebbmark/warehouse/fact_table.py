@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbmark.operators.marks import high_water_marks
-from ebbmark.schemas import FACT_KEY
 from ebbmark.session import Stage
 from ebbmark.warehouse.table import PARTITION, Table
 from ebbmark.warehouse.versions import MIXED, Version
@@ -48,5 +47,5 @@ class FactTable(Table):
         rows = self._with_stored(front, version, settled)
         sides = rows.unionByName(tip_keys, allowMissingColumns=True)
         paired = self._paired(version, sides, rules, F.max("is_tip").alias("is_tip"), row_count=rows.count())
-        placed = paired.withColumn(PARTITION, F.when(F.col("is_tip"), MIXED).otherwise(F.col(PARTITION)))
-        return placed.sortWithinPartitions(PARTITION, *FACT_KEY)
+        # Pairing leaves the rows in the order of their key, and the writer keeps the tips' file open beside the others.
+        return paired.withColumn(PARTITION, F.when(F.col("is_tip"), MIXED).otherwise(F.col(PARTITION)))

@@ -4,6 +4,7 @@ from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,3 +168,12 @@ def test_a_routine_merge_of_the_tips_runs_in_bounded_tasks(warehouse, writes_to,
     warehouse.facts.upsert(facts(*((name, "2024-02-01", 2.0) for name in names)))
     assert max(sizes) <= MOST_IN_A_TASK
     assert rows_of(warehouse.facts.tips(), "series_id", "value") == [(name, 2.0) for name in sorted(names)]
+
+
+def test_a_merge_sorts_the_facts_once_and_leaves_each_year_in_key_order(warehouse, tmp_path, writes_to):
+    plans = writes_to(warehouse.facts, plan_of)
+    warehouse.facts.append(facts(*reversed(HISTORY)))
+    assert plans[0].count("Sort [") == 1
+    files = [pq.ParquetFile(file).read().to_pylist() for file in tmp_path.glob("**/part=*2020/*.parquet")]
+    assert files
+    assert all(rows == sorted(rows, key=lambda row: (row["series_id"], row["observation_date"])) for rows in files)
