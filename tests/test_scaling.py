@@ -177,3 +177,7 @@ def test_a_merge_sorts_the_facts_once_and_leaves_each_year_in_key_order(warehous
     files = [pq.ParquetFile(file).read().to_pylist() for file in tmp_path.glob("**/part=*2020/*.parquet")]
     assert files
     assert all(rows == sorted(rows, key=lambda row: (row["series_id"], row["observation_date"])) for rows in files)
+
+
+def test_a_load_in_bounded_tasks_logs_its_run_once_with_whole_counts(load_in_small_tasks):
+    assert rows_of(load_in_small_tasks().runs, "status", "series_count", "rows_loaded") == [("success", 1, 2)]
