@@ -181,3 +181,7 @@ def test_a_merge_sorts_the_facts_once_and_leaves_each_year_in_key_order(warehous
 
 def test_a_load_in_bounded_tasks_logs_its_run_once_with_whole_counts(load_in_small_tasks):
     assert rows_of(load_in_small_tasks().runs, "status", "series_count", "rows_loaded") == [("success", 1, 2)]
+
+
+def test_a_load_that_restamps_regimes_merges_in_bounded_tasks(load_in_small_tasks):
+    assert rows_of(load_in_small_tasks(restamp=True).regimes, "economy") == [("A",)]
