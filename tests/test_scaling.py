@@ -185,3 +185,10 @@ def test_a_load_in_bounded_tasks_logs_its_run_once_with_whole_counts(load_in_sma
 
 def test_a_load_that_restamps_regimes_merges_in_bounded_tasks(load_in_small_tasks):
     assert rows_of(load_in_small_tasks(restamp=True).regimes, "economy") == [("A",)]
+
+
+def test_an_empty_warehouse_is_filled_in_bounded_tasks(warehouse, writes_to, small_tasks):
+    sizes = writes_to(warehouse.facts, largest_task)
+    warehouse.facts.append(facts(*HISTORY))
+    assert max(sizes) <= MOST_IN_A_TASK
+    assert warehouse.facts.read().count() == len(HISTORY)
