@@ -13,7 +13,7 @@ from ebbmark.jobs.load import run_load
 from ebbmark.models import nowcast
 from ebbmark.operators.marks import observations_from_marks
 from ebbmark.operators.responses import validate_observations
-from ebbmark.operators.vintages import revision_events
+from ebbmark.operators.vintages import facts_as_of, revision_events
 from ebbmark.schemas import RAW_OBSERVATIONS, RESPONSES
 from ebbmark.session import staged
 from ebbmark.sources.landing import Delivery
@@ -192,3 +192,9 @@ def test_an_empty_warehouse_is_filled_in_bounded_tasks(warehouse, writes_to, sma
     warehouse.facts.append(facts(*HISTORY))
     assert max(sizes) <= MOST_IN_A_TASK
     assert warehouse.facts.read().count() == len(HISTORY)
+
+
+def test_past_facts_are_replayed_in_bounded_tasks(small_tasks):
+    past = facts_as_of(revised_log(HISTORY), datetime(2025, 1, 2))
+    assert rows_of(past, "value", "is_revised") == [(2.0, True)] * len(HISTORY)
+    assert largest_task(past) <= MOST_IN_A_TASK
