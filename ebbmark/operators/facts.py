@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbmark.functions.numbers import parse_number
 from ebbmark.operators.marks import high_water_marks
-from ebbmark.operators.skew.groups import HotKeys, grouped
+from ebbmark.operators.skew.groups import Grouping, Groups, HotKeys, within_series
 from ebbmark.schemas import FACT_KEY
 
 
@@ -25,8 +25,15 @@ def fold_offers(delivered: DataFrame, hot_series: HotKeys | None = None) -> Data
     numbers = delivered.select(
         *FACT_KEY, F.col("vintage_date").alias("loaded_at"), "response_id", "array_index", parse_number().alias("value")
     )
+
+    def fold(part: DataFrame, group: Grouping) -> DataFrame:
+        return _last_offers(group(part, *FACT_KEY, hot=hot_series))
+
+    return within_series(numbers, fold)
+
+
+def _last_offers(figures: Groups) -> DataFrame:
     earliness = F.when(F.col("value").isNotNull(), -F.col("array_index"))
-    figures = grouped(numbers, *FACT_KEY, hot=hot_series)
     offers = figures.best_per(["loaded_at", "response_id"], "value", rank=earliness)
     folded = offers.where("value IS NOT NULL").aggregate(
         F.max(F.struct("loaded_at", "response_id", "value")).alias("last"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ebbmark.jobs import ingest
 from ebbmark.jobs.load import run_load
 from ebbmark.models import nowcast
+from ebbmark.operators.facts import fold_offers
 from ebbmark.operators.marks import observations_from_marks
 from ebbmark.operators.responses import validate_observations
 from ebbmark.operators.vintages import facts_as_of, revision_events
@@ -198,3 +199,13 @@ def test_past_facts_are_replayed_in_bounded_tasks(small_tasks):
     past = facts_as_of(revised_log(HISTORY), datetime(2025, 1, 2))
     assert rows_of(past, "value", "is_revised") == [(2.0, True)] * len(HISTORY)
     assert largest_task(past) <= MOST_IN_A_TASK
+
+
+def test_offers_are_folded_series_by_series_in_bounded_tasks_and_a_long_series_alike(small_tasks):
+    figures = HISTORY + monthly("B.LONG", [1.0] * 200)
+    delivered = revised_log(figures).withColumns({"response_id": F.col("value").cast("long"), "array_index": F.lit(0)})
+    offers = fold_offers(delivered)
+    assert rows_of(offers, "value", "varied") == [(2.0, True)] * len(figures)
+    placed = offers.withColumn("task", F.spark_partition_id()).where("series_id != 'B.LONG'")
+    assert len(set(rows_of(placed, "series_id", "task"))) == len({name for name, *_ in HISTORY})
+    assert max(count for _, count in rows_of(placed.groupBy("task").count())) <= MOST_IN_A_TASK
