@@ -11,7 +11,7 @@ from ebbmark.functions.payloads import is_json_null, iso_date
 from ebbmark.operators.skew.groups import group_max, grouped
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.schemas import FACT_KEY
-from ebbmark.session import apply_defaults
+from ebbmark.session import apply_defaults, shuffled, weight_of
 
 OBSERVATIONS, METADATA = "observations", "metadata"
 ACCEPTED = "accepted"
@@ -29,9 +29,15 @@ def _is_http_ok() -> Column:
     return F.expr("coalesce(http_status BETWEEN 200 AND 299, false)")
 
 
-def each_once(responses: DataFrame) -> DataFrame:
-    """The responses without repeats. Those are rare, so the bodies are shuffled first and sorted only once."""
-    return responses.repartition("response_id").dropDuplicates(["response_id"])
+def each_once(responses: DataFrame, notes: DataFrame | None = None) -> DataFrame:
+    """The responses without repeats and with their ``notes``, in tasks that hold a bounded amount of text.
+
+    Repeats are rare, so the bodies are shuffled first and sorted only once.
+    """
+    weight = 0 if responses.isStreaming else weight_of(responses, "body")
+    once = shuffled(responses, weight, "response_id").dropDuplicates(["response_id"])
+    # Were the notes dealt out differently, the join might shuffle the bodies again.
+    return once if notes is None else once.join(shuffled(notes, weight, "response_id"), "response_id", "left")
 
 
 def _with_items(responses: DataFrame, field: str, item: dict[str, str]) -> DataFrame:
@@ -71,10 +77,8 @@ def validate_observations(responses: DataFrame, notes: DataFrame | None = None)
         day, value = iso_date(item.date), item.value.cast("string")
         return F.struct(index.alias("array_index"), day.alias("observation_date"), value.alias("value"))
 
-    responses, extra = each_once(responses), []
-    if notes is not None:
-        responses, extra = responses.join(notes, "response_id", "left"), notes.drop("response_id").columns
-    listed = _with_items(responses, _OBSERVATIONS_FIELD, _OBSERVATION_ITEM)
+    extra = [] if notes is None else notes.drop("response_id").columns
+    listed = _with_items(each_once(responses, notes), _OBSERVATIONS_FIELD, _OBSERVATION_ITEM)
     typed = listed.withColumn("items", F.transform("items", typed_item))
     is_malformed = F.expr("exists(items, item -> item.observation_date IS NULL OR item.value IS NULL)")
     return _with_outcome(typed, is_malformed, "bad_observation").select(

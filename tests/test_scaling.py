@@ -12,15 +12,15 @@ from ebbmark.jobs import ingest
 from ebbmark.jobs.load import run_load
 from ebbmark.models import nowcast
 from ebbmark.operators.facts import fold_offers
-from ebbmark.operators.marks import observations_from_marks
-from ebbmark.operators.responses import validate_observations
+from ebbmark.operators.marks import observations_from_marks, validate_for_load
+from ebbmark.operators.responses import validate_metadata, validate_observations
 from ebbmark.operators.vintages import facts_as_of, revision_events
 from ebbmark.schemas import RAW_OBSERVATIONS, RESPONSES
 from ebbmark.session import staged
 from ebbmark.sources.landing import Delivery
 from ebbmark.streaming import raw_log, tables
 from ebbmark.streaming.runner import watch_folder
-from tests.builders import catalog, dim, facts, frame, monthly, observations_body, raw, rows_of, setting
+from tests.builders import catalog, dim, facts, frame, metadata_body, monthly, observations_body, raw, rows_of, setting
 
 HISTORY = [figure for number in range(60) for figure in monthly(f"A.{number}", [1.0] * 5)]
 ROWS_PER_TASK = 30
@@ -209,3 +209,28 @@ def test_offers_are_folded_series_by_series_in_bounded_tasks_and_a_long_series_a
     placed = offers.withColumn("task", F.spark_partition_id()).where("series_id != 'B.LONG'")
     assert len(set(rows_of(placed, "series_id", "task"))) == len({name for name, *_ in HISTORY})
     assert max(count for _, count in rows_of(placed.groupBy("task").count())) <= MOST_IN_A_TASK
+
+
+NAMES = [f"A.{number}" for number in range(24)]
+# Made-up filler that alone takes the memory of a task's rows.
+LONG_TEXT = "x" * 100 * ROWS_PER_TASK
+MOST_LONG_ROWS_IN_A_TASK = 5
+
+
+def long_histories():
+    return [response(number, name, ["1"] * 3 * ROWS_PER_TASK) for number, name in enumerate(NAMES, 1)]
+
+
+def long_descriptions():
+    bodies = {name: metadata_body(name, notes=LONG_TEXT) for name in NAMES}
+    return [(number, "run", "2025-06-01", name, 200, bodies[name]) for number, name in enumerate(NAMES)]
+
+
+def test_few_but_long_bodies_are_validated_once_each_in_bounded_tasks(small_tasks, no_broadcasts):
+    wanted = catalog(dict.fromkeys(NAMES))
+    observations = validate_for_load(frame(RESPONSES, long_histories() * 2), wanted, facts(*HISTORY))
+    metadata = validate_metadata(frame(RESPONSES, long_descriptions() * 2))
+    assert rows_of(observations.select("is_wanted", F.size("observations"))) == [(True, 86)] * len(NAMES)
+    assert rows_of(metadata, "record.notes") == [(LONG_TEXT,)] * len(NAMES)
+    assert largest_task(observations.where("is_wanted")) <= MOST_LONG_ROWS_IN_A_TASK
+    assert largest_task(metadata) <= MOST_LONG_ROWS_IN_A_TASK
