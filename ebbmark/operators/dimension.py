@@ -48,12 +48,16 @@ def _records(validated: DataFrame) -> DataFrame:
 
 def latest_descriptions(validated: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each series' newest accepted metadata as a dimension row, with the catalog's category."""
-    newest = _records(validated).groupBy("series_id").agg(
-        F.max_by("attributes", F.struct("requested_at", "response_id")).alias("attributes"),
+    # Each category goes along as a row without attributes, which saves sorting the descriptions again for a join.
+    categories = resolve_catalog(catalog).select("series_id", "category")
+    rows = _records(validated).unionByName(categories, allowMissingColumns=True)
+    is_record = F.col("attributes").isNotNull()
+    newest = grouped(rows, "series_id", texts=[f"attributes.{name}" for name in SERIES_ATTRIBUTES]).aggregate(
+        F.max_by("attributes", F.when(is_record, F.struct("requested_at", "response_id"))).alias("attributes"),
+        F.max("category").alias("category"),
         F.max("requested_at").alias("last_updated"),
     )
-    with_category = newest.join(resolve_catalog(catalog).select("series_id", "category"), "series_id", "left")
-    return with_category.select("series_id", "attributes.*", "category", "last_updated")
+    return newest.where(is_record).select("series_id", "attributes.*", "category", "last_updated")
 
 
 def description_rules() -> dict[str, Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ebbmark.jobs import ingest
 from ebbmark.jobs.load import run_load
 from ebbmark.models import nowcast
+from ebbmark.operators.dimension import latest_descriptions
 from ebbmark.operators.facts import fold_offers
 from ebbmark.operators.marks import observations_from_marks, validate_for_load
 from ebbmark.operators.responses import validate_metadata, validate_observations
@@ -234,3 +235,15 @@ def test_few_but_long_bodies_are_validated_once_each_in_bounded_tasks(small_task
     assert rows_of(metadata, "record.notes") == [(LONG_TEXT,)] * len(NAMES)
     assert largest_task(observations.where("is_wanted")) <= MOST_LONG_ROWS_IN_A_TASK
     assert largest_task(metadata) <= MOST_LONG_ROWS_IN_A_TASK
+
+
+def test_the_newest_of_long_descriptions_are_picked_in_bounded_tasks(small_tasks, no_broadcasts):
+    again = [(100 + n, "run", "2025-06-02", "A.0", 200, metadata_body("A.0", title=f"No. {n}")) for n in range(20)]
+    metadata = staged(validate_metadata(frame(RESPONSES, long_descriptions() + again)))
+    newest = latest_descriptions(metadata, catalog({"A.0": "Jobs", "A.1": "Trade", "B.UNDESCRIBED": "Homes"}))
+    assert rows_of(newest, "series_id", "title", "category") == [
+        ("A.0", "No. 19", "Jobs"),
+        ("A.1", "A title", "Trade"),
+        *((name, "A title", None) for name in sorted(NAMES[2:])),
+    ]
+    assert largest_task(newest) <= MOST_LONG_ROWS_IN_A_TASK
