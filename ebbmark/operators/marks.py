@@ -15,6 +15,7 @@ from ebbmark.operators.responses import is_accepted, validate_observations
 from ebbmark.operators.skew.groups import HotKeys, grouped, max_before
 from ebbmark.operators.skew.joins import join_aggregate
 from ebbmark.schemas import FACT_KEY
+from ebbmark.session import shuffled
 
 
 def high_water_marks(facts: DataFrame) -> DataFrame:
@@ -64,9 +65,12 @@ def observations_from_marks(validated: DataFrame, hot_series: HotKeys | None = N
     last_date = F.array_max(_numeric_items().observation_date)
     heads = accepted.select("response_id", "series_id", "requested_at", last_date.alias("last_date"))
     in_turn = grouped(heads, "series_id", hot=hot_series).ordered_by("requested_at", "response_id")
-    starts = in_turn.scan(mark=max_before("last_date"))
+    starts = in_turn.scan(mark=max_before("last_date")).rows.select("response_id", "mark")
+    # The join sorts whole responses, so each counts with the observations packed in it.
+    (weight,) = accepted.agg(F.sum(1 + F.array_size("observations.array_index"))).first()
+    accepted, starts = (shuffled(side, weight or 0, "response_id") for side in (accepted, starts))
     # Every response has a start. The join is a left one so that Spark never broadcasts the observations.
-    marked = accepted.join(starts.rows.select("response_id", "mark"), "response_id", "left")
+    marked = accepted.join(starts, "response_id", "left")
     return marked.withColumn("observations", _items_from_mark()).drop("mark")
 
 

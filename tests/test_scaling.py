@@ -247,3 +247,10 @@ def test_the_newest_of_long_descriptions_are_picked_in_bounded_tasks(small_tasks
         *((name, "A title", None) for name in sorted(NAMES[2:])),
     ]
     assert largest_task(newest) <= MOST_LONG_ROWS_IN_A_TASK
+
+
+def test_long_responses_meet_their_marks_in_bounded_tasks(small_tasks, no_broadcasts):
+    later = response(25, "A.0", ["1"] * (3 * ROWS_PER_TASK + 1))
+    due = observations_from_marks(validated(*long_histories(), later))
+    assert rows_of(due.select(F.size("observations"))) == [(2,), *[(3 * ROWS_PER_TASK,)] * len(NAMES)]
+    assert largest_task(due) <= MOST_LONG_ROWS_IN_A_TASK
