@@ -16,7 +16,7 @@ from ebbmark.operators.facts import fold_offers
 from ebbmark.operators.marks import observations_from_marks, validate_for_load
 from ebbmark.operators.responses import validate_metadata, validate_observations
 from ebbmark.operators.vintages import facts_as_of, revision_events
-from ebbmark.schemas import RAW_OBSERVATIONS, RESPONSES
+from ebbmark.schemas import LOAD_RUNS, RAW_OBSERVATIONS, RESPONSES
 from ebbmark.session import staged
 from ebbmark.sources.landing import Delivery
 from ebbmark.streaming import raw_log, tables
@@ -254,3 +254,14 @@ def test_long_responses_meet_their_marks_in_bounded_tasks(small_tasks, no_broadc
     due = observations_from_marks(validated(*long_histories(), later))
     assert rows_of(due.select(F.size("observations"))) == [(2,), *[(3 * ROWS_PER_TASK,)] * len(NAMES)]
     assert largest_task(due) <= MOST_LONG_ROWS_IN_A_TASK
+
+
+def test_a_run_log_with_long_errors_is_merged_in_bounded_tasks(warehouse, writes_to, small_tasks):
+    def runs(*run_ids):
+        return frame(LOAD_RUNS, [(run_id, "A", "2025-06-01") for run_id in run_ids])
+
+    sizes = writes_to(warehouse.runs, largest_task)
+    warehouse.runs.append(runs(*NAMES).withColumn("error_msg", F.lit(LONG_TEXT)))
+    warehouse.runs.upsert(runs("A.0", "new"))
+    assert rows_of(warehouse.runs.read(), "error_msg") == [(None,)] * 2 + [(LONG_TEXT,)] * (len(NAMES) - 1)
+    assert max(sizes) <= MOST_LONG_ROWS_IN_A_TASK
