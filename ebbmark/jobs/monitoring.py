@@ -18,7 +18,7 @@ from ebbmark.operators.regimes import current_regimes
 from ebbmark.operators.responses import METADATA, OBSERVATIONS, rejected_responses
 from ebbmark.operators.roles import is_mapped
 from ebbmark.operators.runs import latest_runs, previous_regimes, regimes_by_run
-from ebbmark.session import checkpointed
+from ebbmark.session import checkpointed, shuffled
 from ebbmark.sources.landing import Delivery
 from ebbmark.warehouse.warehouse import Warehouse
 
@@ -53,15 +53,22 @@ def loggable_counts(runs: DataFrame) -> DataFrame:
 
 
 def digest_facts(warehouse: Warehouse, today: date) -> DataFrame:
-    """One row per series with all that checks and regimes read, so that a single scan of the facts serves both.
+    """One row per series with all that checks and regimes read, so that neither has to scan the facts itself.
 
     Beside the totals, that is the ``latest`` finite figure and, for CPI's yearly change, its whole ``history``.
     """
     facts = warehouse.indicators()
-    figure = F.when(is_finite(), F.struct("observation_date", "value"))
+    # To aggregate a struct or a list, a task would sort all the facts that it scans. Dates and numbers need no sort.
+    day = F.when(is_finite(), F.col("observation_date"))
+    latest = F.struct(F.max(day).alias("observation_date"), F.max_by("value", day).alias("value"))
+    totals = series_totals(facts, today, F.when(F.max(day).isNotNull(), latest).alias("latest"))
+
     is_cpi = F.col("code") == CPI if is_mapped(facts) else has_code(CPI)
-    further = F.max(figure).alias("latest"), F.collect_list(F.when(is_cpi, figure)).alias("history")
-    return checkpointed(series_totals(facts, today, *further))
+    prices = facts.where(is_cpi & is_finite())
+    history = F.collect_list(F.struct("observation_date", "value")).alias("history")
+    histories = shuffled(prices, prices.count(), "series_id").groupBy("series_id").agg(history)
+    digest = totals.join(histories, "series_id", "left")
+    return checkpointed(digest.withColumn("history", F.coalesce("history", F.array())))
 
 
 def check_quality(warehouse: Warehouse, totals: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:

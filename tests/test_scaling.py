@@ -1,14 +1,15 @@
 """What loads, streams and replays shuffle, and how many rows one task has to hold."""
 
+import re
 from contextlib import redirect_stdout
-from datetime import datetime
+from datetime import date, datetime
 from io import StringIO
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ebbmark.jobs import ingest
+from ebbmark.jobs import ingest, monitoring
 from ebbmark.jobs.load import run_load
 from ebbmark.models import nowcast
 from ebbmark.operators.dimension import latest_descriptions
@@ -265,3 +266,16 @@ def test_a_run_log_with_long_errors_is_merged_in_bounded_tasks(warehouse, writes
     warehouse.runs.upsert(runs("A.0", "new"))
     assert rows_of(warehouse.runs.read(), "error_msg") == [(None,)] * 2 + [(LONG_TEXT,)] * (len(NAMES) - 1)
     assert max(sizes) <= MOST_LONG_ROWS_IN_A_TASK
+
+
+def test_the_digest_for_checks_and_regimes_totals_the_facts_without_sorting_them(warehouse, monkeypatch):
+    figures = monthly("A.CPI", [2.0, 1.0, None]) + monthly("A.X", [4.0, 3.0, float("nan")]) + monthly("A.Y", [None])
+    warehouse.facts.append(facts(*figures))
+    monkeypatch.setattr(monitoring, "checkpointed", lambda rows: rows)
+    digest = monitoring.digest_facts(warehouse, date(2020, 4, 1))
+    assert rows_of(digest.select("code", "fact_rows", "latest.*", F.sort_array("history.value"))) == [
+        ("CPI", 3, "2020-02-01", 1.0, [1.0, 2.0]),
+        ("X", 3, "2020-02-01", 3.0, []),
+        ("Y", 1, None, None, []),
+    ]
+    assert set(re.findall(r"(\w+Aggregate)\(.*count\(", plan_of(digest))) == {"HashAggregate"}
