@@ -13,6 +13,7 @@ from ebbmark.functions.identifiers import CLAIMS, RATE_2Y, RATE_10Y, SPREAD, UNE
 from ebbmark.functions.numbers import finite_or_null
 from ebbmark.functions.scoring import flag, risk_level_of
 from ebbmark.operators.series import finite_facts, indicator_rows
+from ebbmark.session import shuffled
 
 # Unemployment is compared with its third previous reading; claims with 1.15 times their 52-reading mean.
 UNEMPLOYMENT_LOOKBACK = 3
@@ -32,8 +33,9 @@ def _by_code(value: Column, columns: dict[str, str]) -> list[Column]:
 
 def yield_curve(facts: DataFrame) -> DataFrame:
     """Both rates and the published spread on each date that has a row for all three, even a null one."""
+    # The three series seldom lie in one file, so aggregating before the shuffle would hold every row and merge few.
     aligned = (
-        indicator_rows(facts, *_CURVE.values())
+        shuffled(indicator_rows(facts, *_CURVE.values()), facts.count(), "economy")
         .groupBy(_DAY)
         .agg(F.count("*").alias("present"), *_by_code(finite_or_null(), _CURVE))
     )

@@ -279,3 +279,16 @@ def test_the_digest_for_checks_and_regimes_totals_the_facts_without_sorting_them
         ("Y", 1, None, None, []),
     ]
     assert set(re.findall(r"(\w+Aggregate)\(.*count\(", plan_of(digest))) == {"HashAggregate"}
+
+
+@pytest.mark.parametrize(
+    ("view", "count", "facts_per_row"), [("rolling_averages", 360, 1), ("yoy_change", 180, 2), ("yield_curve", 120, 3)]
+)
+def test_views_of_all_facts_run_in_bounded_tasks(warehouse, small_tasks, no_broadcasts, view, count, facts_per_row):
+    names = [f"E{number}.{code}" for number in range(60) for code in ("RATE10Y", "RATE2Y", "SPREAD")]
+    warehouse.bootstrap()
+    warehouse.dim.append(dim(names))
+    warehouse.facts.append(facts(*((name, f"{year}-01-01", 1.0) for name in names for year in (2020, 2021))))
+    rows = warehouse.spark.table(view)
+    assert rows.count() == count
+    assert largest_task(rows) * facts_per_row <= MOST_IN_A_TASK
